@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from tradelens.ml.models import feature_vector
 from tradelens.ml.preparation import SEED, in_repeatable_order, standardized
-from tradelens.sources.scratch import materialize_measuring
+from tradelens.sources.scratch import materialize
 
 
 def trader_clusters(metrics: DataFrame, clusters: int = 5, seed: int = SEED) -> DataFrame:
     """Group traders by k-means on standardised recency, log trades and log fees. Clusters are numbered from 0."""
-    traders, size = materialize_measuring(metrics, F.count("*"))
+    traders = materialize(metrics)
+    size = traders.count()
     measures = standardized(
         traders,
         {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.dates import month_label, month_of
 from tradelens.operators.joins import lookup
 from tradelens.operators.rfm import TILES, standings
-from tradelens.sources.scratch import materialize, materialize_measuring
+from tradelens.sources.scratch import materialize
 
 GRAINS = ("day", "week", "month", "quarter")
 TRADE_SIZE_SHARES = MappingProxyType({"p50": 0.5, "p90": 0.9, "p99": 0.99})
@@ -53,16 +53,16 @@ def approx_trade_size_quantiles(
 ) -> DataFrame:
     """Quantiles of positive amounts per asset and month: real amounts, whose ranks are off by at most 1/`accuracy`."""
     symbols = assets.select(F.col("asset_id").alias("base_asset_id"), "symbol")
-    sizes = lookup(trades.where("amount > 0"), symbols, "base_asset_id").withColumn("ym", month_of("ts"))
+    positive = trades.where("amount > 0").select("base_asset_id", "amount", month_of("ts").alias("ym"))
+    sizes = lookup(positive, symbols, "base_asset_id")
     cell, roughly = ["symbol", "ym"], F.col("amount").cast("double")
-    estimated, too_large = materialize_measuring(
+    estimated = materialize(
         sizes.groupBy(*cell).agg(
             F.count("*").alias("trades"), F.percentile_approx(roughly, list(shares.values()), accuracy).alias("found")
-        ),
-        F.count_if(F.array_max("found") >= _EXACT_AS_DOUBLE),
+        )
     )
     found = {name: F.col("found")[place] for place, name in enumerate(shares)}
-    if too_large:
+    if not estimated.where(F.array_max("found") >= _EXACT_AS_DOUBLE).isEmpty():
         # The sketch has rounded these amounts, so their last digits are looked up again.
         exact = [F.min(F.when(roughly == value, F.col("amount"))).alias(name) for name, value in found.items()]
         quantiles = lookup(sizes, estimated, cell).groupBy(*cell, "trades").agg(*exact)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.stats import signed_log
 from tradelens.operators.joins import lookup, union_all
 from tradelens.operators.ranking import with_running_totals
-from tradelens.sources.scratch import materialize, materialize_measuring
+from tradelens.sources.scratch import materialize
 
 # A bin with more rows than this is sorted by many tasks instead of one.
 ROWS_PER_TASK = 1_000_000
@@ -41,15 +41,14 @@ def rows_at_ranks(rows: DataFrame, order_by: Sequence[str], ranks: RanksOfSize,
     histogram = binned.groupBy("_bin").count().withColumns(
         {"_before": F.sum(size).over(group.orderBy("_bin._no")) - size, "_all": F.sum(size).over(group)}
     )
-    targets, largest_bin = materialize_measuring(
+    targets = materialize(
         histogram.select("*", F.posexplode(F.array(*ranks(F.col("_all")))).alias("cut", "_rank"))
         .select("_bin", "cut", size, (F.col("_rank") - F.col("_before")).alias("_wanted"))
-        .where(F.col("_wanted").between(1, size)),
-        F.max(size),
+        .where(F.col("_wanted").between(1, size))
     )
 
     candidates = lookup(binned, targets, "_bin").select("_bin.*", "cut", "_wanted", *order_by)
-    if largest_bin <= ROWS_PER_TASK:
+    if targets.where(size > ROWS_PER_TASK).isEmpty():
         place = F.row_number().over(Window.partitionBy(*by, "cut").orderBy(*order_by))
         found = candidates.withColumn("_place", place).where("_place = _wanted")
     else:

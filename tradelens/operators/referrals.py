@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.money import difference, or_zero, total
 from tradelens.operators.joins import lookup
-from tradelens.sources.scratch import materialize_measuring
+from tradelens.sources.scratch import materialize
 
 
 def _parents(users: DataFrame) -> DataFrame:
@@ -26,12 +26,9 @@ def _double_until_settled(start: DataFrame, double: Callable[[DataFrame, int], D
     `ancestor` is the user exactly `generations` above, or null if the chain is shorter. Depths in a tree have no gaps,
     so once a pass clears no pointer, all that remain belong to users in or below a loop.
     """
-    state, climbing = materialize_measuring(start, F.count("ancestor"))
-    generations, climbing_before = 1, None
-    while climbing not in (0, climbing_before):
-        climbing_before = climbing
-        state, climbing = materialize_measuring(double(state, generations), F.count("ancestor"))
-        generations *= 2
+    state, generations, climbing_before = materialize(start), 1, None
+    while (climbing := state.where("ancestor IS NOT NULL").count()) not in (0, climbing_before):
+        state, generations, climbing_before = materialize(double(state, generations)), generations * 2, climbing
     return state
 
 

@@ -73,16 +73,14 @@ def round_trip_accounts(trades: DataFrame, limit_seconds: int = 60) -> DataFrame
 
     in_time_order = Window.partitionBy("user_id", "base_asset_id", "slot").orderBy("ts")
 
-    def has_nearby(side: Column) -> Column:
-        times = F.when(side, ts)
-        before = F.last(times, ignorenulls=True).over(in_time_order.rowsBetween(Window.unboundedPreceding, 0))
-        after = F.last(times, ignorenulls=True).over(
-            in_time_order.orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
-        )
+    def has_nearby(side: str) -> Column:
+        before = F.expr(f"lag(if({side}, ts, NULL)) IGNORE NULLS").over(in_time_order)
+        after = F.expr(f"lead(if({side}, ts, NULL)) IGNORE NULLS").over(in_time_order)
         return (before >= ts - limit) | (after <= ts + limit)
 
-    is_buy, is_reversed = F.col("is_buy"), F.col("is_reversed")
-    marked = timeline.withColumn("is_reversed", F.when(is_buy, has_nearby(~is_buy)).otherwise(has_nearby(is_buy)))
+    is_reversed = F.col("is_reversed")
+    has_opposite = F.when(F.col("is_buy"), has_nearby("NOT is_buy")).otherwise(has_nearby("is_buy"))
+    marked = timeline.withColumn("is_reversed", has_opposite)
     accounts = (
         marked.where(F.col("slot") == time_slot(ts, slot_seconds))
         .groupBy("user_id")

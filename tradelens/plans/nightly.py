@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelens.operators.joins import union_all
 from tradelens.plans import loads, warehouse
@@ -77,7 +78,7 @@ class NightlyRun:
     def output_counts(self) -> DataFrame:
         """The rows of each main output of a finished run, read back from storage."""
         analyses = ("daily_active_traders", "fee_by_symbol", "retention_curve", "ab_test")
-        read = self.spark.read.schema("struct<>").parquet
+        read = self.spark.read.schema(StructType()).parquet
         outputs = [
             ("load", "fact_trade", read(loads.trades_path(self.store))),
             ("load", "trade_quarantine", read(loads.quarantine_path(self.store, FACT_TRADE))),

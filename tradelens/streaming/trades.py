@@ -54,11 +54,15 @@ class RevenueDailyStream(UpsertJob):
     output_name, output_key = "ads_revenue_daily", ("trade_date",)
 
     def sinks(self) -> list[DataStreamWriter]:
-        return [self._on_change(user_days(activity_of(self._stream(FACT_TRADE))), self._refresh_days)]
+        listed = self.source.assets.select(F.col("asset_id").alias("base_asset_id"))
+        trades = self._stream(FACT_TRADE).where("amount > 0").join(listed, "base_asset_id")
+        return [self._on_change(user_days(activity_of(trades)), self._refresh_days)]
 
     def _refresh_days(self, changed: DataFrame) -> None:
         days = self._table("user_days", "user_id", "trade_date")
-        dates = [row.trade_date for row in days.upsert(changed).select("trade_date").distinct().collect()]
+        # Unknown users are dropped only now that even the busiest account is down to one row per day.
+        stored = days.upsert(changed.join(self.source.users, "user_id", "left_semi"))
+        dates = [row.trade_date for row in stored.select("trade_date").distinct().collect()]
         refreshed = ads_revenue_daily(days.read().where(F.col("trade_date").isin(dates)))
         self.output.upsert(refreshed)
 
