@@ -24,7 +24,7 @@ def exact_ratio(numerator: str, denominator: str, places: int) -> str:
     """A quotient rounded once, halves away from zero, in integer arithmetic: DuckDB divides decimals as doubles."""
     n, d = (f"(({value})::DECIMAL(38, 8) * 100000000)::HUGEINT" for value in (numerator, denominator))
     units = f"sign({n}) * sign({d}) * ((2 * {10**places} * abs({n}) + abs({d})) // nullif(2 * abs({d}), 0))"
-    return f"(({units})::DECIMAL(29, 0) * {Decimal(1).scaleb(-places):f})::DECIMAL(38, {places})"
+    return f"(({units})::DECIMAL(38, 0) * {Decimal(1).scaleb(-places):f})::DECIMAL(38, {places})"
 
 
 def exact_percent(part: str, whole: str) -> str:

@@ -44,20 +44,21 @@ def embedded_database(spark: SparkSession) -> Database:
     return Database(url, max_precision=31, text_type="VARCHAR(32672)")
 
 
-def session_database(spark: SparkSession) -> Database:
-    """The database that the session's `spark.tradelens.jdbc.*` settings describe, else an embedded one.
+def session_database(spark: SparkSession, url: str | None = None) -> Database:
+    """The database at `url`, or else at the session's `spark.tradelens.jdbc.url`, or else an embedded one.
 
-    `url` names it, `connections` bounds its load, and every other setting under the prefix is a JDBC option.
+    `spark.tradelens.jdbc.connections` bounds its load. Every other setting under that prefix, such as `user` and
+    `password`, is a JDBC option.
     """
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    if "url" not in settings:
+    configured_url, connections = settings.pop("url", None), settings.pop("connections", Database.connections)
+    if not (url or configured_url):
         return embedded_database(spark)
-    url, connections = settings.pop("url"), settings.pop("connections", Database.connections)
-    return Database(url, settings, int(connections))
+    return Database(url or configured_url, settings, int(connections))
 
 
 def quoted_column(spark: SparkSession, database: Database, name: str) -> str:
@@ -109,15 +110,15 @@ def _write(rows: DataFrame, database: Database, table: str, mode: str, batch_siz
 
 
 def append_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = 5000) -> None:
-    """Append rows in batches, creating the table if need be. Empty input does nothing.
+    """Append rows in batches, creating the table if need be. Empty input adds nothing.
 
     Each task is one transaction, so a lost task leaves nothing behind, unless it is lost just after committing and
     then repeats its rows. A row count catches that, provided nobody else writes to the table meanwhile.
     """
     spark, added = rows.sparkSession, rows.count()
+    _write(rows.limit(0), database, table, "ignore", batch_size)
     if added == 0:
         return
-    _write(rows.limit(0), database, table, "ignore", batch_size)
     expected = _row_count(spark, database, table) + added
     _write(rows, database, table, "append", batch_size)
     if (found := _row_count(spark, database, table)) != expected:
