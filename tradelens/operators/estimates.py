@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.dates import month_label, month_of
 from tradelens.operators.joins import lookup
 from tradelens.operators.rfm import TILES, standings
-from tradelens.sources.scratch import materialize
+from tradelens.sources.scratch import materialize, materialize_small
 
 GRAINS = ("day", "week", "month", "quarter")
 TRADE_SIZE_SHARES = MappingProxyType({"p50": 0.5, "p90": 0.9, "p99": 0.99})
@@ -56,7 +56,7 @@ def approx_trade_size_quantiles(
     positive = trades.where("amount > 0").select("base_asset_id", "amount", month_of("ts").alias("ym"))
     sizes = lookup(positive, symbols, "base_asset_id")
     cell, roughly = ["symbol", "ym"], F.col("amount").cast("double")
-    estimated = materialize(
+    estimated = materialize_small(
         sizes.groupBy(*cell).agg(
             F.count("*").alias("trades"), F.percentile_approx(roughly, list(shares.values()), accuracy).alias("found")
         )

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.sources.scratch import materialize_small
+
 # Share of rows read to spot hot keys. The sample only steers how work is spread and never changes a result.
 HOT_KEY_SAMPLE = 0.01
 
@@ -26,13 +28,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each holds more than an even share of the rows, so there are always fewer of them than shuffle partitions.
     """
-    spark = rows.sparkSession
     counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hot = counts.select(*keys, slices.alias("slices")).where("slices > 1")
-    # Fixed as literal rows, the list is the same for everyone who uses it, also after a retry.
-    return spark.createDataFrame(hot.toArrow(), hot.schema)
+    slices = F.ceil(share * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return materialize_small(counts.select(*keys, slices.alias("slices")).where("slices > 1"))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,13 +7,13 @@ comparing every row with the few rows found at the tile boundaries, which needs
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.stats import signed_log
 from tradelens.operators.joins import lookup, union_all
 from tradelens.operators.ranking import with_running_totals
-from tradelens.sources.scratch import materialize
+from tradelens.sources.scratch import materialize, materialize_small
 
 # A bin with more rows than this is sorted by many tasks instead of one.
 ROWS_PER_TASK = 1_000_000
@@ -41,7 +41,7 @@ def rows_at_ranks(rows: DataFrame, order_by: Sequence[str], ranks: RanksOfSize,
     histogram = binned.groupBy("_bin").count().withColumns(
         {"_before": F.sum(size).over(group.orderBy("_bin._no")) - size, "_all": F.sum(size).over(group)}
     )
-    targets = materialize(
+    targets = materialize_small(
         histogram.select("*", F.posexplode(F.array(*ranks(F.col("_all")))).alias("cut", "_rank"))
         .select("_bin", "cut", size, (F.col("_rank") - F.col("_before")).alias("_wanted"))
         .where(F.col("_wanted").between(1, size))
@@ -74,30 +74,32 @@ def exact_quantiles(rows: DataFrame, value: str, shares: Mapping[str, float], by
 def with_bands(rows: DataFrame, measures: Mapping[str, Column], key: str, last_ranks: RanksOfSize) -> DataFrame:
     """Add, for each named measure, the number of the band that the row's rank falls in, counted from 1.
 
-    Rows are ranked by ascending measure, ties by the unique `key`. `last_ranks` gives the rank that closes each band
-    but the last. A row whose measure is null is not ranked and gets null.
+    Rows are ranked by ascending measure, ties by the unique numeric `key`. `last_ranks` gives the rank that closes
+    each band but the last. A row whose measure is null is not ranked and gets null.
     """
     stored = materialize(rows.withColumns(dict(measures)))
     # Each measure keeps a column of its own type, since a common decimal type is far slower to sort.
     stacked = union_all(
-        stored.select(
-            F.lit(name).alias("_measure"),
-            F.col(name).cast("double").alias("_roughly"),
-            *[other if other == name else F.lit(None).alias(other) for other in measures],
+        stored.selectExpr(
+            f"'{name}' AS _measure",
+            f"double({name}) AS _roughly",
+            *[other if other == name else f"NULL AS {other}" for other in measures],
             key,
         )
         for name in measures
     )
     boundaries = rows_at_ranks(stacked, ["_roughly", *measures, key], last_ranks, ["_measure"]).collect()
 
+    def literal(row: Row, column: str) -> str:
+        return f"CAST('{row[column]}' AS {stored.schema[column].dataType.simpleString()})"
+
     def band(name: str) -> Column:
-        value, tie_break = F.col(name), F.col(key)
         passed = [
-            F.when(value == last[name], tie_break > last[key]).otherwise(value > last[name]).cast("int")
+            f" + int(if({name} = {literal(last, name)}, {key} > {literal(last, key)}, {name} > {literal(last, name)}))"
             for last in boundaries
             if last["_measure"] == name
         ]
-        return F.when(value.isNotNull(), sum(passed, F.lit(1)))
+        return F.expr(f"if({name} IS NULL, NULL, 1{''.join(passed)})")
 
     return stored.withColumns({name: band(name) for name in measures})
 

@@ -13,7 +13,7 @@ from tradelens.functions.money import difference, percent, ratio, rounded, total
 from tradelens.operators.joins import lookup
 from tradelens.operators.pricing import FEE_SCHEDULE, scheduled_fee
 from tradelens.sources.schema import SIDES
-from tradelens.sources.scratch import materialize
+from tradelens.sources.scratch import materialize, materialize_small
 
 FEE_TOLERANCE = Decimal("0.00000001")
 
@@ -48,7 +48,7 @@ def tier_gmv_outliers(users: DataFrame, totals: DataFrame, threshold: float = 3.
     """All traders whose turnover is over `threshold` population deviations above the mean of their VIP level."""
     traders = materialize(users.join(totals, "user_id").select("user_id", "vip_level", "gmv", "trades"))
     tiers = traders.groupBy("vip_level").agg(F.count("*").alias("tier_traders"), *_turnover_spread())
-    compared = lookup(traders, materialize(tiers), "vip_level")
+    compared = lookup(traders, materialize_small(tiers), "vip_level")
     outliers = _far_above(compared, F.col("mean"), F.col("deviation"), threshold)
     return outliers.select(*traders.columns, "tier_traders", "z_score")
 

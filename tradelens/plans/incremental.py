@@ -82,4 +82,7 @@ class IncrementalUserDaily:
         return dws_user_daily(dwd_trade_detail(trades, self.source.assets, self.source.users))
 
     def _publish_dates_of(self, trades: DataFrame) -> None:
-        overwrite_partitions(self._summarize(trades).hint("rebalance", "trade_date"), self.summary_path, "trade_date")
+        # Ranges keep each date in few files, yet split a date that is too large for one task.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        summary = self._summarize(trades).repartitionByRange(tasks, "trade_date", "user_id")
+        overwrite_partitions(summary, self.summary_path, "trade_date")

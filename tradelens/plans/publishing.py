@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.functions import ColumnOrName
 from tradelens.sources.parquet import overwrite_parquet
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 # The console shows this many rows of a report. The published table always holds all of them.
 CONSOLE_ROWS = 1000
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, steps: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent steps at once, so that small Spark jobs fill the cluster instead of queueing for it."""
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}

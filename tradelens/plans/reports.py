@@ -14,7 +14,7 @@ from tradelens.operators import activity, experiments, funnel, orders, retention
 from tradelens.operators.joins import union_all
 from tradelens.plans.publishing import Report, headline, publish_reports
 from tradelens.sources.base import Source
-from tradelens.sources.scratch import materialize
+from tradelens.sources.scratch import materialize, materialize_small
 
 FINDINGS = "findings"
 
@@ -115,7 +115,7 @@ def run_analyst_digest(source: Source, target: str, experiment: str) -> dict[str
     """Publish the activity trend, fees by asset, the retention curve and an A/B test, and their headline `findings`."""
     spark = source.spark
     days = materialize(activity.activity_of(source.trades).select("user_id", "trade_date").distinct())
-    per_asset = materialize(revenue.asset_totals(source.trades, source.assets).drop("gmv"))
+    per_asset = materialize_small(revenue.asset_totals(source.trades, source.assets).drop("gmv"))
     reports = {
         "daily_active_traders": Report(lambda: activity.daily_active_traders(days), ["d"]),
         "fee_by_symbol": Report(lambda: revenue.fee_by_symbol(per_asset), [F.desc("fee"), "symbol"]),

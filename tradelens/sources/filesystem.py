@@ -34,6 +34,12 @@ def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in storage.globStatus(pattern) or ())
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    storage, location = resolve(spark, path)
+    if not storage.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be seen half-written."""
     storage, location = resolve(spark, path)

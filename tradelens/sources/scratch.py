@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+INLINE_ROWS = 20_000
 
 _RUN_FOLDER = f"tradelens-{uuid.uuid4().hex}"
 
@@ -49,6 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_small(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for a result that is usually tiny: up to `INLINE_ROWS` rows become literals of the plan."""
+    head = rows.limit(INLINE_ROWS + 1).toArrow()
+    return materialize(rows) if head.num_rows > INLINE_ROWS else rows.sparkSession.createDataFrame(head, rows.schema)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for its working files, once no result built on them is needed."""
     storage, own_folder = filesystem.resolve(spark, _run_root(spark))

@@ -3,15 +3,18 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradelens.operators.feeds import in_batches
+from tradelens.plans.publishing import run_together
+from tradelens.sources import filesystem
 from tradelens.sources.base import Source
-from tradelens.sources.parquet import append_parquet
 from tradelens.sources.schema import Table
+from tradelens.sources.scratch import unique_name
 from tradelens.sources.versioned import VersionedTable
 
 # Used unless the session sets them. State goes to disk, since some of it is kept for every user or order ever seen.
@@ -78,24 +81,40 @@ class StreamJob(ABC):
                 query.stop()
 
     def land(self, table: Table, rows: DataFrame) -> None:
-        """Deliver rows of one of the job's inputs."""
-        append_parquet(rows, f"{self.landing}/{table.name}")
+        """Deliver rows of one of the job's inputs. They appear together, so no batch sees only some of them."""
+        self._reveal(table, self._stage(table, rows))
 
     def backfill(self, batches: int = 3) -> DataFrame:
         """Feed the source's stored tables through a new job in arrival order, and return the result.
 
         The job stops after each batch and resumes from its checkpoint for the next.
         """
-        parts = {table: in_batches(self.source.read(table), order, batches) for table, order in self.inputs.items()}
-        for batch in range(max(map(len, parts.values()))):
-            for table, deliveries in parts.items():
-                if batch < len(deliveries):
-                    self.land(table, deliveries[batch])
+        staging = {
+            (batch, table): partial(self._stage, table, rows)
+            for table, order in self.inputs.items()
+            for batch, rows in enumerate(in_batches(self.source.read(table), order, batches))
+        }
+        staged = run_together(self.spark, staging)
+        for due in sorted({batch for batch, _ in staged}):
+            for (batch, table), delivery in staged.items():
+                if batch == due:
+                    self._reveal(table, delivery)
             self.drain()
         return self.result()
 
+    def _stage(self, table: Table, rows: DataFrame) -> str:
+        """Write a delivery under a leading underscore, which hides it from the stream, and return its name."""
+        delivery = unique_name("delivery")
+        rows.write.parquet(f"{self.landing}/{table.name}/_{delivery}")
+        return delivery
+
+    def _reveal(self, table: Table, delivery: str) -> None:
+        folder = f"{self.landing}/{table.name}"
+        filesystem.rename(self.spark, f"{folder}/_{delivery}", f"{folder}/{delivery}")
+
     def _stream(self, table: Table) -> DataFrame:
-        return self.spark.readStream.schema(table.struct).parquet(f"{self.landing}/{table.name}")
+        reader = self.spark.readStream.schema(table.struct).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{self.landing}/{table.name}")
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", f"{self.target}/checkpoints/{name}")
