@@ -37,22 +37,29 @@ def test_a_hot_key_is_spread_when_the_dimension_is_large(spark, skewed_facts, as
         assert largest_task_share(joined) < 0.2
 
 
+def test_facts_without_a_key_are_spread_too(spark, skewed_facts, as_if_large):
+    keyless = skewed_facts.withColumn("user_id", F.nullif("user_id", F.lit(7)))
+    joined = lookup(keyless, spark.range(900).selectExpr("id AS user_id", "id * 2 AS level"), "user_id", "left")
+    assert joined.count() == 60_000 and largest_task_share(joined) < 0.4
+
+
 def test_a_lookup_refuses_joins_that_salting_would_break(spark):
     with pytest.raises(ValueError, match="inner or a left"):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
-def random_events(seed, count):
+def random_events(seed, count, minutes=20):
     rng = random.Random(seed)
-    times = [at("03-07 22:00") + timedelta(minutes=20 * rng.randint(0, 200)) for _ in range(count)]
+    times = [at("03-07 22:00") + timedelta(minutes=minutes * rng.randint(0, 200)) for _ in range(count)]
     return [(event_id, rng.choice([1, 1, 1, 2, 3]), time) for event_id, time in enumerate(times)]
 
 
-@pytest.mark.parametrize("large", [False, True])
+@pytest.mark.parametrize("crowded", [False, True])
 @pytest.mark.parametrize(("join", "sign", "pick"), [(join_latest, 1, max), (join_next, -1, min)])
-def test_timeline_joins_match_a_search_of_all_pairs(spark, request, join, sign, pick, large):
-    if large:
+def test_timeline_joins_match_a_search_of_all_pairs(spark, request, configure, join, sign, pick, crowded):
+    if crowded:
         request.getfixturevalue("as_if_large")
+        configure("spark.sql.shuffle.partitions", "64")
     rows, events, within = random_events(1, 300), random_events(2, 120), timedelta(hours=7)
     joined = join(
         spark.createDataFrame(rows, "row_id bigint, user_id bigint, ts timestamp_ntz"),
@@ -69,9 +76,18 @@ def test_timeline_joins_match_a_search_of_all_pairs(spark, request, join, sign,
     assert sorted(joined.select("row_id", "event_id").collect()) == expected
 
 
+def test_one_users_busy_day_is_spread_over_many_tasks(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    seconds = spark.range(86_400).selectExpr("1 AS user_id", "TIMESTAMP_NTZ '2026-06-01' + id * INTERVAL 1 SECOND AS ts")
+    hourly = seconds.where("minute(ts) + second(ts) = 0").toDF("user_id", "seen")
+    joined = join_latest(seconds, hourly, "user_id", "ts", ["seen"], timedelta(days=1))
+    assert joined.where("hour(seen) = hour(ts)").count() == 86_400
+    assert largest_task_share(joined) < 0.2
+
+
 @pytest.mark.parametrize("step", [-1, 1])
-def test_neighbours_are_found_across_days(spark, step):
-    events = sorted({(user_id, time): event_id for event_id, user_id, time in random_events(3, 60)}.items())
+def test_neighbours_are_found_within_and_across_slots(spark, step):
+    events = sorted({(user_id, time): i for i, user_id, time in random_events(3, 90, minutes=1)}.items())
     rows = spark.createDataFrame([(*key, value) for key, value in events], "user_id bigint, ts timestamp_ntz, id bigint")
     found = dict(with_neighbour(rows, "user_id", "ts", "id", "other", step).select("id", "other").collect())
     for place, ((user_id, _), event_id) in enumerate(events):

@@ -54,7 +54,7 @@ OPTIONS = {
     "--mart-url": {"help": "JDBC URL of a database whose table rfm_scores is replaced as well"},
     "--landing": {"required": True, "help": "folder in which each input table's files arrive"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute'; by default, catch up and stop"},
-    "--output": {"help": "write the result here as Parquet instead of showing it"},
+    "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
     "--table": {"action": "append", "required": True, "choices": TABLES, "help": "table that the SQL reads"},
     "--step": {"action": "append", "nargs": 2, "metavar": ("NAME", "SQL"), "help": "intermediate result to name"},
     "stream": {"choices": STREAMS},
@@ -69,7 +69,7 @@ def _show(rows: DataFrame) -> None:
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        overwrite_parquet(rows, args.output)
+        rows.write.parquet(args.output)
     else:
         _show(rows)
 

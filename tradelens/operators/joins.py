@@ -1,5 +1,6 @@
 """Joins and unions that stay balanced when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -24,14 +25,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill more than one shuffle partition, with `slices`, the number they would fill.
+    """The keys that would fill more than one shuffle partition, with `_slices`, the number they would fill.
 
     Each holds more than an even share of the rows, so there are always fewer of them than shuffle partitions.
     """
     counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     slices = F.ceil(share * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return materialize_small(counts.select(*keys, slices.alias("slices")).where("slices > 1"))
+    return materialize_small(counts.select(*keys, slices.alias("_slices")).where("_slices > 1"))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,10 +47,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    hot = F.broadcast(hot_keys(facts, keys).withColumnRenamed("slices", "_slices"))
+    hot = F.broadcast(hot_keys(facts, keys))
     slices = F.coalesce("_slices", F.lit(1))
     # Unlike a random number, the input partition gives a row the same salt when a lost task is run again.
-    dealt = facts.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % slices)
+    origin = F.spark_partition_id()
+    unmatchable = reduce(operator.or_, map(F.isnull, keys))
+    dealt = facts.join(hot, keys, "left").withColumn("_salt", F.when(unmatchable, origin).otherwise(origin % slices))
     copied = dimension.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 

@@ -11,7 +11,28 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.dates import date_of, time_slot
+from tradelens.functions.dates import time_slot
+from tradelens.operators.joins import fits_broadcast, hot_keys
+
+# Short enough to cut a year of one key into 35,000 pieces, long enough that one task can hold a row of each.
+SHORT_SLOT_SECONDS = 15 * 60
+
+
+def join_latest(
+    rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta
+) -> DataFrame:
+    """Left-join each row to its key's last event at or before the row's time `at`, at most `within` earlier.
+
+    `order_by` names the event's time and then its tie-breaks. The two sides share no column name but `key`.
+    """
+    return _join_nearest(rows, events, key, at, order_by, within, ahead=False)
+
+
+def join_next(
+    rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta
+) -> DataFrame:
+    """Like `join_latest`, for the first event at or after the row's time, at most `within` later."""
+    return _join_nearest(rows, events, key, at, order_by, within, ahead=True)
 
 
 def _join_nearest(
@@ -28,51 +49,59 @@ def _join_nearest(
         F.struct(*order_by, *events.drop(key, *order_by).columns).alias("_event"),
     )
     timeline = rows.withColumn("_slot", time_slot(at, slot_seconds)).unionByName(offered, allowMissingColumns=True)
+    timeline = _slice_crowded_slots(timeline, key, at, slot_seconds, ahead)
 
     sweep = [F.desc(at), F.desc_nulls_last("_event")] if ahead else [F.asc(at), F.asc_nulls_last("_event")]
-    so_far = Window.partitionBy(key, "_slot").orderBy(*sweep).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(key, "_slot", "_slice").orderBy(*sweep).rowsBetween(Window.unboundedPreceding, 0)
     swept = timeline.withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far)).where("_event IS NULL")
     in_reach = F.abs(F.col(at) - F.col("_nearest")[event_time]) <= F.lit(within)
     return swept.withColumn("_nearest", F.when(in_reach, F.col("_nearest"))).select(*rows.columns, "_nearest.*")
 
 
-def join_latest(
-    rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta
-) -> DataFrame:
-    """Left-join each row to its key's last event at or before the row's time `at`, at most `within` earlier.
+def _slice_crowded_slots(timeline: DataFrame, key: str, at: str, slot_seconds: int, ahead: bool) -> DataFrame:
+    """Add `_slice`, which cuts a slot that would overfill a task into equal stretches of time, numbered in sweep order.
 
-    `order_by` names the event's time and then its tie-breaks. The two sides share no column name but `key`.
+    Each slice hands its nearest event on to the slices swept after it. The events offered by the adjacent slot form
+    slice -1, which is needed for nothing else.
     """
-    return _join_nearest(rows, events, key, at, order_by, within, ahead=False)
-
-
-def join_next(
-    rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta
-) -> DataFrame:
-    """Like `join_latest`, for the first event at or after the row's time, at most `within` later."""
-    return _join_nearest(rows, events, key, at, order_by, within, ahead=True)
+    if fits_broadcast(timeline) or (crowded := hot_keys(timeline, [key, "_slot"])).isEmpty():
+        return timeline.withColumn("_slice", F.lit(0))
+
+    slices, own_slice = F.col("_slices"), F.col("_slice")
+    stretch = time_slot(at, slot_seconds, parts=slices) - F.col("_slot") * slices
+    in_sweep_order = F.greatest(slices - 1 - stretch if ahead else stretch, F.lit(-1))
+    sliced = timeline.join(F.broadcast(crowded), [key, "_slot"], "left").withColumn(
+        "_slice", F.when(slices.isNull(), 0).otherwise(in_sweep_order)
+    )
+    nearest = F.min if ahead else F.max
+    handed_on = (
+        sliced.where(F.isnotnull("_event") & (own_slice < slices - 1))
+        .groupBy(key, "_slot", slices, own_slice)
+        .agg(nearest("_event").alias("_event"), nearest(at).alias(at))
+        .withColumn("_slice", F.explode(F.sequence(own_slice + 1, slices - 1)))
+    )
+    return sliced.where(own_slice >= 0).unionByName(handed_on, allowMissingColumns=True)
 
 
 def with_neighbour(rows: DataFrame, key: str, at: str, value: str, name: str, step: int) -> DataFrame:
     """Add `value` of the key's previous (`step` -1) or next (`step` 1) row as `name`. Times are unique per key.
 
-    Rows find their neighbour within their own day. Only each day's first and last row then meet the rest of the
-    key's history, so that window holds at most two rows per day.
+    Rows look for their neighbour within a short slot. Only each slot's first and last row then meet the rest of the
+    key's history, so that window holds at most two rows per slot.
     """
     if step not in (-1, 1):
         raise ValueError(f"step must be -1 or 1, not {step}")
 
-    def neighbour_within(part: Column) -> Column:
-        return F.lead(value, step).over(Window.partitionBy(key, part).orderBy(at))
+    def other_row(column: str, offset: int, part: Column) -> Column:
+        return F.lead(column, offset).over(Window.partitionBy(key, part).orderBy(at))
 
-    day = F.col("_day")
-    one_day = Window.partitionBy(key, day).orderBy(at)
-    seen = rows.withColumn("_day", date_of(at)).withColumns(
+    slot, found = F.col("_slot"), F.col("_found")
+    searched = rows.withColumn("_slot", time_slot(at, SHORT_SLOT_SECONDS)).withColumns(
         {
-            "_same_day": neighbour_within(day),
-            "_found": F.lead(at, step).over(one_day).isNotNull(),
-            "_covered": F.lead(at, -step).over(one_day).isNotNull(),
+            "_in_slot": other_row(value, step, slot),
+            "_found": other_row(at, step, slot).isNotNull(),
+            "_enclosed": other_row(at, -step, slot).isNotNull(),
         }
     )
-    across_days = neighbour_within(F.when(F.col("_found") & F.col("_covered"), day))
-    return seen.select(*rows.columns, F.when(F.col("_found"), F.col("_same_day")).otherwise(across_days).alias(name))
+    across_slots = other_row(value, step, F.when(found & F.col("_enclosed"), slot))
+    return searched.select(*rows.columns, F.when(found, F.col("_in_slot")).otherwise(across_slots).alias(name))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.dates import date_of
+from tradelens.functions.dates import time_slot
 from tradelens.functions.money import or_zero, total
 from tradelens.operators.constraints import with_defaults
 from tradelens.operators.joins import lookup
-from tradelens.operators.timeline import with_neighbour
+from tradelens.operators.timeline import SHORT_SLOT_SECONDS, with_neighbour
 from tradelens.sources.schema import DIM_USER
 from tradelens.sources.scratch import materialize
 
@@ -42,20 +42,22 @@ def _carry_period(timeline: DataFrame, *part: str) -> DataFrame:
 def revenue_by_period(periods: DataFrame, trades: DataFrame) -> DataFrame:
     """Add to each of `vip_periods` the number of its user's trades within it, and their fees.
 
-    Trades first look for a period that began earlier on their own day. The rest of that day is summed to one row,
-    which then looks back over the user's days. No task sees more of a user than one day, or two rows per day.
+    Trades first look for a period that began earlier within their own short time slot. The slot's other trades are
+    summed to one row, which then looks back over the user's slots. No task sees more of a user than one slot, or two
+    rows per slot.
     """
     periods = materialize(periods)
     starts = periods.select("user_id", F.col("valid_from").alias("ts"), "valid_from")
     timeline = starts.unionByName(trades.select("user_id", "ts", "fee"), allowMissingColumns=True)
     stretches = (
-        _carry_period(timeline.withColumn("day", date_of("ts")), "user_id", "day")
-        .groupBy("user_id", "day", "valid_from")
+        _carry_period(timeline.withColumn("slot", time_slot("ts", SHORT_SLOT_SECONDS)), "user_id", "slot")
+        .groupBy("user_id", "slot", "valid_from")
         .agg(F.min("ts").alias("ts"), F.count("fee").alias("trades"), total("fee").alias("fee"))
     )
-    ends_within_day = F.col("valid_from") < F.max("valid_from").over(Window.partitionBy("user_id", "day"))
+    ends_within_slot = F.col("valid_from") < F.max("valid_from").over(Window.partitionBy("user_id", "slot"))
+    stretches = stretches.withColumn("settled_in", F.when(ends_within_slot, F.col("slot")))
     credited = (
-        _carry_period(stretches.withColumn("settled_on", F.when(ends_within_day, F.col("day"))), "user_id", "settled_on")
+        _carry_period(stretches, "user_id", "settled_in")
         .groupBy("user_id", "valid_from")
         .agg(F.sum("trades").alias("trades"), or_zero(total("fee")).alias("fee"))
     )
