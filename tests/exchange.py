@@ -29,7 +29,8 @@ def user(user_id: int | None, reg_time: str = "05-01 00:00", **others: object) -
 
 
 def asset(asset_id: int, symbol: str, **others: object) -> Row:
-    return {"asset_id": asset_id, "symbol": symbol, "asset_name": symbol, "category": "major", "start_price": 2, **others}
+    row = {"asset_name": symbol, "category": "major", "start_price": 2}
+    return {"asset_id": asset_id, "symbol": symbol, **row, **others}
 
 
 def trade(trade_id: int | None, user_id: int | None = 1, ts: str | None = "06-01 12:00", **others: object) -> Row:
@@ -118,7 +119,8 @@ def awkward_exchange(seed: int) -> dict[str, list[Row]]:
     def any_fill(fill_id: int) -> Row:
         ts = moment()
         arrival = ts + timedelta(seconds=rng.choice([0, 0, 1, 3600, 3600.000001, 864_000, -8_640_000]))
-        return {**with_gaps(fill(0, ts, notional=rng.choice(amounts), **terms())), "fill_id": fill_id, "arrived_at": arrival}
+        row = with_gaps(fill(fill_id, ts, notional=rng.choice(amounts), **terms()))
+        return {**row, "fill_id": fill_id, "arrived_at": arrival}
 
     def any_bar(bar_id: int) -> Row:
         levels = {f"{name}_price": rng.choice(prices[:-1]) for name in ("open", "high", "low", "close")}
@@ -131,6 +133,8 @@ def awkward_exchange(seed: int) -> dict[str, list[Row]]:
     def with_copies(rows: list[Row]) -> list[Row]:
         return rng.sample(rows + rng.choices(rows, k=len(rows) // 4), len(rows) + len(rows) // 4)
 
+    trades = [any_trade(trade_id) for trade_id in rng.sample(range(-50, 2000), 600)]
+    experiments = {"starter_bonus": [0, 1, 0, 1, 2], "Starter_Bonus": [0, 1], "no_control": [1, -1]}
     directions = ["DEPOSIT", "DEPOSIT", "deposit", "DEPOSIT ", "WITHDRAW", "Withdraw"]
     return {
         "dim_user": [any_user(user_id) for user_id in user_ids],
@@ -140,7 +144,7 @@ def awkward_exchange(seed: int) -> dict[str, list[Row]]:
             asset(3, "USDX", category="StableCoin"),
             asset(4, "IDLE", category="altcoin", start_price=0),
         ],
-        "fact_trade": [any_trade(trade_id) for trade_id in rng.sample(range(-50, 2000), 600)],
+        "fact_trade": trades + [{**row, "trade_id": -100 - i} for i, row in enumerate(rng.choices(trades[:20], k=15))],
         "fact_order": [any_order(order_id) for order_id in range(-5, 200)],
         "fact_deposit_withdraw": [
             movement(i, someone(), moment(), direction=rng.choice(directions), amount_usd=rng.choice(amounts))
@@ -165,7 +169,7 @@ def awkward_exchange(seed: int) -> dict[str, list[Row]]:
         "experiment_exposure": with_copies(
             [
                 with_gaps({"experiment": name, "user_id": someone(), "arm": rng.choice(arms), "exposed_ts": moment()})
-                for name, arms in (("starter_bonus", [0, 1, 0, 1, 2]), ("Starter_Bonus", [0, 1]), ("no_control", [1, -1]))
+                for name, arms in experiments.items()
                 for _ in range(50)
             ]
         ),

@@ -71,14 +71,16 @@ def test_timeline_joins_match_a_search_of_all_pairs(spark, request, configure, j
     )
     expected = []
     for row_id, user_id, ts in rows:
-        near = [(seen, i) for i, owner, seen in events if owner == user_id and timedelta(0) <= sign * (ts - seen) <= within]
+        own = [(seen, event_id) for event_id, owner, seen in events if owner == user_id]
+        near = [(seen, event_id) for seen, event_id in own if timedelta(0) <= sign * (ts - seen) <= within]
         expected.append((row_id, pick(near)[1] if near else None))
     assert sorted(joined.select("row_id", "event_id").collect()) == expected
 
 
 def test_one_users_busy_day_is_spread_over_many_tasks(spark, as_if_large, configure):
     configure("spark.sql.shuffle.partitions", "32")
-    seconds = spark.range(86_400).selectExpr("1 AS user_id", "TIMESTAMP_NTZ '2026-06-01' + id * INTERVAL 1 SECOND AS ts")
+    clock = "TIMESTAMP_NTZ '2026-06-01' + id * INTERVAL 1 SECOND AS ts"
+    seconds = spark.range(86_400).selectExpr("1 AS user_id", clock)
     hourly = seconds.where("minute(ts) + second(ts) = 0").toDF("user_id", "seen")
     joined = join_latest(seconds, hourly, "user_id", "ts", ["seen"], timedelta(days=1))
     assert joined.where("hour(seen) = hour(ts)").count() == 86_400
@@ -88,7 +90,7 @@ def test_one_users_busy_day_is_spread_over_many_tasks(spark, as_if_large, config
 @pytest.mark.parametrize("step", [-1, 1])
 def test_neighbours_are_found_within_and_across_slots(spark, step):
     events = sorted({(user_id, time): i for i, user_id, time in random_events(3, 90, minutes=1)}.items())
-    rows = spark.createDataFrame([(*key, value) for key, value in events], "user_id bigint, ts timestamp_ntz, id bigint")
+    rows = spark.createDataFrame([(*key, value) for key, value in events], "user_id int, ts timestamp_ntz, id int")
     found = dict(with_neighbour(rows, "user_id", "ts", "id", "other", step).select("id", "other").collect())
     for place, ((user_id, _), event_id) in enumerate(events):
         other = events[place + step] if 0 <= place + step < len(events) else None

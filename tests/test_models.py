@@ -12,7 +12,7 @@ from tests.comparing import run_sql
 from tests.exchange import AS_OF, trade, user
 from tradelens.defaults import FORECAST_CUT
 from tradelens.functions.dates import midnight
-from tradelens.ml import features, forecast, preparation
+from tradelens.ml import evaluation, features, forecast, preparation
 from tradelens.operators.activity import activity_of
 from tradelens.plans.churn import run_churn_models
 from tradelens.queries import churn, segments
@@ -74,7 +74,8 @@ def test_split_holds_out_a_random_quarter_of_each_class(spark):
 def test_logistic_model_reaches_the_optimum(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scored = by_user(churn.churn_logistic(spark, data_dir))
-    best = newton_probabilities(feature_table(data_dir).to_numpy(), scored.churned.to_numpy(), ~scored.is_test.to_numpy())
+    matrix = feature_table(data_dir).to_numpy()
+    best = newton_probabilities(matrix, scored.churned.to_numpy(), ~scored.is_test.to_numpy())
     assert np.abs(scored.probability - best).max() < 0.005
     assert scored.predicted.eq(scored.probability > 0.5).all()
 
@@ -102,6 +103,17 @@ def test_the_job_explains_its_forest(job_outputs, inputs):
     assert report["weighted_avg"].recall == pytest.approx(report["churned"].accuracy)
 
 
+def test_lift_shows_where_the_churners_are(spark):
+    users = spark.range(100).selectExpr("id AS user_id", "id / 100 AS score", "int(id >= 85 OR id < 5) AS churned")
+    deciles = evaluation.lift_by_decile(users, "score").orderBy("decile")
+    assert deciles.select("users", "churners", "lift", "captured_pct").collect() == [
+        (10, 10, 5.0, 50.0),
+        (10, 5, 2.5, 75.0),
+        *[(10, 0, 0.0, 75.0)] * 7,
+        (10, 5, 2.5, 100.0),
+    ]
+
+
 def test_winback_list_ranks_the_top_fee_payers(spark, sample_dir, inputs):
     listed = by_user(churn.churn_winback_list(spark, sample_dir))
     users = by_user(churn.churn_labels(spark, sample_dir))

@@ -48,7 +48,7 @@ def crash_after_writing(patch):
 
 
 @pytest.mark.parametrize(("job", "statement", "any_order"), JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_a_repeated_batch_loses_and_doubles_nothing(spark, awkward_dir, open_job, monkeypatch, job, statement, any_order):
+def test_a_repeated_batch_changes_nothing(spark, awkward_dir, open_job, monkeypatch, job, statement, any_order):
     source = Folder(spark, awkward_dir)
     for batch in range(3):
         running = open_job(job, source)
@@ -91,13 +91,15 @@ def test_late_fills_are_set_aside_and_a_future_date_drops_nothing(exchange, open
     for fills in batches:
         job.land(FILL_FEED, exchange(fill_feed=fills).fill_feed)
         job.drain()
-    assert sorted(job.result().select("hour_start", "fills").collect()) == [(at("06-01 12:00"), 2), (at("12-31 00:00"), 1)]
+    bars = job.result().select("hour_start", "fills")
+    assert sorted(bars.collect()) == [(at("06-01 12:00"), 2), (at("12-31 00:00"), 1)]
     assert [row.fill_id for row in job.late_fills().collect()] == [2]
 
 
 def test_old_windows_leave_the_state(exchange, open_job):
     job = open_job(TurnoverAlertStream, exchange())
-    batches = [[fill(i, "05-01 10:00", user_id=i) for i in range(50)], [fill(50, "06-01 10:00")], [fill(51, "06-01 10:01")]]
+    a_month_ago = [fill(i, "05-01 10:00", user_id=i) for i in range(50)]
+    batches = [a_month_ago, [fill(50, "06-01 10:00")], [fill(51, "06-01 10:01")]]
     state_rows = []
     for fills in batches:
         job.land(FILL_FEED, exchange(fill_feed=fills).fill_feed)

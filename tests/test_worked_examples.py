@@ -48,7 +48,11 @@ EXPECTED = {
     ],
     "revenue_by_asset": [("AAA", "major", 4, 13000, 6, 75.0), ("BBB", "major", 2, 5500, 2, 25.0)],
     "revenue_by_vip": [(0, 2, 4, 3500, 3.5, 0.875), (1, 1, 0, None, None, None), (5, 1, 2, 15000, 4.5, 2.25)],
-    "channel_roi": [("creator", 1, 0, 0.0, 0, 0), ("organic", 2, 2, 100.0, 3.5, 1.75), ("referral", 1, 1, 100.0, 4.5, 4.5)],
+    "channel_roi": [
+        ("creator", 1, 0, 0.0, 0, 0),
+        ("organic", 2, 2, 100.0, 3.5, 1.75),
+        ("referral", 1, 1, 100.0, 4.5, 4.5),
+    ],
     "churn_rate": [(4, 75.0)],
 }
 
@@ -60,7 +64,7 @@ def test_report_on_four_users(spark, four_users, name):
 
 def outcomes(spark, *arms):
     rows = [(arm, int(place < successes)) for arm, (successes, size) in enumerate(arms) for place in range(size)]
-    return spark.createDataFrame(rows, "arm int, success int")
+    return spark.createDataFrame(rows, "arm int, success int").withColumn("experiment", F.lit("offer"))
 
 
 def test_ztest_of_ten_against_thirteen_percent(spark):
@@ -69,6 +73,13 @@ def test_ztest_of_ten_against_thirteen_percent(spark):
     assert (result.p_value, result.significant) == (0.0355, True)
 
 
+def test_readout_of_ten_against_thirteen_percent_in_uneven_arms(spark):
+    tested = experiments.two_proportion_ztest(outcomes(spark, (100, 1000), (143, 1100)))
+    result = experiments.experiment_readout(tested).first()
+    assert (result.lift_low_pp, result.lift_high_pp) == pytest.approx((0.2784, 5.7216), abs=1e-4)
+    assert (result.users_per_arm, result.split_p_value) == (1772, 0.0291)
+
+
 @pytest.mark.parametrize("arms", [[(0, 0), (3, 9)], [(0, 5), (0, 9)], [(5, 5), (9, 9)]])
 def test_ztest_is_undefined_without_an_arm_or_without_variance(spark, arms):
     result = experiments.two_proportion_ztest(outcomes(spark, *arms), by=()).first()
@@ -165,7 +176,7 @@ def test_order_log_ids_are_unique_and_repeatable(exchange, ids):
 def test_a_long_chain_is_traced_beside_a_loop(exchange):
     length = 70
     chain = [user(i, referrer_id=i - 1 if i else None, reg_channel=f"C{i}") for i in range(length)]
-    loop = [user(100, referrer_id=101), user(101, referrer_id=102), user(102, referrer_id=100), user(103, referrer_id=100)]
+    loop = [user(i, referrer_id=inviter) for i, inviter in {100: 101, 101: 102, 102: 100, 103: 100}.items()]
     data = exchange(dim_user=chain + loop, fact_trade=[trade(i, i, fee=1) for i in range(length)])
 
     rooted = [(i, 0, i, "c0", False) for i in range(length)]

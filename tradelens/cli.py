@@ -199,7 +199,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tradelens", description="Analytics jobs for a trading platform.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in COMMANDS.items():
-        usage = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        usage = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         usage.add_argument("--source", required=True, help="folder of Parquet tables, or a JDBC URL")
         for option in options:
             usage.add_argument(option, **OPTIONS[option])

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import ColumnOrName, as_column
-from tradelens.functions.money import or_zero, ratio
+from tradelens.functions.money import or_zero, percent, ratio
 from tradelens.ml.features import LABEL
+from tradelens.operators.quantiles import with_tiles
 from tradelens.operators.ranking import with_running_totals
 
 CLASS_NAMES = ("retained", "churned")
-_MEASURES = ("precision", "recall", "f1")
 
 
 def roc_auc(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
@@ -46,45 +46,56 @@ def classification_report(rows: DataFrame, predicted: ColumnOrName) -> DataFrame
     Any zero divisor gives 0. Rows without a prediction are left out.
     """
     truth, guess = F.col(LABEL), as_column(predicted)
-    classes = range(len(CLASS_NAMES))
+    class_counts = [
+        F.struct(
+            F.lit(name).alias("class_name"),
+            F.count_if(truth == label).alias("support"),
+            F.count_if(guess == label).alias("guessed"),
+            F.count_if((truth == label) & (guess == label)).alias("correct"),
+        )
+        for label, name in enumerate(CLASS_NAMES)
+    ]
     counts = rows.where(guess.isNotNull()).agg(
         F.count("*").alias("users"),
         or_zero(ratio(F.count_if(truth == guess), F.count("*"))).alias("accuracy"),
-        F.array(
-            *[
-                F.struct(
-                    F.lit(CLASS_NAMES[label]).alias("class_name"),
-                    F.count_if(truth == label).alias("support"),
-                    F.count_if(guess == label).alias("guessed"),
-                    F.count_if((truth == label) & (guess == label)).alias("correct"),
-                )
-                for label in classes
-            ]
-        ).alias("classes"),
-    )
-    per_class = counts.select("users", "accuracy", F.inline("classes")).withColumns(
-        {
-            "precision": or_zero(ratio("correct", "guessed")),
-            "recall": or_zero(ratio("correct", "support")),
-            "f1": or_zero(ratio(F.col("correct") * 2, F.col("guessed") + F.col("support"))),
-        }
+        F.array(*class_counts).alias("classes"),
     )
+    measures = {
+        "precision": ratio("correct", "guessed"),
+        "recall": ratio("correct", "support"),
+        "f1": ratio(F.expr("2 * correct"), F.expr("guessed + support")),
+    }
 
-    # Every line of the report is a weighted sum over the classes.
-    weights: list[Column] = [
-        F.col("class_name"),
-        F.lit(1.0),
-        F.lit("macro_avg"),
-        F.lit(1 / len(classes)),
-        F.lit("weighted_avg"),
-        or_zero(ratio("support", "users")),
-    ]
+    # Every line of the report is a weighted sum over classes: each class counts towards its own line and both means.
+    lines = F.array("class_name", F.lit("macro_avg"), F.lit("weighted_avg"))
+    weights = F.array(F.lit(1.0), F.lit(1 / len(CLASS_NAMES)), ratio("support", "users"))
     return (
-        per_class.select("*", F.explode(F.create_map(*weights)).alias("label", "weight"))
+        counts.select("users", "accuracy", F.inline("classes"))
+        .select("*", F.explode(F.map_from_arrays(lines, weights)).alias("label", "weight"))
         .groupBy("label")
         .agg(
-            *[F.sum(F.col(measure) * F.col("weight")).alias(measure) for measure in _MEASURES],
+            *[or_zero(F.sum(value * F.col("weight"))).alias(name) for name, value in measures.items()],
             F.sum("support").alias("support"),
             F.max("accuracy").alias("accuracy"),
         )
     )
+
+
+def lift_by_decile(rows: DataFrame, score: str) -> DataFrame:
+    """What a campaign would reach, by tenths of the scored users from the highest score down.
+
+    `lift` is the tenth's churn rate over everyone's. `captured_pct` is the percent of all churners found so far.
+    """
+    scored = rows.select("user_id", LABEL, score).dropna()
+    deciles = (
+        with_tiles(scored, {"decile": -F.col(score)}, "user_id", 10)
+        .groupBy("decile")
+        .agg(F.count("*").alias("users"), F.sum(LABEL).alias("churners"), F.avg(score).alias("mean_score"))
+    )
+    all_users, all_churners = (F.sum(name).over(Window.partitionBy()) for name in ("users", "churners"))
+    return deciles.withColumns(
+        {
+            "lift": ratio(ratio("churners", "users"), ratio(all_churners, all_users)),
+            "captured_pct": percent(F.sum("churners").over(Window.orderBy("decile")), all_churners),
+        }
+    )

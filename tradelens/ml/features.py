@@ -100,6 +100,6 @@ def model_inputs(users: DataFrame) -> Features:
 
 def feature_matrix(labelled: DataFrame, features: Features) -> DataFrame:
     """The model's input in long form: one row per user and feature, with the user's label."""
-    cells = labelled.select("user_id", LABEL, F.posexplode(F.array(*features.values())).alias("position", "feature_value"))
+    cells = labelled.select("*", F.posexplode(F.array(*features.values())).alias("position", "feature_value"))
     name = F.get(F.lit(list(features)), "position")
     return cells.select("user_id", "position", name.alias("feature"), "feature_value", LABEL)

@@ -66,6 +66,6 @@ def churn_forecast(
     days = materialize(user_days(activity).drop("gmv"))
     past = snapshot(users, days, logins, cash, cut - timedelta(days=horizon), horizon)
     present = snapshot(users, days, logins, cash, cut, horizon)
-    features = {name: signed_log(or_zero(name).cast("double")) for name in past.columns if name not in ("user_id", LABEL)}
+    features = {name: signed_log(or_zero(name).cast("double")) for name in past.drop("user_id", LABEL).columns}
     model = fit_logistic(materialize(past), features, c=_FORECAST_C)
     return model.score(present).select("user_id", LABEL, "probability")

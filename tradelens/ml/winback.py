@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.stats import signed_log
-from tradelens.ml.features import LABEL, NUMERIC_FEATURES, model_inputs
+from tradelens.ml.features import LABEL, model_inputs, numeric_inputs
 from tradelens.ml.models import fit_logistic, prediction
 from tradelens.operators.quantiles import rank_of_share, with_bands
 from tradelens.operators.ranking import with_rank
@@ -18,11 +18,11 @@ def winback_list(labelled: DataFrame, top_share: float = 0.2) -> DataFrame:
     """
     by_fee = {"fee_band": F.when(F.col("trades") > 0, -F.col("fee"))}
     users = with_bands(labelled, by_fee, "user_id", lambda size: [rank_of_share(size, top_share)])
-    inputs = {name: signed_log(value) if name in NUMERIC_FEATURES else value for name, value in model_inputs(users).items()}
+    inputs = {**model_inputs(users), **{name: signed_log(value) for name, value in numeric_inputs().items()}}
     scored = fit_logistic(users, inputs).score(users.where("fee_band = 1"))
 
     # With a single class nothing can be fitted, and everybody shares that class's label.
-    listed = scored.select("user_id", "fee", F.coalesce("probability", F.col(LABEL).cast("double")).alias("probability"))
+    listed = scored.select("user_id", "fee", F.coalesce("probability", LABEL).alias("probability"))
     listed = listed.withColumn("contact", prediction("probability") == 1)
     at_stake = F.col("probability") * F.col("fee")
     contacts = with_rank(listed.where("contact"), [at_stake.desc(), "user_id"], "priority")

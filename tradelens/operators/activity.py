@@ -80,6 +80,34 @@ def monthly_active_traders(activity: DataFrame) -> DataFrame:
     return months.select(month_label("month").alias("ym"), "mau", rounded_ratio("gmv", "mau", 2).alias("gmv_per_user"))
 
 
+def growth_accounting(activity: DataFrame) -> DataFrame:
+    """Why monthly active traders changed: `new`, `retained` and `returned` traders, and last month's who were `lost`.
+
+    The first three add up to `mau`. Months after the last one with trades are absent.
+    """
+    months = activity.select("user_id", month_of("trade_date").alias("month")).distinct()
+    month, before = F.col("month"), F.col("before")
+    active = (
+        months.withColumn("before", F.lag(month).over(Window.partitionBy("user_id").orderBy(month)))
+        .groupBy(month)
+        .agg(
+            F.count("*").alias("mau"),
+            F.count_if(before.isNull()).alias("new"),
+            F.count_if(before == F.add_months(month, -1)).alias("retained"),
+        )
+    )
+    carried = active.select(F.add_months(month, 1).alias("month"), F.col("mau").alias("mau_before"))
+    compared = active.join(carried, "month", "full").fillna(0).where(month <= active.agg(F.max(month)).scalar())
+    return compared.select(
+        month_label(month).alias("ym"),
+        "mau",
+        "new",
+        "retained",
+        F.expr("mau - new - retained AS returned"),
+        F.expr("mau_before - retained AS lost"),
+    )
+
+
 def rolling_active_traders(activity: DataFrame, windows: Mapping[str, int] = ROLLING_WINDOWS) -> DataFrame:
     """Exact distinct traders on every calendar day and in each named window of days ending on it.
 
@@ -94,13 +122,10 @@ def rolling_active_traders(activity: DataFrame, windows: Mapping[str, int] = ROL
     idle = F.least(F.datediff("next_day", day), F.lit(max(spans.values())))
     stays = days.groupBy(day, idle.alias("idle")).agg(F.count("*").alias("users"))
 
-    moves = [F.struct(day.alias("d"), F.lit("entering").alias("move"))]
-    for name, span in spans.items():
-        moves.append(F.struct(F.date_add(day, F.least("idle", F.lit(span))).alias("d"), F.lit(name).alias("move")))
-    changes = (
-        stays.select("users", F.inline(F.array(*moves)))
-        .groupBy("d")
-        .agg(*[F.sum(F.when(F.col("move") == move, F.col("users")).otherwise(0)).alias(move) for move in ("entering", *spans)])
+    dates = {"entering": day} | {name: F.date_add(day, F.least("idle", F.lit(span))) for name, span in spans.items()}
+    moves = stays.withColumns(dates).unpivot("users", list(dates), "move", "d")
+    changes = moves.groupBy("d").agg(
+        *[F.sum(F.when(F.col("move") == move, F.col("users")).otherwise(0)).alias(move) for move in dates]
     )
 
     # From here on there is at most one row per calendar day.

@@ -34,7 +34,9 @@ def deposits_of(cash: DataFrame) -> DataFrame:
     return cash.where(is_deposit()).select(F.col("id").alias("deposit_id"), "user_id", F.col("ts").alias("deposit_ts"))
 
 
-def first_trade_after_deposit(deposits: DataFrame, trades: DataFrame, window: timedelta = ACTIVATION_WINDOW) -> DataFrame:
+def first_trade_after_deposit(
+    deposits: DataFrame, trades: DataFrame, window: timedelta = ACTIVATION_WINDOW
+) -> DataFrame:
     """For each deposit, whether its user traded before `window` was over, and the first such trade."""
     matched = join_next(
         deposits.select("deposit_id", "user_id", "deposit_ts"),

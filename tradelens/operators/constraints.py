@@ -43,4 +43,5 @@ def screened(feed: DataFrame, table: Table) -> DataFrame:
 def split_valid(feed: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """A feed's valid rows, ready to store, and its invalid rows with their `reason`."""
     judged = screened(feed, table)
-    return with_canonical_codes(judged.where("reason IS NULL").drop("reason"), table), judged.where("reason IS NOT NULL")
+    valid = judged.where("reason IS NULL").drop("reason")
+    return with_canonical_codes(valid, table), judged.where("reason IS NOT NULL")

@@ -1,6 +1,7 @@
 """A/B experiments: assigning arms and testing whether treatment changed an outcome."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,3 +75,26 @@ def two_proportion_ztest(outcomes: DataFrame, by: Sequence[str] = ("experiment",
     return tested.withColumn("p_value", two_sided_p_value("z")).withColumns(
         {"p_value": F.round("p_value", 4), "significant": F.col("p_value") < alpha}
     )
+
+
+def experiment_readout(tested: DataFrame, alpha: float = 0.05, power: float = 0.8, planned: float = 0.5) -> DataFrame:
+    """What a `two_proportion_ztest` leaves open: how large the effect may be, and whether the sample can be trusted.
+
+    Gives the lift's confidence interval, the `users_per_arm` that would detect a lift of that size with the given
+    `power`, and `split_p_value`, which is tiny if treatment did not get its `planned` share of the users.
+    """
+    z_alpha, z_power = NormalDist().inv_cdf(1 - alpha / 2), NormalDist().inv_cdf(power)
+    spread_a, spread_b = F.expr("rate_a * (1 - rate_a)"), F.expr("rate_b * (1 - rate_b)")
+    lift_pp, users = F.col("lift_pp"), F.expr("n_a + n_b")
+    margin_pp = 100 * z_alpha * F.sqrt(ratio(spread_a, "n_a") + ratio(spread_b, "n_b"))
+    split_z = ratio(F.col("n_b") - users * planned, F.sqrt(users * planned * (1 - planned)))
+    return tested.select(
+        "experiment",
+        "n_a",
+        "n_b",
+        "lift_pp",
+        (lift_pp - margin_pp).alias("lift_low_pp"),
+        (lift_pp + margin_pp).alias("lift_high_pp"),
+        F.ceil(ratio((spread_a + spread_b) * (z_alpha + z_power) ** 2, (lift_pp / 100) ** 2)).alias("users_per_arm"),
+        F.round(two_sided_p_value(split_z), 4).alias("split_p_value"),
+    )

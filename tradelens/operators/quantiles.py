@@ -33,18 +33,16 @@ def rows_at_ranks(rows: DataFrame, order_by: Sequence[str], ranks: RanksOfSize,
     The first `order_by` column is a finite number, and rows where it is null are left out. A rank outside the group
     gives no row.
     """
-    leading = F.col(order_by[0])
-    binned = rows.where(leading.isNotNull()).select(F.struct(*by, _bin_of(leading).alias("_no")).alias("_bin"), *order_by)
+    bin_key = F.struct(*by, _bin_of(F.col(order_by[0])).alias("_no")).alias("_bin")
+    binned = rows.where(F.isnotnull(order_by[0])).select(bin_key, *order_by)
 
-    group = Window.partitionBy(*[f"_bin.{name}" for name in by])
-    size = F.col("count")
-    histogram = binned.groupBy("_bin").count().withColumns(
-        {"_before": F.sum(size).over(group.orderBy("_bin._no")) - size, "_all": F.sum(size).over(group)}
-    )
+    group, size = Window.partitionBy(*[f"_bin.{name}" for name in by]), F.col("count")
+    counts = {"_before": F.sum(size).over(group.orderBy("_bin._no")) - size, "_all": F.sum(size).over(group)}
+    histogram = binned.groupBy("_bin").count().withColumns(counts)
     targets = materialize_small(
         histogram.select("*", F.posexplode(F.array(*ranks(F.col("_all")))).alias("cut", "_rank"))
-        .select("_bin", "cut", size, (F.col("_rank") - F.col("_before")).alias("_wanted"))
-        .where(F.col("_wanted").between(1, size))
+        .selectExpr("_bin", "cut", "count", "_rank - _before AS _wanted")
+        .where("_wanted BETWEEN 1 AND count")
     )
 
     candidates = lookup(binned, targets, "_bin").select("_bin.*", "cut", "_wanted", *order_by)

@@ -99,7 +99,8 @@ def referral_downlines(users: DataFrame, totals: DataFrame) -> DataFrame:
 
     parents = _parents(users)
     inviters = parents.select(F.col("ancestor").alias("user_id"))
-    linked = parents.unionByName(inviters, allowMissingColumns=True).groupBy("user_id").agg(F.max("ancestor").alias("ancestor"))
+    either_end = parents.unionByName(inviters, allowMissingColumns=True)
+    linked = either_end.groupBy("user_id").agg(F.max("ancestor").alias("ancestor"))
     start = linked.join(totals.select("user_id", "fee"), "user_id", "left").withColumns(
         {"invites": F.lit(0), "members": F.lit(1), "height": F.lit(0), "fee": or_zero("fee"), "own_fee": or_zero("fee")}
     )

@@ -87,5 +87,5 @@ def weekly_cohort_matrix(users: DataFrame, activity: DataFrame, as_of: date) ->
         .groupBy("cohort_week", _weeks_since_cohort(F.col("trade_date")).alias("week_n"))
         .agg(F.count_distinct("user_id").alias("active_users"))
     )
-    matrix = triangle.join(active, ["cohort_week", "week_n"], "left").withColumn("active_users", or_zero("active_users"))
+    matrix = triangle.join(active, ["cohort_week", "week_n"], "left").fillna({"active_users": 0})
     return matrix.withColumn("rate", rounded_percent("active_users", "cohort_size"))

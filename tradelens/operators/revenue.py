@@ -65,10 +65,9 @@ def top_fee_asset(per_asset: DataFrame) -> DataFrame:
 
 
 def _user_group_totals(users: DataFrame, totals: DataFrame, group: Column) -> DataFrame:
-    everyone = users.select("user_id", group).join(totals, "user_id", "left")
-    return everyone.groupBy(everyone.columns[1]).agg(
-        F.count("*").alias("users"), F.count("trades").alias("traders"), *_summed_again()
-    )
+    everyone = users.join(totals, "user_id", "left")
+    sizes = F.count("*").alias("users"), F.count("trades").alias("traders")
+    return everyone.groupBy(group).agg(*sizes, *_summed_again())
 
 
 def _channel() -> Column:

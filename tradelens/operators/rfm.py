@@ -75,7 +75,8 @@ def _segment_totals(segmented: DataFrame) -> DataFrame:
 
 def rfm_segment_summary(segmented: DataFrame) -> DataFrame:
     """Per segment: its users, their fees and their percent of all fees."""
-    return _segment_totals(segmented).withColumn("all_fees", F.sum("fee").over(Window.partitionBy())).select(
+    segments = _segment_totals(segmented).withColumn("all_fees", F.sum("fee").over(Window.partitionBy()))
+    return segments.select(
         "segment", "users", rounded("fee", 2).alias("fee_contrib"), rounded_percent("fee", "all_fees").alias("fee_pct")
     )
 

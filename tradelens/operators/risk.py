@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.codes import has_code
 from tradelens.functions.dates import date_of, month_label, month_of, time_slot
-from tradelens.functions.money import difference, percent, ratio, rounded, total, total_if
+from tradelens.functions.money import MONEY, difference, percent, ratio, rounded, total, total_if
 from tradelens.operators.joins import lookup
 from tradelens.operators.pricing import FEE_SCHEDULE, scheduled_fee
 from tradelens.sources.schema import SIDES
@@ -94,6 +94,21 @@ def round_trip_accounts(trades: DataFrame, limit_seconds: int = 60) -> DataFrame
     return accounts.where("reversed_trades > 0").withColumn("reversed_pct", percent("reversed_gmv", "gmv")).drop("gmv")
 
 
+def double_bookings(trades: DataFrame) -> DataFrame:
+    """Trades that are stored under several ids but otherwise identical, with what the extra copies overstate."""
+    terms = [name for name in trades.columns if name != "trade_id"]
+    booked = trades.groupBy(*terms).agg(F.min("trade_id").alias("first_trade_id"), F.count("*").alias("bookings"))
+    extra = (F.col("bookings") - 1).cast("decimal(13,0)")
+    return booked.where("bookings > 1").select(
+        "first_trade_id",
+        "user_id",
+        "ts",
+        "bookings",
+        (F.col("amount") * extra).cast(MONEY).alias("excess_gmv"),
+        (F.col("fee") * extra).cast(MONEY).alias("excess_fee"),
+    )
+
+
 def off_market_trades(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Trades priced above the high or below the low of their asset's bar for that very date."""
     day_range = bars.groupBy(F.col("asset_id").alias("base_asset_id"), F.col("kline_date").alias("trade_date")).agg(

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.concurrency import run_together
 from tradelens.ml.evaluation import classification_report, roc_auc
 from tradelens.ml.features import LABEL, churn_features, churn_labels, churn_rate, model_inputs
 from tradelens.ml.models import feature_importance, fit_forest, fit_logistic, prediction
@@ -13,7 +14,7 @@ from tradelens.ml.preparation import stratified_split
 from tradelens.ml.winback import winback_list
 from tradelens.operators.activity import trader_totals
 from tradelens.operators.joins import union_all
-from tradelens.plans.publishing import Report, publish_reports, run_together
+from tradelens.plans.publishing import Report, publish_reports
 from tradelens.sources.base import Source
 from tradelens.sources.parquet import overwrite_parquet
 
@@ -49,17 +50,16 @@ def run_churn_models(source: Source, target: str, as_of: date) -> dict[str, Data
     """Train both models on one split and publish every user's probabilities, the metrics and the forest's details."""
     spark = source.spark
     users = stratified_split(churn_labels(user_features(source, as_of)))
-    inputs = model_inputs(source.users)
-    models = run_together(spark, {name: partial(fit, users.where("NOT is_test"), inputs) for name, fit in MODELS.items()})
+    train, inputs = users.where("NOT is_test"), model_inputs(source.users)
+    models = run_together(spark, {name: partial(fit, train, inputs) for name, fit in MODELS.items()})
 
     for name, model in models.items():
         users = model.score(users, name)
     scores = overwrite_parquet(users.select("user_id", LABEL, "is_test", *MODELS), f"{target}/churn_scores")
+    class_report = classification_report(scores.where("is_test"), prediction("forest"))
     reports = {
         "churn_metrics": Report(lambda: _model_metrics(scores), ["model"], show=True),
-        "forest_class_report": Report(
-            lambda: classification_report(scores.where("is_test"), prediction("forest")), ["support", "label"], show=True
-        ),
+        "forest_class_report": Report(lambda: class_report, ["support", "label"], show=True),
         "forest_feature_importance": Report(lambda: feature_importance(spark, models["forest"]), ["rank"], show=True),
     }
     return {"churn_scores": scores} | publish_reports(spark, reports, target)

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.concurrency import run_together
 from tradelens.operators.constraints import split_valid, with_canonical_codes
 from tradelens.operators.feeds import judge_deliveries, loaded_trades, merge_latest, new_trade_ids, rejected_deliveries
-from tradelens.plans.publishing import run_together
 from tradelens.sources.parquet import append_missing, append_parquet, is_written, overwrite_parquet, read_like
 from tradelens.sources.schema import DIM_USER, FACT_ORDER, FACT_TRADE, ID, TIME, Table
 from tradelens.sources.scratch import materialize
@@ -52,14 +52,9 @@ def load_trade_feed(feed: DataFrame, history: DataFrame, store: str) -> TradeLoa
     if not is_written(spark, path):
         overwrite_parquet(history, path)
     judged = judge_deliveries(feed, materialize(new_trade_ids(feed, read_like(history, path))))
-    written = run_together(
-        spark,
-        {
-            "quarantine": lambda: append_missing(rejected_deliveries(judged), quarantine_path(store, FACT_TRADE), "seq"),
-            "trades": lambda: append_parquet(loaded_trades(judged), path),
-        },
-    )
-    return TradeLoad(judged.select("seq", "trade_id", "outcome"), read_like(history, path), written["quarantine"])
+    quarantine = append_missing(rejected_deliveries(judged), quarantine_path(store, FACT_TRADE), "seq")
+    append_parquet(loaded_trades(judged), path)
+    return TradeLoad(judged.select("seq", "trade_id", "outcome"), read_like(history, path), quarantine)
 
 
 def _merge_feed(

@@ -1,31 +1,19 @@
 """Writing a job's reports and taking stock of them."""
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tradelens.concurrency import run_together
 from tradelens.functions import ColumnOrName
 from tradelens.sources.parquet import overwrite_parquet
 
-K = TypeVar("K")
-T = TypeVar("T")
-
 # The console shows this many rows of a report. The published table always holds all of them.
 CONSOLE_ROWS = 1000
 
 
-def run_together(spark: SparkSession, steps: Mapping[K, Callable[[], T]]) -> dict[K, T]:
-    """Run independent steps at once, so that small Spark jobs fill the cluster instead of queueing for it."""
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
-        return {name: step.result() for name, step in running.items()}
-
-
 @dataclass(frozen=True)
 class Report:
     """How to compute a table, the order that readers expect, and whether it is small enough for the console."""

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.concurrency import run_together
 from tradelens.functions.money import MONEY, total
 from tradelens.operators.calendar import date_dimension
 from tradelens.operators.joins import union_all
 from tradelens.operators.quality import check_not_null, check_unique
-from tradelens.plans.publishing import run_together
 from tradelens.sources import schema
 from tradelens.sources.base import Source
 from tradelens.sources.catalog import Namespace
@@ -60,13 +60,14 @@ def load_star_schema(
 
 def load_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, the extremes of its first column and its control total."""
+    controls = {name: total(column) for name, column in CONTROL_COLUMNS.items()}
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.min(rows.columns[0]).cast("string").alias("min_key"),
             F.max(rows.columns[0]).cast("string").alias("max_key"),
-            (total(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None).cast(MONEY)).alias("control_total"),
+            controls.get(name, F.lit(None).cast(MONEY)).alias("control_total"),
         )
         for name, rows in tables.items()
     )

@@ -64,3 +64,8 @@ tails AS (
     SELECT experiment, 1 - 2 * abs(z) * avg(exp(-pow(z * (i + 0.5) / 100000, 2) / 2)) / sqrt(2 * pi()) AS tail
     FROM (SELECT experiment, z, unnest(range(100000)) AS i FROM arms) GROUP BY experiment, z)
 SELECT arms.*, round(abs(tail), 4) AS p_value, tail < 0.05 AS significant FROM arms JOIN tails USING (experiment)"""
+
+
+def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each experiment: the lift's 95% interval, the sample it would take, and a check for uneven arms."""
+    return experiments.experiment_readout(two_proportion_ztest(spark, data_dir))

@@ -112,6 +112,11 @@ def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(*_trained(spark, data_dir, models.fit_logistic))
 
 
+def churn_lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out churners a campaign would reach, going down the logistic model's ranking by tenths."""
+    return evaluation.lift_by_decile(churn_logistic(spark, data_dir).where("is_test"), "probability")
+
+
 def churn_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's churn probability under a class-weighted random forest."""
     return _predictions(*_trained(spark, data_dir, models.fit_forest))
@@ -150,7 +155,8 @@ def churn_classification_report(spark: SparkSession, data_dir: str) -> DataFrame
 CHURN_CLASSIFICATION_REPORT_SQL = f"""
 WITH users AS (
     SELECT if(churned = 1, 'churned', 'retained') AS truth,
-           if(user_id IN (SELECT user_id FROM fact_login WHERE login_ts >= {AS_OF} - 30), 'retained', 'churned') AS guess
+           if(user_id IN (SELECT user_id FROM fact_login WHERE login_ts >= {AS_OF} - 30), 'retained', 'churned')
+               AS guess
     FROM {_LABELLED}),
 classes AS (
     SELECT label, (SELECT coalesce(avg((truth = guess)::INT), 0) FROM users WHERE guess = label) AS p,

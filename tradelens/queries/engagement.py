@@ -49,6 +49,24 @@ SELECT strftime(ts, '%Y-%m') AS ym, count(DISTINCT user_id) AS mau,
 FROM fact_trade GROUP BY ym"""
 
 
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's traders split into new, retained and returned, beside those lost since the month before."""
+    return activity.growth_accounting(activity_of(Folder(spark, data_dir).trades))
+
+
+GROWTH_ACCOUNTING_SQL = """
+WITH months AS (
+    SELECT user_id, date_trunc('month', ts) AS month, min(month) OVER (PARTITION BY user_id) AS first_month
+    FROM fact_trade GROUP BY user_id, month),
+carried AS (SELECT user_id, month + INTERVAL 1 MONTH AS month, true AS was_active FROM months)
+SELECT strftime(month, '%Y-%m') AS ym, count(first_month) AS mau, count(*) FILTER (month = first_month) AS new,
+       count(first_month) FILTER (was_active) AS retained,
+       count(*) FILTER (month > first_month AND was_active IS NULL) AS returned,
+       count(*) FILTER (first_month IS NULL) AS lost
+FROM months FULL JOIN carried USING (user_id, month)
+WHERE month <= (SELECT max(month) FROM months) GROUP BY ym"""
+
+
 def rolling_active_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 1-, 7- and 30-day active traders and stickiness for every calendar day."""
     return activity.rolling_active_traders(activity_of(Folder(spark, data_dir).trades))

@@ -51,6 +51,17 @@ SELECT user_id, count(*) AS trades, count(*) FILTER (is_reversed) AS reversed_tr
 FROM marked GROUP BY user_id HAVING reversed_trades > 0"""
 
 
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades booked more than once under different ids, and the turnover and fees that they overstate."""
+    return risk.double_bookings(Folder(spark, data_dir).trades)
+
+
+DOUBLE_BOOKINGS_SQL = """
+SELECT min(trade_id) AS first_trade_id, user_id, ts, count(*) AS bookings,
+       sum(amount) - amount AS excess_gmv, sum(fee) - fee AS excess_fee
+FROM fact_trade GROUP BY user_id, base_asset_id, symbol, side, price, qty, amount, fee, ts HAVING bookings > 1"""
+
+
 def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades priced outside their day's market range."""
     data = Folder(spark, data_dir)

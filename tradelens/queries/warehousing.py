@@ -215,7 +215,8 @@ def warehouse_checks_sql(trades: str) -> str:
     """The outcome of the nine data tests on a warehouse built from `trades`."""
     repeats = "SELECT {column} FROM {model} GROUP BY 1 HAVING count({column}) > 1"
     nulls = "FROM {model} WHERE {column} IS NULL"
-    segments = "'core_whale', 'new_potential', 'high_value_at_risk', 'lapsed', 'regular_active'"
+    other_segments = """SELECT DISTINCT segment FROM {model}
+        WHERE segment NOT IN ('core_whale', 'new_potential', 'high_value_at_risk', 'lapsed', 'regular_active')"""
     results = " UNION ALL ".join(
         f"""SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS check_name, count(*) AS failures
             FROM ({violations.format(model=model, column=column)})"""
@@ -226,7 +227,7 @@ def warehouse_checks_sql(trades: str) -> str:
             ("dwd_trade_detail", "amount", "accepted_range", "FROM {model} WHERE amount <= 0"),
             ("ads_user_rfm", "user_id", "unique", repeats),
             ("ads_user_rfm", "user_id", "not_null", nulls),
-            ("ads_user_rfm", "segment", "accepted_values", f"SELECT segment FROM {{model}} EXCEPT FROM unnest([{segments}])"),
+            ("ads_user_rfm", "segment", "accepted_values", other_segments),
             ("ads_revenue_daily", "trade_date", "unique", repeats),
             ("ads_revenue_daily", "trade_date", "not_null", nulls),
         )

@@ -82,7 +82,8 @@ def read_jdbc_table(spark: SparkSession, database: Database, table: str, split_b
     The outer ranges are open-ended and the first also takes nulls, so every row is read exactly once.
     """
     column = quoted_column(spark, database, split_by)
-    low, high = read_jdbc_query(spark, database, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
+    bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+    low, high = read_jdbc_query(spark, database, bounds).first()
     reader = _reader(spark, database).option("dbtable", table)
     if low is not None:
         reader = reader.options(

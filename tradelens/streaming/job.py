@@ -9,8 +9,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tradelens.concurrency import run_together
 from tradelens.operators.feeds import in_batches
-from tradelens.plans.publishing import run_together
 from tradelens.sources import filesystem
 from tradelens.sources.base import Source
 from tradelens.sources.schema import Table
