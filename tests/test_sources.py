@@ -1,5 +1,6 @@
 """Files, versioned tables, scratch space and databases."""
 
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -84,10 +85,11 @@ def test_a_cluster_gets_no_machine_local_fallback(spark, configure_cluster, monk
         jdbc.session_database(spark)
 
 
-def test_a_parallel_read_covers_sparse_and_extreme_ids(spark, exchange):
+@pytest.mark.parametrize("times_as_text", [False, True])
+def test_a_parallel_read_covers_sparse_and_extreme_ids(spark, exchange, times_as_text):
     ids = [-(2**63), -1, 0, 1, 2, 3, 10**12, 2**63 - 1]
     trades = exchange(fact_trade=[trade(i, symbol=" 链 é ", ts="03-08 02:30:00.000001") for i in ids]).trades
-    database = jdbc.embedded_database(spark)
+    database = replace(jdbc.embedded_database(spark), times_as_text=times_as_text)
     jdbc.append_jdbc(trades.where("trade_id < 2"), database, "fact_trade", batch_size=3)
     jdbc.append_jdbc(trades.where("trade_id >= 2"), database, "fact_trade", batch_size=3)
     stored = jdbc.DatabaseSource(spark, database).trades

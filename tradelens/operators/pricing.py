@@ -64,9 +64,10 @@ def price_trades(
     pairs = assets.where(~has_code("category", "stablecoin")).select(
         F.col("asset_id").alias("base_asset_id"), F.concat("symbol", F.lit(f"/{QUOTE_CURRENCY}")).alias("symbol")
     )
-    tradable = lookup(complete.drop("arrived_at").distinct(), pairs, "base_asset_id")
+    known = lookup(complete.drop("arrived_at"), users.select("user_id", "vip_level"), "user_id")
+    tradable = lookup(known, pairs, "base_asset_id").distinct()
     priced = attach_close_price(tradable, bars, assets).withColumn("price", F.coalesce("price", "close_price"))
-    booked = lookup(priced.where("price > 0"), users.select("user_id", "vip_level"), "user_id").select(
+    booked = priced.where("price > 0").select(
         "fill_id",
         "user_id",
         "base_asset_id",

@@ -4,9 +4,9 @@ import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructField, StructType, TimestampNTZType
 
 from tradelens.sources.base import Source
 from tradelens.sources.schema import Table
@@ -24,7 +24,10 @@ class Database:
     """How to reach a database, and what it can take.
 
     `properties` carries credentials and any other JDBC options. `connections` bounds the tasks that use the database
-    at once. `max_precision` and `text_type` shape the columns of tables that a write has to create.
+    at once. The other fields shape the columns of tables that a write has to create.
+
+    Spark passes zoneless times to JDBC as if they were UTC, so the connection must use UTC as well (for MySQL, add
+    `connectionTimeZone=UTC` to the URL). Where it cannot, `times_as_text` stores them in a form that no zone shifts.
     """
 
     url: str = field(repr=False)
@@ -32,6 +35,7 @@ class Database:
     connections: int = 8
     max_precision: int = 38
     text_type: str | None = None
+    times_as_text: bool = False
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -41,7 +45,8 @@ def embedded_database(spark: SparkSession) -> Database:
     settings = spark._jvm.System.getProperties()
     settings.putIfAbsent("derby.stream.error.file", f"{tempfile.gettempdir()}/{unique_name('derby')}.log")
     url = f"jdbc:derby:memory:{unique_name('trial')};create=true"
-    return Database(url, max_precision=31, text_type="VARCHAR(32672)")
+    zone = spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
+    return Database(url, max_precision=31, text_type="VARCHAR(32672)", times_as_text=zone != "Z")
 
 
 def session_database(spark: SparkSession, url: str | None = None) -> Database:
@@ -92,22 +97,32 @@ def read_jdbc_table(spark: SparkSession, database: Database, table: str, split_b
     return reader.load()
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give rows read from a database the names and types of `schema`, whatever the database made of them."""
+    return rows.select(*[F.col(column.name).cast(column.dataType).alias(column.name) for column in schema])
+
+
 def _row_count(spark: SparkSession, database: Database, table: str) -> int:
     return int(read_jdbc_query(spark, database, f"SELECT COUNT(*) AS n FROM {table}").first()[0])
 
 
-def _write(rows: DataFrame, database: Database, table: str, mode: str, batch_size: int) -> None:
+def _storable(column: StructField, database: Database) -> Column:
+    value, dtype = F.col(column.name), column.dataType
     # Left alone, a dialect fits a wide decimal by dropping places. Dropping leading digits fails loudly instead.
-    narrowed = {
-        column.name: F.col(column.name).cast(DecimalType(database.max_precision, column.dataType.scale))
-        for column in rows.schema
-        if isinstance(column.dataType, DecimalType) and column.dataType.precision > database.max_precision
-    }
+    if isinstance(dtype, DecimalType) and dtype.precision > database.max_precision:
+        return value.cast(DecimalType(database.max_precision, dtype.scale))
+    if isinstance(dtype, TimestampNTZType) and database.times_as_text:
+        return value.cast("string")
+    return value
+
+
+def _write(rows: DataFrame, database: Database, table: str, mode: str, batch_size: int) -> None:
+    storable = rows.select(*[_storable(column, database).alias(column.name) for column in rows.schema])
     options = {"url": database.url, "dbtable": table, "batchsize": batch_size, "numPartitions": database.connections}
-    texts = [name for name, dtype in rows.dtypes if dtype == "string"]
+    texts = [name for name, dtype in storable.dtypes if dtype == "string"]
     if database.text_type and texts:
         options["createTableColumnTypes"] = ", ".join(f"{name} {database.text_type}" for name in texts)
-    rows.withColumns(narrowed).write.format("jdbc").options(**{**options, **database.properties}).mode(mode).save()
+    storable.write.format("jdbc").options(**{**options, **database.properties}).mode(mode).save()
 
 
 def append_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = 5000) -> None:
@@ -145,5 +160,4 @@ class DatabaseSource(Source):
 
     def read(self, table: Table) -> DataFrame:
         split_by = table.key[0] if table.key else "user_id"
-        stored = read_jdbc_table(self.spark, self.database, table.name, split_by)
-        return stored.select(*[F.col(column.name).cast(column.dtype).alias(column.name) for column in table.fields])
+        return conform(read_jdbc_table(self.spark, self.database, table.name, split_by), table.struct)
