@@ -1,16 +1,25 @@
 """Comparing a Spark result with the same thing stated in DuckDB's SQL."""
 
 import math
+import sys
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tradelens.queries import all_queries
 from tradelens.sources import schema
 
 SOURCE_TABLES = [table for table in schema.STAR_SCHEMA + schema.FEEDS if table is not schema.DIM_DATE]
 
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
+
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables in a folder."""

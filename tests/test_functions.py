@@ -47,6 +47,12 @@ def test_p_value_agrees_with_the_error_function(spark):
     assert spark.range(1).select(stats.two_sided_p_value(F.lit(None).cast("double"))).first()[0] is None
 
 
+@pytest.mark.parametrize("constant", [0.1, 1.0, 12345.6789])
+def test_a_constant_has_no_deviation_however_it_is_partitioned(spark, constant):
+    rows = spark.range(0, 343, numPartitions=7).withColumn("value", F.when(F.col("id") >= 0, constant))
+    assert rows.agg(stats.mean_and_deviation(F.col("value"))).first()[0] == (constant, 0.0)
+
+
 def test_a_time_that_the_session_zone_skips_is_left_alone(spark):
     skipped = F.expr("TIMESTAMP_NTZ '2026-03-08 02:30:00.000001'")
     before = F.expr("TIMESTAMP_NTZ '2026-03-08 01:30:00.5'")

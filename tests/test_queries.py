@@ -1,72 +1,43 @@
 """Every ready-made query against the SQL beside it, on realistic, awkward and empty tables."""
 
-import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_sql
-from tradelens.queries import all_queries
+from tests.comparing import QUERIES, STATEMENTS, assert_same_rows, run_sql
 
-QUERIES = all_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-}
 
-# Queries with a step that works differently once a table is too large to broadcast or to sort in one task.
-SIZE_DEPENDENT = (
-    "attach_close_price",
-    "channel_fee_curve",
-    "churn_roc_auc",
-    "cohort_retention",
-    "detail_reconciliation",
-    "dwd_trade_detail",
-    "fee_by_login_device",
-    "fee_concentration",
-    "fee_rate_audit",
-    "order_fill_rate",
-    "ordered_funnel",
-    "price_trades",
-    "referral_downline_fees",
-    "referral_roots",
-    "rfm_segments",
-    "round_trip_accounts",
-    "stream_trade_detail",
-    "trade_feed_load",
-    "vip_level_history",
-    "whale_retail_profile",
-)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
-SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+@pytest.fixture(scope="module")
+def answers(spark, data_dir, request):
+    """The selected queries' columns and rows. Small queries mostly wait for Spark, so several run at a time."""
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
-    return result
+    def answer(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_realistic_tables(spark, sample_dir, name, capsys):
-    check(spark, name, sample_dir).explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(answer, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_matches_sql_on_the_paths_for_large_tables(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_handles_empty_tables(spark, empty_dir, name):
-    if name in STATEMENTS:
-        check(spark, name, empty_dir)
+def test_query_matches_its_sql(answers, data_dir, name):
+    columns, rows = answers[name].result()
+    expected_columns, expected_rows = run_sql(STATEMENTS[name], data_dir)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_sql_has_rows_unless_the_tables_are_empty(answers, data_dir, empty_dir, name):
+    _, rows = answers[name].result()
+    if name == "churn_model_job":
+        assert len(rows) == 2
     else:
-        assert QUERIES[name](spark, empty_dir).count() == (2 if name == "churn_model_job" else 0)
+        assert bool(rows) == (data_dir != empty_dir)

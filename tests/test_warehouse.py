@@ -4,9 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import STATEMENTS, assert_matches_sql
 from tests.exchange import AS_OF, asset, delivered, trade, user
-from tests.test_queries import STATEMENTS
 from tradelens.plans import loads, nightly, reports, warehouse
 from tradelens.plans.nightly import NightlyRun
 from tradelens.sources.parquet import Folder

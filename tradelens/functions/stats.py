@@ -25,6 +25,20 @@ def two_sided_p_value(z: ColumnOrName) -> Column:
     return F.when(x >= _TAIL_END, 0.0).when(x < _TAIL_END, F.greatest(1 - 2 * density * series, F.lit(0.0)))
 
 
+def mean_and_deviation(value: Column) -> Column:
+    """An aggregate with the fields `mean` and population `deviation`, both exact for a constant.
+
+    Merging partial moments leaves a constant with a deviation of about 1e-17, which would turn rounding noise into
+    large z-scores.
+    """
+    number = value.cast("double")
+    is_constant = F.min(number) == F.max(number)
+    return F.struct(
+        F.when(is_constant, F.min(number)).otherwise(F.avg(number)).alias("mean"),
+        F.when(is_constant, 0.0).otherwise(F.stddev_pop(number)).alias("deviation"),
+    )
+
+
 def signed_log(value: Column) -> Column:
     """An order-preserving logarithm for values of either sign, which evens out heavy tails."""
     return F.signum(value) * F.log1p(F.abs(value))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.dates import date_of
 from tradelens.functions.money import ratio, rounded, total
-from tradelens.operators.joins import lookup
 
 PRICE_FLOOR = 1e-6
 
@@ -32,7 +31,7 @@ def daily_bars_from_trades(trades: DataFrame, assets: DataFrame) -> DataFrame:
         F.count("*").alias("trades"),
         ratio(F.sum("amount"), F.sum("qty")).alias("vwap"),
     )
-    return lookup(bars, assets.select("asset_id"), "asset_id")
+    return bars.join(assets, "asset_id", "left_semi")
 
 
 def bars_from_returns(moves: DataFrame, assets: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:
@@ -46,7 +45,7 @@ def bars_from_returns(moves: DataFrame, assets: DataFrame, floor: float = PRICE_
     """
     by_date = Window.partitionBy("asset_id").orderBy("kline_date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
-    listed = lookup(moves, assets.select("asset_id", F.col("start_price").cast("double")), "asset_id")
+    listed = moves.join(assets.select("asset_id", F.col("start_price").cast("double")), "asset_id")
     walked = listed.withColumn("walk", F.sum(F.log("growth")).over(so_far))
     origin = F.greatest(F.log("start_price"), math.log(floor) - F.min("walk").over(so_far))
     closed = walked.withColumn("close_price", F.greatest(F.exp(origin + F.col("walk")), F.lit(floor)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.stats import signed_log
-from tradelens.operators.joins import lookup, union_all
+from tradelens.operators.joins import lookup
 from tradelens.operators.ranking import with_running_totals
 from tradelens.sources.scratch import materialize, materialize_small
 
@@ -76,15 +76,13 @@ def with_bands(rows: DataFrame, measures: Mapping[str, Column], key: str, last_r
     each band but the last. A row whose measure is null is not ranked and gets null.
     """
     stored = materialize(rows.withColumns(dict(measures)))
-    # Each measure keeps a column of its own type, since a common decimal type is far slower to sort.
-    stacked = union_all(
-        stored.selectExpr(
-            f"'{name}' AS _measure",
-            f"double({name}) AS _roughly",
-            *[other if other == name else f"NULL AS {other}" for other in measures],
-            key,
-        )
+    # One row per measure. Each keeps a column of its own type, since a common decimal type is far slower to sort.
+    layouts = [
+        f"'{name}', double({name}), " + ", ".join(other if other == name else "NULL" for other in measures)
         for name in measures
+    ]
+    stacked = stored.selectExpr(
+        f"stack({len(measures)}, {', '.join(layouts)}) AS (_measure, _roughly, {', '.join(measures)})", key
     )
     boundaries = rows_at_ranks(stacked, ["_roughly", *measures, key], last_ranks, ["_measure"]).collect()
 

@@ -1,6 +1,6 @@
 """Where turnover and fee revenue come from: assets, VIP levels, channels and devices.
 
-Trades are summed per asset or user before they meet a dimension, so no join sees a busy key more than once.
+Wherever the question allows it, trades are summed per asset or user before they meet a dimension.
 """
 
 from collections.abc import Sequence
@@ -30,7 +30,7 @@ def _summed_again() -> list[Column]:
 def asset_totals(trades: DataFrame, assets: DataFrame) -> DataFrame:
     """Exact totals of every known, traded asset, each beside `all_fees`, the fees of them all."""
     traded = trades.groupBy(F.col("base_asset_id").alias("asset_id")).agg(*trade_sums())
-    known = lookup(traded, assets.select("asset_id", "symbol", "category"), "asset_id")
+    known = traded.join(assets.select("asset_id", "symbol", "category"), "asset_id")
     return known.withColumn("all_fees", F.sum("fee").over(Window.partitionBy()))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.codes import has_code
 from tradelens.functions.dates import date_of, month_label, month_of, time_slot
 from tradelens.functions.money import MONEY, difference, percent, ratio, rounded, total, total_if
+from tradelens.functions.stats import mean_and_deviation
 from tradelens.operators.joins import lookup
 from tradelens.operators.pricing import FEE_SCHEDULE, scheduled_fee
 from tradelens.sources.schema import SIDES
@@ -21,13 +22,8 @@ FEE_TOLERANCE = Decimal("0.00000001")
 _LIMITS_PER_SLOT = 20
 
 
-def _turnover_spread() -> list[Column]:
-    turnover = F.col("gmv").cast("double")
-    return [F.avg(turnover).alias("mean"), F.stddev_pop(turnover).alias("deviation")]
-
-
-def _far_above(traders: DataFrame, mean: Column, deviation: Column, threshold: float) -> DataFrame:
-    scored = traders.withColumn("z_score", ratio(F.col("gmv").cast("double") - mean, deviation))
+def _far_above(traders: DataFrame, spread: Column, threshold: float) -> DataFrame:
+    scored = traders.withColumn("z_score", ratio(F.col("gmv") - spread["mean"], spread["deviation"]))
     # The margin keeps floating-point noise from lifting a score that is exactly on the threshold over it.
     return scored.where(F.col("z_score") > threshold + 1e-12)
 
@@ -35,9 +31,9 @@ def _far_above(traders: DataFrame, mean: Column, deviation: Column, threshold: f
 def gmv_outliers(totals: DataFrame, threshold: float = 3.0, limit: int = 50) -> DataFrame:
     """The `limit` traders whose turnover is furthest above the mean, and over `threshold` population deviations."""
     traders = materialize(totals.select("user_id", "gmv", "trades"))
-    spread = traders.agg(F.struct(*_turnover_spread())).scalar()
+    spread = traders.agg(mean_and_deviation(F.col("gmv"))).scalar()
     return (
-        _far_above(traders, spread["mean"], spread["deviation"], threshold)
+        _far_above(traders, spread, threshold)
         .select("user_id", rounded("gmv", 2).alias("gmv"), "trades", F.round("z_score", 2).alias("z_score"))
         .orderBy(F.desc("z_score"), "user_id")
         .limit(limit)
@@ -47,10 +43,11 @@ def gmv_outliers(totals: DataFrame, threshold: float = 3.0, limit: int = 50) ->
 def tier_gmv_outliers(users: DataFrame, totals: DataFrame, threshold: float = 3.0) -> DataFrame:
     """All traders whose turnover is over `threshold` population deviations above the mean of their VIP level."""
     traders = materialize(users.join(totals, "user_id").select("user_id", "vip_level", "gmv", "trades"))
-    tiers = traders.groupBy("vip_level").agg(F.count("*").alias("tier_traders"), *_turnover_spread())
+    tiers = traders.groupBy("vip_level").agg(
+        F.count("*").alias("tier_traders"), mean_and_deviation(F.col("gmv")).alias("spread")
+    )
     compared = lookup(traders, materialize_small(tiers), "vip_level")
-    outliers = _far_above(compared, F.col("mean"), F.col("deviation"), threshold)
-    return outliers.select(*traders.columns, "tier_traders", "z_score")
+    return _far_above(compared, F.col("spread"), threshold).select(*traders.columns, "tier_traders", "z_score")
 
 
 def round_trip_accounts(trades: DataFrame, limit_seconds: int = 60) -> DataFrame:
