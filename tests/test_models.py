@@ -181,9 +181,12 @@ def test_clusters_are_settled_repeatable_and_tighter_than_the_segments(spark, sa
     assert by_user(segments.trader_clusters(spark, sample_dir)).cluster.equals(clustered.cluster)
 
 
-def test_identical_traders_form_one_cluster(spark, exchange):
-    data_dir = exchange(fact_trade=[trade(i, i) for i in range(3)]).location
-    assert sorted(segments.trader_clusters(spark, data_dir).collect()) == [(i, 0.0, 0.0, 0.0, 0) for i in range(3)]
+@pytest.mark.parametrize("fees", [[1], [1, 1, 1], [1, 2], [1, 1, 2, 3]])
+def test_few_distinct_traders_each_form_a_cluster(spark, exchange, fees):
+    data_dir = exchange(fact_trade=[trade(i, i, fee=fee) for i, fee in enumerate(fees)]).location
+    clustered = by_user(segments.trader_clusters(spark, data_dir))
+    assert len(clustered) == len(fees) and (clustered.z_recency == 0).all()
+    assert set(clustered.cluster) == set(range(len(set(fees))))
 
 
 def test_an_identifier_is_not_one_hot_encoded(spark):

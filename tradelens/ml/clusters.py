@@ -12,7 +12,6 @@ from tradelens.sources.scratch import materialize
 def trader_clusters(metrics: DataFrame, clusters: int = 5, seed: int = SEED) -> DataFrame:
     """Group traders by k-means on standardised recency, log trades and log fees. Clusters are numbered from 0."""
     traders = materialize(metrics)
-    size = traders.count()
     measures = standardized(
         traders,
         {
@@ -22,9 +21,11 @@ def trader_clusters(metrics: DataFrame, clusters: int = 5, seed: int = SEED) ->
         },
     )
     points = traders.select("user_id", *[value.alias(name) for name, value in measures.items()])
-    if size == 0:
+    # MLlib fails when it is asked for more clusters than there are distinct points.
+    k = points.drop("user_id").distinct().limit(clusters).count()
+    if k < 2:
         return points.withColumn("cluster", F.lit(0))
 
     vectors = points.withColumn("features", feature_vector({name: F.col(name) for name in measures}))
-    estimator = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster")
-    return estimator.fit(in_repeatable_order(vectors, size)).transform(vectors).drop("features")
+    estimator = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster")
+    return estimator.fit(in_repeatable_order(vectors, traders.count())).transform(vectors).drop("features")
