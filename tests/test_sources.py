@@ -104,28 +104,38 @@ def test_an_overwrite_keeps_all_places_of_a_wide_decimal(spark):
     assert jdbc.read_jdbc_table(spark, database, "mart", "id").collect() == rows
 
 
-@pytest.fixture
-def repeat_one_task(monkeypatch):
-    """Make the next database write insert its rows twice, as a task does that is lost just after committing."""
-    write, repeats = jdbc._write, ["append"]
+def repeat_tasks(monkeypatch, times):
+    """Make the next database loads insert their rows twice, as a task does that is lost just after committing."""
+    write, repeats = jdbc._write, ["append"] * times
 
     def write_and_repeat(rows, database, table, mode, batch_size):
         write(rows, database, table, mode, batch_size)
-        if repeats and mode != "ignore":
+        if repeats and mode == "overwrite":
             write(rows, database, table, repeats.pop(), batch_size)
 
     monkeypatch.setattr(jdbc, "_write", write_and_repeat)
 
 
-def test_an_overwrite_recovers_from_a_repeated_task(spark, pairs, repeat_one_task):
+@pytest.mark.parametrize("load", [jdbc.append_jdbc, jdbc.overwrite_jdbc])
+def test_a_database_load_survives_a_repeated_task(spark, pairs, monkeypatch, load):
     database = jdbc.embedded_database(spark)
-    jdbc.overwrite_jdbc(pairs((1, "a")), database, "mart")
+    repeat_tasks(monkeypatch, times=1)
+    load(pairs((1, "a")), database, "mart")
     assert jdbc.read_jdbc_table(spark, database, "mart", "id").collect() == [(1, "a")]
 
 
-def test_an_append_reports_a_repeated_task(spark, pairs, repeat_one_task):
+def test_a_database_load_that_fails_leaves_only_the_old_table(spark, pairs, monkeypatch):
+    database = jdbc.embedded_database(spark)
+    jdbc.overwrite_jdbc(pairs((1, "old")), database, "mart")
+    with pytest.raises(Exception, match="not a column"):
+        jdbc.overwrite_jdbc(pairs((2, "new")).toDF("id", "other"), database, "mart")
+    repeat_tasks(monkeypatch, times=jdbc.STAGING_ATTEMPTS)
     with pytest.raises(jdbc.IncompleteWrite):
-        jdbc.append_jdbc(pairs((1, "a")), jdbc.embedded_database(spark), "facts")
+        jdbc.overwrite_jdbc(pairs((2, "new")), database, "mart")
+
+    assert jdbc.read_jdbc_table(spark, database, "mart", "id").collect() == [(1, "old")]
+    tables = jdbc.read_jdbc_query(spark, database, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert tables.collect() == [("MART",)]
 
 
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, configure):

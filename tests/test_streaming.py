@@ -10,7 +10,7 @@ from tests.exchange import asset, at, delivered, fill, trade, user
 from tradelens.operators.feeds import in_batches
 from tradelens.queries import streams
 from tradelens.sources.parquet import Folder
-from tradelens.sources.schema import FILL_FEED, TRADE_FEED
+from tradelens.sources.schema import DIM_USER, FILL_FEED, TRADE_FEED
 from tradelens.streaming.deposits import DepositActivationStream
 from tradelens.streaming.fills import HourlyBarStream, TurnoverAlertStream
 from tradelens.streaming.orders import OrderStatusMixStream
@@ -80,6 +80,20 @@ def test_a_repeat_never_replaces_a_first_delivery_that_was_cleaned_away(exchange
     assert job.quarantine().select("seq", "reason").collect() == [(1, "bad_side")]
 
 
+def test_a_user_who_signs_up_between_batches_is_known(exchange, open_job, tmp_path):
+    rows = exchange(
+        dim_user=[user(1), user(2)],
+        dim_asset=[asset(1, "AAA")],
+        trade_feed=[delivered(trade(i, i), seq=i) for i in (1, 2)],
+    )
+    job = open_job(TradeDetailStream, rows.with_table(DIM_USER, f"{tmp_path}/users"))
+    for newcomer in ("user_id = 1", "user_id = 2"):
+        rows.users.where(newcomer).write.mode("append").parquet(f"{tmp_path}/users")
+        job.land(TRADE_FEED, rows.trade_feed.where(newcomer))
+        job.drain()
+    assert job.result().count() == 2
+
+
 def test_late_fills_are_set_aside_and_a_future_date_drops_nothing(exchange, open_job):
     late = fill(2, "06-01 10:00", arrived_at="06-01 11:00:01")
     batches = [

@@ -16,7 +16,7 @@ from tradelens.operators.ranking import with_running_totals
 from tradelens.sources.scratch import materialize, materialize_small
 
 # A bin with more rows than this is sorted by many tasks instead of one.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 500_000
 
 # Maps a group's size to the ranks wanted in it, counted from 1.
 RanksOfSize = Callable[[Column], Sequence[Column]]
@@ -31,7 +31,7 @@ def rows_at_ranks(rows: DataFrame, order_by: Sequence[str], ranks: RanksOfSize,
     """Per group, the `order_by` values at the wanted ranks of the ascending order; `cut` numbers those ranks from 0.
 
     The first `order_by` column is a finite number, and rows where it is null are left out. A rank outside the group
-    gives no row.
+    gives no row. Bins widen away from zero, so it is much cheaper to order by an age than by a date's day number.
     """
     bin_key = F.struct(*by, _bin_of(F.col(order_by[0])).alias("_no")).alias("_bin")
     binned = rows.where(F.isnotnull(order_by[0])).select(bin_key, *order_by)

@@ -38,13 +38,14 @@ SEGMENTS = (CORE_WHALE, NEW_POTENTIAL, HIGH_VALUE_AT_RISK, LAPSED, REGULAR_ACTIV
 COARSE_SEGMENTS = (CORE_WHALE, HIGH_VALUE_AT_RISK, LAPSED, REGULAR_ACTIVE)
 
 
-def rfm_metrics(totals: DataFrame, as_of: date) -> DataFrame:
+def rfm_metrics(totals: DataFrame, as_of: date, keep: Sequence[str] = ()) -> DataFrame:
     """Per trader: days since the last trade, trades and fees. `as_of` filters nothing, so recency can be negative."""
     return totals.select(
         "user_id",
         days_until(as_of, "last_trade_date").alias("recency"),
         F.col("trades").alias("frequency"),
         F.col("fee").alias("monetary"),
+        *keep,
     )
 
 
@@ -101,10 +102,10 @@ def rfm_segment_migration(activity: DataFrame, earlier: date, later: date) -> Da
     day = F.col("trade_date")
     by_then = day <= earlier
     measures = {
-        "r_then": F.max(F.when(by_then, F.unix_date(day))),
+        "r_then": -days_until(earlier, F.max(F.when(by_then, day))),
         "f_then": F.sum(F.when(by_then, F.col("trade_cnt"))),
         "m_then": F.sum(F.when(by_then, F.col("fee"))),
-        "r_now": F.max(F.unix_date(day)),
+        "r_now": -days_until(later, F.max(day)),
         "f_now": F.sum("trade_cnt"),
         "m_now": F.sum("fee"),
     }
@@ -118,11 +119,10 @@ def rfm_segment_migration(activity: DataFrame, earlier: date, later: date) -> Da
     )
 
 
-def segment_profiles(trades: DataFrame, logins: DataFrame) -> DataFrame:
+def segment_profiles(trades: DataFrame, logins: DataFrame, as_of: date) -> DataFrame:
     """How each segment behaves: median trade, share of buys, and assets, trading days and logins per user."""
-    totals = trader_totals(trades).drop("gmv")
-    measures = dict(zip(SCORES, (F.unix_date("last_trade_date"), F.col("trades"), F.col("fee"))))
-    traders = with_tiles(totals, measures, "user_id", TILES).withColumn("segment", segment_of())
+    metrics = rfm_metrics(trader_totals(trades), as_of, keep=["active_days"])
+    traders = rfm_scores(metrics).withColumn("segment", segment_of())
 
     breadth = trades.groupBy("user_id").agg(
         F.count_distinct("base_asset_id").alias("assets"), F.count_if(has_code("side", "BUY")).alias("buys")
@@ -134,8 +134,8 @@ def segment_profiles(trades: DataFrame, logins: DataFrame) -> DataFrame:
         .groupBy("segment")
         .agg(
             F.count("*").alias("users"),
-            F.sum("trades").alias("trades"),
-            percent(F.sum("buys"), F.sum("trades")).alias("buy_pct"),
+            F.sum("frequency").alias("trades"),
+            percent(F.sum("buys"), F.sum("frequency")).alias("buy_pct"),
             F.avg("assets").alias("avg_assets"),
             F.avg("active_days").alias("avg_active_days"),
             F.avg(or_zero("logins")).alias("avg_logins"),

@@ -77,7 +77,7 @@ GROUP BY ALL"""
 def whale_retail_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How whales and the other segments differ in trade size, breadth, activity and logins."""
     data = Folder(spark, data_dir)
-    return rfm.segment_profiles(data.trades, data.logins)
+    return rfm.segment_profiles(data.trades, data.logins, REPORTING_DATE)
 
 
 WHALE_RETAIL_PROFILE_SQL = f"""

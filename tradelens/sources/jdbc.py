@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -13,6 +14,7 @@ from tradelens.sources.schema import Table
 from tradelens.sources.scratch import is_single_process, unique_name
 
 SETTINGS_PREFIX = "spark.tradelens.jdbc."
+STAGING_ATTEMPTS = 3
 
 
 class IncompleteWrite(RuntimeError):
@@ -125,30 +127,51 @@ def _write(rows: DataFrame, database: Database, table: str, mode: str, batch_siz
     storable.write.format("jdbc").options(**{**options, **database.properties}).mode(mode).save()
 
 
-def append_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = 5000) -> None:
-    """Append rows in batches, creating the table if need be. Empty input adds nothing.
+def _in_one_transaction(spark: SparkSession, database: Database, *statements: str) -> None:
+    credentials = spark._jvm.java.util.Properties()
+    credentials.putAll(dict(database.properties))
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, credentials)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+
 
-    Each task is one transaction, so a lost task leaves nothing behind, unless it is lost just after committing and
-    then repeats its rows. A row count catches that, provided nobody else writes to the table meanwhile.
+def _load(rows: DataFrame, database: Database, table: str, batch_size: int, replace: bool) -> None:
+    """Fill a staging table in parallel, then move its rows into `table` in one transaction.
+
+    A task that is lost just after committing runs again and inserts its rows twice. In a staging table that shows in
+    the row count and can be redone, and readers of `table` never see a part of the load.
     """
-    spark, added = rows.sparkSession, rows.count()
+    spark, expected, staging = rows.sparkSession, rows.count(), unique_name("staging")
+    columns = ", ".join(quoted_column(spark, database, name) for name in rows.columns)
+    clear = [f"DELETE FROM {table}"] if replace else []
+    insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
     _write(rows.limit(0), database, table, "ignore", batch_size)
-    if added == 0:
-        return
-    expected = _row_count(spark, database, table) + added
-    _write(rows, database, table, "append", batch_size)
-    if (found := _row_count(spark, database, table)) != expected:
-        raise IncompleteWrite(f"{table} should hold {expected} rows after the append but holds {found}")
-
-
-def overwrite_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = 5000, attempts: int = 3) -> None:
-    """Create a table or replace it. The write starts over if a repeated task has left its rows twice."""
-    expected = rows.count()
-    for _ in range(attempts):
-        _write(rows, database, table, "overwrite", batch_size)
-        if _row_count(rows.sparkSession, database, table) == expected:
-            return
-    raise IncompleteWrite(f"{table} does not hold the {expected} rows written to it after {attempts} attempts")
+    _write(rows.limit(0), database, staging, "error", batch_size)
+    try:
+        for _ in range(STAGING_ATTEMPTS):
+            _write(rows, database, staging, "overwrite", batch_size)
+            if _row_count(spark, database, staging) == expected:
+                _in_one_transaction(spark, database, *clear, insert)
+                return
+        raise IncompleteWrite(f"could not stage exactly {expected} rows for {table}, which is unchanged")
+    finally:
+        _in_one_transaction(spark, database, f"DROP TABLE {staging}")
+
+
+def append_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = 5000) -> None:
+    """Append all rows or none, sending them in batches and creating the table if need be."""
+    _load(rows, database, table, batch_size, replace=False)
+
+
+def overwrite_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = 5000) -> None:
+    """Replace a table's contents in one step, keeping its indexes and grants, or create it."""
+    _load(rows, database, table, batch_size, replace=True)
 
 
 class DatabaseSource(Source):

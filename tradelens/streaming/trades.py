@@ -1,6 +1,7 @@
 """Live versions of the warehouse's trade models.
 
 A trade may come any number of days late and must still correct its own day or user, so these jobs have no watermark.
+The user dimension is opened afresh for every batch, so that users who sign up while a job runs are known to it.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tradelens.operators.activity import activity_of, user_days
 from tradelens.operators.feeds import judge_deliveries, loaded_trades, new_trade_ids, rejected_deliveries
 from tradelens.operators.layers import ads_revenue_daily, dwd_trade_detail
 from tradelens.sources.parquet import overwrite_parquet
-from tradelens.sources.schema import FACT_TRADE, TRADE_FEED
+from tradelens.sources.schema import DIM_ASSET, DIM_USER, FACT_TRADE, TRADE_FEED
 from tradelens.streaming.job import StreamJob, UpsertJob
 
 
@@ -44,7 +45,8 @@ class TradeDetailStream(StreamJob):
             earlier = accepted.where(F.col("batch") < batch)
         judged = judge_deliveries(feed, add_to("accepted", new_trade_ids(feed, earlier)))
         add_to("quarantine", rejected_deliveries(judged))
-        add_to("dwd_trade_detail", dwd_trade_detail(loaded_trades(judged), self.source.assets, self.source.users))
+        assets, users = self.source.read(DIM_ASSET), self.source.read(DIM_USER)
+        add_to("dwd_trade_detail", dwd_trade_detail(loaded_trades(judged), assets, users))
 
 
 class RevenueDailyStream(UpsertJob):
@@ -61,7 +63,7 @@ class RevenueDailyStream(UpsertJob):
     def _refresh_days(self, changed: DataFrame) -> None:
         days = self._table("user_days", "user_id", "trade_date")
         # Unknown users are dropped only now that even the busiest account is down to one row per day.
-        stored = days.upsert(changed.join(self.source.users, "user_id", "left_semi"))
+        stored = days.upsert(changed.join(self.source.read(DIM_USER), "user_id", "left_semi"))
         dates = [row.trade_date for row in stored.select("trade_date").distinct().collect()]
         refreshed = ads_revenue_daily(days.read().where(F.col("trade_date").isin(dates)))
         self.output.upsert(refreshed)
