@@ -48,7 +48,7 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
     """Send small inputs down the paths meant for large ones: no broadcasts, salted keys and sorts in many ranges."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr("tradelens.operators.joins.HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr("tradelens.operators.sizing.HOT_KEY_SAMPLE", 1.0)
     monkeypatch.setattr("tradelens.operators.quantiles.ROWS_PER_TASK", 0)
 
 

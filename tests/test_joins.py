@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.exchange import at
-from tradelens.operators.joins import hot_keys, lookup
+from tradelens.operators.joins import lookup
+from tradelens.operators.sizing import hot_keys
 from tradelens.operators.timeline import join_latest, join_next, with_neighbour
 
 

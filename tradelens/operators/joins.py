@@ -7,32 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.sources.scratch import materialize_small
-
-# Share of rows read to spot hot keys. The sample only steers how work is spread and never changes a result.
-HOT_KEY_SAMPLE = 0.01
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size estimate: exact file sizes for scans, and an overestimate after filters and joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill more than one shuffle partition, with `_slices`, the number they would fill.
-
-    Each holds more than an even share of the rows, so there are always fewer of them than shuffle partitions.
-    """
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return materialize_small(counts.select(*keys, slices.alias("_slices")).where("_slices > 1"))
+from tradelens.operators.sizing import fits_broadcast, hot_keys
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

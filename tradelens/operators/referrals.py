@@ -1,7 +1,8 @@
 """The invitation graph: who really won each user, and what each inviter's whole tree is worth.
 
 Both walks use pointer doubling. Every pass doubles the number of generations that a user's pointer skips, so a chain
-of depth d takes about log2(d) passes over one row per user. No pass lists pairs of ancestors and descendants.
+of depth d takes about log2(d) passes, each over the users who have not reached the top yet. No pass lists pairs of
+ancestors and descendants.
 """
 
 from collections.abc import Callable
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.money import difference, or_zero, total
-from tradelens.operators.joins import lookup
+from tradelens.operators.joins import lookup, union_all
 from tradelens.sources.scratch import materialize
 
+# One pass: from the climbing rows, all rows and the generations that pointers skip, to the climbing rows' successors.
+Doubling = Callable[[DataFrame, DataFrame, int], DataFrame]
+
 
 def _parents(users: DataFrame) -> DataFrame:
     """`user_id` and `ancestor` for the users whose inviter is a known user."""
@@ -20,98 +24,94 @@ def _parents(users: DataFrame) -> DataFrame:
     return lookup(invited, users.select(F.col("user_id").alias("ancestor")), "ancestor")
 
 
-def _double_until_settled(start: DataFrame, double: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Apply `double(state, generations)` while pointers still run off the top of their tree.
+def _double_until_settled(start: DataFrame, double: Doubling) -> DataFrame:
+    """Repeat a pass while pointers still run off the top of their tree, and return all rows.
 
-    `ancestor` is the user exactly `generations` above, or null if the chain is shorter. Depths in a tree have no gaps,
-    so once a pass clears no pointer, all that remain belong to users in or below a loop.
+    `ancestor` is the user exactly `generations` above, or null if the chain is shorter, which settles the row. Depths
+    in a tree have no gaps, so once a pass settles nobody, all who still climb are in or below a loop.
     """
-    state, generations, climbing_before = materialize(start), 1, None
-    while (climbing := state.where("ancestor IS NOT NULL").count()) not in (0, climbing_before):
-        state, generations, climbing_before = materialize(double(state, generations)), generations * 2, climbing
-    return state
-
-
-def _with_ancestor_row(state: DataFrame, *columns: str) -> DataFrame:
-    """The users who are still climbing, with the given columns of their ancestor's row as the struct `above`."""
-    above = state.select(F.col("user_id").alias("ancestor"), F.struct("ancestor", *columns).alias("above"))
-    return lookup(state.where("ancestor IS NOT NULL"), above, "ancestor", "left")
+    latest, settled = materialize(start), []
+    generations, climbers_before = 1, None
+    while True:
+        climbing = latest.where("ancestor IS NOT NULL")
+        climbers, everyone = climbing.count(), union_all([*settled, latest])
+        if climbers in (0, climbers_before):
+            return everyone
+        settled.append(latest.where("ancestor IS NULL"))
+        latest = materialize(double(climbing, everyone, generations))
+        generations, climbers_before = generations * 2, climbers
+
+
+def _beside_ancestor(climbing: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """Add the struct `above` with `ancestor` and the given columns of each ancestor's row; null if it has none."""
+    above = rows.select(F.col("user_id").alias("ancestor"), F.struct("ancestor", *columns).alias("above"))
+    return lookup(climbing, above, "ancestor", "left")
+
+
+def _climb(climbing: DataFrame, everyone: DataFrame, generations: int) -> DataFrame:
+    """`root_id` is the highest user reached so far. Roots have no row, so an ancestor without one is the root."""
+    return _beside_ancestor(climbing, everyone, "root_id", "depth").select(
+        "user_id",
+        "above.ancestor",
+        F.coalesce("above.root_id", "ancestor").alias("root_id"),
+        (or_zero("above.depth") + generations).alias("depth"),
+    )
 
 
 def referral_roots(users: DataFrame) -> DataFrame:
     """Each user's top inviter, the steps to them and their channel. `looped` users never reach one and get nulls."""
-
-    def double(state: DataFrame, generations: int) -> DataFrame:
-        # Roots have no row in the state, so an ancestor without one is the root itself.
-        jumped = _with_ancestor_row(state, "root_id", "depth").select(
-            "user_id",
-            "above.ancestor",
-            F.coalesce("above.root_id", "ancestor").alias("root_id"),
-            (or_zero("above.depth") + generations).cast("int").alias("depth"),
-        )
-        return state.where("ancestor IS NULL").unionByName(jumped)
-
     start = _parents(users).withColumns({"root_id": F.col("ancestor"), "depth": F.lit(1)})
-    traced = users.select("user_id").join(_double_until_settled(start, double), "user_id", "left")
     rooted = F.col("ancestor").isNull()
-    roots = traced.select(
+    traced = (
+        users.select("user_id")
+        .join(_double_until_settled(start, _climb), "user_id", "left")
+        .withColumn("root_id", F.coalesce("root_id", "user_id"))
+    )
+    channels = users.select(F.col("user_id").alias("root_id"), "reg_channel")
+    return lookup(traced, channels, "root_id").select(
         "user_id",
-        F.when(rooted, F.coalesce("root_id", "user_id")).alias("root_id"),
+        F.when(rooted, F.col("root_id")).alias("root_id"),
         F.when(rooted, or_zero("depth")).alias("depth"),
+        F.when(rooted, F.lower("reg_channel")).alias("root_channel"),
         (~rooted).alias("looped"),
-        # Looped users look themselves up, rather than all meeting under a null key.
-        F.coalesce(F.when(rooted, F.col("root_id")), "user_id").alias("channel_of"),
     )
-    channels = users.select(F.col("user_id").alias("channel_of"), "reg_channel")
-    return lookup(roots, channels, "channel_of").select(
-        "user_id", "root_id", "depth", F.when(~F.col("looped"), F.lower("reg_channel")).alias("root_channel"), "looped"
+
+
+def _tree_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id").agg(
+        F.max("ancestor").alias("ancestor"),
+        F.sum("invites").alias("invites"),
+        F.sum("members").alias("members"),
+        F.max("height").alias("height"),
+        total("fee").alias("fee"),
+        total("own_fee").alias("own_fee"),
+    )
+
+
+def _hand_up(climbing: DataFrame, _everyone: DataFrame, generations: int) -> DataFrame:
+    """A climbing row sums the first `generations` levels of its user's tree; the rows that far below sum the next."""
+    handed_up = climbing.select(
+        F.col("ancestor").alias("user_id"),
+        F.lit(int(generations == 1)).alias("invites"),
+        "members",
+        (F.col("height") + generations).alias("height"),
+        "fee",
     )
+    jumped = _beside_ancestor(climbing, climbing).withColumn("ancestor", F.col("above.ancestor"))
+    return _tree_totals(jumped.unionByName(handed_up, allowMissingColumns=True))
 
 
 def referral_downlines(users: DataFrame, totals: DataFrame) -> DataFrame:
     """For each inviter outside loops: direct invitees, and the size, depth and fees of everyone below them."""
-
-    def double(state: DataFrame, generations: int) -> DataFrame:
-        # A row sums the first `generations` levels of its user's tree. The rows exactly that far below sum the next.
-        climbing = _with_ancestor_row(state)
-        handed_up = state.where("ancestor IS NOT NULL").select(
-            F.col("ancestor").alias("user_id"),
-            F.lit(int(generations == 1)).alias("invites"),
-            "members",
-            (F.col("height") + generations).alias("height"),
-            "fee",
-        )
-        return (
-            climbing.withColumn("ancestor", F.col("above.ancestor"))
-            .drop("above")
-            .unionByName(state.where("ancestor IS NULL"))
-            .unionByName(handed_up, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                F.max("ancestor").alias("ancestor"),
-                F.sum("invites").alias("invites"),
-                F.sum("members").alias("members"),
-                F.max("height").alias("height"),
-                total("fee").alias("fee"),
-                F.max("own_fee").alias("own_fee"),
-            )
-        )
-
-    parents = _parents(users)
-    inviters = parents.select(F.col("ancestor").alias("user_id"))
-    either_end = parents.unionByName(inviters, allowMissingColumns=True)
-    linked = either_end.groupBy("user_id").agg(F.max("ancestor").alias("ancestor"))
-    start = linked.join(totals.select("user_id", "fee"), "user_id", "left").withColumns(
-        {"invites": F.lit(0), "members": F.lit(1), "height": F.lit(0), "fee": or_zero("fee"), "own_fee": or_zero("fee")}
-    )
-    return (
-        _double_until_settled(start, double)
-        .where("ancestor IS NULL AND invites > 0")
-        .select(
-            "user_id",
-            F.col("invites").cast("bigint").alias("direct_invites"),
-            (F.col("members") - 1).cast("bigint").alias("downline_users"),
-            F.col("height").cast("int").alias("downline_depth"),
-            difference("fee", "own_fee").alias("downline_fee"),
-        )
+    fee = or_zero("fee")
+    alone = {"invites": F.lit(0), "members": F.lit(1), "height": F.lit(0), "fee": fee, "own_fee": fee}
+    start = _parents(users).join(totals.select("user_id", "fee"), "user_id", "left").withColumns(alone)
+    trees = _tree_totals(_double_until_settled(start, _hand_up))
+    # Only invited users started with a row of their own, which has to come off their totals again.
+    return trees.where("ancestor IS NULL AND invites > 0").select(
+        "user_id",
+        F.col("invites").alias("direct_invites"),
+        (F.col("members") - F.isnotnull("own_fee").cast("int")).alias("downline_users"),
+        F.col("height").alias("downline_depth"),
+        difference("fee", or_zero("own_fee")).alias("downline_fee"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.dates import date_of, week_of
 from tradelens.functions.money import or_zero, percent, rounded_percent
-from tradelens.operators.joins import fits_broadcast
+from tradelens.operators.sizing import fits_broadcast
 
 
 def _cohorts(users: DataFrame) -> DataFrame:

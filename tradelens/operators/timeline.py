@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.dates import time_slot
-from tradelens.operators.joins import fits_broadcast, hot_keys
+from tradelens.operators.sizing import fits_broadcast, hot_keys
 
 # Short enough to cut a year of one key into 35,000 pieces, long enough that one task can hold a row of each.
 SHORT_SLOT_SECONDS = 15 * 60

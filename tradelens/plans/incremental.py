@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.dates import date_of, midnight
 from tradelens.operators.feeds import in_batches, judge_deliveries, loaded_trades, new_trade_ids
 from tradelens.operators.layers import dwd_trade_detail, dws_user_daily
+from tradelens.operators.sizing import estimated_bytes, shuffle_partitions
 from tradelens.sources import filesystem
 from tradelens.sources.base import Source
 from tradelens.sources.parquet import append_parquet, overwrite_partitions, read_like
@@ -16,6 +17,7 @@ from tradelens.sources.scratch import materialize
 
 _HISTORY_DONE = "history"
 _SEQ_DONE = "through_seq_"
+_BYTES_PER_TASK = 128 * 2**20
 
 
 class IncrementalUserDaily:
@@ -83,6 +85,7 @@ class IncrementalUserDaily:
 
     def _publish_dates_of(self, trades: DataFrame) -> None:
         # Ranges keep each date in few files, yet split a date that is too large for one task.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        useful_tasks = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(trades) // _BYTES_PER_TASK)
+        tasks = min(useful_tasks, shuffle_partitions(self.spark))
         summary = self._summarize(trades).repartitionByRange(tasks, "trade_date", "user_id")
         overwrite_partitions(summary, self.summary_path, "trade_date")

@@ -10,7 +10,8 @@ from tradelens.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 INLINE_ROWS = 20_000
 
-_RUN_FOLDER = f"tradelens-{uuid.uuid4().hex}"
+# The folder that this process has made for itself inside each shared folder it has used.
+_own_folders: dict[str, str] = {}
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -18,14 +19,17 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
-def _run_root(spark: SparkSession) -> str:
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    if not _shared_folder(spark):
         if not is_single_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tradelens-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    shared = _shared_folder(spark)
+    return _own_folders.setdefault(shared, f"{shared.rstrip('/')}/{unique_name('tradelens')}")
 
 
 def unique_name(label: str) -> str:
@@ -35,7 +39,7 @@ def unique_name(label: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path inside this process's own folder in the shared checkpoint folder."""
-    return f"{_run_root(spark)}/{unique_name(label)}"
+    return f"{_own_folder(spark)}/{unique_name(label)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,5 +62,6 @@ def materialize_small(rows: DataFrame) -> DataFrame:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for its working files, once no result built on them is needed."""
-    storage, own_folder = filesystem.resolve(spark, _run_root(spark))
-    storage.delete(own_folder, True)
+    if own_folder := _own_folders.pop(_shared_folder(spark), None):
+        storage, location = filesystem.resolve(spark, own_folder)
+        storage.delete(location, True)

@@ -40,10 +40,12 @@ class VersionedTable:
         if not pending:
             return self._scan(full)
         changes = self._scan(*pending)
+        unchanged = self._scan(full).join(changes.select(*self.key), self.key, "left_anti")
         if len(pending) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_metadata.file_path"))
+            folder = F.substring_index("_metadata.file_path", "/", -2)
+            newest_first = Window.partitionBy(*self.key).orderBy(F.substring_index(folder, "-", 1).desc())
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return changes.unionByName(self._scan(full).join(changes.select(*self.key), self.key, "left_anti"))
+        return changes.unionByName(unchanged)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""

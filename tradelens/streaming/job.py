@@ -14,7 +14,7 @@ from tradelens.operators.feeds import in_batches
 from tradelens.sources import filesystem
 from tradelens.sources.base import Source
 from tradelens.sources.schema import Table
-from tradelens.sources.scratch import unique_name
+from tradelens.sources.scratch import is_single_process, unique_name
 from tradelens.sources.versioned import VersionedTable
 
 # Used unless the session sets them. State goes to disk, since some of it is kept for every user or order ever seen.
@@ -67,7 +67,11 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job's queries with the arguments of `DataStreamWriter.trigger`."""
-        with _defaults(self.spark, STREAM_DEFAULTS):
+        settings = dict(STREAM_DEFAULTS)
+        if is_single_process(self.spark):
+            # Streams never merge small partitions, and one machine gains nothing from Spark's 200 state stores.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _defaults(self.spark, settings):
             return [sink.trigger(**trigger).start() for sink in self.sinks()]
 
     def drain(self) -> None:
