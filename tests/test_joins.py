@@ -6,8 +6,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.exchange import at
+from tests.exchange import at, trade
 from tradelens.operators.joins import lookup
+from tradelens.operators.round_trips import round_trip_accounts
 from tradelens.operators.sizing import hot_keys
 from tradelens.operators.timeline import join_latest, join_next, with_neighbour
 
@@ -88,6 +89,15 @@ def test_one_users_busy_day_is_spread_over_many_tasks(spark, as_if_large, config
     assert largest_task_share(joined) < 0.2
 
 
+def test_round_trips_in_a_burst_match_a_search_of_all_pairs(exchange, as_if_large):
+    rng = random.Random(4)
+    burst = [(rng.randint(0, 2400), "SELL" if rng.random() < 0.03 else "BUY") for _ in range(500)]
+    rows = [trade(i, ts=at("06-01 12:00") + timedelta(seconds=t), side=side) for i, (t, side) in enumerate(burst)]
+    expected = sum(any(other != side and abs(then - t) <= 60 for then, other in burst) for t, side in burst)
+    accounts = round_trip_accounts(exchange(fact_trade=rows).trades.repartition(8, "trade_id"))
+    assert 0 < expected < 500 and accounts.select("trades", "reversed_trades").collect() == [(500, expected)]
+
+
 @pytest.mark.parametrize("step", [-1, 1])
 def test_neighbours_are_found_within_and_across_slots(spark, step):
     events = sorted({(user_id, time): i for i, user_id, time in random_events(3, 90, minutes=1)}.items())

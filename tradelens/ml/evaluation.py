@@ -27,7 +27,7 @@ def roc_auc(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
         .agg(F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives"))
     )
     climbed = with_running_totals(levels, ["score"], {"negatives_so_far": F.col("negatives")}, by=["score_name"])
-    every_score = rows.sparkSession.range(1).select(F.explode(F.lit(list(scores))).alias("score_name"))
+    every_score = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(scores))).alias("score_name"))
     half_wins = F.col("positives").cast("decimal(19,0)") * (2 * F.col("negatives_so_far") - F.col("negatives"))
     return (
         climbed.unionByName(every_score, allowMissingColumns=True)

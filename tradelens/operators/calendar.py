@@ -26,7 +26,7 @@ def _days_of(span: DataFrame) -> DataFrame:
 
 def date_dimension(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One row per day from `first` to `last` inclusive. `week` is the ISO week, and `year` the calendar year."""
-    return _days_of(spark.range(1).select(F.lit(first).alias("first_day"), F.lit(last).alias("last_day")))
+    return _days_of(spark.sql("SELECT :first AS first_day, :last AS last_day", {"first": first, "last": last}))
 
 
 def date_dimension_covering(rows: DataFrame, time_column: str) -> DataFrame:

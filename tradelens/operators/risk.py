@@ -1,26 +1,20 @@
-"""Leads for risk control: abnormal turnover, round trips, off-market prices and wrong fees."""
+"""Leads for risk control: abnormal turnover, double bookings, off-market prices and wrong fees."""
 
 from collections.abc import Mapping
-from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.codes import has_code
-from tradelens.functions.dates import date_of, month_label, month_of, time_slot
-from tradelens.functions.money import MONEY, difference, percent, ratio, rounded, total, total_if
+from tradelens.functions.dates import date_of, month_label, month_of
+from tradelens.functions.money import MONEY, difference, percent, ratio, rounded, total
 from tradelens.functions.stats import mean_and_deviation
 from tradelens.operators.joins import lookup
 from tradelens.operators.pricing import FEE_SCHEDULE, scheduled_fee
-from tradelens.sources.schema import SIDES
 from tradelens.sources.scratch import materialize, materialize_small
 
 FEE_TOLERANCE = Decimal("0.00000001")
 
-# A round-trip search looks at stretches this many times its time limit. Only trades near an edge are copied.
-_LIMITS_PER_SLOT = 20
-
 
 def _far_above(traders: DataFrame, spread: Column, threshold: float) -> DataFrame:
     scored = traders.withColumn("z_score", ratio(F.col("gmv") - spread["mean"], spread["deviation"]))
@@ -50,47 +44,6 @@ def tier_gmv_outliers(users: DataFrame, totals: DataFrame, threshold: float = 3.
     return _far_above(compared, F.col("spread"), threshold).select(*traders.columns, "tier_traders", "z_score")
 
 
-def round_trip_accounts(trades: DataFrame, limit_seconds: int = 60) -> DataFrame:
-    """Users who bought and sold one asset within `limit_seconds`, with the share of their turnover involved.
-
-    A trade is reversed if its nearest opposite trade, before or after, is close enough, so trades are sorted and
-    never paired. Each time slot of a user and asset is sorted by itself, with copies of the trades just outside it.
-    """
-    slot_seconds = max(1, limit_seconds) * _LIMITS_PER_SLOT
-    limit, ts = F.lit(timedelta(seconds=limit_seconds)), F.col("ts")
-    slots_in_reach = F.sequence(time_slot(ts - limit, slot_seconds), time_slot(ts + limit, slot_seconds))
-    timeline = trades.where((F.col("amount") > 0) & has_code("side", *SIDES)).select(
-        "user_id",
-        "base_asset_id",
-        "ts",
-        "amount",
-        has_code("side", "BUY").alias("is_buy"),
-        F.explode(slots_in_reach).alias("slot"),
-    )
-
-    in_time_order = Window.partitionBy("user_id", "base_asset_id", "slot").orderBy("ts")
-
-    def has_nearby(side: str) -> Column:
-        before = F.expr(f"lag(if({side}, ts, NULL)) IGNORE NULLS").over(in_time_order)
-        after = F.expr(f"lead(if({side}, ts, NULL)) IGNORE NULLS").over(in_time_order)
-        return (before >= ts - limit) | (after <= ts + limit)
-
-    is_reversed = F.col("is_reversed")
-    has_opposite = F.when(F.col("is_buy"), has_nearby("NOT is_buy")).otherwise(has_nearby("is_buy"))
-    marked = timeline.withColumn("is_reversed", has_opposite)
-    accounts = (
-        marked.where(F.col("slot") == time_slot(ts, slot_seconds))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("trades"),
-            F.count_if(is_reversed).alias("reversed_trades"),
-            total_if(is_reversed, "amount").alias("reversed_gmv"),
-            total("amount").alias("gmv"),
-        )
-    )
-    return accounts.where("reversed_trades > 0").withColumn("reversed_pct", percent("reversed_gmv", "gmv")).drop("gmv")
-
-
 def double_bookings(trades: DataFrame) -> DataFrame:
     """Trades that are stored under several ids but otherwise identical, with what the extra copies overstate."""
     terms = [name for name in trades.columns if name != "trade_id"]

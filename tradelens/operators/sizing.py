@@ -35,3 +35,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     slices = F.ceil(share * shuffle_partitions(rows.sparkSession))
     return materialize_small(counts.select(*keys, slices.alias("_slices")).where("_slices > 1"))
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `hot_keys`, or None if there are none or all rows together are too few for that to matter."""
+    if fits_broadcast(rows):
+        return None
+    hot = hot_keys(rows, keys)
+    return None if hot.isEmpty() else hot

@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.dates import time_slot
-from tradelens.operators.sizing import fits_broadcast, hot_keys
+from tradelens.operators.sizing import crowded_keys
 
 # Short enough to cut a year of one key into 35,000 pieces, long enough that one task can hold a row of each.
 SHORT_SLOT_SECONDS = 15 * 60
 
+# Rows bunch up in time, so a crowded slot is cut finer than its size alone asks for. Hand-overs between slices grow
+# with the square of their number, hence the maximum.
+_SLICES_PER_TASK, _MAX_SLICES = 32, 2048
+
 
 def join_latest(
     rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta
@@ -64,13 +68,15 @@ def _slice_crowded_slots(timeline: DataFrame, key: str, at: str, slot_seconds: i
     Each slice hands its nearest event on to the slices swept after it. The events offered by the adjacent slot form
     slice -1, which is needed for nothing else.
     """
-    if fits_broadcast(timeline) or (crowded := hot_keys(timeline, [key, "_slot"])).isEmpty():
+    crowded = crowded_keys(timeline, [key, "_slot"])
+    if crowded is None:
         return timeline.withColumn("_slice", F.lit(0))
 
     slices, own_slice = F.col("_slices"), F.col("_slice")
     stretch = time_slot(at, slot_seconds, parts=slices) - F.col("_slot") * slices
     in_sweep_order = F.greatest(slices - 1 - stretch if ahead else stretch, F.lit(-1))
-    sliced = timeline.join(F.broadcast(crowded), [key, "_slot"], "left").withColumn(
+    finer = crowded.withColumn("_slices", F.least(slices * _SLICES_PER_TASK, F.lit(_MAX_SLICES)))
+    sliced = timeline.join(F.broadcast(finer), [key, "_slot"], "left").withColumn(
         "_slice", F.when(slices.isNull(), 0).otherwise(in_sweep_order)
     )
     nearest = F.min if ahead else F.max

@@ -43,4 +43,4 @@ def publish_reports(spark: SparkSession, reports: Mapping[str, Report], target:
 def headline(spark: SparkSession, *findings: DataFrame) -> DataFrame:
     """Put frames of at most one row side by side in a single row; a frame without a row gives nulls."""
     cells = [finding.selectExpr("struct(*)").scalar().alias(f"part_{no}") for no, finding in enumerate(findings)]
-    return spark.range(1).select(*cells).select(*[f"part_{no}.*" for no in range(len(findings))])
+    return spark.range(1, numPartitions=1).select(*cells).select(*[f"part_{no}.*" for no in range(len(findings))])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import estimates, risk
+from tradelens.operators import estimates, risk, round_trips
 from tradelens.operators.activity import trader_totals
 from tradelens.queries.sql_parts import FEE_RATE
 from tradelens.sources.parquet import Folder
@@ -36,7 +36,7 @@ WINDOW tier AS (PARTITION BY vip_level) QUALIFY z_score > 3"""
 
 def round_trip_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that buy and sell the same asset within a minute, a sign of inflated turnover."""
-    return risk.round_trip_accounts(Folder(spark, data_dir).trades)
+    return round_trips.round_trip_accounts(Folder(spark, data_dir).trades)
 
 
 ROUND_TRIP_ACCOUNTS_SQL = """
