@@ -50,9 +50,9 @@ def test_a_lookup_refuses_joins_that_salting_would_break(spark):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
-def random_events(seed, count, minutes=20):
+def random_events(seed, count):
     rng = random.Random(seed)
-    times = [at("03-07 22:00") + timedelta(minutes=minutes * rng.randint(0, 200)) for _ in range(count)]
+    times = [at("03-07 22:00") + timedelta(minutes=20 * rng.randint(0, 200)) for _ in range(count)]
     return [(event_id, rng.choice([1, 1, 1, 2, 3]), time) for event_id, time in enumerate(times)]
 
 
@@ -99,8 +99,8 @@ def test_round_trips_in_a_burst_match_a_search_of_all_pairs(exchange, as_if_larg
 
 
 @pytest.mark.parametrize("step", [-1, 1])
-def test_neighbours_are_found_within_and_across_slots(spark, step):
-    events = sorted({(user_id, time): i for i, user_id, time in random_events(3, 90, minutes=1)}.items())
+def test_neighbours_are_found_within_and_across_slices(spark, as_if_large, step):
+    events = sorted({(user_id, time): i for i, user_id, time in random_events(3, 90)}.items())
     rows = spark.createDataFrame([(*key, value) for key, value in events], "user_id int, ts timestamp_ntz, id int")
     found = dict(with_neighbour(rows, "user_id", "ts", "id", "other", step).select("id", "other").collect())
     for place, ((user_id, _), event_id) in enumerate(events):

@@ -49,9 +49,9 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("bigint")
 
 
-def time_slot(moment: ColumnOrName, seconds: int, parts: int | Column = 1) -> Column:
-    """Number the clock's consecutive stretches of `seconds`, or equal `parts` of them, in time order."""
-    return F.floor(seconds_between(F.expr(_EPOCH), moment) * parts / seconds)
+def time_slot(moment: ColumnOrName, seconds: int) -> Column:
+    """Number the clock's consecutive stretches of `seconds`, in time order."""
+    return F.floor(seconds_between(F.expr(_EPOCH), moment) / seconds)
 
 
 def as_instant(moment: ColumnOrName) -> Column:

@@ -79,9 +79,9 @@ def ads_revenue_daily(user_daily: DataFrame) -> DataFrame:
     )
 
 
-def ads_user_rfm(user_daily: DataFrame, as_of: date) -> DataFrame:
+def ads_user_rfm(clean_activity: DataFrame, as_of: date) -> DataFrame:
     """The customer mart: RFM metrics, scores and segment of every user with a clean trade."""
-    return rfm_segments(user_totals(user_daily), as_of)
+    return rfm_segments(user_totals(clean_activity), as_of)
 
 
 def detail_reconciliation(trades: DataFrame, assets: DataFrame, users: DataFrame) -> DataFrame:

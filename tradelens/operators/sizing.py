@@ -26,14 +26,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(HOT_KEY_SAMPLE, seed=0)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill more than one shuffle partition, with `_slices`, the number they would fill.
+    """The keys that would fill over a quarter of a shuffle partition, with `_slices`, the quarters they would fill.
 
-    Each holds more than an even share of the rows, so there are always fewer of them than shuffle partitions.
+    However large the table, there cannot be more of them than four per shuffle partition, so they can be broadcast.
     """
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    counts = sampled(rows).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * shuffle_partitions(rows.sparkSession))
+    slices = F.ceil(share * 4 * shuffle_partitions(rows.sparkSession)).cast("int")
     return materialize_small(counts.select(*keys, slices.alias("_slices")).where("_slices > 1"))
 
 

@@ -1,113 +1,118 @@
-"""Matching events to their neighbours in time, without pairing them up and without a task per key.
+"""Matching events to their neighbours in time, without pairing them up and without one task for a busy key.
 
-Events of both kinds are put on one timeline and sorted; each row then reads its neighbour off that order. The
-timeline is cut into time slots so that a busy key is spread over many tasks.
+Each key's rows are sorted by time, and every row reads its neighbour off that order. A hot key's timeline is cut into
+*slices* of about equal size that different tasks sort. What a slice needs to know of the others, such as their last
+event, is a small aggregate that is handed to it beforehand.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.dates import time_slot
-from tradelens.operators.sizing import crowded_keys
+from tradelens.operators.sizing import crowded_keys, sampled
+from tradelens.sources.scratch import materialize_small
 
-# Short enough to cut a year of one key into 35,000 pieces, long enough that one task can hold a row of each.
-SHORT_SLOT_SECONDS = 15 * 60
+# Slices fall into partitions at random, so a hot key gets several times the slices that its size alone asks for.
+_SLICE_FACTOR = 8
+# Hand-overs grow with the square of a key's slices. This many leave a key with a third of all rows 0.02% per slice.
+_MAX_SLICES = 2048
 
-# Rows bunch up in time, so a crowded slot is cut finer than its size alone asks for. Hand-overs between slices grow
-# with the square of their number, hence the maximum.
-_SLICES_PER_TASK, _MAX_SLICES = 32, 2048
+
+def _slice_starts(rows: DataFrame, hot: DataFrame, key: str, at: str, most_slices: int) -> DataFrame:
+    """Per hot key, `_starts`: the times at which its second and later slices begin, from quantiles of a sample."""
+    shares = F.expr(f"array({', '.join(f'{step / most_slices}D' for step in range(most_slices))})")
+    times = sampled(rows).join(F.broadcast(hot), key).groupBy(key, "_slices").agg(F.percentile_approx(at, shares))
+    starts = f"transform(sequence(1, _slices - 1), n -> times[n * {most_slices} div _slices]) AS _starts"
+    return materialize_small(times.toDF(key, "_slices", "times").selectExpr(key, starts))
+
+
+def _with_slices(rows: DataFrame, key: str, at: str) -> DataFrame:
+    """Add `_slices`, the number of slices of the row's key, and `_slice`, which counts them from 0 in time order."""
+    hot = crowded_keys(rows, [key])
+    if hot is None:
+        return rows.withColumns({"_slices": F.lit(1), "_slice": F.lit(0)})
+
+    hot = hot.withColumn("_slices", F.least(F.col("_slices") * _SLICE_FACTOR, F.lit(_MAX_SLICES)))
+    most_slices = hot.agg(F.max("_slices")).first()[0]
+    sliced = rows.join(F.broadcast(_slice_starts(rows, hot, key, at, most_slices)), key, "left")
+    sliced = sliced.withColumn("_slice", F.lit(0))
+    # A binary search, unrolled so that it stays in generated code.
+    for bit in reversed(range((most_slices - 1).bit_length())):
+        has_begun = f"get(_starts, _slice + {2**bit - 1}) <= {at}"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({has_begun}, {2**bit}, 0)"))
+    return sliced.selectExpr(*rows.columns, "nvl(array_size(_starts), 0) + 1 AS _slices", "_slice")
+
+
+def _handed_over(sliced: DataFrame, key: str, summary: Sequence[Column], forward: bool) -> DataFrame:
+    """Aggregate each slice of the hot keys, and copy the result into all their later (`forward`) or earlier slices."""
+    summaries = sliced.where("_slices > 1").groupBy(key, "_slices", "_slice").agg(*summary)
+    # Filtering rows on `_slice` instead would make Spark inline the search, doubling its size with every step.
+    others = F.expr(f"filter(sequence(0, _slices - 1), other -> other {'>' if forward else '<'} _slice)")
+    return summaries.withColumn("_slice", F.explode(others))
 
 
 def join_latest(
-    rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta
+    rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta | None = None
 ) -> DataFrame:
     """Left-join each row to its key's last event at or before the row's time `at`, at most `within` earlier.
 
     `order_by` names the event's time and then its tie-breaks. The two sides share no column name but `key`.
     """
-    return _join_nearest(rows, events, key, at, order_by, within, ahead=False)
+    return _join_nearest(rows, events, key, at, order_by, within, forward=True)
 
 
 def join_next(
-    rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta
+    rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta | None = None
 ) -> DataFrame:
     """Like `join_latest`, for the first event at or after the row's time, at most `within` later."""
-    return _join_nearest(rows, events, key, at, order_by, within, ahead=True)
+    return _join_nearest(rows, events, key, at, order_by, within, forward=False)
 
 
 def _join_nearest(
-    rows: DataFrame, events: DataFrame, key: str, at: str, order_by: Sequence[str], within: timedelta, ahead: bool
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    at: str,
+    order_by: Sequence[str],
+    within: timedelta | None,
+    forward: bool,
 ) -> DataFrame:
-    # With slots as long as the tolerance, a row's match lies in its own slot or in the adjacent one.
-    slot_seconds = max(1, math.ceil(within.total_seconds()))
+    """Sweep one timeline of rows and events, `forward` in time or backward, remembering the last event passed."""
     event_time = order_by[0]
-    event_slot = time_slot(event_time, slot_seconds)
-    offered = events.select(
-        key,
-        F.explode(F.array(event_slot, event_slot + (-1 if ahead else 1))).alias("_slot"),
-        F.col(event_time).alias(at),
-        F.struct(*order_by, *events.drop(key, *order_by).columns).alias("_event"),
+    event = F.struct(*order_by, *events.drop(key, *order_by).columns)
+    offered = events.select(key, F.col(event_time).alias(at), event.alias("_event"))
+    sliced = _with_slices(rows.unionByName(offered, allowMissingColumns=True), key, at)
+
+    last_swept, in_sweep_order = (F.max, F.asc_nulls_last) if forward else (F.min, F.desc_nulls_last)
+    last_event = [last_swept(name).alias(name) for name in (at, "_event")]
+    carried = _handed_over(sliced.where("_event IS NOT NULL"), key, last_event, forward)
+
+    sweep = Window.partitionBy(key, "_slice").orderBy(in_sweep_order(at), in_sweep_order("_event"))
+    so_far = sweep.rowsBetween(Window.unboundedPreceding, 0)
+    matched = (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumn("_match", F.last("_event", ignorenulls=True).over(so_far))
+        .where("_event IS NULL")
     )
-    timeline = rows.withColumn("_slot", time_slot(at, slot_seconds)).unionByName(offered, allowMissingColumns=True)
-    timeline = _slice_crowded_slots(timeline, key, at, slot_seconds, ahead)
-
-    sweep = [F.desc(at), F.desc_nulls_last("_event")] if ahead else [F.asc(at), F.asc_nulls_last("_event")]
-    so_far = Window.partitionBy(key, "_slot", "_slice").orderBy(*sweep).rowsBetween(Window.unboundedPreceding, 0)
-    swept = timeline.withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far)).where("_event IS NULL")
-    in_reach = F.abs(F.col(at) - F.col("_nearest")[event_time]) <= F.lit(within)
-    return swept.withColumn("_nearest", F.when(in_reach, F.col("_nearest"))).select(*rows.columns, "_nearest.*")
-
-
-def _slice_crowded_slots(timeline: DataFrame, key: str, at: str, slot_seconds: int, ahead: bool) -> DataFrame:
-    """Add `_slice`, which cuts a slot that would overfill a task into equal stretches of time, numbered in sweep order.
-
-    Each slice hands its nearest event on to the slices swept after it. The events offered by the adjacent slot form
-    slice -1, which is needed for nothing else.
-    """
-    crowded = crowded_keys(timeline, [key, "_slot"])
-    if crowded is None:
-        return timeline.withColumn("_slice", F.lit(0))
-
-    slices, own_slice = F.col("_slices"), F.col("_slice")
-    stretch = time_slot(at, slot_seconds, parts=slices) - F.col("_slot") * slices
-    in_sweep_order = F.greatest(slices - 1 - stretch if ahead else stretch, F.lit(-1))
-    finer = crowded.withColumn("_slices", F.least(slices * _SLICES_PER_TASK, F.lit(_MAX_SLICES)))
-    sliced = timeline.join(F.broadcast(finer), [key, "_slot"], "left").withColumn(
-        "_slice", F.when(slices.isNull(), 0).otherwise(in_sweep_order)
-    )
-    nearest = F.min if ahead else F.max
-    handed_on = (
-        sliced.where(F.isnotnull("_event") & (own_slice < slices - 1))
-        .groupBy(key, "_slot", slices, own_slice)
-        .agg(nearest("_event").alias("_event"), nearest(at).alias(at))
-        .withColumn("_slice", F.explode(F.sequence(own_slice + 1, slices - 1)))
-    )
-    return sliced.where(own_slice >= 0).unionByName(handed_on, allowMissingColumns=True)
+    if within is not None:
+        in_reach = F.abs(F.col(at) - F.col("_match")[event_time]) <= F.lit(within)
+        matched = matched.withColumn("_match", F.when(in_reach, F.col("_match")))
+    return matched.select(*rows.columns, "_match.*")
 
 
 def with_neighbour(rows: DataFrame, key: str, at: str, value: str, name: str, step: int) -> DataFrame:
-    """Add `value` of the key's previous (`step` -1) or next (`step` 1) row as `name`. Times are unique per key.
-
-    Rows look for their neighbour within a short slot. Only each slot's first and last row then meet the rest of the
-    key's history, so that window holds at most two rows per slot.
-    """
+    """Add `value` of the key's previous (`step` -1) or next (`step` 1) row as `name`. Times are unique per key."""
     if step not in (-1, 1):
         raise ValueError(f"step must be -1 or 1, not {step}")
-
-    def other_row(column: str, offset: int, part: Column) -> Column:
-        return F.lead(column, offset).over(Window.partitionBy(key, part).orderBy(at))
-
-    slot, found = F.col("_slot"), F.col("_found")
-    searched = rows.withColumn("_slot", time_slot(at, SHORT_SLOT_SECONDS)).withColumns(
-        {
-            "_in_slot": other_row(value, step, slot),
-            "_found": other_row(at, step, slot).isNotNull(),
-            "_enclosed": other_row(at, -step, slot).isNotNull(),
-        }
+    sliced = _with_slices(rows, key, at)
+    at_edge = F.max_by if step < 0 else F.min_by
+    edge_row = [at_edge(column, at).alias(column) for column in dict.fromkeys((at, value))]
+    guests = _handed_over(sliced, key, edge_row, forward=step < 0).withColumn("_guest", F.lit(True))
+    return (
+        sliced.unionByName(guests, allowMissingColumns=True)
+        .withColumn(name, F.lead(value, step).over(Window.partitionBy(key, "_slice").orderBy(at)))
+        .where("_guest IS NULL")
+        .select(*rows.columns, name)
     )
-    across_slots = other_row(value, step, F.when(found & F.col("_enclosed"), slot))
-    return searched.select(*rows.columns, F.when(found, F.col("_in_slot")).otherwise(across_slots).alias(name))

@@ -1,13 +1,12 @@
 """VIP levels as dated periods (a slowly changing dimension), and the revenue earned in each."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.dates import time_slot
 from tradelens.functions.money import or_zero, total
 from tradelens.operators.constraints import with_defaults
 from tradelens.operators.joins import lookup
-from tradelens.operators.timeline import SHORT_SLOT_SECONDS, with_neighbour
+from tradelens.operators.timeline import join_latest, with_neighbour
 from tradelens.sources.schema import DIM_USER
 from tradelens.sources.scratch import materialize
 
@@ -27,38 +26,18 @@ def vip_periods(users: DataFrame, changes: DataFrame) -> DataFrame:
             F.max_by("vip_level", "change_id").alias("vip_level")
         )
     )
-    compared = with_neighbour(settings, "user_id", "valid_from", "vip_level", "level_before", step=-1)
+    compared = with_neighbour(materialize(settings), "user_id", "valid_from", "vip_level", "level_before", step=-1)
     starts = compared.where("level_before IS DISTINCT FROM vip_level").drop("level_before")
     periods = with_neighbour(starts, "user_id", "valid_from", "valid_from", "valid_to", step=1)
     return periods.select("user_id", "valid_from", "valid_to", "vip_level")
 
 
-def _carry_period(timeline: DataFrame, *part: str) -> DataFrame:
-    """Give rows without a period the last one that began at or before them within their part of the timeline."""
-    order = Window.partitionBy(*part).orderBy("ts", F.asc_nulls_last("valid_from"))
-    return timeline.withColumn("valid_from", F.max("valid_from").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-
-
 def revenue_by_period(periods: DataFrame, trades: DataFrame) -> DataFrame:
     """Add to each of `vip_periods` the number of its user's trades within it, and their fees.
 
-    Trades first look for a period that began earlier within their own short time slot. The slot's other trades are
-    summed to one row, which then looks back over the user's slots. No task sees more of a user than one slot, or two
-    rows per slot.
+    Periods have no gaps, so a trade belongs to the latest one that has begun, and no range join is needed.
     """
-    periods = materialize(periods)
-    starts = periods.select("user_id", F.col("valid_from").alias("ts"), "valid_from")
-    timeline = starts.unionByName(trades.select("user_id", "ts", "fee"), allowMissingColumns=True)
-    stretches = (
-        _carry_period(timeline.withColumn("slot", time_slot("ts", SHORT_SLOT_SECONDS)), "user_id", "slot")
-        .groupBy("user_id", "slot", "valid_from")
-        .agg(F.min("ts").alias("ts"), F.count("fee").alias("trades"), total("fee").alias("fee"))
-    )
-    ends_within_slot = F.col("valid_from") < F.max("valid_from").over(Window.partitionBy("user_id", "slot"))
-    stretches = stretches.withColumn("settled_in", F.when(ends_within_slot, F.col("slot")))
-    credited = (
-        _carry_period(stretches, "user_id", "settled_in")
-        .groupBy("user_id", "valid_from")
-        .agg(F.sum("trades").alias("trades"), or_zero(total("fee")).alias("fee"))
-    )
-    return periods.join(credited, ["user_id", "valid_from"])
+    periods, period = materialize(periods), ["user_id", "valid_from"]
+    placed = join_latest(trades.select("user_id", "ts", "fee"), periods.select(period), "user_id", "ts", ["valid_from"])
+    credited = placed.groupBy(period).agg(F.count("*").alias("trades"), total("fee").alias("fee"))
+    return periods.join(credited, period, "left").withColumns({name: or_zero(name) for name in ("trades", "fee")})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.defaults import CALENDAR_START, REPORTING_DATE
 from tradelens.operators import layers, vip_history
+from tradelens.operators.activity import activity_of
 from tradelens.plans import loads, star_schema, warehouse
 from tradelens.plans.incremental import IncrementalUserDaily
 from tradelens.queries.sql_parts import (
@@ -174,7 +175,7 @@ ADS_REVENUE_DAILY_SQL = revenue_daily()
 
 def ads_user_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer mart: RFM scores and a segment for each user with a clean trade."""
-    mart = layers.ads_user_rfm(layers.dws_user_daily(_detail(spark, data_dir)), REPORTING_DATE)
+    mart = layers.ads_user_rfm(activity_of(_detail(spark, data_dir)), REPORTING_DATE)
     return scratch_warehouse(spark).publish(warehouse.CUSTOMER_MART, mart)
 
 
