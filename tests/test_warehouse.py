@@ -95,6 +95,14 @@ def test_a_closed_gate_keeps_the_models_and_blocks_what_follows(spark, new_run,
     assert not Path(tmp_path, "analysis").exists() and not Path(tmp_path, "churn").exists()
 
 
+def test_the_run_after_a_closed_gate_rebuilds_from_the_corrected_source(new_run, exchange):
+    doubled_user = exchange(dim_user=[user(1), user(1)], dim_asset=[asset(1, "AAA")], fact_trade=[trade(1)])
+    with pytest.raises(warehouse.GateClosed):
+        new_run(doubled_user).run()
+    corrected = exchange(**DIMENSIONS, fact_trade=[trade(1)])
+    assert new_run(corrected).run(stop_after="test") == ["load", "build", "test"]
+
+
 def test_each_report_of_the_suite_equals_the_report_run_alone(spark, awkward_dir, tmp_path, capsys):
     stored = reports.run_business_suite(Folder(spark, awkward_dir), str(tmp_path), AS_OF)
     assert "x" * 21 in capsys.readouterr().out

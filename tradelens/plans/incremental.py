@@ -13,7 +13,6 @@ from tradelens.sources import filesystem
 from tradelens.sources.base import Source
 from tradelens.sources.parquet import append_parquet, overwrite_partitions, read_like
 from tradelens.sources.schema import ID
-from tradelens.sources.scratch import materialize
 
 _HISTORY_DONE = "history"
 _SEQ_DONE = "through_seq_"
@@ -49,7 +48,7 @@ class IncrementalUserDaily:
         last_seq = batch.agg(F.max("seq")).first()[0]
         if last_seq is None:
             return
-        new_ids = materialize(new_trade_ids(batch, self._all_trades()))
+        new_ids = new_trade_ids(batch, self._all_trades())
         append_parquet(loaded_trades(judge_deliveries(batch, new_ids), "seq"), self._added_path)
 
         # Going by progress rather than by this batch also covers trades that an interrupted attempt had added.

@@ -6,7 +6,7 @@ takes knowing which stages have finished. Empty marker files under the target re
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,8 @@ STAGES = {
 }
 STEPS = tuple(step for steps in STAGES.values() for step in steps)
 
+_ENDED = "ended"
+
 
 class NightlyRun:
     """The run for one reporting date, reading the folder `source` and writing under `target`."""
@@ -59,21 +61,17 @@ class NightlyRun:
         """Resume this date's unfinished run, or else start a new one, and go on through the step `stop_after`.
 
         Returns the stages that this call finished. Raises `GateClosed` if a data test fails, which leaves the
-        warehouse published and skips the stages that follow.
+        warehouse published, skips the stages that follow and ends the run, so that the next call rebuilds.
         """
-        wanted = STEPS[: STEPS.index(stop_after) + 1]
         journal = self._open_journal()
-        done_before, done_now = filesystem.list_names(self.spark, journal), []
-        for stage, steps in STAGES.items():
-            if stage in done_before:
-                log.info("stage %s of %s has already finished", stage, self.as_of)
-                continue
-            self._with_one_retry(stage, [step for step in steps if step in wanted])
-            if steps[-1] not in wanted:
-                break
-            filesystem.touch(self.spark, f"{journal}/{stage}")
-            done_now.append(stage)
-        return done_now
+        try:
+            finished = self._run_stages(journal, STEPS[: STEPS.index(stop_after) + 1])
+        except warehouse.GateClosed:
+            filesystem.touch(self.spark, f"{journal}/{_ENDED}")
+            raise
+        if stop_after == STEPS[-1]:
+            filesystem.touch(self.spark, f"{journal}/{_ENDED}")
+        return finished
 
     def output_counts(self) -> DataFrame:
         """The rows of each main output of a finished run, read back from storage."""
@@ -93,10 +91,23 @@ class NightlyRun:
         )
 
     def _open_journal(self) -> str:
-        """The folder of this date's first run that has not got to its end."""
+        """The folder of markers for this date's first run that has not ended."""
         runs = f"{self.target}/runs/{self.as_of}"
-        complete = filesystem.folders_holding(self.spark, runs, list(STAGES)[-1])
-        return f"{runs}/{max(map(int, complete), default=0) + 1}"
+        ended = filesystem.folders_holding(self.spark, runs, _ENDED)
+        return f"{runs}/{max(map(int, ended), default=0) + 1}"
+
+    def _run_stages(self, journal: str, wanted: Sequence[str]) -> list[str]:
+        finished_before, finished = filesystem.list_names(self.spark, journal), []
+        for stage, steps in STAGES.items():
+            if stage in finished_before:
+                log.info("stage %s of %s has already finished", stage, self.as_of)
+                continue
+            self._with_one_retry(stage, [step for step in steps if step in wanted])
+            if steps[-1] not in wanted:
+                break
+            filesystem.touch(self.spark, f"{journal}/{stage}")
+            finished.append(stage)
+        return finished
 
     def _with_one_retry(self, stage: str, steps: list[str]) -> None:
         try:
