@@ -58,7 +58,8 @@ def join_latest(
 ) -> DataFrame:
     """Left-join each row to its key's last event at or before the row's time `at`, at most `within` earlier.
 
-    `order_by` names the event's time and then its tie-breaks. The two sides share no column name but `key`.
+    `order_by` names the event's time and then its tie-breaks. The two sides share no column name but `key`. Large
+    sides are also read to find hot keys, so store them first if they are costly to compute.
     """
     return _join_nearest(rows, events, key, at, order_by, within, forward=True)
 

@@ -47,5 +47,8 @@ class DepositActivationStream(UpsertJob):
         if self.output.exists():
             overtaken = _near(self.output.read().select(*_DEPOSIT), "deposit_ts", new_trades, "ts", -ACTIVATION_WINDOW)
             affected = affected.unionByName(overtaken).distinct()
+        # Matching reads both sides more than once. Every batch reuses these two folders, so they do not pile up.
+        affected = overwrite_parquet(affected, f"{self.target}/matching/deposits")
         trades = _near(read_like(new_trades, trades_path), "ts", affected, "deposit_ts", ACTIVATION_WINDOW)
+        trades = overwrite_parquet(trades, f"{self.target}/matching/trades")
         self.output.upsert(first_trade_after_deposit(affected, trades))
