@@ -4,7 +4,7 @@ A text is the mean of the vectors of its words and their character n-grams, and
 (Joulin et al., 2017). Vectors and softmax are trained together. A misspelling that was never seen shares most of its
 n-grams with the word it imitates, and so most of its vector.
 
-Abuse is a few words in a long text. Only subwords whose presence goes with the label get a vector of their own, and
+Abuse is a few words in a long text. Only subwords whose use goes with the label get a vector of their own, and
 the more common one is in clean texts, the more it is held towards zero. All others count as zero vectors.
 """
 
@@ -27,11 +27,11 @@ from tradelens.sources.scratch import unique_name
 NGRAM_SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.3
 
-# The G statistic that a subword needs to get a vector; chance alone reaches it once in a thousand.
-_LEAST_EVIDENCE = 10.8
+# The G statistic that a subword needs to get a vector; chance alone reaches it once in two thousand.
+_LEAST_EVIDENCE = 12
 # Puts the mean of a text with a few abusive words near 1, where the optimiser's steps are of the right size.
 _GAIN = 100.0
-_DECAY = 0.005
+_DECAY = 0.003
 _EPOCHS = 300
 
 
@@ -77,36 +77,24 @@ class ToxicityModel(NamedTuple):
         return softmax(self.embed(texts) @ self.output + self.bias)[:, 1]
 
 
-def _document_counts(texts: Sequence[str], toxic: np.ndarray) -> pd.DataFrame:
-    """For each subword, how many of the texts hold it and how many of those are toxic."""
+def _uses(texts: Sequence[str], toxic: np.ndarray) -> pd.DataFrame:
+    """For each subword, the words that hold it in `toxic` and in `clean` texts. A word counts once per text."""
     words = split_words(texts)
     subwords = _subwords(words.vocabulary)
-    codes, hashes = pd.factorize(subwords.value)
     text, entry = np.divmod(sorted_distinct(words.text << 32 | words.entry), 1 << 32)
-    word, code = FeatureLists(Features(subwords.entry, codes), len(words.vocabulary)).of(entry)
-    text, code = np.divmod(sorted_distinct(text[word] << 32 | code), 1 << 32)
-    counts = {"texts": np.bincount(code, minlength=len(hashes)), "toxic": np.bincount(code, toxic[text], len(hashes))}
-    return pd.DataFrame(counts, hashes)
+    sides = {"toxic": toxic[text], "clean": 1 - toxic[text]}
+    uses = {side: np.bincount(entry, counts, len(words.vocabulary))[subwords.entry] for side, counts in sides.items()}
+    return pd.DataFrame(uses).groupby(subwords.value, sort=False).sum()
 
 
-def _evidence(counts: pd.DataFrame, toxic: np.ndarray) -> pd.Series:
-    """The G statistic of each subword's presence against the label, for those more common in toxic texts."""
-
-    def log_likelihood(hits, trials):
-        rate = np.clip(hits / np.maximum(trials, 1), 1e-12, 1 - 1e-12)
-        return hits * np.log(rate) + (trials - hits) * np.log1p(-rate)
-
-    holding = counts[counts.toxic * len(toxic) > counts.texts * toxic.sum()]
-    lacking = log_likelihood(toxic.sum() - holding.toxic, len(toxic) - holding.texts)
-    return 2 * (log_likelihood(holding.toxic, holding.texts) + lacking - log_likelihood(toxic.sum(), len(toxic)))
-
-
-def _decay(counts: pd.DataFrame, toxic: np.ndarray) -> np.ndarray:
-    """Each subword's weight decay: least for those that are most often in toxic texts, compared with clean ones."""
-    in_toxic = (counts.toxic + 0.5) / (toxic.sum() + 1)
-    in_clean = (counts.texts - counts.toxic + 0.5) / (len(toxic) - toxic.sum() + 1)
-    lift = np.maximum(np.log(in_toxic / in_clean).to_numpy(), 0.01)
-    return _DECAY * (lift.max(initial=0) / lift) ** 2
+def _telling_subwords(uses: pd.DataFrame, limit: int) -> pd.Series:
+    """The subwords that toxic texts clearly use more, by the G-test, each with the log of how much more."""
+    share = uses.sum() / max(uses.to_numpy().sum(), 1)
+    leaning = uses[uses.toxic * share.clean > uses.clean * share.toxic]
+    expected = np.outer(leaning.sum(axis=1), share)
+    evidence = 2 * (leaning * np.log(np.maximum(leaning, 1e-9) / expected)).sum(axis=1)
+    rates = (leaning.loc[evidence[evidence >= _LEAST_EVIDENCE].nlargest(limit).index] + 0.5) / share
+    return np.log(rates.toxic / rates.clean).clip(lower=0.01)
 
 
 def _descend(model: ToxicityModel, bags: _Bags, toxic: np.ndarray, weight: np.ndarray, decay: np.ndarray) -> None:
@@ -136,15 +124,15 @@ def train(sample: Sample, dimensions: int = 8, max_subwords: int = 20_000, seed:
         return ToxicityModel(np.empty(0, np.uint64), np.empty((0, dimensions)), output, bias)
 
     parts = chunks(2 * len(text) for text in sample.texts)
-    counts = pd.concat(_document_counts(sample.texts[part], toxic[part]) for part in parts).groupby(level=0).sum()
-    evidence = _evidence(counts, toxic).nlargest(max_subwords)
-    known = evidence.index[evidence >= _LEAST_EVIDENCE].to_numpy(np.uint64)
+    uses = pd.concat(_uses(sample.texts[part], toxic[part]) for part in parts).groupby(level=0).sum()
+    lift = _telling_subwords(uses, max_subwords)
+    known = lift.index.to_numpy(np.uint64)
     pieces = [(part.start, _bags(sample.texts[part], known)) for part in parts]
     bags = _Bags(*map(np.concatenate, zip(*((b.text + first, b.subword, b.share * _GAIN) for first, b in pieces))))
 
     model = ToxicityModel(known, random.normal(0, 0.01, (len(known), dimensions)), output, bias)
     weight = (population / population.sum() * len(toxic) / np.bincount(toxic))[toxic]
-    _descend(model, bags, toxic, weight, _decay(counts.loc[known], toxic))
+    _descend(model, bags, toxic, weight, _DECAY * (lift.max() / lift).to_numpy() ** 4)
     return model._replace(vectors=model.vectors * _GAIN)
 
 
