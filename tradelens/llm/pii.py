@@ -31,12 +31,13 @@ FEATURES = 1 << 16
 _BASE_RATE = 0.3
 # A labeler is presumed right this often, with the weight of so many votes, until the corpus shows otherwise.
 _PRESUMED_RELIABILITY, _PRESUMED_VOTES = 0.85, 20
-_EM_PASSES, _EPOCHS, _DECAY, _HIDDEN_VOTES = 50, 200, 0.5, 0.15
+_EM_PASSES, _EPOCHS, _DECAY, _HIDDEN_VOTES = 50, 200, 0.2, 0.3
 
 
 def _features(span: Candidate) -> list[int]:
     shape = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", span.value))
-    words = (f"{side} {word}" for side in ("words", "before", "after") for word in getattr(span, side))
+    places = {"first": span.words[:1], "later": span.words[1:], "before": span.before, "after": span.after}
+    words = (f"{place} {word}" for place, found in places.items() for word in found)
     return [zlib.crc32(f"{span.kind} {name}".encode()) % FEATURES for name in (shape, *words)]
 
 
