@@ -1,7 +1,7 @@
 """Deciding which lengths share a sequence, from nothing but the histogram of lengths (Krell et al., 2021).
 
 All combinations of up to three lengths that fill a window exactly are listed. Non-negative least squares finds how
-often to repeat each so that together they match the histogram. The counts are rounded, and the pieces that are left
+often to repeat each so that together they match the histogram. The counts are rounded down, and the pieces that are left
 over are packed greedily. The plan's size depends on the window, not on the corpus.
 """
 
@@ -111,7 +111,7 @@ def plan_sequences(histogram: Mapping[int, int], window: int, resolution: int =
     stock[list(histogram)] = list(histogram.values())
     combos = combinations(window // step)
     classes = np.bincount(-(-np.arange(window + 1) // step), stock)[: window // step + 1]
-    repeats = np.rint(solve_repeats(combos, classes)).astype(np.int64)
+    repeats = np.floor(solve_repeats(combos, classes) + 1e-6).astype(np.int64)
 
     recipes = []
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
