@@ -1,8 +1,8 @@
 """Deciding which lengths share a sequence, from nothing but the histogram of lengths (Krell et al., 2021).
 
 All combinations of up to three lengths that fill a window exactly are listed. Non-negative least squares finds how
-often to repeat each so that together they match the histogram. The counts are rounded down, and the pieces that are left
-over are packed greedily. The plan's size depends on the window, not on the corpus.
+often to repeat each so that together they match the histogram. The counts are rounded down, and the pieces that are
+left over are packed greedily. The plan's size depends on the window, not on the corpus.
 """
 
 from collections import defaultdict

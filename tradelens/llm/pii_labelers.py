@@ -15,7 +15,8 @@ GIVEN_NAMES = frozenset(
     """ahmed alice ana andrea anna antonio barbara bob carlos carmen charles claire daniel david elena elizabeth emily
     emma fatima francisco george hans helen isabel james jane javier jean jennifer jessica john jose josé joseph juan
     julia karen klaus laura linda lisa luis manuel margaret maria maría marie mark mary michael michel mohammed nicolas
-    olivia patricia paul peter pierre priya richard robert sarah sophie stefan susan thomas ursula wei william""".split()
+    olivia patricia paul peter pierre priya richard robert sarah sophie stefan susan thomas ursula wei
+    william""".split()
 )
 SURNAMES = frozenset(
     """anderson becker bernard brown chen davis doe dubois durand fernandez fischer garcia garcía gonzalez hernandez

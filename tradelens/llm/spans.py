@@ -1,4 +1,4 @@
-"""Arrays of spans: structs of `kind`, `start` and `end` in code points, end exclusive, and whether a rule found them."""
+"""Arrays of spans: `kind`, `start` and `end` in code points, end exclusive, and whether a rule found them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
