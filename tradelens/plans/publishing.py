@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.concurrency import run_together
 from tradelens.functions import ColumnOrName
-from tradelens.sources.parquet import overwrite_parquet
+from tradelens.sources.parquet import replace_parquet
 
-# The console shows this many rows of a report. The published table always holds all of them.
-CONSOLE_ROWS = 1000
+_ALL_ROWS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -26,17 +25,22 @@ class Report:
         return rows.orderBy(*self.order_by) if self.order_by else rows
 
 
+def show(rows: DataFrame, max_rows: int | None = None) -> None:
+    """Print rows untruncated; all of them unless `max_rows` is given."""
+    rows.show(_ALL_ROWS if max_rows is None else max_rows, truncate=False)
+
+
 def publish_reports(spark: SparkSession, reports: Mapping[str, Report], target: str) -> dict[str, DataFrame]:
-    """Replace `<target>/<name>` with each report, show the small ones untruncated, and return them all as stored."""
+    """Replace `<target>/<name>` with each report, show the small ones whole, and return them all as stored."""
 
     def write(name: str, report: Report) -> DataFrame:
-        return overwrite_parquet(report.ordered(report.build()), f"{target}/{name}")
+        return replace_parquet(report.ordered(report.build()), f"{target}/{name}")
 
     stored = run_together(spark, {name: partial(write, name, report) for name, report in reports.items()})
     for name, report in reports.items():
         if report.show:
             print(name)
-            report.ordered(stored[name]).show(CONSOLE_ROWS, truncate=False)
+            show(report.ordered(stored[name]))
     return stored
 
 

@@ -34,9 +34,15 @@ def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in storage.globStatus(pattern) or ())
 
 
+def size_bytes(spark: SparkSession, folder: str) -> int:
+    storage, location = resolve(spark, folder)
+    return storage.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     storage, location = resolve(spark, path)
-    if not storage.rename(location, resolve(spark, new_path)[1]):
+    destination = resolve(spark, new_path)[1]
+    if not (storage.mkdirs(destination.getParent()) and storage.rename(location, destination)):
         raise OSError(f"could not rename {path} to {new_path}")
 
 

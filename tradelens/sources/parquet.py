@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tradelens.sources import filesystem
 from tradelens.sources.base import Source
 from tradelens.sources.schema import Table
+from tradelens.sources.scratch import unique_name
 
 SUCCESS_MARKER = "_SUCCESS"
+SUPERSEDED_FOLDER = "_superseded"
 
 
 class Folder(Source):
@@ -20,16 +22,13 @@ class Folder(Source):
         super().__init__(spark)
         self.location = location
         self.verify = verify
-        self._elsewhere: dict[str, str] = {}
 
-    def with_table(self, table: Table, path: str) -> "Folder":
+    def with_table(self, table: Table, path: str) -> Source:
         """The same source, with one table read from another path."""
-        changed = Folder(self.spark, self.location, self.verify)
-        changed._elsewhere = {**self._elsewhere, table.name: path}
-        return changed
+        return Overlay(self, table, path)
 
     def path(self, table: Table) -> str:
-        return self._elsewhere.get(table.name, f"{self.location}/{table.name}.parquet")
+        return f"{self.location}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
         if self.verify:
@@ -37,6 +36,17 @@ class Folder(Source):
         return self.spark.read.schema(table.struct).parquet(self.path(table))
 
 
+class Overlay(Source):
+    """Any source, except that one table is read from Parquet files at `path`."""
+
+    def __init__(self, base: Source, table: Table, path: str):
+        super().__init__(base.spark)
+        self.base, self.table, self.path = base, table, path
+
+    def read(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.struct).parquet(self.path) if table == self.table else self.base.read(table)
+
+
 def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
@@ -46,20 +56,44 @@ def read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a write to `path` has run to its end."""
-    return filesystem.exists(spark, f"{path}/{SUCCESS_MARKER}")
-
-
 def overwrite_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` and return it as stored."""
+    """Write working files that nobody else reads, over any that `path` holds, and return them as stored."""
     _writer(rows, "overwrite").parquet(path)
     return read_like(rows, path)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
+def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the published table at `path` and return it as stored.
+
+    The rows are written beside it and swapped in once they are complete, so a failed write leaves the old table as it
+    was, and the rows may be computed from it. The old files are kept in the neighbouring folder `_superseded`.
+    """
+    spark = rows.sparkSession
+    parent, _, name = filesystem.qualified(spark, path).rpartition("/")
+    fresh = f"{parent}/{unique_name(f'_{name}')}"
+    _writer(rows, "error").parquet(fresh)
+    if filesystem.exists(spark, path):
+        filesystem.rename(spark, path, f"{parent}/{SUPERSEDED_FOLDER}/{unique_name(name)}")
+    filesystem.rename(spark, fresh, path)
+    return read_like(rows, path)
+
+
+def next_version(spark: SparkSession, location: str) -> str:
+    """A number beyond that of every folder in `location`, finished or not, written so that names sort by it."""
+    numbers = [name.partition("-")[0] for name in filesystem.list_names(spark, location)]
+    return f"{1 + max((int(text) for text in numbers if text.isdigit()), default=0):010d}"
+
+
+def finished_versions(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders in `location` whose write has run to its end, oldest first."""
+    return filesystem.folders_holding(spark, location, SUCCESS_MARKER)
+
+
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace the partitions for which `rows` has data, and leave the files of all others alone."""
-    _writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    # Rebalancing gathers each partition's rows into few files, yet splits one that is too large for a task.
+    writer = _writer(rows.hint("rebalance", *columns), "overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 def append_parquet(rows: DataFrame, path: str) -> None:

@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelens.sources import filesystem
-from tradelens.sources.parquet import SUCCESS_MARKER, overwrite_parquet
+from tradelens.sources.parquet import finished_versions, next_version, overwrite_parquet
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _SINCE = "full", "since-"
+
+
+def _number(name: str) -> str:
+    return name.partition("-")[0]
+
+
+def _reaches_back_to(name: str) -> str:
+    """The number of the earliest write that a folder includes; empty for one that holds the full table."""
+    return name.partition(_SINCE)[2]
 
 
 class VersionedTable:
     """A table with one row per key, for a single writer.
 
     Every write goes to a new numbered folder, and readers count only folders whose write has finished. A stop at any
-    moment therefore leaves the previous state readable. A folder holds either the full table or the rows that an
-    upsert changed. Once `max_pending` change sets have piled up the next upsert writes the full table again, so
-    frequent small updates cost little and reading stays cheap. Nothing is ever deleted; see `superseded`.
+    moment therefore leaves the previous state readable. A folder holds either the full table or the rows changed since
+    some write. Once more than `max_pending` change sets have piled up, the newest ones are merged, together with older
+    folders no larger than those. Small updates therefore never rewrite a large table.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str], max_pending: int = 16):
@@ -27,56 +36,76 @@ class VersionedTable:
         self.key = list(key)
         self.max_pending = max_pending
         self._schema: StructType | None = None
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self._current())
 
     def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not affect the result."""
+        """The table as it stands now. The result stays valid until change sets have been merged twice more."""
         current = self._current()
         if not current:
             raise FileNotFoundError(f"no table has been written to {self.location}")
-        full, *pending = current
-        if not pending:
-            return self._scan(full)
-        changes = self._scan(*pending)
-        unchanged = self._scan(full).join(changes.select(*self.key), self.key, "left_anti")
-        if len(pending) > 1:
-            folder = F.substring_index("_metadata.file_path", "/", -2)
-            newest_first = Window.partitionBy(*self.key).orderBy(F.substring_index(folder, "-", 1).desc())
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return changes.unionByName(unchanged)
+        return self._merged(*current)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
+        self._discard_own_superseded()
         self._write(rows, _FULL)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, at most one per key, and return them as stored. Repeating this changes nothing."""
-        current = self._current()
-        stored = self._write(rows, _CHANGES if current else _FULL)
-        if len(current) > self.max_pending:
-            self.replace(self.read())
-        return stored
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace rows, at most one per key. Repeating this changes nothing."""
+        self._write(rows, None if self.exists() else _FULL)
+        if len(current := self._current()) > self.max_pending + 1:
+            self._discard_own_superseded()
+            self._compact(current)
 
     def superseded(self) -> list[str]:
-        """The folders that the current state no longer needs, for a retention job to clear once readers are done."""
+        """The folders that the current state no longer needs.
+
+        This object removes those that it wrote itself. Those of earlier runs are for a retention job to clear.
+        """
         current = self._current()
         names = filesystem.list_names(self.spark, self.location)
-        return [f"{self.location}/{name}" for name in names if current and name < current[0]]
+        return [f"{self.location}/{name}" for name in names if current and name < current[-1] and name not in current]
+
+    def _discard_own_superseded(self) -> None:
+        for folder in self._own_folders.intersection(self.superseded()):
+            storage, location = filesystem.resolve(self.spark, folder)
+            storage.delete(location, True)
+            self._own_folders.remove(folder)
+
+    def _compact(self, current: list[str]) -> None:
+        sizes = [filesystem.size_bytes(self.spark, f"{self.location}/{name}") for name in current]
+        first = len(current) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        self._write(self._merged(*current[first:]), current[first].partition("-")[2])
+
+    def _merged(self, oldest: str, *pending: str) -> DataFrame:
+        if not pending:
+            return self._scan(oldest)
+        changes = self._scan(*pending)
+        unchanged = self._scan(oldest).join(changes.select(*self.key), self.key, "left_anti")
+        if len(pending) > 1:
+            folder = F.substring_index("_metadata.file_path", "/", -2)
+            newest_first = Window.partitionBy(*self.key).orderBy(F.substring_index(folder, "-", 1).desc())
+            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return changes.unionByName(unchanged)
 
     def _current(self) -> list[str]:
-        """The last finished full folder and the finished change sets after it."""
-        finished = filesystem.folders_holding(self.spark, self.location, SUCCESS_MARKER)
-        full = [name for name in finished if name.endswith(_FULL)]
-        return [name for name in finished if full and name >= full[-1]]
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        numbers = [name.partition("-")[0] for name in filesystem.list_names(self.spark, self.location)]
-        number = 1 + max((int(text) for text in numbers if text.isdigit()), default=0)
-        stored = overwrite_parquet(rows, f"{self.location}/{number:010d}-{kind}")
-        self._schema = stored.schema
-        return stored
+        """The last finished full folder, then the finished change sets that no later folder includes."""
+        current: list[str] = []
+        for name in reversed(finished_versions(self.spark, self.location)):
+            if not current or _number(name) < _reaches_back_to(current[0]):
+                current.insert(0, name)
+        return current
+
+    def _write(self, rows: DataFrame, scope: str | None) -> None:
+        number = next_version(self.spark, self.location)
+        folder = f"{self.location}/{number}-{scope or _SINCE + number}"
+        self._schema = overwrite_parquet(rows, folder).schema
+        self._own_folders.add(folder)
 
     def _scan(self, *names: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
