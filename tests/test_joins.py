@@ -89,6 +89,16 @@ def test_one_users_busy_day_is_spread_over_many_tasks(spark, as_if_large, config
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize(("join", "event_id"), [(join_latest, 4_999), (join_next, 0)])
+def test_a_burst_at_a_single_instant_is_spread_over_many_tasks(spark, as_if_large, configure, join, event_id):
+    configure("spark.sql.shuffle.partitions", "16")
+    burst = spark.range(20_000).selectExpr("id", "1 AS user_id", "TIMESTAMP_NTZ '2026-06-01 12:00' AS ts")
+    events = burst.where("id < 5000").toDF("event_id", "user_id", "seen")
+    joined = join(burst, events, "user_id", "ts", ["seen", "event_id"])
+    assert joined.groupBy("event_id").count().collect() == [(event_id, 20_000)]
+    assert largest_task_share(joined.where("event_id >= 0")) < 0.2
+
+
 def test_round_trips_in_a_burst_match_a_search_of_all_pairs(exchange, as_if_large):
     rng = random.Random(4)
     burst = [(rng.randint(0, 2400), "SELL" if rng.random() < 0.03 else "BUY") for _ in range(500)]

@@ -7,14 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.sizing import fits_broadcast, hot_keys
+from tradelens.operators.sizing import fits_broadcast, hot_among, hot_keys
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", fact_count: str | None = None
+) -> DataFrame:
     """Inner- or left-join facts to a table with few rows per key.
 
     A dimension that passes the size check is broadcast and the facts do not move. A larger one is joined by shuffle,
     with the facts of each hot key dealt over several tasks that each get a copy of that key's dimension rows.
+    Hot keys are found in a sample of the facts, unless the dimension has their number in the column `fact_count`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -22,7 +25,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    hot = F.broadcast(hot_keys(facts, keys))
+    hot = F.broadcast(hot_among(dimension, keys, fact_count) if fact_count else hot_keys(facts, keys))
     slices = F.coalesce("_slices", F.lit(1))
     # Unlike a random number, the input partition gives a row the same salt when a lost task is run again.
     origin = F.spark_partition_id()

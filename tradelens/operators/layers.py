@@ -8,21 +8,30 @@ from pyspark.sql import functions as F
 from tradelens.functions.codes import has_code
 from tradelens.functions.dates import date_of
 from tradelens.functions.money import percent, rounded, rounded_ratio, total, total_if
-from tradelens.operators.activity import user_totals
+from tradelens.operators.activity import trader_totals, user_totals
 from tradelens.operators.joins import lookup
-from tradelens.operators.revenue import trade_sums
+from tradelens.operators.revenue import summed_again, trade_sums
 from tradelens.operators.rfm import rfm_segments
 
 
+def listed_trades(trades: DataFrame, assets: DataFrame) -> DataFrame:
+    """Trades with a positive amount and a known asset, with their date and the asset's symbol and category.
+
+    A report that needs no stored detail sums these first and drops unknown users afterwards, so no trade is shuffled.
+    """
+    attributes = assets.selectExpr("asset_id AS base_asset_id", "symbol AS asset_symbol", "category AS asset_category")
+    return lookup(trades.where("amount > 0"), attributes, "base_asset_id").withColumn("trade_date", date_of("ts"))
+
+
+def _of_known_users(totals: DataFrame, users: DataFrame) -> DataFrame:
+    # Spark would push a semi join below the aggregate, and shuffle every trade after all.
+    return totals.join(users.select("user_id"), "user_id")
+
+
 def dwd_trade_detail(trades: DataFrame, assets: DataFrame, users: DataFrame) -> DataFrame:
     """Trades with a positive amount and a known asset and user, widened with the attributes that reports slice by."""
-    asset_attributes = assets.select(
-        F.col("asset_id").alias("base_asset_id"),
-        F.col("symbol").alias("asset_symbol"),
-        F.col("category").alias("asset_category"),
-    )
     user_attributes = users.select("user_id", "reg_channel", "vip_level", "country")
-    widened = lookup(lookup(trades.where("amount > 0"), user_attributes, "user_id"), asset_attributes, "base_asset_id")
+    widened = listed_trades(lookup(trades.where("amount > 0"), user_attributes, "user_id"), assets)
     return widened.select(
         "trade_id",
         "user_id",
@@ -35,7 +44,7 @@ def dwd_trade_detail(trades: DataFrame, assets: DataFrame, users: DataFrame) ->
         "amount",
         "fee",
         "ts",
-        date_of("ts").alias("trade_date"),
+        "trade_date",
         F.hour("ts").alias("trade_hour"),
         "reg_channel",
         "vip_level",
@@ -55,6 +64,16 @@ def dws_user_daily(detail: DataFrame) -> DataFrame:
     )
 
 
+def clean_user_daily(trades: DataFrame, assets: DataFrame, users: DataFrame) -> DataFrame:
+    """The summary that `dws_user_daily` makes of the detail, straight from trades."""
+    return _of_known_users(dws_user_daily(listed_trades(trades, assets)), users)
+
+
+def clean_user_totals(trades: DataFrame, assets: DataFrame, users: DataFrame) -> DataFrame:
+    """The `user_totals` of the detail, straight from trades."""
+    return _of_known_users(trader_totals(listed_trades(trades, assets)), users)
+
+
 def revenue_mart(days: DataFrame) -> DataFrame:
     """Round exact daily totals (`trade_date, dau, trades, gmv, fee`) for the dashboard, adding fees per trader."""
     return days.select(
@@ -88,12 +107,12 @@ def detail_reconciliation(trades: DataFrame, assets: DataFrame, users: DataFrame
     """Per date, the trades that the detail layer keeps and those it drops, by the first reason that applies."""
     known_assets = assets.select(F.col("asset_id").alias("base_asset_id"), F.lit(True).alias("asset_known"))
     known_users = users.select("user_id", F.lit(True).alias("user_known"))
-    checked = lookup(lookup(trades, known_users, "user_id", "left"), known_assets, "base_asset_id", "left")
-    outcome = (
-        F.when(F.col("amount") <= 0, "non_positive_amount")
-        .when(F.col("asset_known").isNull(), "unknown_asset")
-        .when(F.col("user_known").isNull(), "unknown_user")
-        .otherwise("kept")
+    flaw = F.when(F.col("amount") <= 0, "non_positive_amount").when(F.col("asset_known").isNull(), "unknown_asset")
+    per_user = (
+        lookup(trades, known_assets, "base_asset_id", "left")
+        .groupBy("user_id", date_of("ts").alias("trade_date"), flaw.alias("flaw"))
+        .agg(*trade_sums())
     )
-    days = checked.groupBy(date_of("ts").alias("trade_date"), outcome.alias("outcome")).agg(*trade_sums())
+    outcome = F.coalesce("flaw", F.when(F.col("user_known"), "kept").otherwise("unknown_user")).alias("outcome")
+    days = per_user.join(known_users, "user_id", "left").groupBy("trade_date", outcome).agg(*summed_again())
     return days.withColumn("pct_of_day", percent("trades", F.sum("trades").over(Window.partitionBy("trade_date"))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.dates import date_of, days_until, month_label, month_of
 from tradelens.functions.money import or_zero, percent, ratio, rounded, rounded_percent, rounded_ratio, total
-from tradelens.operators.joins import lookup
+from tradelens.operators.activity import user_days
 from tradelens.operators.timeline import join_latest
 
 ALL_VALUES = "*"
@@ -23,7 +23,8 @@ def trade_sums() -> list[Column]:
     return [F.count("*").alias("trades"), total("amount").alias("gmv"), total("fee").alias("fee")]
 
 
-def _summed_again() -> list[Column]:
+def summed_again() -> list[Column]:
+    """The `trade_sums` of a group of such sums."""
     return [F.sum("trades").alias("trades"), total("gmv").alias("gmv"), total("fee").alias("fee")]
 
 
@@ -67,7 +68,7 @@ def top_fee_asset(per_asset: DataFrame) -> DataFrame:
 def _user_group_totals(users: DataFrame, totals: DataFrame, group: Column) -> DataFrame:
     everyone = users.join(totals, "user_id", "left")
     sizes = F.count("*").alias("users"), F.count("trades").alias("traders")
-    return everyone.groupBy(group).agg(*sizes, *_summed_again())
+    return everyone.groupBy(group).agg(*sizes, *summed_again())
 
 
 def _channel() -> Column:
@@ -114,7 +115,8 @@ def channel_fee_curve(
     registered = users.select("user_id", date_of("reg_time").alias("reg_date"))
     age = F.datediff("trade_date", "reg_date")
     early_fees = (
-        lookup(activity.select("user_id", "trade_date", "fee"), registered, "user_id")
+        user_days(activity)
+        .join(registered, "user_id")
         .where(age.between(0, max(horizons) - 1))
         .groupBy("user_id")
         .agg(F.array(*[F.sum(F.when(age < days, F.col("fee"))) for days in horizons]).alias("fees"))
@@ -131,17 +133,19 @@ def channel_fee_curve(
     return curve.withColumn("fee_per_user", rounded_ratio("fee", "users", 4))
 
 
-def revenue_cube(detail: DataFrame) -> DataFrame:
+def revenue_cube(listed: DataFrame, users: DataFrame) -> DataFrame:
     """Traders, trades, turnover and fees for every subset of month, asset category, channel and country.
 
+    `listed` are trades with `trade_date` and `asset_category`; those of unknown users are left out.
     `rolled_up` has the bits 8, 4, 2 and 1 set for the dimensions totalled over, which then hold `*`. A user has one
     channel and one country, so distinct traders simply add up along those two. Only the other two dimensions are
     expanded per user, which multiplies user-level rows by 4 instead of 16.
     """
     of_trade, of_user = ["ym", "asset_category"], ["reg_channel", "country"]
     per_user = (
-        detail.groupBy("user_id", month_of("trade_date").alias("ym"), "asset_category", *of_user)
+        listed.groupBy("user_id", month_of("trade_date").alias("ym"), "asset_category")
         .agg(*trade_sums())
+        .join(users.select("user_id", *of_user), "user_id")
         .withColumns(
             {"asset_category": F.lower("asset_category"), "reg_channel": _channel(), "country": F.upper("country")}
         )
@@ -150,15 +154,15 @@ def revenue_cube(detail: DataFrame) -> DataFrame:
     trade_subsets = ([], ["ym"], ["asset_category"], of_trade)
     cells = (
         per_user.groupingSets([user + subset for subset in trade_subsets], *user, *of_trade)
-        .agg(F.grouping_id().alias("trade_bits"), *_summed_again())
+        .agg(F.grouping_id().alias("trade_bits"), *summed_again())
         .groupBy("trade_bits", *of_trade, *of_user)
-        .agg(F.count("*").alias("traders"), *_summed_again())
+        .agg(F.count("*").alias("traders"), *summed_again())
         .withColumn("ym", month_label("ym"))
     )
     cell = ["trade_bits", *of_trade]
     user_subsets = ([], ["reg_channel"], ["country"], of_user)
     cube = cells.groupingSets([cell + subset for subset in user_subsets], *cell, *of_user).agg(
-        F.grouping_id().alias("user_bits"), F.sum("traders").alias("traders"), *_summed_again()
+        F.grouping_id().alias("user_bits"), F.sum("traders").alias("traders"), *summed_again()
     )
     return cube.select(
         (F.col("trade_bits") * 4 + F.col("user_bits")).cast("int").alias("rolled_up"),
@@ -173,7 +177,7 @@ def revenue_cube(detail: DataFrame) -> DataFrame:
 def fee_by_login_device(trades: DataFrame, logins: DataFrame, session: timedelta = timedelta(hours=24)) -> DataFrame:
     """Credit each trade to the device of its user's latest login within `session`, and total by month and device."""
     attributed = join_latest(
-        trades.select("user_id", "ts", "amount", "fee"),
+        trades.select("trade_id", "user_id", "ts", "amount", "fee"),
         logins.select("user_id", "login_ts", "id", F.lower("device").alias("device")),
         key="user_id",
         at="ts",

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.codes import has_code
-from tradelens.functions.dates import days_until
+from tradelens.functions.dates import date_of, days_until
 from tradelens.functions.money import difference, or_zero, percent, rounded, rounded_percent, total, total_if
-from tradelens.operators.activity import trader_totals
 from tradelens.operators.joins import lookup
 from tradelens.operators.quantiles import exact_quantiles, with_tiles
 from tradelens.operators.ranking import with_running_totals
+from tradelens.sources.scratch import materialize
 
 SCORES = ("r_score", "f_score", "m_score")
 TILES = 5
@@ -121,16 +121,21 @@ def rfm_segment_migration(activity: DataFrame, earlier: date, later: date) -> Da
 
 def segment_profiles(trades: DataFrame, logins: DataFrame, as_of: date) -> DataFrame:
     """How each segment behaves: median trade, share of buys, and assets, trading days and logins per user."""
-    metrics = rfm_metrics(trader_totals(trades), as_of, keep=["active_days"])
+    # The calendar and the listed assets bound both sets, and unlike distinct counts they need no second pass.
+    totals = trades.groupBy("user_id").agg(
+        F.max(date_of("ts")).alias("last_trade_date"),
+        F.count("*").alias("trades"),
+        total("fee").alias("fee"),
+        F.size(F.collect_set(date_of("ts"))).alias("active_days"),
+        F.size(F.collect_set("base_asset_id")).alias("assets"),
+        F.count_if(has_code("side", "BUY")).alias("buys"),
+    )
+    metrics = rfm_metrics(totals, as_of, keep=["active_days", "assets", "buys"])
     traders = rfm_scores(metrics).withColumn("segment", segment_of())
 
-    breadth = trades.groupBy("user_id").agg(
-        F.count_distinct("base_asset_id").alias("assets"), F.count_if(has_code("side", "BUY")).alias("buys")
-    )
     visits = logins.groupBy("user_id").agg(F.count("*").alias("logins"))
     profiles = (
-        traders.join(breadth, "user_id")
-        .join(visits, "user_id", "left")
+        traders.join(visits, "user_id", "left")
         .groupBy("segment")
         .agg(
             F.count("*").alias("users"),
@@ -142,7 +147,9 @@ def segment_profiles(trades: DataFrame, logins: DataFrame, as_of: date) -> DataF
         )
     )
 
-    amounts = lookup(trades.select("user_id", "amount"), traders.select("user_id", "segment"), "user_id")
+    segments = traders.select("user_id", "segment", "frequency")
+    placed = lookup(trades.select("user_id", "amount"), segments, "user_id", fact_count="frequency")
+    amounts = materialize(placed.select("segment", "amount"))
     medians = exact_quantiles(amounts, "amount", {"median_amount": 0.5}, by=["segment"])
     return profiles.join(medians, "segment").select(
         "segment", "users", "trades", "median_amount", "buy_pct", "avg_assets", "avg_active_days", "avg_logins"

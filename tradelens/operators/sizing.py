@@ -30,17 +30,22 @@ def sampled(rows: DataFrame) -> DataFrame:
     return rows.sample(HOT_KEY_SAMPLE, seed=0)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill over a quarter of a shuffle partition, with `_slices`, the quarters they would fill.
+def hot_among(counts: DataFrame, keys: Sequence[str], count: str = "count") -> DataFrame:
+    """Of keys with their row counts, those that would fill over a quarter of a shuffle partition.
 
-    However large the table, there cannot be more of them than four per shuffle partition, so they can be broadcast.
+    `_slices` is the number of quarters. However large the table, there cannot be more such keys than four per shuffle
+    partition, so they can be broadcast.
     """
-    counts = sampled(rows).groupBy(*keys).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * 4 * shuffle_partitions(rows.sparkSession)).cast("int")
+    share = F.col(count) / counts.agg(F.sum(count)).scalar()
+    slices = F.ceil(share * 4 * shuffle_partitions(counts.sparkSession)).cast("int")
     return materialize_small(counts.select(*keys, slices.alias("_slices")).where("_slices > 1"))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are `hot_among` those of a sample of the rows."""
+    return hot_among(sampled(rows).groupBy(*keys).count(), keys)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The `hot_keys`, or None if there are none or all rows together are too few for that to matter."""
     if fits_broadcast(rows):

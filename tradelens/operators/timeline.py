@@ -11,8 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.operators.sizing import crowded_keys, sampled
-from tradelens.sources.scratch import materialize_small
+from tradelens.operators.sizing import fits_broadcast, hot_among, sampled
+from tradelens.sources.scratch import materialize, materialize_small
 
 # Slices fall into partitions at random, so a hot key gets several times the slices that its size alone asks for.
 _SLICE_FACTOR = 8
@@ -20,37 +20,57 @@ _SLICE_FACTOR = 8
 _MAX_SLICES = 2048
 
 
-def _slice_starts(rows: DataFrame, hot: DataFrame, key: str, at: str, most_slices: int) -> DataFrame:
-    """Per hot key, `_starts`: the times at which its second and later slices begin, from quantiles of a sample."""
+def _slice_starts(rows: DataFrame, key: str, at: str) -> tuple[DataFrame | None, int]:
+    """Per hot key the `_starts` of its second and later slices, from quantiles of a sample; and the most slices."""
+    if fits_broadcast(rows):
+        return None, 1
+    sample = materialize(sampled(rows.select(key, at)))
+    hot = hot_among(sample.groupBy(key).count(), [key])
+    hot = hot.withColumn("_slices", F.least(F.col("_slices") * _SLICE_FACTOR, F.lit(_MAX_SLICES)))
+    most_slices = hot.agg(F.max("_slices")).first()[0]
+    if most_slices is None:
+        return None, 1
     shares = F.expr(f"array({', '.join(f'{step / most_slices}D' for step in range(most_slices))})")
-    times = sampled(rows).join(F.broadcast(hot), key).groupBy(key, "_slices").agg(F.percentile_approx(at, shares))
+    times = sample.join(F.broadcast(hot), key).groupBy(key, "_slices").agg(F.percentile_approx(at, shares))
     starts = f"transform(sequence(1, _slices - 1), n -> times[n * {most_slices} div _slices]) AS _starts"
-    return materialize_small(times.toDF(key, "_slices", "times").selectExpr(key, starts))
+    starts = times.toDF(key, "_slices", "times").selectExpr(key, starts)
+    # How many slices up to each one begin at the very same instant.
+    ties = F.expr("transform(_starts, (start, n) -> int(n + 2 - array_position(_starts, start)))")
+    return materialize_small(starts.withColumn("_ties", ties)), most_slices
 
 
 def _with_slices(rows: DataFrame, key: str, at: str) -> DataFrame:
-    """Add `_slices`, the number of slices of the row's key, and `_slice`, which counts them from 0 in time order."""
-    hot = crowded_keys(rows, [key])
-    if hot is None:
-        return rows.withColumns({"_slices": F.lit(1), "_slice": F.lit(0)})
+    """Add `_slices`, the number of slices of the row's key, and `_slice`, which counts them from 0 in time order.
 
-    hot = hot.withColumn("_slices", F.least(F.col("_slices") * _SLICE_FACTOR, F.lit(_MAX_SLICES)))
-    most_slices = hot.agg(F.max("_slices")).first()[0]
-    sliced = rows.join(F.broadcast(_slice_starts(rows, hot, key, at, most_slices)), key, "left")
-    sliced = sliced.withColumn("_slice", F.lit(0))
+    The rows of a `_burst`, an instant at which several slices begin, are dealt over those slices by their hash.
+    """
+    starts, most_slices = _slice_starts(rows, key, at)
+    if starts is None:
+        return rows.withColumns({"_slices": F.lit(1), "_slice": F.lit(0), "_burst": F.lit(False)})
+
+    sliced = rows.join(F.broadcast(starts), key, "left").withColumn("_slice", F.lit(0))
     # A binary search, unrolled so that it stays in generated code.
     for bit in reversed(range((most_slices - 1).bit_length())):
         has_begun = f"get(_starts, _slice + {2**bit - 1}) <= {at}"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({has_begun}, {2**bit}, 0)"))
-    return sliced.selectExpr(*rows.columns, "nvl(array_size(_starts), 0) + 1 AS _slices", "_slice")
+    sliced = sliced.withColumn("_choices", F.expr(f"if(get(_starts, _slice - 1) = {at}, _ties[_slice - 1], 1)"))
+    return sliced.selectExpr(
+        *rows.columns,
+        "nvl(array_size(_starts), 0) + 1 AS _slices",
+        f"_slice - pmod(hash({', '.join(rows.columns)}), _choices) AS _slice",
+        "_choices > 1 AS _burst",
+    )
 
 
 def _handed_over(sliced: DataFrame, key: str, summary: Sequence[Column], forward: bool) -> DataFrame:
-    """Aggregate each slice of the hot keys, and copy the result into all their later (`forward`) or earlier slices."""
-    summaries = sliced.where("_slices > 1").groupBy(key, "_slices", "_slice").agg(*summary)
+    """Aggregate each slice of the hot keys, and copy the result into all their later (`forward`) or earlier slices.
+
+    A slice's part of a burst is aggregated apart and goes to the slices on both sides.
+    """
+    summaries = sliced.where("_slices > 1").groupBy(key, "_slices", "_slice", "_burst").agg(*summary)
     # Filtering rows on `_slice` instead would make Spark inline the search, doubling its size with every step.
-    others = F.expr(f"filter(sequence(0, _slices - 1), other -> other {'>' if forward else '<'} _slice)")
-    return summaries.withColumn("_slice", F.explode(others))
+    receives = f"if(_burst, other != _slice, other {'>' if forward else '<'} _slice)"
+    return summaries.withColumn("_slice", F.explode(F.expr(f"filter(sequence(0, _slices - 1), other -> {receives})")))
 
 
 def join_latest(

@@ -1,9 +1,13 @@
 """VIP levels as dated periods (a slowly changing dimension), and the revenue earned in each."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.money import or_zero, total
+from tradelens.functions.dates import date_of, days_until
+from tradelens.functions.money import difference, or_zero, percent, total, total_if
+from tradelens.operators.activity import user_days
 from tradelens.operators.constraints import with_defaults
 from tradelens.operators.joins import lookup
 from tradelens.operators.timeline import join_latest, with_neighbour
@@ -11,8 +15,8 @@ from tradelens.sources.schema import DIM_USER
 from tradelens.sources.scratch import materialize
 
 
-def vip_periods(users: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each user's gapless periods `[valid_from, valid_to)` of one level, starting with the stored level.
+def vip_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each `vip_level` that a user takes on, from `valid_from`, with the `level_before`. The stored level comes first.
 
     Changes count after registration only. Of simultaneous ones, the highest `change_id` counts.
     """
@@ -27,7 +31,12 @@ def vip_periods(users: DataFrame, changes: DataFrame) -> DataFrame:
         )
     )
     compared = with_neighbour(materialize(settings), "user_id", "valid_from", "vip_level", "level_before", step=-1)
-    starts = compared.where("level_before IS DISTINCT FROM vip_level").drop("level_before")
+    return materialize(compared.where("level_before IS DISTINCT FROM vip_level"))
+
+
+def vip_periods(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each user's gapless periods `[valid_from, valid_to)` of one level."""
+    starts = vip_changes(users, changes).drop("level_before")
     periods = with_neighbour(starts, "user_id", "valid_from", "valid_from", "valid_to", step=1)
     return periods.select("user_id", "valid_from", "valid_to", "vip_level")
 
@@ -38,6 +47,39 @@ def revenue_by_period(periods: DataFrame, trades: DataFrame) -> DataFrame:
     Periods have no gaps, so a trade belongs to the latest one that has begun, and no range join is needed.
     """
     periods, period = materialize(periods), ["user_id", "valid_from"]
-    placed = join_latest(trades.select("user_id", "ts", "fee"), periods.select(period), "user_id", "ts", ["valid_from"])
+    trades = trades.select("trade_id", "user_id", "ts", "fee")
+    placed = join_latest(trades, periods.select(period), "user_id", "ts", ["valid_from"])
     credited = placed.groupBy(period).agg(F.count("*").alias("trades"), total("fee").alias("fee"))
     return periods.join(credited, period, "left").withColumns({name: or_zero(name) for name in ("trades", "fee")})
+
+
+def upgrade_effect(changes: DataFrame, users: DataFrame, activity: DataFrame, as_of: date, days: int = 30) -> DataFrame:
+    """Per step up in `vip_changes`: turnover and fees in the `days` before and after the upgrade's own date.
+
+    An upgrade counts if both windows lie between registration and `as_of`, and has `paid_off` if its fees rose.
+    The windows are summed once per user and date, so the calendar bounds the work for the busiest user.
+    """
+    rises = changes.where("vip_level > level_before").withColumn("day", date_of("valid_from"))
+    dated = rises.select("user_id", "day").distinct().join(users.select("user_id", "reg_time"), "user_id")
+    observed = dated.where((F.datediff("day", date_of("reg_time")) >= days) & (days_until(as_of, "day") >= days))
+
+    traded = user_days(activity).withColumnRenamed("user_id", "trader")
+    offset = F.datediff("trade_date", "day")
+    sums = {
+        f"{measure}_{side}": total_if(within, measure)
+        for measure in ("gmv", "fee")
+        for side, within in (("before", offset < 0), ("after", offset > 0))
+    }
+    nearby = observed.join(traded, (F.col("user_id") == F.col("trader")) & (F.abs(offset) <= days), "left")
+    windows = nearby.groupBy("user_id", "day").agg(*[value.alias(name) for name, value in sums.items()])
+
+    steps = F.col("level_before").alias("from_level"), F.col("vip_level").alias("to_level")
+    upgrades = lookup(rises, materialize(windows), ["user_id", "day"])
+    effects = upgrades.groupBy(*steps).agg(
+        F.count("*").alias("upgrades"),
+        F.count_distinct("user_id").alias("users"),
+        *[total(name).alias(name) for name in sums],
+        F.count_if(F.col("fee_after") > F.col("fee_before")).alias("paid_off"),
+    )
+    change = percent(difference("fee_after", "fee_before"), "fee_before")
+    return effects.withColumn("fee_change_pct", F.when(F.col("fee_before") > 0, change))

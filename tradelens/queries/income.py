@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.defaults import REPORTING_DATE
 from tradelens.operators import referrals, revenue
 from tradelens.operators.activity import activity_of, trader_totals
-from tradelens.operators.layers import dwd_trade_detail
+from tradelens.operators.layers import listed_trades
 from tradelens.queries.sql_parts import AS_OF, clean_trades, exact_percent, exact_ratio
 from tradelens.sources.parquet import Folder
 
@@ -93,7 +93,7 @@ WHERE reg_time::DATE + horizon_days <= {AS_OF} GROUP BY 1, 2"""
 def revenue_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals of clean trades for every combination of month, asset category, channel and country."""
     data = Folder(spark, data_dir)
-    return revenue.revenue_cube(dwd_trade_detail(data.trades, data.assets, data.users))
+    return revenue.revenue_cube(listed_trades(data.trades, data.assets), data.users)
 
 
 REVENUE_DASHBOARD_CUBE_SQL = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.defaults import CALENDAR_START, REPORTING_DATE
 from tradelens.operators import layers, vip_history
 from tradelens.operators.activity import activity_of
+from tradelens.operators.rfm import rfm_segments
 from tradelens.plans import loads, star_schema, warehouse
 from tradelens.plans.incremental import IncrementalUserDaily
 from tradelens.queries.sql_parts import (
@@ -119,6 +120,33 @@ LEFT JOIN fact_trade t ON t.user_id = p.user_id AND ts >= valid_from AND ts < co
 GROUP BY ALL"""
 
 
+def vip_upgrade_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether lower VIP fees buy enough volume: turnover and fees in the 30 days before and after each upgrade."""
+    data = Folder(spark, data_dir)
+    changes = vip_history.vip_changes(data.users, data.user_feed)
+    return vip_history.upgrade_effect(changes, data.users, activity_of(data.trades), REPORTING_DATE)
+
+
+VIP_UPGRADE_EFFECT_SQL = f"""
+WITH upgrades AS (
+    SELECT user_id, valid_from, valid_from::DATE AS day, vip_level AS to_level,
+           lag(vip_level) OVER (PARTITION BY user_id ORDER BY valid_from) AS from_level
+    FROM ({VIP_LEVEL_HISTORY_SQL}) QUALIFY to_level > from_level),
+compared AS (
+    SELECT user_id, valid_from, from_level, to_level,
+           coalesce(sum(amount) FILTER (day - ts::DATE BETWEEN 1 AND 30), 0) AS gmv_then,
+           coalesce(sum(amount) FILTER (ts::DATE - day BETWEEN 1 AND 30), 0) AS gmv_now,
+           coalesce(sum(fee) FILTER (day - ts::DATE BETWEEN 1 AND 30), 0) AS fee_then,
+           coalesce(sum(fee) FILTER (ts::DATE - day BETWEEN 1 AND 30), 0) AS fee_now
+    FROM upgrades JOIN dim_user USING (user_id) LEFT JOIN fact_trade USING (user_id)
+    WHERE day - 30 >= reg_time::DATE AND day + 30 <= {AS_OF} GROUP BY 1, 2, 3, 4)
+SELECT from_level, to_level, count(*) AS upgrades, count(DISTINCT user_id) AS users, sum(gmv_then) AS gmv_before,
+       sum(gmv_now) AS gmv_after, sum(fee_then) AS fee_before, sum(fee_now) AS fee_after,
+       count(*) FILTER (fee_now > fee_then) AS paid_off,
+       if(fee_before > 0, 100 * (fee_after - fee_before)::DOUBLE / fee_before::DOUBLE, NULL) AS fee_change_pct
+FROM compared GROUP BY 1, 2"""
+
+
 def user_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the user-day summary, then bring it up to date with the trade feed in three batches."""
     source = Folder(spark, data_dir, verify=True)
@@ -135,9 +163,9 @@ def scratch_warehouse(spark: SparkSession) -> warehouse.Warehouse:
     return warehouse.Warehouse(spark, scratch_path(spark, "warehouse"), unique_name("trial"))
 
 
-def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def _star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     data = Folder(spark, data_dir)
-    return layers.dwd_trade_detail(data.trades, data.assets, data.users)
+    return data.trades, data.assets, data.users
 
 
 def ods_trade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +178,7 @@ ODS_TRADE_SQL = f"SELECT {TRADE_COLUMNS} FROM fact_trade"
 
 def dwd_trade_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the detail layer: valid trades with their asset, user and time attributes."""
-    return scratch_warehouse(spark).publish(warehouse.DETAIL, _detail(spark, data_dir))
+    return scratch_warehouse(spark).publish(warehouse.DETAIL, layers.dwd_trade_detail(*_star(spark, data_dir)))
 
 
 DWD_TRADE_DETAIL_SQL = f"SELECT * FROM {clean_trades()}"
@@ -158,7 +186,7 @@ DWD_TRADE_DETAIL_SQL = f"SELECT * FROM {clean_trades()}"
 
 def dws_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summary layer: clean trading totals per user and date."""
-    return scratch_warehouse(spark).publish(warehouse.USER_DAILY, layers.dws_user_daily(_detail(spark, data_dir)))
+    return scratch_warehouse(spark).publish(warehouse.USER_DAILY, layers.clean_user_daily(*_star(spark, data_dir)))
 
 
 DWS_USER_DAILY_SQL = user_daily()
@@ -166,7 +194,7 @@ DWS_USER_DAILY_SQL = user_daily()
 
 def ads_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard mart: active traders, turnover and fee revenue per date."""
-    mart = layers.ads_revenue_daily(layers.dws_user_daily(_detail(spark, data_dir)))
+    mart = layers.ads_revenue_daily(layers.clean_user_daily(*_star(spark, data_dir)))
     return scratch_warehouse(spark).publish(warehouse.REVENUE_MART, mart)
 
 
@@ -175,7 +203,7 @@ ADS_REVENUE_DAILY_SQL = revenue_daily()
 
 def ads_user_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer mart: RFM scores and a segment for each user with a clean trade."""
-    mart = layers.ads_user_rfm(activity_of(_detail(spark, data_dir)), REPORTING_DATE)
+    mart = rfm_segments(layers.clean_user_totals(*_star(spark, data_dir)), REPORTING_DATE)
     return scratch_warehouse(spark).publish(warehouse.CUSTOMER_MART, mart)
 
 
@@ -184,7 +212,7 @@ ADS_USER_RFM_SQL = f"SELECT * FROM {segmented_traders(clean_trades())}"
 
 def _built_warehouse(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
     source, built = Folder(spark, data_dir, verify=True), scratch_warehouse(spark)
-    warehouse.build_warehouse(built, source, REPORTING_DATE, source.path(FACT_TRADE))
+    warehouse.build_warehouse(built, source, REPORTING_DATE)
     return built
 
 
