@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import STATEMENTS, assert_matches_sql
 from tests.exchange import AS_OF, asset, delivered, trade, user
-from tradelens.plans import loads, nightly, reports, warehouse
+from tradelens.plans import loads, nightly, publishing, reports, warehouse
 from tradelens.plans.nightly import NightlyRun
 from tradelens.sources.parquet import Folder
 from tradelens.sources.schema import FACT_TRADE
@@ -39,10 +39,8 @@ def failing(function, times):
 
 
 @pytest.mark.parametrize("by_date", [False, True])
-def test_a_rebuild_leaves_no_stale_row(spark, exchange, tmp_path, monkeypatch, by_date):
-    if by_date:
-        monkeypatch.setattr(warehouse, "PARTITION_FROM_BYTES", 0)
-    built = warehouse.Warehouse(spark, str(tmp_path), unique_name("layers"))
+def test_a_rebuild_leaves_no_stale_row(spark, exchange, tmp_path, by_date):
+    built = warehouse.Warehouse(spark, str(tmp_path), unique_name("layers"), by_date)
     for trades in ([trade(1, 1, "05-01 00:00"), trade(2, 2)], [trade(3, 2)]):
         data = exchange(**DIMENSIONS, fact_trade=trades)
         warehouse.build_warehouse(built, data, AS_OF, data.path(FACT_TRADE))
@@ -51,7 +49,32 @@ def test_a_rebuild_leaves_no_stale_row(spark, exchange, tmp_path, monkeypatch, b
     assert spark.catalog.getTable(f"{built.name}_ods.ods_trade").tableType == "VIEW"
     assert not list(Path(tmp_path, "ods").rglob("*.parquet"))
     assert spark.table(f"{built.name}_ads.ads_user_rfm").first().user_id == 2
-    assert Path(tmp_path, "dwd", warehouse.DETAIL, "trade_date=2026-06-01").exists() == by_date
+    assert_matches_sql(spark.table(f"{built.name}_dwd.dwd_trade_detail"), STATEMENTS[warehouse.DETAIL], data.location)
+
+
+def test_a_write_that_fails_midway_leaves_what_was_published(spark, tmp_path):
+    built = warehouse.Warehouse(spark, str(tmp_path), unique_name("layers"))
+
+    def publish_report(rows):
+        publishing.publish_reports(spark, {"report": publishing.Report(lambda: rows)}, str(tmp_path))
+
+    for publish in (publish_report, lambda rows: built.publish(warehouse.DETAIL, rows)):
+        publish(spark.range(3))
+        with pytest.raises(Exception, match="disk full"):
+            publish(spark.range(0, 100, numPartitions=4).where("id < 99 OR raise_error('disk full') IS NULL"))
+    without_catalog = warehouse.Warehouse(spark, str(tmp_path), unique_name("layers"))
+    assert built.read(warehouse.DETAIL).count() == without_catalog.read(warehouse.DETAIL).count() == 3
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 3
+
+    running_reader = built.read(warehouse.DETAIL)
+    assert built.publish(warehouse.DETAIL, spark.range(5).toDF("other")).columns == ["other"]
+    assert running_reader.count() == 3
+
+
+def test_a_small_report_is_shown_whole(spark, tmp_path, capsys):
+    report = publishing.Report(lambda: spark.range(1500), ["id"], show=True)
+    publishing.publish_reports(spark, {"days": report}, str(tmp_path))
+    assert "1499" in capsys.readouterr().out
 
 
 def test_a_second_nightly_run_redoes_everything_and_doubles_nothing(new_run, source):
@@ -103,6 +126,15 @@ def test_the_run_after_a_closed_gate_rebuilds_from_the_corrected_source(new_run,
     assert new_run(corrected).run(stop_after="test") == ["load", "build", "test"]
 
 
+def test_a_corrected_trade_table_reopens_the_gate_and_keeps_what_was_loaded(new_run, exchange):
+    feed = [delivered(trade(7), seq=1)]
+    with pytest.raises(warehouse.GateClosed):
+        new_run(exchange(**DIMENSIONS, fact_trade=[trade(1), trade(1, 2)], trade_feed=feed)).run()
+    rerun = new_run(exchange(**DIMENSIONS, fact_trade=[trade(1), trade(2, 2)]))
+    assert rerun.run(stop_after="test") == ["load", "build", "test"]
+    assert sorted(row.trade_id for row in rerun.warehouse.read(warehouse.DETAIL).collect()) == [1, 2, 7]
+
+
 def test_each_report_of_the_suite_equals_the_report_run_alone(spark, awkward_dir, tmp_path, capsys):
     stored = reports.run_business_suite(Folder(spark, awkward_dir), str(tmp_path), AS_OF)
     assert "x" * 21 in capsys.readouterr().out

@@ -26,13 +26,24 @@ def in_batches(rows: DataFrame, order_by: str, batches: int) -> list[DataFrame]:
     return [rows.where(start & end) for start, end in zip(after, up_to)]
 
 
+def rows_with_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer `key` occurs in a batch.
+
+    Rows are numbered as they arrive, so a batch holds a block of new ids and a few old ones. It is described by up to
+    65 ranges, one per doubling of the distance from its newest id, and the scan skips what lies between them.
+    """
+    ids = batch.select(key).dropna()
+    distance = ids.agg(F.max(key)).scalar().cast("double") - F.col(key)
+    ranges = ids.withColumn("age", F.floor(F.log2(distance + 1))).groupBy("age").agg(F.min(key), F.max(key)).collect()
+    nearby = " OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for _, low, high in ranges)
+    return stored.where(nearby or "false").join(ids.distinct(), key, "left_semi").select(*stored.columns)
+
+
 def new_trade_ids(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Each `trade_id` that a trade feed delivers validly and `stored` lacks, with the `first_seq` that does so."""
     valid = screened(feed, FACT_TRADE).where("reason IS NULL")
     first = valid.groupBy("trade_id").agg(F.min("seq").alias("first_seq"))
-    # Trades are numbered as they arrive, so this bound lets the scan skip nearly all of history.
-    recent = stored.select("trade_id").where(F.col("trade_id") >= feed.agg(F.min("trade_id")).scalar())
-    return first.join(recent.join(first.select("trade_id"), "trade_id", "left_semi"), "trade_id", "left_anti")
+    return first.join(rows_with_ids(stored.select("trade_id"), feed, "trade_id"), "trade_id", "left_anti")
 
 
 def judge_deliveries(feed: DataFrame, new_ids: DataFrame) -> DataFrame:
@@ -67,13 +78,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Column) -> D
 
 
 def merge_latest(stored: DataFrame, changes: DataFrame, key: Sequence[str], precedence: Column) -> DataFrame:
-    """The stored table with each changed key's row of highest `precedence`, be that the stored row or a change.
+    """Each changed key's row of highest `precedence`, be that the stored row or a change.
 
-    Only rows that a change contests are compared. While the changed keys can be broadcast, the others are not even
-    shuffled.
+    While the changed keys can be broadcast, the other stored rows are not even shuffled.
     """
-    key = list(key)
-    changed = changes.select(*key).distinct()
-    contest = stored.join(changed, key, "left_semi").unionByName(changes.select(*stored.columns))
-    merged = stored.join(changed, key, "left_anti").unionByName(latest_per_key(contest, key, precedence))
-    return merged.select(*stored.columns)
+    contested = stored.join(changes.select(*key).distinct(), list(key), "left_semi")
+    return latest_per_key(changes.select(*stored.columns).unionByName(contested), key, precedence)

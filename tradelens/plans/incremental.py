@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.dates import date_of, midnight
 from tradelens.operators.feeds import in_batches, judge_deliveries, loaded_trades, new_trade_ids
-from tradelens.operators.layers import dwd_trade_detail, dws_user_daily
-from tradelens.operators.sizing import estimated_bytes, shuffle_partitions
+from tradelens.operators.joins import lookup
+from tradelens.operators.layers import clean_user_daily
 from tradelens.sources import filesystem
 from tradelens.sources.base import Source
 from tradelens.sources.parquet import append_parquet, overwrite_partitions, read_like
 from tradelens.sources.schema import ID
+from tradelens.sources.scratch import materialize
 
 _HISTORY_DONE = "history"
 _SEQ_DONE = "through_seq_"
-_BYTES_PER_TASK = 128 * 2**20
 
 
 class IncrementalUserDaily:
     """The user-day summary of a source's trades plus those added from a trade feed, one folder per date.
 
-    A batch recomputes the dates it touches from the trades themselves rather than adding to stored totals. Distinct
-    counts stay exact that way, and redoing a batch after a crash cannot count anything twice.
+    A batch recomputes the user-days it touches from the trades themselves rather than adding to stored totals.
+    Distinct counts stay exact that way, and redoing a batch after a crash cannot count anything twice.
     """
 
     def __init__(self, source: Source, target: str):
@@ -37,7 +37,7 @@ class IncrementalUserDaily:
     def update(self, feed: DataFrame, batches: int = 1) -> None:
         """Publish the history on first use, then apply the feed rows beyond the recorded progress, in `seq` order."""
         if _HISTORY_DONE not in filesystem.list_names(self.spark, self._progress_path):
-            self._publish_dates_of(self.source.trades)
+            self._publish(self._summarize(self.source.trades))
             append_parquet(self._no_added_trades, self._added_path)
             filesystem.touch(self.spark, f"{self._progress_path}/{_HISTORY_DONE}")
         for batch in in_batches(self._beyond_progress(feed), "seq", batches):
@@ -48,15 +48,13 @@ class IncrementalUserDaily:
         last_seq = batch.agg(F.max("seq")).first()[0]
         if last_seq is None:
             return
+        interrupted = not self._beyond_progress(self._added()).isEmpty()
         new_ids = new_trade_ids(batch, self._all_trades())
         append_parquet(loaded_trades(judge_deliveries(batch, new_ids), "seq"), self._added_path)
 
         # Going by progress rather than by this batch also covers trades that an interrupted attempt had added.
-        touched = self._beyond_progress(self._added()).select(date_of("ts")).distinct()
-        if dates := sorted(row[0] for row in touched.collect()):
-            ts = F.col("ts")
-            in_span = (ts >= midnight(dates[0])) & (ts < midnight(dates[-1]) + timedelta(days=1))
-            self._publish_dates_of(self._all_trades().where(in_span & date_of(ts).isin(dates)))
+        touched = self._beyond_progress(self._added()).select("user_id", date_of("ts").alias("trade_date")).distinct()
+        self._refresh(materialize(touched), whole_dates=interrupted)
         filesystem.touch(self.spark, f"{self._progress_path}/{_SEQ_DONE}{last_seq}")
 
     def progress(self) -> int | None:
@@ -80,11 +78,22 @@ class IncrementalUserDaily:
         return self.source.trades.unionByName(self._added().drop("seq"))
 
     def _summarize(self, trades: DataFrame) -> DataFrame:
-        return dws_user_daily(dwd_trade_detail(trades, self.source.assets, self.source.users))
+        return clean_user_daily(trades, self.source.assets, self.source.users)
 
-    def _publish_dates_of(self, trades: DataFrame) -> None:
-        # Ranges keep each date in few files, yet split a date that is too large for one task.
-        useful_tasks = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(trades) // _BYTES_PER_TASK)
-        tasks = min(useful_tasks, shuffle_partitions(self.spark))
-        summary = self._summarize(trades).repartitionByRange(tasks, "trade_date", "user_id")
+    def _refresh(self, user_days: DataFrame, whole_dates: bool) -> None:
+        """Recompute some user-days, or all of their dates if a stop may have left those half written."""
+        dates = sorted(row.trade_date for row in user_days.select("trade_date").distinct().collect())
+        if not dates:
+            return
+        ts = F.col("ts")
+        in_span = (ts >= midnight(dates[0])) & (ts < midnight(dates[-1]) + timedelta(days=1))
+        on_dates = F.col("trade_date").isin(dates)
+        trades = self._all_trades().withColumn("trade_date", date_of(ts)).where(in_span & on_dates)
+        if whole_dates:
+            self._publish(self._summarize(trades))
+        else:
+            untouched = self.read().where(on_dates).join(user_days, user_days.columns, "left_anti")
+            self._publish(self._summarize(lookup(trades, user_days, user_days.columns)).unionByName(untouched))
+
+    def _publish(self, summary: DataFrame) -> None:
         overwrite_partitions(summary, self.summary_path, "trade_date")

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from tradelens.concurrency import run_together
 from tradelens.operators.constraints import split_valid, with_canonical_codes
 from tradelens.operators.feeds import judge_deliveries, loaded_trades, merge_latest, new_trade_ids, rejected_deliveries
-from tradelens.sources.parquet import append_missing, append_parquet, is_written, overwrite_parquet, read_like
+from tradelens.operators.quality import check_unique
+from tradelens.sources import filesystem
+from tradelens.sources.parquet import append_missing, append_parquet, read_like, replace_parquet
 from tradelens.sources.schema import DIM_USER, FACT_ORDER, FACT_TRADE, ID, TIME, Table
 from tradelens.sources.scratch import materialize
 from tradelens.sources.versioned import VersionedTable
 
+_KEY_CHECKED = "_KEY_CHECKED"
+
 
 @dataclass(frozen=True)
 class TradeLoad:
@@ -42,15 +46,31 @@ def quarantine_path(store: str, table: Table) -> str:
     return f"{store}/quarantine/{table.name}"
 
 
+def _copy_history(history: DataFrame, path: str) -> None:
+    """Start the stored table as a copy of the source's. The copy is final only if its key is sound.
+
+    One with a missing or repeated id is left for the data tests to report, and the next load copies the source again.
+    Sound trades that only the stored table has, such as those loaded meanwhile, are kept.
+    """
+    spark, marker = history.sparkSession, f"{path}/{_KEY_CHECKED}"
+    if filesystem.exists(spark, marker):
+        return
+    if filesystem.exists(spark, path):
+        stored = read_like(history, path).dropna(subset=["trade_id"])
+        outdated = history.select("trade_id").union(check_unique(stored, "trade_id").select("trade_id"))
+        history = history.unionByName(stored.join(outdated, "trade_id", "left_anti"))
+    if replace_parquet(history, path).agg(F.count("*") == F.count_distinct("trade_id")).first()[0]:
+        filesystem.touch(spark, marker)
+
+
 def load_trade_feed(feed: DataFrame, history: DataFrame, store: str) -> TradeLoad:
     """Append each new trade of the feed once.
 
     The stored table is its own record of progress: whatever an interrupted load managed to append counts as already
     stored the next time, so a rerun adds exactly what is missing.
     """
-    spark, path = feed.sparkSession, trades_path(store)
-    if not is_written(spark, path):
-        overwrite_parquet(history, path)
+    path = trades_path(store)
+    _copy_history(history, path)
     judged = judge_deliveries(feed, materialize(new_trade_ids(feed, read_like(history, path))))
     quarantine = append_missing(rejected_deliveries(judged), quarantine_path(store, FACT_TRADE), "seq")
     append_parquet(loaded_trades(judged), path)
@@ -65,7 +85,7 @@ def _merge_feed(
     valid, invalid = split_valid(feed, table)
 
     def merge() -> DataFrame:
-        stored.replace(merge_latest(stored.read(), valid, table.key, precedence))
+        stored.upsert(merge_latest(stored.read(), valid, table.key, precedence))
         return stored.read()
 
     def set_aside() -> DataFrame:

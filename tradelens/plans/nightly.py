@@ -18,7 +18,8 @@ from tradelens.plans import loads, warehouse
 from tradelens.plans.churn import run_churn_models
 from tradelens.plans.reports import run_analyst_digest
 from tradelens.sources import filesystem
-from tradelens.sources.parquet import Folder, overwrite_parquet
+from tradelens.sources.base import Source
+from tradelens.sources.parquet import Overlay
 from tradelens.sources.schema import FACT_TRADE
 
 log = logging.getLogger(__name__)
@@ -37,16 +38,17 @@ _ENDED = "ended"
 
 
 class NightlyRun:
-    """The run for one reporting date, reading the folder `source` and writing under `target`."""
+    """The run for one reporting date, reading `source` and writing under `target`."""
 
     def __init__(
         self,
-        source: Folder,
+        source: Source,
         target: str,
         as_of: date,
         experiment: str,
         database: str = "exchange",
         retry_delay_seconds: float = 0,
+        detail_by_date: bool = False,
     ):
         self.spark = source.spark
         self.source = source
@@ -55,7 +57,7 @@ class NightlyRun:
         self.experiment = experiment
         self.retry_delay_seconds = retry_delay_seconds
         self.store = f"{target}/store"
-        self.warehouse = warehouse.Warehouse(self.spark, f"{target}/warehouse", database)
+        self.warehouse = warehouse.Warehouse(self.spark, f"{target}/warehouse", database, detail_by_date)
 
     def run(self, stop_after: str = STEPS[-1]) -> list[str]:
         """Resume this date's unfinished run, or else start a new one, and go on through the step `stop_after`.
@@ -132,14 +134,13 @@ class NightlyRun:
             log.info("running step %s of %s", step, self.as_of)
             actions[step]()
 
-    def _loaded_source(self) -> Folder:
+    def _loaded_source(self) -> Source:
         """The source with the loaded trade table in place of its own."""
-        return self.source.with_table(FACT_TRADE, loads.trades_path(self.store))
+        return Overlay(self.source, FACT_TRADE, loads.trades_path(self.store))
 
     def _build_detail(self) -> None:
         self.warehouse.stage(loads.trades_path(self.store))
         warehouse.build_detail(self.warehouse, self.source)
 
     def _test(self) -> None:
-        report = overwrite_parquet(warehouse.check_warehouse(self.warehouse), f"{self.target}/quality_report")
-        warehouse.require_open_gate(report)
+        warehouse.require_open_gate(warehouse.publish_checks(self.warehouse, self.target))
