@@ -1,10 +1,12 @@
 """Sketch-based estimates against exact answers."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
 from tests.comparing import run_sql
+from tests.exchange import asset, trade
 from tradelens.queries import engagement, segments, surveillance
 
 
@@ -46,3 +48,15 @@ def test_trade_size_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
         amounts, slack = groups[row[:2]], 0.002 * row.trades + 1
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert estimate in [x for place, x in enumerate(amounts, 1) if abs(place - share * row.trades) <= slack]
+
+
+def test_values_that_differ_only_beyond_a_doubles_digits_are_told_apart(spark, exchange):
+    step = Decimal("1E-8")
+    data_dir = exchange(
+        dim_asset=[asset(1, "AAA")],
+        fact_trade=[trade(i, i, amount=10**12 + i * step, fee=10**11 + i * step) for i in range(1, 101)],
+    ).location
+    sizes = surveillance.approx_trade_size_quantiles(spark, data_dir).first()
+    assert sizes[3:] == tuple(10**12 + i * step for i in (50, 90, 99))
+    scores = segments.approx_rfm_scores(spark, data_dir).orderBy("user_id").collect()
+    assert [row.m_score for row in scores] == [1 + i // 20 for i in range(100)]

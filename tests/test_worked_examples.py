@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_matches_sql
 from tests.exchange import AS_OF, asset, fill, movement, order, trade, user, write_exchange
 from tradelens.operators import activity, bars, calendar, experiments, orders, pricing, referrals, rfm, risk
 from tradelens.operators.activity import activity_of, trader_totals
-from tradelens.queries import all_queries
+from tradelens.queries import all_queries, trading
 
 
 @pytest.fixture(scope="module")
@@ -173,6 +174,18 @@ def test_order_log_ids_are_unique_and_repeatable(exchange, ids):
     assert sorted(orders.order_log(data.trades.repartition(3), data.orders).collect()) == sorted(log)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_order_log_holds_the_trades_and_the_unfilled_orders(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(trading.order_log(spark, data_dir).drop("order_id"), trading.UNNUMBERED_ORDER_LOG_SQL, data_dir)
+
+
+def test_one_huge_id_does_not_renumber_the_order_log(exchange):
+    small, large = (exchange(fact_trade=[trade(i) for i in ids]) for ids in ([10, 20], [10, 20, 2**62]))
+    before, after = (set(orders.order_log(data.trades, data.orders).collect()) for data in (small, large))
+    assert before < after
+
+
 def test_a_long_chain_is_traced_beside_a_loop(exchange):
     length = 70
     chain = [user(i, referrer_id=i - 1 if i else None, reg_channel=f"C{i}") for i in range(length)]

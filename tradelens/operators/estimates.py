@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches, for when an exact answer costs more than it is worth."""
+"""Reports that tolerate an error: distinct traders from mergeable sketches, and scores and sizes from quantiles.
+
+Spark's quantile sketch ranks doubles, which cannot tell large decimals apart. Quantiles therefore come from the
+histogram selection in `quantiles`, which sorts only a narrow bin and has no error at all.
+"""
 
 from collections.abc import Mapping, Sequence
 from types import MappingProxyType
@@ -8,15 +12,12 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.dates import month_label, month_of
 from tradelens.operators.joins import lookup
+from tradelens.operators.quantiles import exact_quantiles, rank_of_share, with_bands
 from tradelens.operators.rfm import TILES, standings
-from tradelens.sources.scratch import materialize, materialize_small
 
 GRAINS = ("day", "week", "month", "quarter")
 TRADE_SIZE_SHARES = MappingProxyType({"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
-# Below this size an amount with eight places survives the round trip through a double.
-_EXACT_AS_DOUBLE = 1e7
-
 
 def daily_trader_sketches(activity: DataFrame, precision: int = 14) -> DataFrame:
     """Per date: exact `trades` and a HyperLogLog `sketch` of the traders (16 kB, 0.8% error by default)."""
@@ -34,39 +35,19 @@ def active_traders_from_sketches(sketches: DataFrame, grains: Sequence[str] = GR
     )
 
 
-def approx_rfm_scores(metrics: DataFrame, tiles: int = TILES, accuracy: int = 1000) -> DataFrame:
-    """Add RFM scores from boundaries whose ranks are off by at most 1/`accuracy`. Equal values get equal scores."""
-    traders = materialize(metrics)
-    values = {score: measure.cast("double") for score, measure in standings().items()}
+def approx_rfm_scores(metrics: DataFrame, tiles: int = TILES) -> DataFrame:
+    """Add RFM scores from quantile boundaries. Equal values get equal scores, so tiles are only about equal in size."""
+    untied = metrics.withColumn("_tie", F.lit(0))
     shares = [tile / tiles for tile in range(1, tiles)]
-    boundaries = traders.agg(*[F.percentile_approx(v, shares, accuracy).alias(s) for s, v in values.items()]).first()
-    return traders.withColumns(
-        {
-            score: sum(((value > boundary).cast("int") for boundary in boundaries[score] or ()), F.lit(1))
-            for score, value in values.items()
-        }
-    )
+    return with_bands(untied, standings(), "_tie", lambda size: [rank_of_share(size, q) for q in shares]).drop("_tie")
 
 
 def approx_trade_size_quantiles(
-    trades: DataFrame, assets: DataFrame, shares: Mapping[str, float] = TRADE_SIZE_SHARES, accuracy: int = 2000
+    trades: DataFrame, assets: DataFrame, shares: Mapping[str, float] = TRADE_SIZE_SHARES
 ) -> DataFrame:
-    """Quantiles of positive amounts per asset and month: real amounts, whose ranks are off by at most 1/`accuracy`."""
+    """Per known asset and month, the number of trades with a positive amount and the amounts at the given shares."""
     symbols = assets.select(F.col("asset_id").alias("base_asset_id"), "symbol")
     positive = trades.where("amount > 0").select("base_asset_id", "amount", month_of("ts").alias("ym"))
-    sizes = lookup(positive, symbols, "base_asset_id")
-    cell, roughly = ["symbol", "ym"], F.col("amount").cast("double")
-    estimated = materialize_small(
-        sizes.groupBy(*cell).agg(
-            F.count("*").alias("trades"), F.percentile_approx(roughly, list(shares.values()), accuracy).alias("found")
-        )
-    )
-    found = {name: F.col("found")[place] for place, name in enumerate(shares)}
-    if not estimated.where(F.array_max("found") >= _EXACT_AS_DOUBLE).isEmpty():
-        # The sketch has rounded these amounts, so their last digits are looked up again.
-        exact = [F.min(F.when(roughly == value, F.col("amount"))).alias(name) for name, value in found.items()]
-        quantiles = lookup(sizes, estimated, cell).groupBy(*cell, "trades").agg(*exact)
-    else:
-        exact = [value.cast(trades.schema["amount"].dataType).alias(name) for name, value in found.items()]
-        quantiles = estimated.select(*cell, "trades", *exact)
-    return quantiles.withColumn("ym", month_label("ym"))
+    sizes, cell = lookup(positive, symbols, "base_asset_id"), ["symbol", "ym"]
+    counts = sizes.groupBy(*cell).agg(F.count("*").alias("trades"))
+    return counts.join(exact_quantiles(sizes, "amount", shares, cell), cell).withColumn("ym", month_label("ym"))

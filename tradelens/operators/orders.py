@@ -8,14 +8,18 @@ from tradelens.functions.dates import month_label, month_of, seconds_between
 from tradelens.functions.money import rounded_percent
 from tradelens.operators.joins import lookup
 from tradelens.operators.quantiles import exact_quantiles
-from tradelens.operators.ranking import with_rank
 
 _ORDER_TERMS = ("user_id", "base_asset_id", "side", "price", "qty")
+_ID_BUCKETS = 2**20
 
 
 def order_status_mix(orders: DataFrame) -> DataFrame:
     """Orders per status, also as a percent of all orders."""
-    counts = orders.groupBy(F.upper("status").alias("status")).agg(F.count("*").alias("cnt"))
+    return status_shares(orders.groupBy(F.upper("status").alias("status")).agg(F.count("*").alias("cnt")))
+
+
+def status_shares(counts: DataFrame) -> DataFrame:
+    """Add to each `status` and its `cnt` the percent of all orders."""
     with_total = counts.withColumn("orders", F.sum("cnt").over(Window.partitionBy()))
     return with_total.select("status", "cnt", rounded_percent("cnt", "orders").alias("pct"))
 
@@ -58,9 +62,7 @@ def order_log(trades: DataFrame, orders: DataFrame) -> DataFrame:
     )
     log = executed.unionByName(unfilled)
 
-    # Even ids for trades and odd ids for orders need no shuffle. Ids too large to double are numbered instead.
-    if log.where(~F.col("source_id").between(-(2**62), 2**62 - 1)).isEmpty():
-        numbered = log.withColumn("order_id", F.col("source_id") * 2 + (F.col("source") == "order").cast("int"))
-    else:
-        numbered = with_rank(log, ["source", "source_id"], "order_id")
-    return numbered.select("order_id", *log.columns)
+    # Rows are numbered within hash buckets, which works for any source ids and needs no global order.
+    bucket = F.pmod(F.xxhash64("source", "source_id"), F.lit(_ID_BUCKETS))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("source", "source_id")).cast("bigint")
+    return log.select((place * _ID_BUCKETS + bucket).alias("order_id"), "*")
