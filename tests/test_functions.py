@@ -1,6 +1,6 @@
 import math
 import random
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 
@@ -57,9 +57,9 @@ def test_a_time_that_the_session_zone_skips_is_left_alone(spark):
     skipped = F.expr("TIMESTAMP_NTZ '2026-03-08 02:30:00.000001'")
     before = F.expr("TIMESTAMP_NTZ '2026-03-08 01:30:00.5'")
     row = spark.range(1).select(
-        dates.as_zoneless(dates.as_instant(skipped)),
+        dates.date_of(skipped),
         dates.seconds_between(before, skipped),
         dates.time_slot(skipped, 3600) - dates.time_slot(before, 3600),
         dates.week_of(skipped),
     )
-    assert row.first() == (datetime(2026, 3, 8, 2, 30, 0, 1), 3599, 1, date(2026, 3, 2))
+    assert row.first() == (date(2026, 3, 8), 3599, 1, date(2026, 3, 2))

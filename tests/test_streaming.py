@@ -1,16 +1,18 @@
 """Streaming jobs under late rows, repeats and crashes."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparing import assert_matches_sql
-from tests.exchange import asset, at, delivered, fill, trade, user
-from tradelens.operators.feeds import in_batches
+from tests.exchange import asset, at, delivered, fill, movement, trade, user
+from tradelens.operators.feeds import in_batches, rows_with_ids
 from tradelens.queries import streams
-from tradelens.sources.parquet import Folder
-from tradelens.sources.schema import DIM_USER, FILL_FEED, TRADE_FEED
+from tradelens.sources.parquet import Folder, Overlay
+from tradelens.sources.schema import DIM_ASSET, DIM_USER, FILL_FEED, TRADE_FEED
 from tradelens.streaming.deposits import DepositActivationStream
 from tradelens.streaming.fills import HourlyBarStream, TurnoverAlertStream
 from tradelens.streaming.orders import OrderStatusMixStream
@@ -21,8 +23,8 @@ JOBS = [
     (TradeDetailStream, streams.STREAM_TRADE_DETAIL_SQL, False),
     (RevenueDailyStream, streams.STREAM_REVENUE_DAILY_SQL, True),
     (RfmMetricsStream, f"SELECT * EXCLUDE (recency) FROM ({streams.STREAM_RFM_METRICS_SQL})", True),
-    (TurnoverAlertStream, streams.STREAM_TURNOVER_ALERTS_SQL, False),
-    (HourlyBarStream, streams.STREAM_HOURLY_BARS_SQL, False),
+    (TurnoverAlertStream, streams.STREAM_TURNOVER_ALERTS_SQL, True),
+    (HourlyBarStream, streams.STREAM_HOURLY_BARS_SQL, True),
     (OrderStatusMixStream, streams.STREAM_ORDER_STATUS_MIX_SQL, True),
     (DepositActivationStream, streams.STREAM_DEPOSIT_TO_TRADE_SQL, True),
 ]
@@ -30,7 +32,7 @@ JOBS = [
 
 @pytest.fixture
 def open_job(tmp_path):
-    return lambda job, source: job(source, f"{tmp_path}/landing", f"{tmp_path}/tables")
+    return lambda job, source, **options: job(source, f"{tmp_path}/landing", f"{tmp_path}/tables", **options)
 
 
 def crash_after_writing(patch):
@@ -110,14 +112,64 @@ def test_late_fills_are_set_aside_and_a_future_date_drops_nothing(exchange, open
     assert [row.fill_id for row in job.late_fills().collect()] == [2]
 
 
-def test_old_windows_leave_the_state(exchange, open_job):
-    job = open_job(TurnoverAlertStream, exchange())
-    a_month_ago = [fill(i, "05-01 10:00", user_id=i) for i in range(50)]
-    batches = [a_month_ago, [fill(50, "06-01 10:00")], [fill(51, "06-01 10:01")]]
-    state_rows = []
-    for fills in batches:
-        job.land(FILL_FEED, exchange(fill_feed=fills).fill_feed)
-        (query,) = job.start(availableNow=True)
-        query.awaitTermination()
-        state_rows.append(sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators))
-    assert state_rows[0] == 150 and state_rows[-1] == 4
+@pytest.mark.parametrize(("job", "statement"), [job[:2] for job in JOBS[:2]], ids=["detail", "revenue"])
+def test_a_trade_waits_for_its_user_and_its_asset(exchange, open_job, tmp_path, job, statement):
+    trades = [trade(1, 2, "05-01 10:00"), trade(2, 1, "05-02 10:00", base_asset_id=2), trade(3), trade(4)]
+    complete = exchange(
+        dim_user=[user(1), user(2)],
+        dim_asset=[asset(1, "AAA"), asset(2, "BBB")],
+        fact_trade=trades,
+        trade_feed=[delivered(row, seq=seq) for seq, row in enumerate(trades)],
+    )
+    growing = Overlay(complete.with_table(DIM_USER, f"{tmp_path}/users"), DIM_ASSET, f"{tmp_path}/assets")
+    running = open_job(job, growing)
+    for newcomer, due in ((1, "trade_id < 4"), (2, "trade_id = 4")):
+        complete.users.where(F.col("user_id") == newcomer).write.mode("append").parquet(f"{tmp_path}/users")
+        complete.assets.where(F.col("asset_id") == newcomer).write.mode("append").parquet(f"{tmp_path}/assets")
+        for table in job.inputs:
+            running.land(table, complete.read(table).where(due))
+        running.drain()
+    assert_matches_sql(running.result(), statement, complete.location)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"), [JOBS[number][:2] for number in (1, 3, 4, 6)], ids=["revenue", "alerts", "bars", "deposits"]
+)
+def test_one_very_late_row_reopens_only_its_own_date(exchange, open_job, job, statement):
+    def happening_at(times):
+        return exchange(
+            dim_user=[user(1)],
+            dim_asset=[asset(1, "AAA")],
+            fact_trade=[trade(i, ts=time) for i, time in times],
+            fact_deposit_withdraw=[movement(i, ts=time) for i, time in times],
+            fill_feed=[fill(i, time, notional=6000) for i, time in times],
+        )
+
+    times = list(enumerate(["03-01 23:58", "04-01 10:00", "06-01 10:00", "03-02 00:01", "06-01 10:01"]))
+    running = open_job(job, happening_at(times))
+    for batch in (happening_at(times[:3]), happening_at(times[3:])):
+        # Reading the files of the date in between would now fail, and rewriting them would show.
+        between = list(Path(running.target).glob("*/event_date=2026-04-01/*/*.parquet"))
+        for path in between:
+            path.write_bytes(b"damaged on purpose")
+        for table in job.inputs:
+            running.land(table, batch.read(table))
+        running.drain()
+    assert between and all(path.read_bytes() == b"damaged on purpose" for path in between)
+    assert_matches_sql(running.result(), statement, running.source.location)
+
+
+def test_one_old_id_does_not_reopen_the_ids_after_it(spark, tmp_path):
+    spark.range(100_000).write.parquet(f"{tmp_path}/ids")
+    batch = spark.range(99_990, 100_010).union(spark.range(5, 6))
+    found = rows_with_ids(spark.read.parquet(f"{tmp_path}/ids"), batch, "id")
+    assert sorted(row.id for row in found.collect()) == [5, *range(99_990, 100_000)]
+    assert "<= 5)" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, open_job):
+    job = open_job(HourlyBarStream, Folder(spark, awkward_dir), max_batch_bytes=1)
+    job.land(FILL_FEED, job.source.fill_feed.repartition(3))
+    job.drain()
+    assert len(list(Path(job.target, "late_fills").iterdir())) == 3
+    assert_matches_sql(job.result(), streams.STREAM_HOURLY_BARS_SQL, awkward_dir)

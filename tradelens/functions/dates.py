@@ -52,13 +52,3 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def time_slot(moment: ColumnOrName, seconds: int) -> Column:
     """Number the clock's consecutive stretches of `seconds`, in time order."""
     return F.floor(seconds_between(F.expr(_EPOCH), moment) / seconds)
-
-
-def as_instant(moment: ColumnOrName) -> Column:
-    """Read a zoneless time as UTC, since watermarks accept only instants."""
-    return F.timestamp_seconds((as_column(moment) - F.expr(_EPOCH)).cast("decimal(18,6)"))
-
-
-def as_zoneless(instant: ColumnOrName) -> Column:
-    """Undo `as_instant`."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

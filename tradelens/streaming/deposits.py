@@ -6,30 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradelens.functions.dates import date_of
 from tradelens.operators.cash import ACTIVATION_WINDOW, deposits_of, first_trade_after_deposit
-from tradelens.sources.parquet import overwrite_parquet, read_like
+from tradelens.operators.joins import lookup
+from tradelens.sources.event_log import EventLog
 from tradelens.sources.schema import FACT_CASH, FACT_TRADE
 from tradelens.streaming.job import UpsertJob
 
 _DEPOSIT = ("deposit_id", "user_id", "deposit_ts")
 _TRADE = ("trade_id", "user_id", "ts")
-
-
-def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str, reach: timedelta) -> DataFrame:
-    """Narrow `rows` to the users and dates between the time of one of `others` and `reach` from it."""
-    ends = [F.col(other_time), F.col(other_time) + reach]
-    start, end = F.least(*ends), F.greatest(*ends)
-    days = others.select("user_id", F.explode(F.sequence(date_of(start), date_of(end))).alias("day")).distinct()
-    recent = rows.where(F.col(time) >= others.agg(F.min(start)).scalar())
-    return recent.withColumn("day", date_of(time)).join(days, ["user_id", "day"], "left_semi").select(*rows.columns)
+_NO_TIME = timedelta(0)
 
 
 class DepositActivationStream(UpsertJob):
     """Keeps one row per deposit with the first trade that followed it.
 
     A stream-stream join would emit every deposit-trade pair, and could report a deposit without trades only by
-    dropping late rows. This job stores both sides instead and matches again just the deposits that a batch can affect.
+    dropping late rows. This job stores both sides by date instead, and matches again just the deposits of a batch's
+    users and dates.
     """
 
     inputs = {FACT_CASH: "id", FACT_TRADE: "trade_id"}
@@ -41,14 +34,18 @@ class DepositActivationStream(UpsertJob):
         return [self._writer(both, self.output_name).foreachBatch(self._match)]
 
     def _match(self, arrived: DataFrame, batch: int) -> None:
-        trades_path = f"{self.target}/trades"
-        new_trades = overwrite_parquet(arrived.select(*_TRADE).dropna(), f"{trades_path}/batch={batch}")
-        affected = arrived.select(*_DEPOSIT).dropna()
-        if self.output.exists():
-            overtaken = _near(self.output.read().select(*_DEPOSIT), "deposit_ts", new_trades, "ts", -ACTIVATION_WINDOW)
-            affected = affected.unionByName(overtaken).distinct()
-        # Matching reads both sides more than once. Every batch reuses these two folders, so they do not pile up.
-        affected = overwrite_parquet(affected, f"{self.target}/matching/deposits")
-        trades = _near(read_like(new_trades, trades_path), "ts", affected, "deposit_ts", ACTIVATION_WINDOW)
-        trades = overwrite_parquet(trades, f"{self.target}/matching/trades")
+        new_deposits, new_trades = (arrived.select(*columns).dropna() for columns in (_DEPOSIT, _TRADE))
+        deposit_log = EventLog(f"{self.target}/deposit_log", new_deposits, "deposit_ts")
+        trade_log = EventLog(f"{self.target}/trade_log", new_trades, "ts")
+        deposit_log.add(new_deposits, batch)
+        trade_log.add(new_trades, batch)
+
+        earlier = deposit_log.around(new_trades, "ts", ACTIVATION_WINDOW, _NO_TIME).where(F.col("batch") < batch)
+        overtaken = self._of_users_in(new_trades, earlier, "traders").select(*_DEPOSIT)
+        affected = self._working_copy("deposits", new_deposits.union(overtaken))
+        following = trade_log.around(affected, "deposit_ts", _NO_TIME, ACTIVATION_WINDOW)
+        trades = self._working_copy("trades", self._of_users_in(affected, following, "depositors"))
         self.output.upsert(first_trade_after_deposit(affected, trades))
+
+    def _of_users_in(self, others: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+        return lookup(rows, self._working_copy(name, others.select("user_id").distinct()), "user_id")

@@ -1,90 +1,91 @@
-"""Alerts and price bars from the matching engine's at-least-once feed of fills."""
+"""Alerts and price bars from the matching engine's at-least-once feed of fills.
 
+Files may land in any order, so no watermark decides what counts. Fills are kept by date, and each batch computes again
+just the windows that its new fills fall into.
+"""
+
+from abc import abstractmethod
 from datetime import timedelta
 from decimal import Decimal
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradelens.functions.dates import as_instant, as_zoneless
 from tradelens.functions.money import total
 from tradelens.operators.bars import bar_prices
-from tradelens.sources.parquet import append_missing
+from tradelens.sources.event_log import EventLog
 from tradelens.sources.schema import FILL_FEED
 from tradelens.streaming.job import UpsertJob
 
 ALLOWED_LATENESS = timedelta(hours=1)
 
-# How long state is kept. What exceeds the allowed lateness is slack for files that land out of arrival order.
-STATE_RETENTION = "1 day"
-
 
 def is_late() -> Column:
     """Lateness is judged from a fill's own two times, so it does not depend on how the feed is cut into batches."""
     return F.col("arrived_at") > F.col("ts") + ALLOWED_LATENESS
 
 
-def _timely_once(feed: DataFrame, usable: Column) -> DataFrame:
-    """Each usable fill that came in time, once, with a watermarked `event_time`.
+class _FillWindowStream(UpsertJob):
+    """Totals each usable, timely fill once per `subject` and window, and sets fills that came too late aside."""
+
+    inputs = {FILL_FEED: "arrived_at"}
+    subject: ClassVar[str]
+    usable: ClassVar[str]
+    window: ClassVar[timedelta]
+    slide: ClassVar[timedelta]
+
+    def sinks(self) -> list[DataStreamWriter]:
+        fills = self._stream(FILL_FEED).dropna(subset=[self.subject, "ts"]).where(self.usable)
+        return [self._writer(fills, self.output_name).foreachBatch(self._refresh_windows)]
+
+    def late_fills(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.target}/late_fills").drop("batch")
+
+    def _measures(self) -> list[Column]:
+        return [total("notional").alias("notional"), F.count("*").alias("fills")]
 
-    The watermark only frees state and must never drop such a fill, yet one fill dated far ahead would push it past
-    all others. Spark follows the slowest of a query's watermarks, so a second one on arrival time, which contributes
-    no rows, holds it back.
-    """
+    @abstractmethod
+    def _published(self, windows: DataFrame) -> DataFrame:
+        """The output rows for rows of the subject, `window` and the measures."""
 
-    def timed(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn("event_time", as_instant(time)).withWatermark("event_time", STATE_RETENTION)
+    def _refresh_windows(self, arrived: DataFrame, batch: int) -> None:
+        log = EventLog(f"{self.target}/fills", arrived, "ts")
+        earlier = log.around(arrived, "ts", self.window, self.window).where(F.col("batch") < batch).drop("batch")
+        unseen = arrived.distinct().join(earlier, "fill_id", "left_anti")
+        new = self._working_copy("new_fills", unseen)
+        log.add(new, batch)
+        self._add_batch("late_fills", new.where(is_late()), batch)
 
-    fills = timed(feed.where(usable & ~is_late()), "ts")
-    arrival_clock = timed(feed.select("arrived_at"), "arrived_at").where("event_time IS NULL")
-    return fills.unionByName(arrival_clock, allowMissingColumns=True).dropDuplicates(["fill_id", "event_time"])
+        window = F.window("ts", *(f"{length.total_seconds():.0f} seconds" for length in (self.window, self.slide)))
+        timely = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True).where(~is_late())
+        windows = timely.groupBy(self.subject, window).agg(F.max("is_new").alias("touched"), *self._measures())
+        self.output.upsert(self._published(windows.where("touched").drop("touched")))
 
 
-class TurnoverAlertStream(UpsertJob):
+class TurnoverAlertStream(_FillWindowStream):
     """Raises one alert per user and sliding window in which their fills reach the threshold, as soon as they do."""
 
-    inputs = {FILL_FEED: "arrived_at"}
     output_name, output_key = "alerts", ("user_id", "window_start")
-    window, slide = "10 minutes", "5 minutes"
+    subject, usable = "user_id", "notional > 0"
+    window, slide = timedelta(minutes=10), timedelta(minutes=5)
     threshold = Decimal(10_000)
 
-    def sinks(self) -> list[DataStreamWriter]:
-        fills = _timely_once(self._stream(FILL_FEED), F.expr("user_id IS NOT NULL AND notional > 0"))
-        windows = fills.groupBy("user_id", F.window("event_time", self.window, self.slide)).agg(
-            F.count("*").alias("fills"), total("notional").alias("notional")
-        )
-        alerts = windows.where(F.col("notional") >= self.threshold).select(
-            "user_id",
-            as_zoneless("window.start").alias("window_start"),
-            as_zoneless("window.end").alias("window_end"),
-            "fills",
-            "notional",
-        )
-        return [self._on_change(alerts, self.output.upsert)]
-
-
-class HourlyBarStream(UpsertJob):
-    """Builds hourly price bars per asset, the open hour included, and sets fills that came too late aside."""
+    def _published(self, windows: DataFrame) -> DataFrame:
+        bounds = "window.start AS window_start", "window.end AS window_end"
+        return windows.where(F.col("notional") >= self.threshold).selectExpr("user_id", *bounds, "fills", "notional")
 
-    inputs = {FILL_FEED: "arrived_at"}
-    output_name, output_key = "bars", ("base_asset_id", "hour_start")
 
-    def sinks(self) -> list[DataStreamWriter]:
-        feed, usable = self._stream(FILL_FEED), F.expr("base_asset_id IS NOT NULL AND price > 0 AND notional > 0")
-        hours = (
-            _timely_once(feed, usable)
-            .groupBy("base_asset_id", F.window("event_time", "1 hour"))
-            .agg(*bar_prices("ts", "fill_id"), total("notional").alias("notional"), F.count("*").alias("fills"))
-        )
-        bars = hours.select("base_asset_id", as_zoneless("window.start").alias("hour_start"), *hours.columns[2:])
-        return [
-            self._on_change(bars, self.output.upsert),
-            self._writer(feed.where(usable & is_late()), "late_fills").foreachBatch(self._set_aside),
-        ]
+class HourlyBarStream(_FillWindowStream):
+    """Builds hourly price bars per asset, the open hour included."""
 
-    def late_fills(self) -> DataFrame:
-        return self.spark.read.schema(FILL_FEED.struct).parquet(f"{self.target}/late_fills")
+    output_name, output_key = "bars", ("base_asset_id", "hour_start")
+    subject, usable = "base_asset_id", "price > 0 AND notional > 0"
+    window = slide = timedelta(hours=1)
+
+    def _measures(self) -> list[Column]:
+        return [*bar_prices("ts", "fill_id"), *super()._measures()]
 
-    def _set_aside(self, late: DataFrame, _batch: int) -> None:
-        append_missing(late.distinct(), f"{self.target}/late_fills", "fill_id")
+    def _published(self, windows: DataFrame) -> DataFrame:
+        return windows.selectExpr("base_asset_id", "window.start AS hour_start", *windows.columns[2:])

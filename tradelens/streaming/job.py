@@ -1,23 +1,27 @@
 """What all streaming jobs share: file sources, checkpoints, triggers and backfills."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradelens.concurrency import run_together
 from tradelens.operators.feeds import in_batches
 from tradelens.sources import filesystem
 from tradelens.sources.base import Source
+from tradelens.sources.parquet import overwrite_parquet, read_like
 from tradelens.sources.schema import Table
 from tradelens.sources.scratch import is_single_process, unique_name
 from tradelens.sources.versioned import VersionedTable
 
-# Used unless the session sets them. State goes to disk, since some of it is kept for every user or order ever seen.
+MAX_BATCH_BYTES = 64 * 2**30
+
+# Used unless the session sets them. State goes to disk, since it is kept for every user ever seen.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,17 +49,18 @@ class StreamJob(ABC):
     """A job over the Parquet files that land in `<landing>/<table>/`.
 
     Its tables and checkpoints live under `target`, so a new job on the same folders resumes where the last one
-    stopped. `source` supplies the dimensions.
+    stopped. `source` supplies the dimensions. A backlog is worked off in batches of about `max_batch_bytes` of files.
     """
 
     # The tables that the job reads as streams, each with the column in whose order its rows arrive.
     inputs: ClassVar[Mapping[Table, str]]
 
-    def __init__(self, source: Source, landing: str, target: str):
+    def __init__(self, source: Source, landing: str, target: str, max_batch_bytes: int = MAX_BATCH_BYTES):
         self.spark = source.spark
         self.source = source
         self.landing = landing
         self.target = target
+        self.max_batch_bytes = max_batch_bytes
 
     @abstractmethod
     def sinks(self) -> list[DataStreamWriter]:
@@ -85,7 +90,7 @@ class StreamJob(ABC):
                 query.stop()
 
     def land(self, table: Table, rows: DataFrame) -> None:
-        """Deliver rows of one of the job's inputs. They appear together, so no batch sees only some of them."""
+        """Deliver rows of one of the job's inputs. Their files appear together, once all are written."""
         self._reveal(table, self._stage(table, rows))
 
     def backfill(self, batches: int = 3) -> DataFrame:
@@ -118,11 +123,33 @@ class StreamJob(ABC):
 
     def _stream(self, table: Table) -> DataFrame:
         reader = self.spark.readStream.schema(table.struct).option("recursiveFileLookup", "true")
-        return reader.parquet(f"{self.landing}/{table.name}")
+        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(f"{self.landing}/{table.name}")
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", f"{self.target}/checkpoints/{name}")
 
+    def _add_batch(self, table: str, rows: DataFrame, batch: int) -> DataFrame:
+        """Store rows in a folder of the batch's own, which a repeat of the batch rewrites."""
+        return overwrite_parquet(rows, f"{self.target}/{table}/batch={batch}")
+
+    def _earlier_batches(self, table: str, shape: DataFrame, batch: int) -> DataFrame:
+        """What the batches before this one added to a table of rows like `shape`."""
+        if batch == 0:
+            return shape.limit(0)
+        return read_like(shape, f"{self.target}/{table}").where(F.col("batch") < batch).drop("batch")
+
+    def _working_copy(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows that a batch reads more than once. Every batch reuses the folder, so copies do not pile up."""
+        return overwrite_parquet(rows, f"{self.target}/working/{name}")
+
+    def _carry(self, name: str, rows: DataFrame, batch: int) -> DataFrame:
+        """Store rows for the next batch. Two folders take turns, so a repeated batch finds its input untouched."""
+        return overwrite_parquet(rows, f"{self.target}/carried/{name}/{batch % 2}")
+
+    def _carried(self, name: str, shape: DataFrame, batch: int) -> DataFrame:
+        """The rows like `shape` that the batch before this one stored for it."""
+        return read_like(shape, f"{self.target}/carried/{name}/{(batch - 1) % 2}") if batch else shape.limit(0)
+
 
 class UpsertJob(StreamJob):
     """A job whose main table, `<target>/<output_name>`, has one row per `output_key`."""
@@ -130,20 +157,9 @@ class UpsertJob(StreamJob):
     output_name: ClassVar[str]
     output_key: ClassVar[tuple[str, ...]]
 
-    def __init__(self, source: Source, landing: str, target: str):
-        super().__init__(source, landing, target)
-        self.output = self._table(self.output_name, *self.output_key)
+    def __init__(self, source: Source, landing: str, target: str, max_batch_bytes: int = MAX_BATCH_BYTES):
+        super().__init__(source, landing, target, max_batch_bytes)
+        self.output = VersionedTable(self.spark, f"{target}/{self.output_name}", self.output_key)
 
     def result(self) -> DataFrame:
         return self.output.read()
-
-    def _table(self, name: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.target}/{name}", key)
-
-    def _on_change(self, totals: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
-        """Pass the rows of a streaming aggregate that each batch changed to `store`.
-
-        The rows hold totals, not increments, so storing them again when a batch is repeated does no harm.
-        """
-        writer = self._writer(totals, self.output_name).outputMode("update")
-        return writer.foreachBatch(lambda changed, _batch: store(changed))

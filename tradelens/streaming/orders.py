@@ -5,27 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelens.functions.codes import has_code
-from tradelens.operators.orders import order_status_mix
+from tradelens.operators.feeds import latest_per_key, rows_with_ids
+from tradelens.operators.orders import status_shares
 from tradelens.sources.schema import ORDER_FEED, ORDER_STATUSES
 from tradelens.streaming.job import UpsertJob
 
 
 class OrderStatusMixStream(UpsertJob):
-    """Tracks each order's status by its latest event, whenever that arrives, and republishes the mix of statuses."""
+    """Tracks each order's status by its latest event, whenever that arrives, and republishes the mix of statuses.
+
+    A batch looks up only its own orders, and moves them from the count of their old status to that of the new one.
+    """
 
     inputs = {ORDER_FEED: "arrived_at"}
     output_name, output_key = "status_mix", ("status",)
 
     def sinks(self) -> list[DataStreamWriter]:
         events = self._stream(ORDER_FEED).dropna(subset=["order_id", "update_ts"])
-        current = (
-            events.where(has_code("status", *ORDER_STATUSES))
-            .groupBy("order_id")
-            .agg(F.max_by(F.upper("status"), F.struct("update_ts", "event_id")).alias("status"))
-        )
-        return [self._on_change(current, self._publish)]
-
-    def _publish(self, changed: DataFrame) -> None:
-        orders = self._table("order_status", "order_id")
-        orders.upsert(changed)
-        self.output.replace(order_status_mix(orders.read()))
+        valid = events.where(has_code("status", *ORDER_STATUSES))
+        states = valid.select("order_id", "update_ts", "event_id", F.upper("status").alias("status"))
+        return [self._writer(states, self.output_name).foreachBatch(self._publish)]
+
+    def _publish(self, events: DataFrame, batch: int) -> None:
+        def latest(states: DataFrame) -> DataFrame:
+            return latest_per_key(states, ["order_id"], F.struct("update_ts", "event_id"))
+
+        known = rows_with_ids(self._earlier_batches("order_states", events, batch), events, "order_id")
+        before = self._working_copy("states_before", latest(known))
+        after = self._add_batch("order_states", latest(events.union(before)).sortWithinPartitions("order_id"), batch)
+        moves = after.selectExpr("status", "1L AS cnt").union(before.selectExpr("status", "-1L AS cnt"))
+        counts = moves.union(self._carried("counts", moves, batch)).groupBy("status").agg(F.sum("cnt").alias("cnt"))
+        self.output.replace(status_shares(self._carry("counts", counts.where("cnt > 0"), batch)))

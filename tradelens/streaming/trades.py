@@ -1,27 +1,38 @@
 """Live versions of the warehouse's trade models.
 
 A trade may come any number of days late and must still correct its own day or user, so these jobs have no watermark.
-The user dimension is opened afresh for every batch, so that users who sign up while a job runs are known to it.
+The dimensions are opened afresh for every batch. A trade whose user or asset is not known yet waits, and counts from
+the first batch in which both are.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tradelens.functions.dates import date_of
 from tradelens.functions.money import total
-from tradelens.operators.activity import activity_of, user_days
+from tradelens.operators.activity import user_days
 from tradelens.operators.feeds import judge_deliveries, loaded_trades, new_trade_ids, rejected_deliveries
+from tradelens.operators.joins import lookup
 from tradelens.operators.layers import ads_revenue_daily, dwd_trade_detail
-from tradelens.sources.parquet import overwrite_parquet
-from tradelens.sources.schema import DIM_ASSET, DIM_USER, FACT_TRADE, TRADE_FEED
+from tradelens.operators.revenue import trade_sums
+from tradelens.sources.event_log import EventLog
+from tradelens.sources.schema import DIM_ASSET, DIM_USER, FACT_TRADE, TRADE_FEED, Table
 from tradelens.streaming.job import StreamJob, UpsertJob
 
 
+def _with_known(rows: DataFrame, assets: DataFrame, users: DataFrame) -> DataFrame:
+    """Add `known`: whether the dimensions have both the row's asset and its user."""
+    marked = lookup(rows, users.selectExpr("user_id", "true AS has_user"), "user_id", "left")
+    marked = lookup(marked, assets.selectExpr("asset_id AS base_asset_id", "true AS listed"), "base_asset_id", "left")
+    return marked.selectExpr(*rows.columns, "(has_user AND listed) IS TRUE AS known")
+
+
 class TradeDetailStream(StreamJob):
     """Validates, deduplicates and enriches the trade feed into the detail layer, and quarantines invalid rows.
 
     Each batch adds a folder of its own to the detail, the quarantine and the list of accepted trade ids. A repeated
-    batch rewrites those folders, so no row is lost or doubled.
+    batch rewrites those folders, so no row is lost or doubled. A trade's deliveries must land in the order of `seq`.
     """
 
     inputs = {TRADE_FEED: "seq"}
@@ -35,38 +46,50 @@ class TradeDetailStream(StreamJob):
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.target}/quarantine").drop("batch")
 
+    def _stage(self, table: Table, rows: DataFrame) -> str:
+        # The files of a large delivery may go to different batches in any order, so each trade stays in one file.
+        return super()._stage(table, rows.repartition(F.coalesce("trade_id", "seq")))
+
     def _append(self, feed: DataFrame, batch: int) -> None:
-        def add_to(table: str, rows: DataFrame) -> DataFrame:
-            return overwrite_parquet(rows, f"{self.target}/{table}/batch={batch}")
-
-        earlier = feed.limit(0)
-        if batch > 0:
-            accepted = self.spark.read.schema("trade_id bigint, batch bigint").parquet(f"{self.target}/accepted")
-            earlier = accepted.where(F.col("batch") < batch)
-        judged = judge_deliveries(feed, add_to("accepted", new_trade_ids(feed, earlier)))
-        add_to("quarantine", rejected_deliveries(judged))
+        new_ids = new_trade_ids(feed, self._earlier_batches("accepted", feed.select("trade_id"), batch))
+        judged = judge_deliveries(feed, self._add_batch("accepted", new_ids.sortWithinPartitions("trade_id"), batch))
+        self._add_batch("quarantine", rejected_deliveries(judged), batch)
+
         assets, users = self.source.read(DIM_ASSET), self.source.read(DIM_USER)
-        add_to("dwd_trade_detail", dwd_trade_detail(loaded_trades(judged), assets, users))
+        new = loaded_trades(judged).where("amount > 0")
+        due = self._working_copy("due", _with_known(new.union(self._carried("waiting", new, batch)), assets, users))
+        self._add_batch("dwd_trade_detail", dwd_trade_detail(due.where("known"), assets, users), batch)
+        self._carry("waiting", due.where("NOT known").drop("known"), batch)
 
 
 class RevenueDailyStream(UpsertJob):
-    """Keeps the daily revenue mart current. Totals are kept per user and day, which makes `dau` exact."""
+    """Keeps the daily revenue mart current from totals per date, user and asset, which make `dau` exact.
+
+    Totals are kept for unknown keys too. A batch refreshes its own dates and those whose keys have become known.
+    """
 
     inputs = {FACT_TRADE: "trade_id"}
     output_name, output_key = "ads_revenue_daily", ("trade_date",)
 
     def sinks(self) -> list[DataStreamWriter]:
-        listed = self.source.assets.select(F.col("asset_id").alias("base_asset_id"))
-        trades = self._stream(FACT_TRADE).where("amount > 0").join(listed, "base_asset_id")
-        return [self._on_change(user_days(activity_of(trades)), self._refresh_days)]
+        trades = self._stream(FACT_TRADE).where("amount > 0").withColumn("trade_date", date_of("ts"))
+        return [self._writer(trades, self.output_name).foreachBatch(self._refresh_days)]
+
+    def _refresh_days(self, trades: DataFrame, batch: int) -> None:
+        key = ["user_id", "base_asset_id", "trade_date"]
+        totals = trades.groupBy(key).agg(*trade_sums()).withColumnRenamed("trades", "trade_cnt")
+        totals = self._working_copy("totals", totals)
+        log = EventLog(f"{self.target}/totals", totals, "trade_date")
+        log.add(totals, batch)
+
+        assets, users = self.source.read(DIM_ASSET), self.source.read(DIM_USER)
+        keys = totals.select(key).union(self._carried("waiting", totals.select(key), batch))
+        due = self._working_copy("due", _with_known(keys, assets, users))
+        self._carry("waiting", due.where("NOT known").select(key).distinct(), batch)
 
-    def _refresh_days(self, changed: DataFrame) -> None:
-        days = self._table("user_days", "user_id", "trade_date")
-        # Unknown users are dropped only now that even the busiest account is down to one row per day.
-        stored = days.upsert(changed.join(self.source.read(DIM_USER), "user_id", "left_semi"))
-        dates = [row.trade_date for row in stored.select("trade_date").distinct().collect()]
-        refreshed = ads_revenue_daily(days.read().where(F.col("trade_date").isin(dates)))
-        self.output.upsert(refreshed)
+        dates = due.where("known").agg(F.collect_set(F.col("trade_date").cast("string"))).first()[0]
+        listed = lookup(log.on(dates), assets.selectExpr("asset_id AS base_asset_id"), "base_asset_id")
+        self.output.upsert(ads_revenue_daily(user_days(listed).join(users.select("user_id"), "user_id")))
 
 
 class RfmMetricsStream(UpsertJob):
@@ -81,4 +104,6 @@ class RfmMetricsStream(UpsertJob):
             .groupBy("user_id")
             .agg(F.max("ts").alias("last_trade_ts"), F.count("*").alias("frequency"), total("fee").alias("monetary"))
         )
-        return [self._on_change(traders, self.output.upsert)]
+        # The changed rows hold totals, not increments, so storing them again in a repeated batch does no harm.
+        writer = self._writer(traders, self.output_name).outputMode("update")
+        return [writer.foreachBatch(lambda changed, _batch: self.output.upsert(changed))]
