@@ -12,7 +12,8 @@ from tests.comparing import run_sql
 from tests.exchange import AS_OF, trade, user
 from tradelens.defaults import FORECAST_CUT
 from tradelens.functions.dates import midnight
-from tradelens.ml import evaluation, features, forecast, preparation
+from tradelens.ml import evaluation, features, forecast, models, preparation
+from tradelens.ml.inputs import model_inputs
 from tradelens.operators.activity import activity_of
 from tradelens.plans.churn import run_churn_models
 from tradelens.queries import churn, segments
@@ -189,6 +190,53 @@ def test_few_distinct_traders_each_form_a_cluster(spark, exchange, fees):
     assert set(clustered.cluster) == set(range(len(set(fees))))
 
 
-def test_an_identifier_is_not_one_hot_encoded(spark):
-    with pytest.raises(ValueError, match="one-hot"):
-        features.one_hot(spark.range(features.MAX_CATEGORIES + 1), F.col("id"), "id")
+def test_ten_thousand_and_one_channels_get_sparse_indicators(spark):
+    numbers = [f"id % 3 AS {name}" for name in features.NUMERIC_FEATURES]
+    channel = "format_string('C%05d', id % 10001) AS reg_channel"
+    users = spark.range(20_002).selectExpr("id AS user_id", channel, "int(id % 10001 % 2) AS churned", *numbers)
+    inputs = model_inputs(users)
+    assert inputs.width == 10_001 and inputs.names([0, 10_010]) == ["kyc_level", "ch_c10000"]
+    assert inputs.long_form(users.limit(2)).where("position >= 10").agg(F.sum("feature_value")).first()[0] == 2
+    scored = models.fit_logistic(users, inputs, max_iterations=5).score(users)
+    assert scored.where(models.prediction("probability") != F.col("churned")).isEmpty()
+
+
+def test_held_out_users_never_affect_the_forest(spark, sample_dir, inputs, tmp_path):
+    scored = by_user(churn.churn_forest(spark, sample_dir))
+    held_out = scored[scored.is_test]
+    assert pairwise_auc(held_out.churned, held_out.probability) >= pairwise_auc(held_out.churned, -inputs.active_days)
+
+    data, is_test = Folder(spark, sample_dir), F.expr(f"user_id IN {tuple(map(int, held_out.index))}")
+    changes = {"kyc_level": 77, "reg_channel": "a channel of held-out users"}
+    changed = {name: F.when(is_test, new).otherwise(F.col(name)) for name, new in changes.items()}
+    data.users.withColumns(changed).write.parquet(f"{tmp_path}/dim_user.parquet")
+    for table in ("fact_trade", "fact_login", "fact_deposit_withdraw"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sample_dir}/{table}.parquet")
+    again = by_user(churn.churn_forest(spark, str(tmp_path)))
+    assert again[~again.is_test].equals(scored[~scored.is_test])
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_a_saved_model_scores_todays_users_like_the_optimum_of_its_day(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    times = {"dim_user": "reg_time", "fact_trade": "ts", "fact_login": "login_ts", "fact_deposit_withdraw": "ts"}
+    # What was known a month ago, moved a month on, has the training features at today's reporting date.
+    for table, time in times.items():
+        known = spark.read.parquet(f"{data_dir}/{table}.parquet").where(F.col(time).cast("date") <= FORECAST_CUT)
+        known.withColumn(time, F.col(time) + (AS_OF - FORECAST_CUT)).write.parquet(f"{tmp_path}/{table}.parquet")
+    then, now = feature_table(str(tmp_path)), feature_table(data_dir)
+    labels = by_user(churn.churn_labels(spark, str(tmp_path))).churned.to_numpy()
+    matrix = np.vstack([then, now[then.columns]])
+    best = newton_probabilities(matrix, np.pad(labels, (0, len(now))), np.arange(len(matrix)) < len(then))
+
+    scored = by_user(churn.churn_batch_scoring(spark, data_dir))
+    assert np.abs(scored.probability - best[len(then) :]).max() < 0.005
+    assert list(scored.index[scored.in_training]) == list(then.index)
+
+
+def test_a_saved_model_without_both_classes_still_knows_its_channels(spark, exchange):
+    users = [user(1), user(2, "06-01 23:59"), user(3, "06-02 00:00", reg_channel="ORGANIC")]
+    users.append(user(4, "06-02 00:00", reg_channel="ads"))
+    scores = churn.churn_batch_scoring(spark, exchange(dim_user=users).location)
+    expected = [(1, True, False), (2, True, False), (3, False, False), (4, False, True)]
+    assert sorted(scores.collect()) == [(*row, None, None) for row in expected]

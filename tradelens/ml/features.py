@@ -27,10 +27,7 @@ NUMERIC_FEATURES = (
     "deposit_usd",
 )
 
-# A column with more values than this is an identifier, and one indicator per value would be a mistake.
-MAX_CATEGORIES = 10_000
-
-# Model inputs by name, in order. They stay expressions, so a channel's text never has to be a valid column name.
+# Numeric model inputs by name, in order.
 Features = Mapping[str, Column]
 
 
@@ -81,25 +78,5 @@ def with_login_baseline(rows: DataFrame, logins: DataFrame, as_of: date, idle_da
     return joined.withColumn("predicted", F.coalesce("predicted", F.lit(1)))
 
 
-def one_hot(rows: DataFrame, category: Column, prefix: str) -> Features:
-    """One 0/1 indicator per value that occurs, in code point order, none dropped."""
-    values = [row[0] for row in rows.select(category).dropna().distinct().take(MAX_CATEGORIES + 1)]
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"cannot one-hot encode more than {MAX_CATEGORIES} values")
-    return {f"{prefix}_{value}": category.eqNullSafe(value).cast("double") for value in sorted(values)}
-
-
 def numeric_inputs() -> Features:
     return {name: F.col(name).cast("double") for name in NUMERIC_FEATURES}
-
-
-def model_inputs(users: DataFrame) -> Features:
-    """What the churn models see: the numeric features, then one indicator per acquisition channel of `users`."""
-    return {**numeric_inputs(), **one_hot(users, F.lower("reg_channel"), "ch")}
-
-
-def feature_matrix(labelled: DataFrame, features: Features) -> DataFrame:
-    """The model's input in long form: one row per user and feature, with the user's label."""
-    cells = labelled.select("*", F.posexplode(F.array(*features.values())).alias("position", "feature_value"))
-    name = F.get(F.lit(list(features)), "position")
-    return cells.select("user_id", "position", name.alias("feature"), "feature_value", LABEL)

@@ -10,6 +10,7 @@ from tradelens.functions.dates import days_until, midnight
 from tradelens.functions.money import or_zero
 from tradelens.functions.stats import signed_log
 from tradelens.ml.features import IDLE_DAYS, LABEL
+from tradelens.ml.inputs import Inputs
 from tradelens.ml.models import fit_logistic
 from tradelens.operators.activity import user_days
 from tradelens.sources.scratch import materialize
@@ -67,5 +68,5 @@ def churn_forecast(
     past = snapshot(users, days, logins, cash, cut - timedelta(days=horizon), horizon)
     present = snapshot(users, days, logins, cash, cut, horizon)
     features = {name: signed_log(or_zero(name).cast("double")) for name in past.drop("user_id", LABEL).columns}
-    model = fit_logistic(materialize(past), features, c=_FORECAST_C)
+    model = fit_logistic(materialize(past), Inputs(features), c=_FORECAST_C)
     return model.score(present).select("user_id", LABEL, "probability")

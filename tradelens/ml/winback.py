@@ -1,10 +1,13 @@
 """Whom to call first: high-fee users who have probably churned."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.stats import signed_log
-from tradelens.ml.features import LABEL, model_inputs, numeric_inputs
+from tradelens.ml.features import LABEL, numeric_inputs
+from tradelens.ml.inputs import model_inputs
 from tradelens.ml.models import fit_logistic, prediction
 from tradelens.operators.quantiles import rank_of_share, with_bands
 from tradelens.operators.ranking import with_rank
@@ -18,7 +21,7 @@ def winback_list(labelled: DataFrame, top_share: float = 0.2) -> DataFrame:
     """
     by_fee = {"fee_band": F.when(F.col("trades") > 0, -F.col("fee"))}
     users = with_bands(labelled, by_fee, "user_id", lambda size: [rank_of_share(size, top_share)])
-    inputs = {**model_inputs(users), **{name: signed_log(value) for name, value in numeric_inputs().items()}}
+    inputs = replace(model_inputs(users), numeric={name: signed_log(value) for name, value in numeric_inputs().items()})
     scored = fit_logistic(users, inputs).score(users.where("fee_band = 1"))
 
     # With a single class nothing can be fitted, and everybody shares that class's label.

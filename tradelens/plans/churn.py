@@ -1,22 +1,26 @@
 """The churn jobs: training and comparing both models, and the win-back list."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.concurrency import run_together
+from tradelens.functions.dates import days_until, midnight
 from tradelens.ml.evaluation import classification_report, roc_auc
-from tradelens.ml.features import LABEL, churn_features, churn_labels, churn_rate, model_inputs
+from tradelens.ml.features import LABEL, churn_features, churn_labels, churn_rate
+from tradelens.ml.inputs import model_inputs
 from tradelens.ml.models import feature_importance, fit_forest, fit_logistic, prediction
 from tradelens.ml.preparation import stratified_split
+from tradelens.ml.saved import model_table, score_users
 from tradelens.ml.winback import winback_list
 from tradelens.operators.activity import trader_totals
 from tradelens.operators.joins import union_all
 from tradelens.plans.publishing import Report, publish_reports
 from tradelens.sources.base import Source
-from tradelens.sources.parquet import overwrite_parquet
+from tradelens.sources.parquet import replace_parquet
+from tradelens.sources.scratch import materialize
 
 MODELS = {"logistic": fit_logistic, "forest": fit_forest}
 
@@ -50,12 +54,13 @@ def run_churn_models(source: Source, target: str, as_of: date) -> dict[str, Data
     """Train both models on one split and publish every user's probabilities, the metrics and the forest's details."""
     spark = source.spark
     users = stratified_split(churn_labels(user_features(source, as_of)))
-    train, inputs = users.where("NOT is_test"), model_inputs(source.users)
+    train = users.where("NOT is_test")
+    inputs = model_inputs(train)
     models = run_together(spark, {name: partial(fit, train, inputs) for name, fit in MODELS.items()})
 
     for name, model in models.items():
         users = model.score(users, name)
-    scores = overwrite_parquet(users.select("user_id", LABEL, "is_test", *MODELS), f"{target}/churn_scores")
+    scores = replace_parquet(users.select("user_id", LABEL, "is_test", *MODELS), f"{target}/churn_scores")
     class_report = classification_report(scores.where("is_test"), prediction("forest"))
     reports = {
         "churn_metrics": Report(lambda: _model_metrics(scores), ["model"], show=True),
@@ -67,4 +72,29 @@ def run_churn_models(source: Source, target: str, as_of: date) -> dict[str, Data
 
 def run_winback(source: Source, target: str, as_of: date) -> DataFrame:
     """Publish the list of high-fee users to win back, and return it as stored."""
-    return overwrite_parquet(winback_list(churn_labels(user_features(source, as_of))), f"{target}/churn_winback_list")
+    return replace_parquet(winback_list(churn_labels(user_features(source, as_of))), f"{target}/churn_winback_list")
+
+
+def train_churn_model(source: Source, model_location: str, as_of: date) -> None:
+    """Fit the logistic model to all users as they stood at the end of `as_of`, and save it as a table."""
+
+    def until_then(rows: DataFrame, time: str) -> DataFrame:
+        return rows.where(F.col(time) < midnight(as_of + timedelta(days=1)))
+
+    users, totals = until_then(source.users, "reg_time"), trader_totals(until_then(source.trades, "ts"))
+    logins, cash = until_then(source.logins, "login_ts"), until_then(source.cash, "ts")
+    train = materialize(churn_labels(churn_features(users, totals, logins, cash, as_of)))
+    replace_parquet(model_table(fit_logistic(train, model_inputs(train)), as_of), model_location)
+
+
+def score_churn(source: Source, model_location: str, target: str, as_of: date) -> DataFrame:
+    """Score every user with a saved model, publish the scores as `<target>/churn_batch_scores` and return them.
+
+    `in_training` tells whether the user had registered by the model's training date.
+    """
+    model = source.spark.read.parquet(model_location)
+    model_age = days_until(as_of, model.agg(F.max("trained_on")).scalar())
+    in_training = F.coalesce(F.col("account_age_days") >= model_age, F.lit(False)).alias("in_training")
+    scored = score_users(model, user_features(source, as_of))
+    scores = scored.select("user_id", in_training, "unseen_channel", "probability", "predicted")
+    return replace_parquet(scores, f"{target}/churn_batch_scores")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tradelens.defaults import FORECAST_CUT, QUARTER_START, REPORTING_DATE
 from tradelens.ml import evaluation, features, forecast, models, preparation
 from tradelens.ml.features import LABEL, NUMERIC_FEATURES
+from tradelens.ml.inputs import model_inputs
 from tradelens.operators.activity import activity_of
-from tradelens.plans.churn import run_churn_models, run_winback, user_features
+from tradelens.plans.churn import run_churn_models, run_winback, score_churn, train_churn_model, user_features
 from tradelens.queries.sql_parts import AS_OF
 from tradelens.sources.parquet import Folder
 from tradelens.sources.scratch import materialize, scratch_path
@@ -55,8 +56,8 @@ CHURN_RATE_SQL = f"SELECT count(*) AS samples, 100 * avg(churned) AS churn_pct F
 
 def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' input in long form: each user's numeric features and one-hot channel indicators."""
-    inputs = features.model_inputs(Folder(spark, data_dir).users)
-    return features.feature_matrix(churn_labels(spark, data_dir), inputs)
+    labelled = materialize(churn_labels(spark, data_dir))
+    return model_inputs(labelled).long_form(labelled)
 
 
 CHURN_FEATURE_MATRIX_SQL = f"""
@@ -99,7 +100,8 @@ FROM (SELECT *, {AS_OF} - account_age_days < DATE '{QUARTER_START}' AS is_train
 
 def _trained(spark: SparkSession, data_dir: str, fit: Callable) -> tuple[models.ChurnModel, DataFrame]:
     users = preparation.stratified_split(churn_labels(spark, data_dir))
-    return fit(users.where("NOT is_test"), features.model_inputs(Folder(spark, data_dir).users)), users
+    train = users.where("NOT is_test")
+    return fit(train, model_inputs(train)), users
 
 
 def _predictions(model: models.ChurnModel, users: DataFrame) -> DataFrame:
@@ -179,6 +181,13 @@ def churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_churn_models(source, scratch_path(spark, "churn"), REPORTING_DATE)["churn_metrics"]
 
 
+def churn_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model trained a month ago, then score today's users with it without fitting anything."""
+    source, folder = Folder(spark, data_dir), scratch_path(spark, "scoring")
+    train_churn_model(source, f"{folder}/model", FORECAST_CUT)
+    return score_churn(source, f"{folder}/model", folder, REPORTING_DATE)
+
+
 def churn_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top fifth of fee payers, with whom to contact first because they have probably churned."""
     return run_winback(Folder(spark, data_dir), scratch_path(spark, "winback"), REPORTING_DATE)
