@@ -55,6 +55,22 @@ def test_upserts_keep_one_row_per_key_through_compaction(spark, pairs, tmp_path)
     assert len(VersionedTable(spark, str(tmp_path), ["id"]).superseded()) == 4
 
 
+def test_small_upserts_leave_a_large_table_alone_and_clear_up_after_themselves(spark, tmp_path):
+    def rows(first, end, salt):
+        return spark.range(first, end, numPartitions=1).selectExpr("id", f"xxhash64(id, {salt}) AS value")
+
+    VersionedTable(spark, str(tmp_path), ["id"]).replace(rows(0, 1, 0))
+    table = VersionedTable(spark, str(tmp_path), ["id"], max_pending=2)
+    table.replace(rows(0, 20_000, 0))
+    for step in range(1, 10):
+        table.upsert(rows(step // 2, step // 2 + 1, step))
+    changed = dict(rows(key, key + 1, 2 * key + 1).first() for key in range(5))
+    assert dict(table.read().collect()) == dict(rows(0, 20_000, 0).collect()) | changed
+    # The first folder was written by another run, so it stays.
+    assert sorted(path.name for path in tmp_path.glob("*-full")) == ["0000000001-full", "0000000002-full"]
+    assert len(list(tmp_path.iterdir())) <= 7
+
+
 def test_an_unfinished_write_stays_invisible(spark, pairs, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])
     table.replace(pairs((1, "old")))
@@ -97,6 +113,31 @@ def test_a_parallel_read_covers_sparse_and_extreme_ids(spark, exchange, times_as
     assert sorted(stored.collect()) == sorted(trades.collect())
 
 
+def test_no_slice_of_skewed_ids_holds_twice_its_share(spark):
+    ids = [-(2**63), *range(-20, 0), *range(2**33, 2**33 + 1900), *(2**power for power in range(34, 63)), None]
+    database = jdbc.embedded_database(spark)
+    jdbc.overwrite_jdbc(spark.createDataFrame([(number,) for number in ids], "id bigint"), database, "skewed")
+    stored = jdbc.read_jdbc_table(spark, database, "skewed", "id")
+    sizes = [row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(ids) and max(sizes) < 2 * len(ids) / database.connections
+
+
+def test_an_append_that_stopped_between_key_ranges_is_completed_by_a_rerun(spark, pairs, monkeypatch):
+    database, rows, execute = jdbc.embedded_database(spark), pairs(*enumerate("abcdefghij")), jdbc._in_one_transaction
+
+    def lose_the_first_range(spark, database, *statements):
+        if "IS NULL" in statements[0]:
+            raise OSError("connection lost")
+        execute(spark, database, *statements)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(jdbc, "_in_one_transaction", lose_the_first_range)
+        jdbc.append_jdbc(rows, database, "log")
+    assert 0 < jdbc.read_jdbc_table(spark, database, "log", "id").count() < 10
+    jdbc.append_jdbc(rows, database, "log")
+    assert sorted(jdbc.read_jdbc_table(spark, database, "log", "id").collect()) == rows.collect()
+
+
 def test_an_overwrite_keeps_all_places_of_a_wide_decimal(spark):
     database = jdbc.embedded_database(spark)
     for rows in ([(1, Decimal(5)), (2, Decimal(6))], [(3, Decimal("1234567890123456789012.00000001"))]):

@@ -1,21 +1,27 @@
 """Reading and writing a relational database over JDBC. Its JDBC jar must be on Spark's classpath."""
 
 import tempfile
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType, TimestampNTZType
 
+from tradelens.concurrency import run_together
 from tradelens.sources.base import Source
-from tradelens.sources.schema import Table
-from tradelens.sources.scratch import is_single_process, unique_name
+from tradelens.sources.schema import SchemaMismatch, Table
+from tradelens.sources.scratch import is_single_process, materialize, unique_name
 
 SETTINGS_PREFIX = "spark.tradelens.jdbc."
 STAGING_ATTEMPTS = 3
 
+_CUTS_PER_QUERY = 48
+
 
 class IncompleteWrite(RuntimeError):
     """A database table does not hold the number of rows that were written to it."""
@@ -26,7 +32,7 @@ class Database:
     """How to reach a database, and what it can take.
 
     `properties` carries credentials and any other JDBC options. `connections` bounds the tasks that use the database
-    at once. The other fields shape the columns of tables that a write has to create.
+    at once. `rename` is its statement for renaming a table. The other fields shape the columns of new tables.
 
     Spark passes zoneless times to JDBC as if they were UTC, so the connection must use UTC as well (for MySQL, add
     `connectionTimeZone=UTC` to the URL). Where it cannot, `times_as_text` stores them in a form that no zone shifts.
@@ -38,6 +44,7 @@ class Database:
     max_precision: int = 38
     text_type: str | None = None
     times_as_text: bool = False
+    rename: str = "ALTER TABLE {} RENAME TO {}"
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -48,7 +55,8 @@ def embedded_database(spark: SparkSession) -> Database:
     settings.putIfAbsent("derby.stream.error.file", f"{tempfile.gettempdir()}/{unique_name('derby')}.log")
     url = f"jdbc:derby:memory:{unique_name('trial')};create=true"
     zone = spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
-    return Database(url, max_precision=31, text_type="VARCHAR(32672)", times_as_text=zone != "Z")
+    dialect = {"max_precision": 31, "text_type": "VARCHAR(32672)", "rename": "RENAME TABLE {} TO {}"}
+    return Database(url, times_as_text=zone != "Z", **dialect)
 
 
 def session_database(spark: SparkSession, url: str | None = None) -> Database:
@@ -73,30 +81,59 @@ def quoted_column(spark: SparkSession, database: Database, name: str) -> str:
     return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(name)
 
 
-def _reader(spark: SparkSession, database: Database) -> DataFrameReader:
-    options = {"url": database.url, "preferTimestampNTZ": "true", "fetchsize": "10000", **database.properties}
-    return spark.read.format("jdbc").options(**options)
+def _read_options(database: Database) -> dict[str, str]:
+    return {"preferTimestampNTZ": "true", "fetchsize": "10000", **database.properties}
 
 
 def read_jdbc_query(spark: SparkSession, database: Database, query: str) -> DataFrame:
     """Have the database run `query`, written in its own dialect, and fetch only the result."""
-    return _reader(spark, database).option("query", query).load()
+    return spark.read.format("jdbc").options(url=database.url, query=query, **_read_options(database)).load()
+
+
+class _IdRange(NamedTuple):
+    low: int
+    high: int
+    rows: int
+
+
+def _id_ranges(spark: SparkSession, database: Database, table: str, column: str, cuts: list[int]) -> list[_IdRange]:
+    """Have the database count the ids up to each cut and beyond the last. Empty ranges are left out."""
+    cases = " ".join(f"WHEN {column} <= {cut} THEN {number}" for number, cut in enumerate(cuts))
+    numbered = f"SELECT {column} AS v, CASE {cases} ELSE -1 END AS part FROM {table} WHERE {column} IS NOT NULL"
+    query = f"SELECT MIN(v) AS lo, MAX(v) AS hi, COUNT(*) AS n FROM ({numbered}) ids GROUP BY part"
+    return sorted(_IdRange(*map(int, row)) for row in read_jdbc_query(spark, database, query).collect())
+
+
+def _slices(spark: SparkSession, database: Database, table: str, split_by: str) -> list[str]:
+    """Conditions that cut a table into a slice per connection, of about equal numbers of rows however its ids lie.
+
+    Ranges with over half a slice's share of the rows are divided until they have less, or hold a single id.
+    """
+    column = quoted_column(spark, database, split_by)
+    ranges = _id_ranges(spark, database, table, column, [0])
+    share = sum(part.rows for part in ranges) / database.connections
+    while crowded := [part for part in ranges if part.rows > share / 2 and part.low < part.high]:
+        fan = max(2, _CUTS_PER_QUERY // len(crowded))
+        inner = {low + (high - low) * step // fan for low, high, _ in crowded for step in range(1, fan + 1)}
+        within = " OR ".join(f"{column} BETWEEN {low} AND {high}" for low, high, _ in crowded)
+        rows = f"(SELECT {column} FROM {table} WHERE {within}) crowded"
+        ranges = sorted({*ranges} - {*crowded} | {*_id_ranges(spark, database, rows, column, sorted(inner))})
+
+    before = accumulate((part.rows for part in ranges), initial=0)
+    ends = list({rows // share: part.high for part, rows in zip(ranges, before)}.values())[:-1]
+    if not ends:
+        return ["1 = 1"]
+    middle = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(ends)]
+    return [f"({column} <= {ends[0]} OR {column} IS NULL)", *middle, f"{column} > {ends[-1]}"]
 
 
 def read_jdbc_table(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
-    """Read a whole table in parallel, one range of the numeric or date column `split_by` per connection.
+    """Read a whole table in parallel, one range of the integer column `split_by` per connection.
 
     The outer ranges are open-ended and the first also takes nulls, so every row is read exactly once.
     """
-    column = quoted_column(spark, database, split_by)
-    bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
-    low, high = read_jdbc_query(spark, database, bounds).first()
-    reader = _reader(spark, database).option("dbtable", table)
-    if low is not None:
-        reader = reader.options(
-            partitionColumn=split_by, lowerBound=str(low), upperBound=str(high), numPartitions=database.connections
-        )
-    return reader.load()
+    slices = _slices(spark, database, table, split_by)
+    return spark.read.jdbc(database.url, table, predicates=slices, properties=_read_options(database))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -141,46 +178,78 @@ def _in_one_transaction(spark: SparkSession, database: Database, *statements: st
             raise
 
 
-def _load(rows: DataFrame, database: Database, table: str, batch_size: int, replace: bool) -> None:
-    """Fill a staging table in parallel, then move its rows into `table` in one transaction.
+@contextmanager
+def _staged(rows: DataFrame, database: Database, table: str, batch_size: int) -> Iterator[str]:
+    """Fill a new table in parallel with rows meant for `table`, and drop whichever has that new name in the end.
 
     A task that is lost just after committing runs again and inserts its rows twice. In a staging table that shows in
-    the row count and can be redone, and readers of `table` never see a part of the load.
+    the row count and can be redone.
     """
     spark, expected, staging = rows.sparkSession, rows.count(), unique_name("staging")
-    columns = ", ".join(quoted_column(spark, database, name) for name in rows.columns)
-    clear = [f"DELETE FROM {table}"] if replace else []
-    insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-    _write(rows.limit(0), database, table, "ignore", batch_size)
     _write(rows.limit(0), database, staging, "error", batch_size)
     try:
         for _ in range(STAGING_ATTEMPTS):
             _write(rows, database, staging, "overwrite", batch_size)
             if _row_count(spark, database, staging) == expected:
-                _in_one_transaction(spark, database, *clear, insert)
-                return
-        raise IncompleteWrite(f"could not stage exactly {expected} rows for {table}, which is unchanged")
+                break
+        else:
+            raise IncompleteWrite(f"could not stage exactly {expected} rows for {table}, which is unchanged")
+        yield staging
     finally:
         _in_one_transaction(spark, database, f"DROP TABLE {staging}")
 
 
+def _prepare(rows: DataFrame, database: Database, table: str, batch_size: int) -> None:
+    """Create the table if need be, and make sure that it has all the columns of `rows`."""
+    _write(rows.limit(0), database, table, "ignore", batch_size)
+    present = read_jdbc_query(rows.sparkSession, database, f"SELECT * FROM {table}").columns
+    for name in rows.columns:
+        if name.lower() not in map(str.lower, present):
+            raise SchemaMismatch(f"{name} is not a column of {table}")
+
+
 def append_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = 5000) -> None:
-    """Append all rows or none, sending them in batches and creating the table if need be."""
-    _load(rows, database, table, batch_size, replace=False)
+    """Append the rows whose key, their first column and an integer, the table lacks. Creates the table if need be.
+
+    Staged rows are moved over in key ranges, each in a transaction of its own. After a stop midway, the same call
+    adds exactly the ranges that are missing.
+    """
+    spark, key = rows.sparkSession, rows.columns[0]
+    _prepare(rows, database, table, batch_size)
+    if rows.isEmpty():
+        return
+    in_reach = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+    present = materialize(read_jdbc_table(spark, database, table, key).select(key).where(in_reach))
+    columns = ", ".join(quoted_column(spark, database, name) for name in rows.columns)
+    with _staged(rows.join(present, key, "left_anti"), database, table, batch_size) as staging:
+        insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE "
+        parts = _slices(spark, database, staging, key)
+        run_together(spark, {part: partial(_in_one_transaction, spark, database, insert + part) for part in parts})
 
 
 def overwrite_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = 5000) -> None:
-    """Replace a table's contents in one step, keeping its indexes and grants, or create it."""
-    _load(rows, database, table, batch_size, replace=True)
+    """Replace a table, or create it, by swapping in a finished staging table. No row is copied twice.
+
+    The new table has no indexes or grants of its own, so grant access to its schema.
+    """
+    _prepare(rows, database, table, batch_size)
+    with _staged(rows, database, table, batch_size) as staging:
+        aside = unique_name("swap")
+        moves = [(table, aside), (staging, table), (aside, staging)]
+        _in_one_transaction(rows.sparkSession, database, *(database.rename.format(*move) for move in moves))
 
 
 class DatabaseSource(Source):
-    """The exchange's tables in a relational database, each read in parallel along its key or its user id."""
+    """The exchange's tables in a relational database, each read in parallel along its key or its user id.
+
+    In the database their names may begin with a `prefix`.
+    """
 
-    def __init__(self, spark: SparkSession, database: Database):
+    def __init__(self, spark: SparkSession, database: Database, prefix: str = ""):
         super().__init__(spark)
         self.database = database
+        self.prefix = prefix
 
     def read(self, table: Table) -> DataFrame:
         split_by = table.key[0] if table.key else "user_id"
-        return conform(read_jdbc_table(self.spark, self.database, table.name, split_by), table.struct)
+        return conform(read_jdbc_table(self.spark, self.database, self.prefix + table.name, split_by), table.struct)
