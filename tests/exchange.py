@@ -166,6 +166,10 @@ def awkward_exchange(seed: int) -> dict[str, list[Row]]:
             [{**with_gaps(any_user(someone())), "change_id": i, "changed_ts": moment()} for i in range(200)]
         ),
         "fill_feed": with_copies([any_fill(i) for i in range(300)]),
+        "experiment_plan": [
+            {"plan_id": i, "experiment": "starter_bonus", "treatment_share": share}
+            for i, share in enumerate(["0.5", "0.25", 50, None, -1])
+        ],
         "experiment_exposure": with_copies(
             [
                 with_gaps({"experiment": name, "user_id": someone(), "arm": rng.choice(arms), "exposed_ts": moment()})

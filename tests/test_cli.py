@@ -25,6 +25,7 @@ def run(spark):
     ("command", "output"),
     [
         (f"load-star-schema --database cli_star --first-day 2026-01-01 {AS_OF}", "dim_date"),
+        ("audit-constraints", "constraint_violations"),
         ("load-trades", "quarantine/fact_trade"),
         ("merge-orders", "fact_order"),
         ("merge-users", "dim_user"),
@@ -62,6 +63,24 @@ def test_scores_travel_from_a_database_to_the_lake_and_back(spark, run, source,
     assert sorted(jdbc.read_jdbc_table(spark, database, "rfm_scores", "user_id").collect()) == in_lake
 
 
+@pytest.mark.parametrize(("command", "trades"), [("build-warehouse", 2), ("nightly --stop-after test", 3)])
+def test_the_warehouse_is_built_from_a_database(spark, run, source, tmp_path, monkeypatch, command, trades):
+    database, name = jdbc.embedded_database(spark), unique_name("cli")
+    monkeypatch.setattr(jdbc, "session_database", lambda _spark, url: {database.url: database}[url])
+    for table in ("fact_trade", "dim_user", "dim_asset", "trade_feed"):
+        jdbc.overwrite_jdbc(source.read(cli.TABLES[table]), database, table)
+    assert run(f"{command} --source {database.url} --target {tmp_path} --database {name} {AS_OF}") == 0
+    assert spark.table(f"{name}_ads.ads_revenue_daily").first().trades == trades
+
+
+def test_a_model_is_trained_by_one_command_and_used_by_another(spark, run, exchange, tmp_path):
+    source = exchange(**DIMENSIONS, fact_trade=[trade(1)])
+    assert run(f"train-churn --source {source.location} --model {tmp_path}/model {AS_OF}") == 0
+    assert run(f"score-churn --source {source.location} --model {tmp_path}/model --target {tmp_path} {AS_OF}") == 0
+    scores = spark.read.parquet(f"{tmp_path}/churn_batch_scores")
+    assert dict(scores.select("user_id", "predicted").collect()) == {1: 0, 2: 1}
+
+
 def test_a_stream_catches_up_and_stops(run, source, tmp_path):
     source.trades.write.parquet(f"{tmp_path}/landing/fact_trade")
     assert run(f"stream rfm-metrics --source {source.location} --landing {tmp_path}/landing --target {tmp_path}") == 0

@@ -8,20 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.defaults import WELCOME_OFFER
-from tradelens.plans import churn, loads, reports, star_schema, warehouse
+from tradelens.plans import audit, churn, loads, reports, star_schema, warehouse
 from tradelens.plans.incremental import IncrementalUserDaily
 from tradelens.plans.nightly import STEPS, NightlyRun
-from tradelens.plans.publishing import CONSOLE_ROWS
+from tradelens.plans.publishing import show
 from tradelens.queries import all_queries
 from tradelens.session import build_session
 from tradelens.sources import jdbc, schema
 from tradelens.sources.base import Source
 from tradelens.sources.catalog import Namespace
-from tradelens.sources.parquet import Folder, overwrite_parquet
+from tradelens.sources.parquet import Folder
 from tradelens.sources.scratch import discard_scratch
 from tradelens.sources.views import sql_over_views
 from tradelens.streaming.deposits import DepositActivationStream
 from tradelens.streaming.fills import HourlyBarStream, TurnoverAlertStream
+from tradelens.streaming.job import MAX_BATCH_BYTES
 from tradelens.streaming.orders import OrderStatusMixStream
 from tradelens.streaming.trades import RevenueDailyStream, RfmMetricsStream, TradeDetailStream
 
@@ -55,6 +56,10 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder in which each input table's files arrive"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute'; by default, catch up and stop"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
+    "--max-rows": {"type": int, "default": 1000, "help": "rows to show without --output; 0 shows all (default: 1000)"},
+    "--max-batch-bytes": {"type": int, "default": MAX_BATCH_BYTES, "help": "bytes of landed files that a batch takes"},
+    "--by-date": {"action": "store_true", "help": "cluster the detail layer's files by date"},
+    "--model": {"required": True, "help": "folder of the saved model"},
     "--table": {"action": "append", "required": True, "choices": TABLES, "help": "table that the SQL reads"},
     "--step": {"action": "append", "nargs": 2, "metavar": ("NAME", "SQL"), "help": "intermediate result to name"},
     "stream": {"choices": STREAMS},
@@ -63,15 +68,11 @@ OPTIONS = {
 }
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(CONSOLE_ROWS, truncate=False)
-
-
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        _show(rows)
+        show(rows, args.max_rows or None)
 
 
 def _files(source: Source) -> Folder:
@@ -84,12 +85,17 @@ def load_star_schema(source: Source, args: argparse.Namespace) -> None:
     """Create the star schema's eight tables and load them."""
     database = Namespace(source.spark, args.database, args.target)
     tables = star_schema.load_star_schema(source, database, args.first_day, args.as_of, args.replace)
-    _show(star_schema.load_summary(tables))
+    show(star_schema.load_summary(tables))
+
+
+def audit_constraints(source: Source, args: argparse.Namespace) -> None:
+    """List the stored rows that break a natural key, an enumeration or a length, and the orphans."""
+    show(audit.audit_constraints(source, args.target).orderBy("table_name", "column_name", "rule"))
 
 
 def load_trades(source: Source, args: argparse.Namespace) -> None:
     """Append the trade feed's new trades to the stored trade table."""
-    _show(loads.load_trade_feed(source.trade_feed, source.trades, args.target).outcomes.groupBy("outcome").count())
+    show(loads.load_trade_feed(source.trade_feed, source.trades, args.target).outcomes.groupBy("outcome").count())
 
 
 def merge_orders(source: Source, args: argparse.Namespace) -> None:
@@ -104,10 +110,10 @@ def merge_users(source: Source, args: argparse.Namespace) -> None:
 
 def build_warehouse(source: Source, args: argparse.Namespace) -> None:
     """Rebuild the four warehouse layers and test them; fails if a data test does."""
-    built = warehouse.Warehouse(source.spark, args.target, args.database)
-    warehouse.build_warehouse(built, source, args.as_of, _files(source).path(schema.FACT_TRADE))
-    report = overwrite_parquet(warehouse.check_warehouse(built), f"{args.target}/quality_report")
-    _show(report)
+    built = warehouse.Warehouse(source.spark, args.target, args.database, args.by_date)
+    warehouse.build_warehouse(built, source, args.as_of)
+    report = warehouse.publish_checks(built, args.target)
+    show(report)
     warehouse.require_open_gate(report)
 
 
@@ -118,7 +124,7 @@ def update_user_daily(source: Source, args: argparse.Namespace) -> None:
 
 def nightly(source: Source, args: argparse.Namespace) -> None:
     """Run or resume the nightly load, build, test, analysis and churn stages."""
-    run = NightlyRun(_files(source), args.target, args.as_of, args.experiment, args.database, args.retry_delay)
+    run = NightlyRun(source, args.target, args.as_of, args.experiment, args.database, args.retry_delay, args.by_date)
     run.run(args.stop_after)
 
 
@@ -149,6 +155,16 @@ def churn_models(source: Source, args: argparse.Namespace) -> None:
     churn.run_churn_models(source, args.target, args.as_of)
 
 
+def train_churn(source: Source, args: argparse.Namespace) -> None:
+    """Train the logistic churn model on what was known at the reporting date, and save it."""
+    churn.train_churn_model(source, args.model, args.as_of)
+
+
+def score_churn(source: Source, args: argparse.Namespace) -> None:
+    """Score every user with a saved churn model."""
+    churn.score_churn(source, args.model, args.target, args.as_of)
+
+
 def winback(source: Source, args: argparse.Namespace) -> None:
     """Publish the list of high-fee users to win back."""
     churn.run_winback(source, args.target, args.as_of)
@@ -156,7 +172,7 @@ def winback(source: Source, args: argparse.Namespace) -> None:
 
 def stream(source: Source, args: argparse.Namespace) -> None:
     """Run a streaming job over the files in a landing folder."""
-    job = STREAMS[args.stream](source, args.landing, args.target)
+    job = STREAMS[args.stream](source, args.landing, args.target, args.max_batch_bytes)
     if args.interval:
         job.start(processingTime=args.interval)
         source.spark.streams.awaitAnyTermination()
@@ -177,21 +193,24 @@ def sql(source: Source, args: argparse.Namespace) -> None:
 
 COMMANDS: dict[Command, tuple[str, ...]] = {
     load_star_schema: ("--target", "--database", "--first-day", "--as-of", "--replace"),
+    audit_constraints: ("--target",),
     load_trades: ("--target",),
     merge_orders: ("--target",),
     merge_users: ("--target",),
-    build_warehouse: ("--target", "--as-of", "--database"),
+    build_warehouse: ("--target", "--as-of", "--database", "--by-date"),
     update_user_daily: ("--target", "--batches"),
-    nightly: ("--target", "--as-of", "--experiment", "--database", "--stop-after", "--retry-delay"),
+    nightly: ("--target", "--as-of", "--experiment", "--database", "--stop-after", "--retry-delay", "--by-date"),
     business_suite: ("--target", "--as-of"),
     analyst_digest: ("--target", "--experiment"),
     growth_report: ("--target", "--as-of", "--experiment"),
     rfm_revenue: ("--target", "--as-of", "--mart-url"),
     churn_models: ("--target", "--as-of"),
+    train_churn: ("--model", "--as-of"),
+    score_churn: ("--model", "--target", "--as-of"),
     winback: ("--target", "--as-of"),
-    stream: ("stream", "--landing", "--target", "--interval"),
-    query: ("query", "--output"),
-    sql: ("statement", "--table", "--step", "--output"),
+    stream: ("stream", "--landing", "--target", "--interval", "--max-batch-bytes"),
+    query: ("query", "--output", "--max-rows"),
+    sql: ("statement", "--table", "--step", "--output", "--max-rows"),
 }
 
 

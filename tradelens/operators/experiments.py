@@ -77,12 +77,24 @@ def two_proportion_ztest(outcomes: DataFrame, by: Sequence[str] = ("experiment",
     )
 
 
-def experiment_readout(tested: DataFrame, alpha: float = 0.05, power: float = 0.8, planned: float = 0.5) -> DataFrame:
+def planned_shares(plans: DataFrame) -> DataFrame:
+    """Each experiment's `planned` share of treatment users, from its last filed plan with a share from 0 to 1."""
+    usable = plans.where(F.col("treatment_share").between(0, 1))
+    return usable.groupBy("experiment").agg(F.max_by("treatment_share", "plan_id").cast("double").alias("planned"))
+
+
+def experiment_readout(
+    tested: DataFrame, plans: DataFrame | None = None, alpha: float = 0.05, power: float = 0.8
+) -> DataFrame:
     """What a `two_proportion_ztest` leaves open: how large the effect may be, and whether the sample can be trusted.
 
     Gives the lift's confidence interval, the `users_per_arm` that would detect a lift of that size with the given
-    `power`, and `split_p_value`, which is tiny if treatment did not get its `planned` share of the users.
+    `power`, and `split_p_value`, which is tiny if treatment did not get its planned share of the users.
+    An experiment without a usable row in `plans` is taken to be meant half and half.
     """
+    planned = F.lit(0.5)
+    if plans is not None:
+        tested, planned = tested.join(planned_shares(plans), "experiment", "left"), F.coalesce("planned", planned)
     z_alpha, z_power = NormalDist().inv_cdf(1 - alpha / 2), NormalDist().inv_cdf(power)
     spread_a, spread_b = F.expr("rate_a * (1 - rate_a)"), F.expr("rate_b * (1 - rate_b)")
     lift_pp, users = F.col("lift_pp"), F.expr("n_a + n_b")
@@ -96,5 +108,6 @@ def experiment_readout(tested: DataFrame, alpha: float = 0.05, power: float = 0.
         (lift_pp - margin_pp).alias("lift_low_pp"),
         (lift_pp + margin_pp).alias("lift_high_pp"),
         F.ceil(ratio((spread_a + spread_b) * (z_alpha + z_power) ** 2, (lift_pp / 100) ** 2)).alias("users_per_arm"),
+        planned.alias("planned_share"),
         F.round(two_sided_p_value(split_z), 4).alias("split_p_value"),
     )

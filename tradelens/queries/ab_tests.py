@@ -67,5 +67,6 @@ SELECT arms.*, round(abs(tail), 4) AS p_value, tail < 0.05 AS significant FROM a
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each experiment: the lift's 95% interval, the sample it would take, and a check for uneven arms."""
-    return experiments.experiment_readout(two_proportion_ztest(spark, data_dir))
+    """For each experiment: the lift's 95% interval, the sample it would take, and whether it kept to its plan."""
+    plans = Folder(spark, data_dir).experiment_plans
+    return experiments.experiment_readout(two_proportion_ztest(spark, data_dir), plans)

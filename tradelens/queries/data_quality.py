@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import layers, quality
 from tradelens.operators.joins import union_all
+from tradelens.plans.audit import audit_constraints
 from tradelens.queries.sql_parts import TRADE_COLUMNS, any_null
 from tradelens.sources import schema
 from tradelens.sources.parquet import Folder
+from tradelens.sources.scratch import scratch_path
 
 UNIQUE_KEYS = (
     (schema.TRADE_FEED, ("trade_id",)),
@@ -161,3 +163,40 @@ SELECT ts::DATE AS trade_date,
        count(*) AS trades, sum(amount) AS gmv, sum(fee) AS fee,
        100 * count(*) / sum(count(*)) OVER (PARTITION BY ts::DATE) AS pct_of_day
 FROM fact_trade GROUP BY 1, 2"""
+
+
+def stored_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each natural key, enumeration and length, and how many are orphans."""
+    return audit_constraints(Folder(spark, data_dir), scratch_path(spark, "audit"))
+
+
+_NO_USER, _NO_ASSET = "{0} NOT IN (SELECT user_id FROM dim_user)", "{0} NOT IN (SELECT asset_id FROM dim_asset)"
+STORED_CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) AS checked_rows,
+               count(*) FILTER (broken) AS violating_rows, violating_rows = 0 OR {rule == "orphan"} AS passed
+        FROM (SELECT {broken.format(column)} AS broken FROM {table})"""
+    for table, column, rule, broken in (
+        ("dim_user", "country", "length", "length({0}) > 4"),
+        ("dim_user", "reg_channel", "length", "length({0}) > 20"),
+        ("dim_user", "referrer_id", "orphan", _NO_USER),
+        ("dim_asset", "symbol", "unique", "count(*) OVER (PARTITION BY strip_accents(lower({0}))) > 1"),
+        ("dim_asset", "symbol", "length", "length({0}) > 16"),
+        ("dim_asset", "asset_name", "length", "length({0}) > 32"),
+        ("dim_asset", "category", "length", "length({0}) > 16"),
+        ("fact_trade", "user_id", "orphan", _NO_USER),
+        ("fact_trade", "base_asset_id", "orphan", _NO_ASSET),
+        ("fact_trade", "symbol", "length", "length({0}) > 20"),
+        ("fact_trade", "side", "enum", "upper({0}) NOT IN ('BUY', 'SELL')"),
+        ("fact_order", "user_id", "orphan", _NO_USER),
+        ("fact_order", "base_asset_id", "orphan", _NO_ASSET),
+        ("fact_order", "side", "enum", "upper({0}) NOT IN ('BUY', 'SELL')"),
+        ("fact_order", "status", "enum", "upper({0}) NOT IN ('FILLED', 'PARTIAL', 'CANCELED', 'OPEN')"),
+        ("fact_deposit_withdraw", "user_id", "orphan", _NO_USER),
+        ("fact_deposit_withdraw", "direction", "enum", "upper({0}) NOT IN ('DEPOSIT', 'WITHDRAW')"),
+        ("fact_deposit_withdraw", "asset_id", "orphan", _NO_ASSET),
+        ("fact_login", "user_id", "orphan", _NO_USER),
+        ("fact_login", "device", "length", "length({0}) > 10"),
+        ("fact_kline", "asset_id,kline_date", "unique", "count(*) OVER (PARTITION BY {0}) > 1"),
+        ("fact_kline", "asset_id", "orphan", _NO_ASSET),
+    )
+)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.defaults import REPORTING_DATE
-from tradelens.operators import activity, estimates, funnel, retention
+from tradelens.operators import activity, estimates, funnel, retention, sessions
 from tradelens.operators.activity import activity_of, trader_totals
 from tradelens.queries.sql_parts import AS_OF, USER_FLAGS, exact_percent, exact_ratio
 from tradelens.sources.parquet import Folder, overwrite_parquet
@@ -206,3 +206,24 @@ SELECT cohort_week, ((monday - cohort_week) // 7)::INT AS week_n, count(DISTINCT
        count(DISTINCT t.user_id) AS active_users, {exact_percent("active_users", "cohort_size")} AS rate
 FROM user_weeks w LEFT JOIN fact_trade t ON t.user_id = w.user_id AND date_trunc('week', ts)::DATE = monday
 GROUP BY cohort_week, monday"""
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's logins, orders, trades and cash movements cut into visits at pauses of over 30 minutes."""
+    data = Folder(spark, data_dir)
+    return sessions.user_sessions(data.logins, data.orders, data.trades, data.cash)
+
+
+USER_SESSIONS_SQL = """
+WITH events AS (
+    SELECT user_id, login_ts AS ts, 'login' AS kind, id, device FROM fact_login
+    UNION ALL BY NAME SELECT user_id, create_ts AS ts, 'order' AS kind FROM fact_order
+    UNION ALL BY NAME SELECT user_id, ts, 'trade' AS kind, fee FROM fact_trade
+    UNION ALL BY NAME SELECT user_id, ts, 'cash' AS kind FROM fact_deposit_withdraw),
+pauses AS (SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE AS paused FROM events),
+numbered AS (SELECT *, count(*) FILTER (paused) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM pauses)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) FILTER (kind = 'login') AS login_cnt,
+       count(*) FILTER (kind = 'order') AS order_cnt, count(*) FILTER (kind = 'trade') AS trade_cnt,
+       count(*) FILTER (kind = 'cash') AS cash_cnt, coalesce(sum(fee), 0) AS fee,
+       first(lower(device) ORDER BY ts, id) FILTER (kind = 'login') AS device
+FROM numbered GROUP BY user_id, visit"""

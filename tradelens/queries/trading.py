@@ -1,8 +1,9 @@
-"""Queries on orders, cash, prices and the calendar."""
+"""Queries on orders, cash, positions, prices and the calendar."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import bars, calendar, cash, orders, pricing
+from tradelens.defaults import REPORTING_DATE
+from tradelens.operators import bars, calendar, cash, orders, positions, pricing
 from tradelens.queries.sql_parts import FEE_RATE, exact_percent, exact_ratio
 from tradelens.sources.parquet import Folder
 
@@ -40,12 +41,13 @@ def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_log(data.trades, data.orders)
 
 
-ORDER_LOG_SQL = """
-SELECT 2 * trade_id AS order_id, 'trade' AS source, trade_id AS source_id, user_id, base_asset_id, side, price, qty,
+# The log without its new ids, whose values are free.
+UNNUMBERED_ORDER_LOG_SQL = """
+SELECT 'trade' AS source, trade_id AS source_id, user_id, base_asset_id, side, price, qty,
        'FILLED' AS status, ts AS create_ts, ts AS update_ts
 FROM fact_trade
 UNION ALL
-SELECT 2 * order_id + 1, 'order', order_id, user_id, base_asset_id, side, price, qty,
+SELECT 'order', order_id, user_id, base_asset_id, side, price, qty,
        upper(status), create_ts, update_ts
 FROM fact_order WHERE upper(status) IN ('CANCELED', 'OPEN')"""
 
@@ -98,7 +100,8 @@ booked AS (
     SELECT fill_id, user_id, base_asset_id, symbol, side, price, {exact_ratio("notional", "price", 8)} AS qty,
            notional AS amount, round(notional * {FEE_RATE}, 8) AS fee, ts
     FROM fills WHERE side IN ('BUY', 'SELL') AND price > 0 AND notional > 0)
-SELECT * FROM booked WHERE qty < 10000000000000000 AND fee < 1000000000000"""
+SELECT * REPLACE (qty::DECIMAL(24, 8) AS qty, fee::DECIMAL(20, 8) AS fee)
+FROM booked WHERE qty < 10000000000000000 AND fee < 1000000000000"""
 
 
 def daily_bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +127,9 @@ DATE_DIMENSION_SQL = """
 SELECT date_id, year(date_id)::INT AS year, month(date_id)::INT AS month, day(date_id)::INT AS day,
        week(date_id)::INT AS week, quarter(date_id)::INT AS quarter, (isodow(date_id) > 5)::INT AS is_weekend
 FROM (SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE AS date_id FROM fact_trade)"""
+
+
+def trader_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who wins and who loses: each trader's position and profit per asset, first in, first out."""
+    data = Folder(spark, data_dir)
+    return positions.trader_pnl(data.trades, positions.mark_prices(data.assets, data.bars, REPORTING_DATE))

@@ -65,3 +65,7 @@ class Source(ABC):
     @cached_property
     def exposures(self) -> DataFrame:
         return self.read(schema.EXPERIMENT_EXPOSURE)
+
+    @cached_property
+    def experiment_plans(self) -> DataFrame:
+        return self.read(schema.EXPERIMENT_PLAN)

@@ -38,7 +38,7 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Field:
-    """A column and the constraints on its values. `choices` are compared in any case."""
+    """A column and the constraints on its values. `choices` match in any case; `refers_to` names a dimension."""
 
     name: str
     dtype: DataType
@@ -46,6 +46,7 @@ class Field:
     default: int | None = None
     max_length: int | None = None
     choices: tuple[str, ...] = ()
+    refers_to: str | None = None
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ DIM_USER = Table(
         Field("country", TEXT, max_length=4),
         Field("kyc_level", INT, default=0),
         Field("reg_channel", TEXT, max_length=20),
-        Field("referrer_id", ID, required=False),
+        Field("referrer_id", ID, required=False, refers_to="dim_user"),
         Field("vip_level", INT, default=0),
     ),
     key=("user_id",),
@@ -127,8 +128,8 @@ FACT_TRADE = Table(
     "fact_trade",
     (
         Field("trade_id", ID),
-        Field("user_id", ID),
-        Field("base_asset_id", ID),
+        Field("user_id", ID, refers_to="dim_user"),
+        Field("base_asset_id", ID, refers_to="dim_asset"),
         Field("symbol", TEXT, max_length=20),
         Field("side", TEXT, choices=SIDES),
         Field("price", PRICE),
@@ -144,8 +145,8 @@ FACT_ORDER = Table(
     "fact_order",
     (
         Field("order_id", ID),
-        Field("user_id", ID),
-        Field("base_asset_id", ID),
+        Field("user_id", ID, refers_to="dim_user"),
+        Field("base_asset_id", ID, refers_to="dim_asset"),
         Field("side", TEXT, choices=SIDES),
         Field("price", PRICE),
         Field("qty", AMOUNT),
@@ -160,9 +161,9 @@ FACT_CASH = Table(
     "fact_deposit_withdraw",
     (
         Field("id", ID),
-        Field("user_id", ID),
+        Field("user_id", ID, refers_to="dim_user"),
         Field("direction", TEXT, choices=DIRECTIONS),
-        Field("asset_id", ID),
+        Field("asset_id", ID, refers_to="dim_asset"),
         Field("amount_usd", AMOUNT),
         Field("ts", TIME),
     ),
@@ -171,7 +172,12 @@ FACT_CASH = Table(
 
 FACT_LOGIN = Table(
     "fact_login",
-    (Field("id", ID), Field("user_id", ID), Field("login_ts", TIME), Field("device", TEXT, max_length=10)),
+    (
+        Field("id", ID),
+        Field("user_id", ID, refers_to="dim_user"),
+        Field("login_ts", TIME),
+        Field("device", TEXT, max_length=10),
+    ),
     key=("id",),
 )
 
@@ -179,7 +185,7 @@ FACT_KLINE = Table(
     "fact_kline",
     (
         Field("id", ID),
-        Field("asset_id", ID),
+        Field("asset_id", ID, refers_to="dim_asset"),
         Field("kline_date", DATE),
         Field("open_price", PRICE),
         Field("high_price", PRICE),
@@ -217,4 +223,10 @@ EXPERIMENT_EXPOSURE = Table(
     (Field("experiment", TEXT), Field("user_id", ID), Field("arm", INT), Field("exposed_ts", TIME)),
 )
 
-FEEDS = (TRADE_FEED, ORDER_FEED, USER_FEED, FILL_FEED, EXPERIMENT_EXPOSURE)
+EXPERIMENT_PLAN = Table(
+    "experiment_plan",
+    (Field("plan_id", ID), Field("experiment", TEXT), Field("treatment_share", PRICE)),
+    key=("plan_id",),
+)
+
+FEEDS = (TRADE_FEED, ORDER_FEED, USER_FEED, FILL_FEED, EXPERIMENT_EXPOSURE, EXPERIMENT_PLAN)
