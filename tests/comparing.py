@@ -20,16 +20,26 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
+# Spark's names for the types that DuckDB calls otherwise.
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "hugeint": "bigint", "timestamp": "timestamp_ntz"}
 
-def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement over the tables in a folder."""
+
+def run_typed_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns with their types, and the rows, of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
         for table in SOURCE_TABLES:
             path = Path(data_dir, f"{table.name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+            if path.exists():
+                connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
-        return list(result.columns), result.fetchall()
+        types = [_SPARK_TYPES.get(name := str(dtype).lower(), name) for dtype in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
+
+
+def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    columns, rows = run_typed_sql(statement, data_dir)
+    return [name for name, _ in columns], rows
 
 
 def _sort_key(row: tuple) -> list[str]:
@@ -52,6 +62,6 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    columns, expected = run_sql(statement, data_dir)
-    assert result.columns == columns
+    columns, expected = run_typed_sql(statement, data_dir)
+    assert result.dtypes == columns
     assert_same_rows(result.collect(), expected)

@@ -55,6 +55,8 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic exchange with about 1,200 users and 15,000 trades."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import QUERIES, STATEMENTS, assert_same_rows, run_sql
+from tests.comparing import QUERIES, STATEMENTS, assert_same_rows, run_typed_sql
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -14,11 +14,11 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def answers(spark, data_dir, request):
-    """The selected queries' columns and rows. Small queries mostly wait for Spark, so several run at a time."""
+    """The selected queries' typed columns and rows. Small queries mostly wait for Spark, so several run at a time."""
 
     def answer(name):
         result = QUERIES[name](spark, data_dir)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -29,7 +29,7 @@ def answers(spark, data_dir, request):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(answers, data_dir, name):
     columns, rows = answers[name].result()
-    expected_columns, expected_rows = run_sql(STATEMENTS[name], data_dir)
+    expected_columns, expected_rows = run_typed_sql(STATEMENTS[name], data_dir)
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
 

@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import QUERIES, STATEMENTS, assert_matches_sql
 from tradelens.concurrency import run_together
+from tradelens.sources.scratch import materialize
 
 # Queries with a step that works differently once a table is too large to broadcast or to sort in one task.
 SIZE_DEPENDENT = {
@@ -19,7 +20,9 @@ SIZE_DEPENDENT = {
         "fee_rate_audit",
         "off_market_trades",
         "price_trades",
+        "stored_constraint_audit",
         "tier_gmv_outliers",
+        "vip_upgrade_effect",
     ),
     "ranks": (
         "churn_roc_auc",
@@ -30,7 +33,7 @@ SIZE_DEPENDENT = {
         "whale_retail_profile",
     ),
     "timelines": ("fee_by_login_device", "round_trip_accounts", "stream_deposit_to_trade", "vip_level_history"),
-    "feeds": ("stream_trade_detail", "trade_feed_load"),
+    "feeds": ("stream_revenue_daily", "stream_trade_detail", "trade_feed_load", "user_daily_incremental"),
     "referrals": ("referral_downline_fees", "referral_roots"),
 }
 
@@ -46,6 +49,33 @@ def plan_of(spark, awkward_dir, configure, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run_by(spark, configure, monkeypatch):
+    """The plans of everything that a function stores or collects on the way, followed by that of its result."""
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    frame, plans = type(spark.range(0)), []
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    for name in ("collect", "count", "toArrow"):
+        monkeypatch.setattr(frame, name, lambda rows, action=getattr(frame, name): action(record(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows, writer=frame.write.fget: writer(record(rows))))
+
+    def run(function, *arguments):
+        record(function(*arguments))
+        return "\n".join(plans)
+
+    return run
+
+
+def windowed_in_one_task(plans):
+    """The inputs of the windows without a partition, apart from those over one row per range."""
+    inputs = re.findall(r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition.*\n(.*)", plans)
+    return [rows for rows in inputs if "HashAggregate(keys=[_range" not in rows]
+
+
 @pytest.mark.parametrize("kind", SIZE_DEPENDENT)
 def test_the_paths_for_large_tables_give_the_same_results(spark, awkward_dir, as_if_large, kind):
     def check(name):
@@ -62,20 +92,49 @@ def test_the_paths_for_large_tables_give_the_same_results(spark, awkward_dir, as
         "fee_by_login_device",
         "fee_concentration",
         "gmv_outliers",
+        "order_log",
         "retention_curve",
         "rfm_segments",
         "round_trip_accounts",
         "stratified_split",
+        "trader_pnl",
+        "user_sessions",
         "vip_level_history",
         "weekly_cohort_matrix",
     ],
 )
-def test_rows_are_neither_paired_up_nor_windowed_in_one_task(plan_of, name):
-    plan = plan_of(name)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-    windowed_in_one_task = re.findall(r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition.*\n(.*)", plan)
-    subtotals_of_ranges = "HashAggregate(keys=[_range"
-    assert all(subtotals_of_ranges in rows for rows in windowed_in_one_task)
+def test_rows_are_neither_paired_up_nor_windowed_in_one_task(spark, awkward_dir, plans_run_by, name):
+    plans = plans_run_by(QUERIES[name], spark, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plans)
+    assert not windowed_in_one_task(plans)
+
+
+def test_a_sort_in_one_task_is_noticed_behind_a_stored_result(spark, plans_run_by):
+    ranked = spark.range(0, 10, numPartitions=2).selectExpr("ntile(5) OVER (ORDER BY -id) AS tile")
+    assert windowed_in_one_task(plans_run_by(materialize, ranked))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ads_revenue_daily",
+        "ads_user_rfm",
+        "channel_fee_curve",
+        "detail_reconciliation",
+        "dws_user_daily",
+        "revenue_dashboard_cube",
+    ],
+)
+def test_trades_are_read_once_and_summed_before_any_shuffle(spark, sample_dir, configure, plans_run_by, name):
+    # Enough for the assets, but not for the users.
+    configure("spark.sql.autoBroadcastJoinThreshold", "2000")
+    before, _ = plans_run_by(QUERIES[name], spark, sample_dir).split("fact_trade.parquet")
+    assert re.search(r"HashAggregate.*partial_", before.rpartition("Exchange hashpartitioning")[2])
+
+
+@pytest.mark.parametrize("name", ["fee_by_login_device", "vip_level_history", "whale_retail_profile"])
+def test_trades_are_read_at_most_twice(spark, awkward_dir, as_if_large, plans_run_by, name):
+    assert plans_run_by(QUERIES[name], spark, awkward_dir).count("fact_trade.parquet") <= 2
 
 
 @pytest.mark.parametrize(
