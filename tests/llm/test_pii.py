@@ -70,6 +70,7 @@ def test_reliabilities_are_recovered_from_votes_alone():
         ("😀 write to jo@mail.example.org or 10.0.0.1", [("email", "jo@mail.example.org"), ("ip", "10.0.0.1")]),
         ("ring +1 (980) 555-6268", [("phone", "+1 (980) 555-6268")]),
         ("phone: (212) 555-0187", [("telephone", "(212) 555-0187")]),
+        ("see 9807915762804490, tracking 9807915762804490", [("account", "9807915762804490")]),
         ("SSN 219-09-9871", [("ssn", "219-09-9871")]),
         ("pay GB82 WEST 1234 5698 7654 32 soon", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("born on 04/11/1987", [("birthdate", "04/11/1987")]),

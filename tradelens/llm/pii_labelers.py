@@ -142,7 +142,7 @@ def check_digits(span: Candidate) -> int:
     if span.kind == "iban":
         code = span.value.replace(" ", "")
         return 1 if int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1 else -1
-    return {"card": 1, "account": -1}.get(span.kind, 0)
+    return int(span.kind == "card")
 
 
 def repetitive(span: Candidate) -> int:
@@ -155,7 +155,7 @@ def repetitive(span: Candidate) -> int:
 
 def listed_start(span: Candidate) -> int:
     if span.kind in ("card", "account"):
-        return 1 if span.value.startswith(CARD_PREFIXES) else -1
+        return int(span.value.startswith(CARD_PREFIXES))
     return int(span.kind == "person" and span.words[0] in GIVEN_NAMES)
 
 
