@@ -49,7 +49,7 @@ def test_many_shards_and_a_hot_line_equal_a_plain_count(spark, monkeypatch, broa
         for number, page in enumerate(pages)
     }
     docs = documents(spark, ["\n".join(page) for page in pages])
-    index = index_lines(docs, lines_per_shard=20)
+    index = index_lines(docs, min_documents=2, lines_per_shard=20).at_least(5)
     assert index.table.count() > 5
     assert by_id(with_lines_deduplicated(docs, index, broadcast_bytes), "text") == expected
 

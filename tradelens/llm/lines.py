@@ -80,6 +80,12 @@ class LineIndex(NamedTuple):
     min_chars: int
     min_documents: int
 
+    def at_least(self, documents: int) -> "LineIndex":
+        """The same arrays, read with a higher threshold on the counts. Nothing is built again."""
+        if documents < self.min_documents:
+            raise ValueError(f"lines of fewer than {self.min_documents} documents were not indexed")
+        return self._replace(min_documents=documents)
+
     def size_bytes(self) -> int:
         return self.table.agg(F.sum(sum(map(F.octet_length, _ARRAYS)))).first()[0] or 0
 
