@@ -1,6 +1,6 @@
 """Running Python over texts in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,13 +16,13 @@ from tradelens.llm.expressions import text_or_empty
 from tradelens.sources.scratch import unique_name
 
 # Working arrays are many times larger than the text they describe, so a batch is handled this much at a time.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
-def chunks(sizes: Iterable[int], chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
-    """Cut consecutive texts into runs of about `chunk_bytes`. A text is never split."""
+def chunks(sizes: Iterable[int]) -> list[slice]:
+    """Cut consecutive texts into runs of about `CHUNK_BYTES`. A text is never split."""
     totals = np.cumsum(np.fromiter(sizes, np.int64))
-    cuts = np.flatnonzero(np.diff(totals // chunk_bytes)) + 1
+    cuts = np.flatnonzero(np.diff(totals // CHUNK_BYTES)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(totals)])]
 
 
@@ -31,9 +31,7 @@ def decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
-def per_chunk(
-    compute: Callable[..., Iterable], result_type: str, *more: ColumnOrName, chunk_bytes: int = CHUNK_BYTES
-) -> Column:
+def per_chunk(compute: Callable[..., Iterable], result_type: str, *more: ColumnOrName) -> Column:
     """A column computed from `text`, many rows at a time.
 
     `compute` gets a list of UTF-8 texts, null as empty, and a list for each of `more`. It returns a value per text.
@@ -41,10 +39,11 @@ def per_chunk(
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = chunks(pc.binary_length(columns[0]).to_numpy(), chunk_bytes)
-        results = (compute(*(column[part].to_pylist() for column in columns)) for part in parts)
-        return pa.concat_arrays([pa.array(list(result), arrow_type) for result in results])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in chunks(pc.binary_length(columns[0]).to_numpy()):
+                yield pa.array(list(compute(*(column[part].to_pylist() for column in columns))), arrow_type)
 
     return F.arrow_udf(run, spark_type)(text_or_empty().cast("binary"), *more)
 

@@ -60,8 +60,8 @@ class CirculantMinHash:
         """Coordinate k is the least value of the second permutation, shifted by k, at the places given by the first."""
         if self.scatter is None:
             random, size = np.random.default_rng(self.settings.seed), len(self.band_weights)
-            self.scatter, ring = (random.permutation(1 << self.settings.universe_bits).astype(np.int32) for _ in "12")
-            self.shifts = sliding_window_view(np.concatenate([ring, ring[: size - 1]]), size)
+            self.scatter = random.permutation(np.arange(1 << self.settings.universe_bits, dtype=np.int32))
+            self.shifts = sliding_window_view(np.pad(random.permutation(self.scatter), (0, size - 1), "wrap"), size)
         places = self.scatter[shingles.view(np.uint64) >> (64 - self.settings.universe_bits)]
         steps = range(0, len(places), _SHINGLES_PER_STEP)
         return np.min([self.shifts[places[at : at + _SHINGLES_PER_STEP]].min(axis=0) for at in steps], axis=0)

@@ -20,8 +20,6 @@ from tradelens.sources.scratch import materialize
 
 WINDOW = 1024
 
-# The more text is encoded at once, the more of its words are repeats.
-_CHUNK_BYTES = 24 << 20
 _PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
 _SLOTS = pa.schema(dict.fromkeys(["slot_length", "first_rank", "last_rank", "first_sequence", "offset"], pa.int64()))
 
@@ -41,7 +39,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
             starts = range(0, total, window)
             yield [(at, min(window, total - at), total, ids[at * width : (at + window) * width]) for at in starts]
 
-    return docs.select(doc_id(), F.inline(per_chunk(cut, _PIECES, chunk_bytes=_CHUNK_BYTES)))
+    return docs.select(doc_id(), F.inline(per_chunk(cut, _PIECES)))
 
 
 def _slots(recipes: list[Recipe]) -> pa.Table:

@@ -123,7 +123,7 @@ def train(sample: Sample, dimensions: int = 8, max_subwords: int = 20_000, seed:
     if len(set(sample.labels)) < 2:
         return ToxicityModel(np.empty(0, np.uint64), np.empty((0, dimensions)), output, bias)
 
-    parts = chunks(2 * len(text) for text in sample.texts)
+    parts = chunks(map(len, sample.texts))
     uses = pd.concat(_uses(sample.texts[part], toxic[part]) for part in parts).groupby(level=0).sum()
     lift = _telling_subwords(uses, max_subwords)
     known = lift.index.to_numpy(np.uint64)
