@@ -115,9 +115,10 @@ def _merged(intervals: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _without_passages(text: bytes, matches: list[dict] | None) -> tuple[str, int, int, int, list[tuple[int, int]]]:
-    repeats = _merged([(match["start"], match["end"]) for match in matches or ()])
-    cuts = _merged([(match["start"], match["end"]) for match in matches or () if match["later"]])
+def _without_passages(text: bytes, own_hash: int, matches: list[dict] | None) -> tuple[str, int, int, int, list]:
+    own = [match for match in matches or () if match["text_hash"] == own_hash]
+    repeats = _merged([(match["start"], match["end"]) for match in own])
+    cuts = _merged([(match["start"], match["end"]) for match in own if match["later"]])
     kept = text
     if cuts:
         offsets = [*(word.start() for word in _WORD.finditer(text)), len(text)]
@@ -129,7 +130,7 @@ def _without_passages(text: bytes, matches: list[dict] | None) -> tuple[str, int
 
 def _sorted_matches(holders: DataFrame, anchors: _Anchors, sorts: int) -> DataFrame:
     cut = per_text(anchors.suffixes, "array<struct<seed: long, position: int, context: binary>>", "doc_id", "sorted")
-    suffixes = holders.where(F.size("sorted") > 0).select("doc_id", text_hash(), F.inline(cut))
+    suffixes = holders.where(F.size("sorted") > 0).select(doc_id(), text_hash(), F.inline(cut))
     dealt = suffixes.withColumn("sort", F.pmod(F.xxhash64("seed"), F.lit(sorts)))
     return dealt.groupBy("sort").applyInArrow(lambda table: anchors.matches(table), _MATCHES)
 
@@ -139,8 +140,11 @@ def _counted_matches(holders: DataFrame, anchors: _Anchors) -> DataFrame:
     passages = materialize(holders.where(F.size("counted") > 0).select("doc_id", text_hash(), F.inline(cut)))
     spread = passages.groupBy("passage").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
     found = lookup(passages, materialize(spread.where("smallest < largest")), "passage")
-    end, later = F.col("start") + anchors.min_words, F.col("smallest") < F.col("doc_id")
-    return found.select("doc_id", "text_hash", "start", end.alias("end"), later.alias("later"))
+    # Passages that start within one passage's length of each other overlap, so they are reported as one.
+    later, stretch = F.col("smallest") < F.col("doc_id"), F.floor(F.col("start") / anchors.min_words)
+    overlapping = found.groupBy("doc_id", "text_hash", later.alias("later"), stretch.alias("stretch"))
+    merged = overlapping.agg(F.min("start").alias("start"), (F.max("start") + anchors.min_words).alias("end"))
+    return materialize(merged.drop("stretch"))
 
 
 def with_passages_deduplicated(docs: DataFrame, min_words: int = 50, max_sorted_copies: int = 2_000) -> DataFrame:
@@ -160,17 +164,18 @@ def with_passages_deduplicated(docs: DataFrame, min_words: int = 50, max_sorted_
     suffixes, most_copies = shared.agg(F.sum("copies"), F.max("copies")).first()
 
     hot = F.col("copies") > max_sorted_copies
-    wanted = lookup(seeds, shared, "seed").groupBy("doc_id").agg(
+    wanted = lookup(seeds, shared, "seed", fact_count="copies").groupBy("doc_id").agg(
         F.collect_set(F.when(~hot, F.col("seed"))).alias("sorted"),
         F.collect_set(F.when(hot, F.col("seed"))).alias("counted"),
     )
     wanted = materialize(wanted)
     sorts = max((suffixes or 0) // _SUFFIXES_PER_SORT, 4 * shuffle_partitions(docs.sparkSession))
-    matches = _sorted_matches(texts.join(wanted, "doc_id"), anchors, sorts)
+    # This join and the last one have the same key, so Spark can shuffle the texts once for both.
+    matches = _sorted_matches(attach(docs.select("doc_id", "text"), wanted, "inner"), anchors, sorts)
     if (most_copies or 0) > max_sorted_copies:
         crowded = materialize(wanted.where(F.size("counted") > 0).drop("sorted"))
         matches = matches.unionByName(_counted_matches(texts.join(crowded, "doc_id"), anchors))
 
     name = unique_name("matches")
-    found = matches.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end", "later")).alias(name))
-    return with_fields(attach(docs, found), per_text(_without_passages, _RESULT, name)).drop(name)
+    found = matches.groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "start", "end", "later")).alias(name))
+    return with_fields(attach(docs, found), per_text(_without_passages, _RESULT, text_hash(), name)).drop(name)

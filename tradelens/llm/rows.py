@@ -8,8 +8,8 @@ from tradelens.sources.scratch import unique_name
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join findings that have one row per `doc_id` and `text_hash`. Null and repeated ids find their own."""
-    their_id, their_text = unique_name("doc_id"), unique_name("text_hash")
-    keyed = findings.withColumnsRenamed({"doc_id": their_id, "text_hash": their_text})
-    same = doc_id().eqNullSafe(F.col(their_id)) & (text_hash() == F.col(their_text))
-    return docs.join(keyed, same, how).drop(their_id, their_text)
+    """Join findings that have one row per `doc_id`, or per `doc_id` and `text_hash`. Null ids find their own."""
+    keys = {name: key for name, key in (("doc_id", doc_id()), ("text_hash", text_hash())) if name in findings.columns}
+    theirs = {name: unique_name(name) for name in keys}
+    same = [key.eqNullSafe(F.col(theirs[name])) for name, key in keys.items()]
+    return docs.join(findings.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
