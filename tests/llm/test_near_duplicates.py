@@ -54,14 +54,28 @@ def test_the_threshold_is_exact(spark):
     assert found_groups(spark, texts) == {0: (100, 0), 1: (75, 0), 2: (101, 2), 3: (75, 3)}
 
 
-def test_one_bucket_that_holds_everything_loses_no_link_and_pairs_few(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirmed
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose full sets were compared, step by step."""
+    counts, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_a_family_without_a_centre_is_joined_without_comparing_all_its_pairs(spark, compared, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_MEETINGS_WORTH_A_PASS", 0)
+    draw, template = random.Random(2), prose("template", 100)
+    texts = [reworded(template, *draw.sample(range(5, 95), 2), mark=copy) for copy in range(1200)]
+    assert found_groups(spark, texts) == brute_force(texts)
+    assert sum(compared) < len(texts) ** 2 / 10
+
+
+def test_one_bucket_that_holds_everything_loses_no_link_and_pairs_few(spark, compared):
     originals = [f"{prose('header', 40)} {prose(page, 60)}" for page in range(150)]
     texts = originals + [reworded(text, 70, mark=page) for page, text in enumerate(originals)]
     assert found_groups(spark, texts, Settings(bands=1, band_width=1, universe_bits=1)) == brute_force(texts)
@@ -80,7 +94,8 @@ def test_signatures_are_circular_shifts_that_agree_as_often_as_the_sets_overlap(
     assert np.mean(agreeing) == pytest.approx(0.6, abs=0.02)
 
 
-def test_components_of_long_paths_and_stars(spark):
+def test_components_of_long_paths_and_stars(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path = random.Random(1).sample(range(300), 200)
     links = [*itertools.pairwise(path[:120]), *((path[120], leaf) for leaf in path[120:]), (path[0], path[1])]
     roots = dict(smallest_reachable(table(spark, links, one=pa.int64(), other=pa.int64())).collect())

@@ -1,40 +1,60 @@
 """Connected components of a graph of any size."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.operators.joins import lookup
 from tradelens.sources.scratch import materialize
 
+_BATCHES_AT_ONCE = 50
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links at hand by one from each node to the smallest id that they connect it with."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(some).columns])
+        ids, places = np.unique(ends, return_inverse=True)
+        root = np.arange(len(ids))
+        while np.not_equal(*(linked := root[places].reshape(2, -1))).any():
+            np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        below = ids[root] != ids
+        yield pa.record_batch({"node": ids[below], "parent": ids[root][below]})
+
 
-def _downward(links: DataFrame, one: str, other: str, *more: str) -> DataFrame:
-    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-    return links.where(F.col(one) != F.col(other)).select(*ends, *more)
+def _contracted(links: DataFrame) -> DataFrame:
+    """Stored links from a `node` to a smaller `parent` that connect the same ids as the given ones."""
+    one, other = links.columns
+    ordered = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    return materialize(ordered.distinct().mapInArrow(_stars, "node long, parent long"))
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For links given as two columns of ids, return `node` and `root`, the smallest id connected to it.
+    """For links given as two columns of long ids, return `node` and `root`, the smallest id connected to it.
 
     A root has no row of its own. In each pass a node adopts its smallest neighbour, then skips to that one's choice,
-    and hands its other links on (Liu and Tarjan, 2019). Paths halve from pass to pass, and hubs are salted.
+    and hands its other links on (Liu and Tarjan, 2019). Paths halve from pass to pass, and hubs are salted. Between
+    passes, each task also joins up the links that it happens to hold.
     """
-    edges = materialize(_downward(links, *links.columns))
+    edges = _contracted(links)
     while True:
-        choices = materialize(edges.groupBy("node").agg(F.min("parent").alias("choice")))
-        above = choices.select(F.col("node").alias("parent"), F.col("choice").alias("above"))
-        seen = lookup(lookup(edges, choices, "node"), above, "parent", "left")
-        chosen = F.col("parent") == F.col("choice")
-        moved = seen.select(
-            F.when(chosen, F.col("node")).otherwise(F.col("choice")).alias("one"),
-            F.coalesce("above", "parent").alias("other"),
-            (~chosen | F.col("above").isNotNull()).alias("moved"),
-        )
-        if moved.where("moved").isEmpty():
-            return choices.withColumnRenamed("choice", "root")
-        edges = materialize(_downward(moved, "one", "other").distinct())
-
-
-def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
-    """Add as `name` the root of the id in column `node`, which is the id itself unless `roots` lists another."""
-    found = lookup(rows, roots.select(F.col("node").alias(node), "root"), node, "left")
-    return found.withColumn(name, F.coalesce("root", node)).drop("root")
+        ends = edges.unionByName(edges.select(F.col("parent").alias("node")), allowMissingColumns=True)
+        nodes = materialize(ends.groupBy("node").agg(F.min("parent").alias("choice"), F.count("*").alias("degree")))
+        if nodes.where("choice IS NOT NULL AND degree > 1").isEmpty():
+            return edges.withColumnRenamed("parent", "root")
+        above = nodes.selectExpr("node AS parent", "coalesce(choice, node) AS above", "degree")
+        seen = lookup(edges, nodes, "node", fact_count="degree").drop("degree")
+        seen = lookup(seen, above, "parent", fact_count="degree")
+        edges = _contracted(seen.selectExpr("if(parent = choice, node, choice) AS moving", "above"))
+
+
+def with_root(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
+    """Add as `name` the root of each row's `node`, which is the node itself unless `roots` lists another."""
+    found = rows.join(roots.select("node", "root"), "node", "left")
+    return found.withColumn(name, F.coalesce("root", "node")).drop("root")

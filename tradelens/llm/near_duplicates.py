@@ -27,6 +27,8 @@ from tradelens.operators.joins import lookup
 from tradelens.sources.scratch import materialize, unique_name
 
 _SHINGLES_PER_STEP = 2048
+# How many outsiders a set meets per key at first, unless so few meetings in all would not be worth a pass.
+_FIRST_PARTNERS, _MEETINGS_WORTH_A_PASS = 16, 5_000_000
 
 
 class Settings(NamedTuple):
@@ -76,14 +78,14 @@ class CirculantMinHash:
         return len(shingles), xxh3_128_digest(shingles.tobytes()), buckets.view(np.int64)
 
 
-def _spokes(nodes: DataFrame) -> DataFrame:
-    """Pair each member of a shared bucket with its hub: the most typical member, whose buckets are fullest."""
+def _with_hubs(nodes: DataFrame) -> DataFrame:
+    """Each `node` of a shared `bucket` with the bucket's `hub`: its most typical member, whose buckets are fullest."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    reach = F.sum("count").over(Window.partitionBy("node"))
-    members = materialize(lookup(entries, shared, "bucket").select("bucket", "node", reach.alias("reach")))
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("hub"))
-    return lookup(members, materialize(hubs), "bucket").where("node != hub").select("bucket", "node", "hub")
+    reach = F.sum("count").over(Window.partitionBy("node")).alias("reach")
+    members = materialize(lookup(entries, shared, "bucket", fact_count="count").select("bucket", "node", reach))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"), F.count("*").alias("count"))
+    return lookup(members, materialize(hubs), "bucket", fact_count="count").select("bucket", "node", "hub")
 
 
 def _enough_overlap(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -92,11 +94,11 @@ def _enough_overlap(overlap: Column, size: Column, other_size: Column, percent:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the stored pairs of `node` and `other` whose full sets are similar enough."""
+    """Those of the pairs of `node` and `other` whose full sets are similar enough."""
     others = sets.select(F.col("node").alias("other"), F.col("shingles").alias("others"))
     both = lookup(pairs, others, "other").join(sets, "node")
     overlap = F.size(F.array_intersect("shingles", "others"))
-    return both.where(_enough_overlap(overlap, F.size("shingles"), F.size("others"), percent)).select("node", "other")
+    return both.where(_enough_overlap(overlap, F.size("shingles"), F.size("others"), percent)).select(pairs.columns)
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -106,48 +108,75 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     shingle so early in this order that `percent` of each is still to come.
     """
     held = sets.withColumns({"size": F.size("shingles"), "key": F.explode("shingles")}).drop("shingles")
-    spread = held.groupBy("key").agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("crosses"))
-    crossing = lookup(held, materialize(spread.where("crosses").drop("crosses")), "key")
+    spread = held.groupBy("key").agg(
+        F.count("*").alias("holders"),
+        F.min("size").alias("smallest"),
+        (F.min("group") < F.max("group")).alias("crosses"),
+    )
+    crossing = lookup(held, materialize(spread.where("crosses")), "key", fact_count="holders")
     commonest_first = Window.partitionBy("node", "text_hash").orderBy(F.desc("holders"), F.desc("key"))
     placed = crossing.withColumn("left", F.row_number().over(commonest_first).cast("long"))
-    return placed.where(100 * F.col("left") >= percent * F.col("size").cast("long")).drop("text_hash", "holders")
+    early = 100 * F.col("left") >= percent * F.col("size").cast("long")
+    hopeful = _enough_overlap(F.col("left"), F.col("size"), F.col("smallest"), percent)
+    return placed.where(early & hopeful).select("key", "node", "group", "size", "left")
 
 
-def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of `node` and `other` from different groups, among them every pair that is similar enough."""
-    prefixes = materialize(_prefixes(sets, percent))
-    by_group = prefixes.groupBy("key", "group").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-    lists = by_group.groupBy("key").agg(
-        F.max(F.struct("members", "group"))["group"].alias("largest"), F.min("size").alias("smallest")
-    )
-    hopeful = _enough_overlap(F.col("left"), F.col("size"), F.col("smallest"), percent)
-    live = materialize(lookup(prefixes, materialize(lists), "key").where(hopeful))
+def _prefix_pairs(listed: DataFrame, partners: int, percent: int) -> DataFrame:
+    """Pairs of `node` and `other` from different groups. Under each key a set meets about `partners` outsiders."""
+    cell = F.pmod(F.xxhash64("node", "key", F.lit(partners)), F.ceil(F.col("outsiders") / partners))
+    dealt = listed.withColumn("cell", cell)
     # Of two groups at least one is not the key's largest, so members of that one need never meet each other.
-    outsiders = live.where("group != largest").select("key", F.struct("node", "group", "size", "left").alias("other"))
+    outsiders = dealt.where("group != largest").selectExpr("key", "cell", "struct(node, group, size, left) AS other")
     possible = _enough_overlap(F.least("left", "other.left"), F.col("size"), F.col("other.size"), percent)
     once = (F.col("group") == F.col("largest")) | (F.col("group") < F.col("other.group"))
-    met = lookup(live, outsiders, "key").where(once & possible)
+    met = lookup(dealt, materialize(outsiders), ["key", "cell"]).where(once & possible)
     return met.select("node", F.col("other.node").alias("other")).distinct()
 
 
+def _settled(prefixes: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """The root of each node, by the given links and all further ones between the groups in `prefixes`.
+
+    Each pass lets a set meet more outsiders, and the last one all. A family that is linked only here and there has
+    grown together by then, and members of one group are never compared.
+    """
+    prefixes = materialize(prefixes)
+    partners = max(_FIRST_PARTNERS, _MEETINGS_WORTH_A_PASS // max(prefixes.count(), 1))
+    while True:
+        lists = prefixes.groupBy("key", "group").count().groupBy("key").agg(
+            F.max(F.struct("count", "group"))["group"].alias("largest"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+        )
+        lists = materialize(lists.where("outsiders > 0"))
+        most_outsiders = lists.agg(F.max("outsiders")).first()[0] or 0
+        if most_outsiders:
+            pairs = materialize(_prefix_pairs(lookup(prefixes, lists, "key"), partners, percent))
+            links = links.union(_confirmed(pairs, sets, percent))
+        roots = smallest_reachable(links)
+        if most_outsiders <= partners:
+            return roots
+        prefixes, links, partners = materialize(with_root(prefixes, roots, "group")), roots, 4 * partners
+
+
 def _roots(docs: DataFrame, nodes: DataFrame, hasher: CirculantMinHash) -> DataFrame:
     """The smallest node reachable from each linked node."""
     percent = hasher.settings.percent
-    spokes = materialize(_spokes(nodes))
-    pairs = materialize(spokes.select("node", F.col("hub").alias("other")).distinct())
-    involved = materialize(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
-    texts = docs.select(doc_id().alias("node"), "text").join(involved, "node", "left_semi")
+    members = materialize(_with_hubs(nodes))
+    involved = materialize(members.groupBy("node").agg(F.collect_set("hub").alias("hubs")))
+    texts = docs.select(doc_id().alias("node"), "text").join(involved.select("node"), "node", "left_semi")
     shingles = per_text(hasher.shingles, "array<long>").alias("shingles")
     sets = materialize(texts.distinct().select("node", text_hash(), shingles))
-    roots = smallest_reachable(_confirmed(pairs, sets, percent))
 
-    grouped = materialize(with_root(spokes, roots, "node", "group"))
-    mixed = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-    unsettled = lookup(grouped, materialize(mixed), "bucket").select("node", "group").distinct()
-    further = materialize(_prefix_pairs(sets.join(materialize(unsettled), "node"), percent))
-    if further.isEmpty():
-        return roots
-    return smallest_reachable(_confirmed(further, sets, percent).union(roots))
+    spokes = involved.select("node", F.explode("hubs").alias("hub")).withColumn("other", F.col("hub.node"))
+    confirmed = _confirmed(spokes.where("node != other"), sets, percent).groupBy("node")
+    linked = materialize(confirmed.agg(F.collect_set("other").alias("hubs"), F.max("hub")["node"].alias("root")))
+
+    # Nodes that are linked to the same hub are known to belong together.
+    grouped = materialize(with_root(members.where("node != hub.node").drop("hub"), linked, "group"))
+    mixed = (F.min("group") < F.max("group")).alias("mixed")
+    mixing = grouped.groupBy("bucket").agg(mixed, F.count("*").alias("count"))
+    unsettled = lookup(grouped, materialize(mixing.where("mixed")), "bucket", fact_count="count")
+    prefixes = _prefixes(sets.join(materialize(unsettled.select("node", "group").distinct()), "node"), percent)
+    return _settled(prefixes, sets, linked.select("node", F.explode("hubs")), percent)
 
 
 def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -164,11 +193,13 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     summary = per_text(hasher.summary, "struct<n_shingles: long, digest: binary, buckets: array<long>>")
     signed = materialize(docs.select(doc_id(), text_hash(), summary.alias("s")).select("doc_id", "text_hash", "s.*"))
     usable = signed.dropna(subset=["doc_id", "digest"])
-    distinct = usable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
+    distinct = usable.groupBy("digest").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+    )
     nodes = materialize(distinct)
 
-    groups = materialize(with_root(nodes.drop("buckets"), _roots(docs, nodes, hasher), "node", "group"))
-    placed = lookup(signed.drop("buckets"), groups, "digest", "left")
+    groups = materialize(with_root(nodes.drop("buckets"), _roots(docs, nodes, hasher), "group"))
+    placed = lookup(signed.drop("buckets"), groups, "digest", "left", fact_count="copies")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
     return placed.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
 
@@ -177,10 +208,10 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     """Keep, with all its columns, one row of each group: one with the smallest id. Rows without an id all stay."""
     groups = find_near_duplicates(docs, settings).where(F.col("doc_id").isNotNull())
     first = unique_name("first")
-    verdicts = groups.groupBy("doc_id", "text_hash").agg(
+    judged = groups.groupBy("doc_id", "text_hash").agg(
         F.every(F.col("doc_id") == F.col("component_id")).alias(first), F.count("*").alias("copies")
     )
-    exceptions = materialize(verdicts.where(~F.col(first) | (F.col("copies") > 1)).drop("copies"))
+    exceptions = materialize(judged.where(~F.col(first) | (F.col("copies") > 1)).drop("copies"))
     single = attach(docs, exceptions, "left_anti")
     repeated = exceptions.where(F.col(first))
     if repeated.isEmpty():
