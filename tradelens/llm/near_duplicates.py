@@ -139,18 +139,21 @@ def _settled(prefixes: DataFrame, sets: DataFrame, links: DataFrame, percent: in
     Each pass lets a set meet more outsiders, and the last one all. A family that is linked only here and there has
     grown together by then, and members of one group are never compared.
     """
-    prefixes = materialize(prefixes)
-    partners = max(_FIRST_PARTNERS, _MEETINGS_WORTH_A_PASS // max(prefixes.count(), 1))
+    prefixes, partners = materialize(prefixes), _FIRST_PARTNERS
     while True:
         lists = prefixes.groupBy("key", "group").count().groupBy("key").agg(
             F.max(F.struct("count", "group"))["group"].alias("largest"),
+            F.sum("count").cast("double").alias("listed"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
         lists = materialize(lists.where("outsiders > 0"))
-        most_outsiders = lists.agg(F.max("outsiders")).first()[0] or 0
-        if most_outsiders:
-            pairs = materialize(_prefix_pairs(lookup(prefixes, lists, "key"), partners, percent))
-            links = links.union(_confirmed(pairs, sets, percent))
+        most_outsiders, meetings = lists.agg(F.max("outsiders"), F.expr("sum(outsiders * listed)")).first()
+        if most_outsiders is None:
+            return smallest_reachable(links)
+        partners = partners if meetings > _MEETINGS_WORTH_A_PASS else most_outsiders
+        pairs = materialize(_prefix_pairs(lookup(prefixes, lists, "key", fact_count="listed"), partners, percent))
+        paired = sets.join(pairs.select("node").union(pairs.select("other")), "node", "left_semi")
+        links = links.union(_confirmed(pairs, paired, percent))
         roots = smallest_reachable(links)
         if most_outsiders <= partners:
             return roots
