@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, TWICE, by_id, documents, odd_documents, prose, table
-from tradelens.llm.passages import with_passages_deduplicated
+from tradelens.llm.passages import _Anchors, with_passages_deduplicated
 
 
 def brute_force(texts, size):
@@ -49,6 +49,11 @@ def test_equals_brute_force_on_a_vocabulary_of_two(spark, as_if_large, size):
     assert list(found(spark, texts, size, 10_000)) == list(brute_force(texts, size))
 
 
+def test_a_text_that_repeats_one_word_sends_few_suffixes_to_the_sort():
+    anchors, text = _Anchors(50), b"la " * 30_000
+    assert len(anchors.suffixes(text, 1, anchors.seeds(text))) <= 51
+
+
 def test_the_rest_of_a_text_is_untouched(spark):
     passage = prose("shared", 50)
     texts = [f"first {passage}", f" é\t one\n{passage.replace(' ', chr(10))}  two\n", passage.upper()]

@@ -31,6 +31,7 @@ _WINDOWS_PER_STEP = 1 << 16
 _SUFFIXES_PER_SORT = 50_000
 # A seed's hash fills this many of the 32-bit cells of a suffix; each word around it fills one.
 _SEED_CELLS = 2
+_SUFFIXES = "array<struct<seed: long, first: int, last: int, context: binary>>"
 _MATCHES = "doc_id long, text_hash long, start int, end int, later boolean"
 _PASSAGES = "array<struct<start: int, end: int>>"
 _RESULT = f"struct<text: string, n_words: long, n_repeated: long, n_removed: long, repeats: {_PASSAGES}>"
@@ -60,15 +61,22 @@ class _Anchors:
     def seeds(self, text: bytes) -> np.ndarray:
         return sorted_distinct(self._choose(text)[2])
 
-    def suffixes(self, text: bytes, holder: int, wanted: Sequence[int]) -> list[tuple[int, int, bytes]]:
-        """Seed, position and surrounding words of each wanted anchor. Beyond its ends, a text matches no other id."""
+    def suffixes(self, text: bytes, holder: int, wanted: Sequence[int]) -> list[tuple[int, int, int, bytes]]:
+        """Seed, first and last position, and surrounding words of each run of equal wanted anchors.
+
+        A text that repeats a word or phrase has long such runs. Beyond its ends, a text matches no other id.
+        """
         words, positions, seeds = self._choose(text)
         edge = np.repeat(mix(np.array([holder], np.int64).view(np.uint64)), self.reach)
         cells = (np.concatenate([edge, words, edge]) >> 32).astype("<u4")
         keep = np.isin(seeds, wanted)
         around = np.concatenate([np.arange(self.reach), self.min_words + np.arange(self.reach)])
         contexts = cells[positions[keep, None] + around]
-        return list(zip(seeds[keep].tolist(), positions[keep].tolist(), map(np.ndarray.tobytes, contexts)))
+        runs = []
+        for seed, at, context in zip(seeds[keep].tolist(), positions[keep].tolist(), map(np.ndarray.tobytes, contexts)):
+            continues = runs and runs[-1][::3] == (seed, context) and at - runs[-1][2] <= self.min_words
+            runs.append((seed, runs.pop()[1] if continues else at, at, context))
+        return runs
 
     def passages(self, text: bytes, wanted: Sequence[int]) -> list[tuple[int, int]]:
         """Hash and start of each passage of the least length that holds the seed of a wanted anchor."""
@@ -82,7 +90,7 @@ class _Anchors:
     def matches(self, suffixes: pa.Table) -> pa.Table:
         """Sort the suffixes of some seeds. For each, give the words it shares with any other id, and with a smaller."""
         count, reach = len(suffixes), self.reach
-        holders, positions = suffixes["doc_id"].to_numpy(), suffixes["position"].to_numpy()
+        holders, first, last = (suffixes[name].to_numpy() for name in ("doc_id", "first", "last"))
         around = np.frombuffer(b"".join(suffixes["context"].to_pylist()), "<u4").reshape(count, 2 * reach)
         seeds = suffixes["seed"].to_numpy().view(np.uint32).reshape(count, _SEED_CELLS)
         cells = np.hstack([around[:, :reach], seeds, around[:, reach:]])
@@ -100,7 +108,7 @@ class _Anchors:
 
         later, row = np.nonzero(shared.any(axis=2))
         nearest, farthest = shared[later, row].argmax(axis=1), reach - shared[later, row, ::-1].argmax(axis=1)
-        start, end = positions[row] - farthest, positions[row] - nearest + self.min_words
+        start, end = first[row] - farthest, last[row] - nearest + self.min_words
         found = {"start": start.astype(np.int32), "end": end.astype(np.int32), "later": later.astype(bool)}
         return pa.table({"doc_id": holders[row], "text_hash": suffixes["text_hash"].take(row), **found})
 
@@ -129,7 +137,7 @@ def _without_passages(text: bytes, own_hash: int, matches: list[dict] | None) ->
 
 
 def _sorted_matches(holders: DataFrame, anchors: _Anchors, sorts: int) -> DataFrame:
-    cut = per_text(anchors.suffixes, "array<struct<seed: long, position: int, context: binary>>", "doc_id", "sorted")
+    cut = per_text(anchors.suffixes, _SUFFIXES, "doc_id", "sorted")
     suffixes = holders.where(F.size("sorted") > 0).select(doc_id(), text_hash(), F.inline(cut))
     dealt = suffixes.withColumn("sort", F.pmod(F.xxhash64("seed"), F.lit(sorts)))
     return dealt.groupBy("sort").applyInArrow(lambda table: anchors.matches(table), _MATCHES)
