@@ -3,6 +3,7 @@
 import os
 import random
 import sys
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,9 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, table
 from tradelens.llm.pack_plan import combinations, plan_sequences, solve_repeats
-from tradelens.llm.packing import assemble_sequences, cut_into_pieces, with_placement
+from tradelens.llm.packing import assemble_sequences, cut_into_pieces, packing_manifest, with_placement
 from tradelens.llm.queries import packed_pieces
 from tradelens.llm.tokenizing import Encoder
 
@@ -88,8 +89,31 @@ def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer_file,
         filled[piece.sequence_id] += piece.length
     assert restored == [[*ids, 0] for ids in plain_ids(tokenizer_file, texts)]
     assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 64
-    # A third of the documents are copies whose length does not divide the window, so some padding must remain.
-    assert filled.total() > 0.97 * 64 * len(filled)
+    assert filled.total() > 64 * (len(filled) - 1)
+
+
+def test_copies_that_fit_no_window_well_are_cut_instead_of_padded(spark):
+    pieces = spark.range(1000).selectExpr("id AS doc_id", "0L AS start", "600L AS length")
+    placed = with_placement(pieces)
+    filled = dict(placed.groupBy("sequence_id").sum("length").collect())
+    assert [filled[number] for number in range(len(filled))] == [1024] * 585 + [960]
+    parts_and_tokens = placed.groupBy("doc_id").agg(F.count("*"), F.sum("length")).drop("doc_id")
+    assert set(parts_and_tokens.collect()) == {(1, 600), (2, 600)}
+    assert with_placement(pieces, max_padding=1).select("length", "offset").distinct().collect() == [(600, 0)]
+
+
+def test_the_manifest_holds_the_checksums_of_whole_and_cut_pieces(spark, tokenizer_file, as_if_large):
+    # Null and repeated ids, and two texts under one id, all with rests of over half a window.
+    rows = [(number, " a" * 64 * (number % 3) + " b c" * (18 + number % 4)) for number in range(40)]
+    rows += [(None, " d e" * 22)] * 6 + [(7, " f g" * 23)] * 6
+    manifest = packing_manifest(table(spark, rows), tokenizer_file, 64).collect()
+    encoded = [[*ids, 0] for ids in plain_ids(tokenizer_file, [text for _, text in rows])]
+    ids = {(doc_id, len(own)): np.array(own, "<u4") for (doc_id, _), own in zip(rows, encoded)}
+    for piece in manifest:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id, piece.doc_tokens][piece.start :][: piece.length])
+    covered = Counter((piece.doc_id, piece.start + step) for piece in manifest for step in range(piece.length))
+    assert covered == Counter((doc_id, at) for (doc_id, _), own in zip(rows, encoded) for at in range(len(own)))
+    assert {piece.doc_id for piece in manifest if piece.start % 64} > {None, 7}
 
 
 def test_a_realistic_corpus_is_packed_with_under_half_a_percent_of_padding(spark, sample_dir):

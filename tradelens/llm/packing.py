@@ -1,27 +1,35 @@
 """Packing tokenised documents into training sequences with little padding.
 
-A document is cut only where it must be, into full windows and one rest. The histogram of the rests gives a plan (see
-`pack_plan`), and a rest finds its place in the plan from its rank among those of its length.
+A document is cut into full windows and one rest. The histogram of the rests gives a plan (see `pack_plan`), and a rest
+finds its place in the plan from its rank among those of its length.
+
+Some rests have no partners that fit, as when a third of the corpus is copies of one text. Instead of being padded, the
+sequences that the plan leaves loose are laid end to end and cut wherever a window is full.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.batches import per_chunk
 from tradelens.llm.expressions import doc_id
 from tradelens.llm.pack_plan import Recipe, plan_sequences
+from tradelens.llm.rows import attach
 from tradelens.llm.tokenizing import ID_TYPE, Encoder
+from tradelens.operators.joins import lookup
 from tradelens.operators.ranking import with_running_totals
 from tradelens.sources.scratch import materialize
 
 WINDOW = 1024
+MAX_PADDING = 0.01
 
 _PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
-_SLOTS = pa.schema(dict.fromkeys(["slot_length", "first_rank", "last_rank", "first_sequence", "offset"], pa.int64()))
+_SLOTS = pa.schema(dict.fromkeys(["slot_length", "first_rank", "last_rank", "first_position", "stride"], pa.int64()))
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = 0) -> DataFrame:
@@ -42,35 +50,89 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
     return docs.select(doc_id(), F.inline(per_chunk(cut, _PIECES)))
 
 
-def _slots(recipes: list[Recipe]) -> pa.Table:
-    """For each place in each recipe, the ranks of the pieces that fill it in consecutive sequences."""
-    rows, placed, sequences = [], Counter(), 0
-    for lengths, repeats in recipes:
-        offset = 0
-        for length in lengths:
-            rows.append((length, placed[length] + 1, placed[length] + repeats, sequences, offset))
-            placed[length] += repeats
-            offset += length
-        sequences += repeats
+def _slots(recipes: list[Recipe], window: int, max_padding: float) -> pa.Table:
+    """For each place in each recipe, the ranks of the pieces that fill it, and where they lie in the run of all tokens.
+
+    Repeats of a tight recipe are a window apart. Those of the loose ones come last and follow each other directly.
+    """
+
+    def stride_of(recipe: Recipe) -> int:
+        filled = sum(recipe.lengths)
+        return window if window - filled <= max_padding * window else filled
+
+    rows, placed, position = [], Counter(), 0
+    for recipe in sorted(recipes, key=stride_of, reverse=True):
+        stride = stride_of(recipe)
+        for length, start in zip(recipe.lengths, accumulate(recipe.lengths, initial=position)):
+            rows.append((length, placed[length] + 1, placed[length] + recipe.repeats, start, stride))
+            placed[length] += recipe.repeats
+        position += stride * recipe.repeats
     return pa.Table.from_pylist([dict(zip(_SLOTS.names, row)) for row in rows], _SLOTS)
 
 
-def with_placement(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
+def _some_ids(ids: Column, skipped: Column, length: Column) -> Column:
+    return F.substring(ids, (skipped * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))
+
+
+def _within_windows(positioned: DataFrame, window: int) -> DataFrame:
+    """Turn each `piece` at a `position` into a row per sequence that it reaches: one, or two if it runs over an end."""
+    head = F.least("length", window - F.col("position") % window)
+    bounds = [(F.lit(0).cast("long"), head), (head, F.col("length") - head)]
+    halves = F.array(*(F.struct(skipped.alias("skipped"), taken.alias("taken")) for skipped, taken in bounds))
+    parts = positioned.select("piece", "position", F.inline(halves)).where("taken > 0")
+
+    skipped, taken = F.col("skipped"), F.col("taken")
+    fields = {
+        "start": F.col("piece.start") + skipped,
+        "length": taken,
+        "sequence_id": F.expr(f"(position + skipped) div {window}"),
+        "offset": (F.col("position") + skipped) % window,
+    }
+    if "ids" in positioned.schema["piece"].dataType.names:
+        fields["ids"] = _some_ids(F.col("piece.ids"), skipped, taken)
+    piece = reduce(lambda struct, field: struct.withField(*field), fields.items(), F.col("piece"))
+    return parts.select(piece.alias("piece")).select("piece.*")
+
+
+def with_placement(pieces: DataFrame, window: int = WINDOW, max_padding: float = MAX_PADDING) -> DataFrame:
     """Add to pieces of `doc_id`, `start` and `length` their `sequence_id` and their `offset` in that sequence.
 
-    Sequences are numbered from 0 and filled from 0, both without gaps. Pieces of one length are placed in the order of
-    id and start. A length that is null or outside 1 to `window` raises `ValueError`.
+    Sequences are numbered from 0 and filled from 0, both without gaps. All but the last leave at most the share
+    `max_padding` of the window empty. A piece that is cut for this comes back as two rows, each with its own `start`,
+    `length` and, if there is such a column, `ids`; with `max_padding=1` none is. Pieces of one length are placed in the
+    order of id and start. A length that is null or outside 1 to `window` raises `ValueError`.
     """
     stored = materialize(pieces.select("doc_id", "start", "length", F.struct("*").alias("piece")))
     histogram = dict(stored.groupBy("length").count().limit(window + 1).collect())
     # The number of slots depends on the window, not on the number of pieces.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, window))))
+    slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, window), window, max_padding))
 
     ranked = with_running_totals(stored, ["doc_id", "start"], {"rank": F.lit(1)}, by=["length"])
     fills = (F.col("length") == F.col("slot_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
-    sequence = F.col("first_sequence") + F.col("rank") - F.col("first_rank")
-    placed = F.col("piece").withField("sequence_id", sequence).withField("offset", F.col("offset"))
-    return ranked.join(slots, fills).select(placed.alias("piece")).select("piece.*")
+    position = F.col("first_position") + (F.col("rank") - F.col("first_rank")) * F.col("stride")
+    return _within_windows(ranked.join(F.broadcast(slots), fills).withColumn("position", position), window)
+
+
+def packing_manifest(
+    docs: DataFrame, tokenizer_file: str, window: int = WINDOW, max_padding: float = MAX_PADDING
+) -> DataFrame:
+    """The placed pieces of all documents, with the checksum `ids_crc32` in place of their ids.
+
+    Ids outweigh their text, so they are neither stored nor sorted here. Only the documents that placement cuts are
+    tokenised a second time. Odd rows are treated as by `cut_into_pieces`.
+    """
+    origin = F.xxhash64("doc_id", "ids").alias("origin")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces = cut_into_pieces(docs, tokenizer_file, window)
+    light = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", origin, F.col("length").alias("uncut"))
+    placed = materialize(with_placement(light, window, max_padding))
+
+    parts = materialize(placed.where("length < uncut"))
+    again = cut_into_pieces(attach(docs, parts.select("doc_id"), "left_semi"), tokenizer_file, window)
+    rests = materialize(again.where(F.col("length") < window).select(origin, "ids").distinct())
+    own_ids = _some_ids(F.col("ids"), F.col("start") % window, F.col("length"))
+    checked = lookup(parts, rests, "origin").withColumn("ids_crc32", F.crc32(own_ids))
+    return placed.where("length = uncut").unionByName(checked.drop("ids")).drop("origin", "uncut")
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -173,9 +173,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences. The folder defaults to `$TOKENIZER_DIR`."""
-    pieces = packing.cut_into_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.with_placement(digested)
+    return packing.packing_manifest(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
