@@ -119,19 +119,18 @@ def packing_manifest(
     """The placed pieces of all documents, with the checksum `ids_crc32` in place of their ids.
 
     Ids outweigh their text, so they are neither stored nor sorted here. Only the documents that placement cuts are
-    tokenised a second time. Odd rows are treated as by `cut_into_pieces`.
+    tokenised a second time, and copies among them share one row of ids. Odd rows are treated as by `cut_into_pieces`.
     """
-    origin = F.xxhash64("doc_id", "ids").alias("origin")
-    checksum = F.crc32("ids").alias("ids_crc32")
+    checksum, origin = F.crc32("ids").alias("ids_crc32"), F.xxhash64("ids").alias("origin")
     pieces = cut_into_pieces(docs, tokenizer_file, window)
     light = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", origin, F.col("length").alias("uncut"))
     placed = materialize(with_placement(light, window, max_padding))
 
     parts = materialize(placed.where("length < uncut"))
     again = cut_into_pieces(attach(docs, parts.select("doc_id"), "left_semi"), tokenizer_file, window)
-    rests = materialize(again.where(F.col("length") < window).select(origin, "ids").distinct())
+    rests = materialize(again.where(F.col("length") < window).select(checksum, origin, "ids").distinct())
     own_ids = _some_ids(F.col("ids"), F.col("start") % window, F.col("length"))
-    checked = lookup(parts, rests, "origin").withColumn("ids_crc32", F.crc32(own_ids))
+    checked = lookup(parts, rests, ["ids_crc32", "origin"]).withColumn("ids_crc32", F.crc32(own_ids))
     return placed.where("length = uncut").unionByName(checked.drop("ids")).drop("origin", "uncut")
 
 
