@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.exchange import trade
 from tradelens.sources import jdbc, scratch
+from tradelens.sources.catalog import Namespace
 from tradelens.sources.parquet import SUCCESS_MARKER, Folder, append_missing
 from tradelens.sources.schema import FACT_TRADE, SchemaMismatch
 from tradelens.sources.versioned import VersionedTable
@@ -186,3 +187,15 @@ def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, c
     database = jdbc.session_database(spark)
     assert database == jdbc.Database("jdbc:example://reports", {"password": "made-up"}, connections=3)
     assert "made-up" not in repr(database)
+
+
+def test_publishing_replaces_its_own_tables_but_never_a_managed_one(spark, pairs, tmp_path):
+    database = Namespace(spark, scratch.unique_name("shared"), str(tmp_path))
+    database.replace_table("ours", pairs((1, "old")))
+    assert database.replace_table("ours", pairs((2, "new"))).collect() == [(2, "new")]
+    assert database.replace_table("ours", spark.range(1)).collect() == [(0,)]
+
+    pairs((1, "kept")).write.saveAsTable(database.full_name("theirs"))
+    with pytest.raises(FileExistsError, match="managed table"):
+        database.replace_table("theirs", spark.range(1))
+    assert database.read("theirs").collect() == [(1, "kept")]
