@@ -5,12 +5,18 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 Null and empty texts pass through, as do rows without an id; of repeated rows one stays. No documents give no pieces.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import decontamination, lines, near_duplicates, toxicity
+from tradelens.llm import decontamination, lines, near_duplicates, packing, toxicity
 from tradelens.llm.queries import packing_report, read_table, toxicity_model
-from tradelens.sources.scratch import materialize
+from tradelens.session import build_session
+from tradelens.sources import filesystem
+from tradelens.sources.parquet import replace_parquet
+from tradelens.sources.scratch import discard_scratch, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +64,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, target: str, tokenizer_file: str) -> dict[str, int]:
+    """Write what each cleaning stage keeps to `<target>/<stage>`, and the packed token ids to `<target>/sequences`.
+
+    A folder appears only once it is complete, and one that exists is not computed again. A stopped run therefore
+    resumes where it was, and new input needs a new target. Returns the number of rows in each folder.
+    """
+
+    def assemble(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return packing.assemble_sequences(packing.with_placement(packing.cut_into_pieces(docs, tokenizer_file)))
+
+    rows, counts = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", assemble)]:
+        folder = f"{target}/{name}"
+        if not filesystem.exists(spark, folder):
+            replace_parquet(stage(spark, rows, sf_dir), folder)
+        rows = spark.read.parquet(folder)
+        counts[name] = rows.count()
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("source", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="folder for the results; a stopped run resumes from what it holds")
+    parser.add_argument("--tokenizer", required=True, help="the tokenizer's JSON file")
+    options = parser.parse_args(arguments)
+    with build_session("corpus-pipeline") as spark:
+        try:
+            counts = write_training_data(spark, options.source, options.target, options.tokenizer)
+        finally:
+            discard_scratch(spark)
+    for name, count in counts.items():
+        print(f"{name}: {count} rows")
+
+
+if __name__ == "__main__":
+    main()
