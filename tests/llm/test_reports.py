@@ -1,5 +1,7 @@
 """The ready-made corpus reports and the pipeline."""
 
+import os
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -75,3 +77,28 @@ def test_the_pipeline_runs_on_empty_tables(spark, planted_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         queries.read_table(spark, planted_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    table(spark, [(number, " a" * 599) for number in range(8)]).write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer_file, started = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE), []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def run_with(second):
+        stages = [("first", keeping("doc_id > 0")), ("second", keeping(second)), corpus_pipeline.STAGES[-1]]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.write_training_data(spark, str(tmp_path), f"{tmp_path}/out", tokenizer_file)
+
+    with pytest.raises(Exception, match="stopped midway"):
+        run_with("assert_true(doc_id < 7, 'stopped midway') IS NULL")
+    assert run_with("doc_id > 2") == {"first": 7, "second": 5, "sequences": 3}
+    assert started.count("doc_id > 0") == 1
+    sequences = spark.read.parquet(f"{tmp_path}/out/sequences").orderBy("sequence_id").collect()
+    assert [row.lengths for row in sequences] == [[600, 424], [176, 600, 248], [352, 600]]
+    assert [row.doc_ids for row in sequences] == [[3, 4], [4, 5, 6], [6, 7]]
