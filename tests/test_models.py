@@ -6,6 +6,8 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from tests.comparing import run_sql
@@ -201,6 +203,53 @@ def test_ten_thousand_and_one_channels_get_sparse_indicators(spark):
     assert scored.where(models.prediction("probability") != F.col("churned")).isEmpty()
 
 
+@pytest.fixture
+def mixed_users(spark):
+    """Users whose churn depends on numbers and on the channel. Some from 600 on have channels of their own."""
+    numbers = [f"pmod(hash(id, '{name}'), if(id < 600, 9, 18)) AS {name}" for name in features.NUMERIC_FEATURES]
+    channel = "if(id % 50 = 0, NULL, concat('C', id % if(id < 600, 20, 25))) AS reg_channel"
+    users = spark.range(800).selectExpr("id AS user_id", channel, *numbers)
+    # Halving puts the later users right on the thresholds, which lie midway between the values of the earlier ones.
+    halved = {name: F.expr(f"{name} / if(user_id < 600, 1, 2)") for name in features.NUMERIC_FEATURES}
+    return users.withColumns({**halved, "churned": F.expr("int(user_id % 20 < 3 OR trades + logins < user_id % 11)")})
+
+
+def test_few_channels_give_dense_vectors_of_the_same_values(mixed_users, monkeypatch):
+    train = mixed_users.where("user_id < 600")
+    plain = model_inputs(train)
+    both = plain, plain.standardized(train)
+    dense = [by_user(inputs.with_vector(mixed_users)).features for inputs in both]
+    assert all(isinstance(vector, DenseVector) for vectors in dense for vector in vectors)
+    monkeypatch.setattr("tradelens.ml.inputs.MAX_DENSE_WIDTH", 0)
+    for inputs, vectors in zip(both, dense):
+        sparse = by_user(inputs.with_vector(mixed_users)).features
+        assert np.array_equal([vector.toArray() for vector in vectors], [vector.toArray() for vector in sparse])
+
+
+def test_dense_and_sparse_vectors_grow_the_same_forest(mixed_users, monkeypatch):
+    inputs = model_inputs(mixed_users)
+
+    def trees():
+        return models.fit_forest(mixed_users, inputs, trees=5, depth=4).fitted.toDebugString.splitlines()[1:]
+
+    from_dense = trees()
+    monkeypatch.setattr("tradelens.ml.inputs.MAX_DENSE_WIDTH", 0)
+    assert from_dense == trees()
+
+
+@pytest.mark.parametrize("depth", [0, 8])
+def test_a_forest_scores_in_batches_exactly_as_mllib_does_by_row(mixed_users, configure, capsys, depth):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    train = mixed_users.where("user_id < 600")
+    forest = models.fit_forest(train, model_inputs(train), trees=20, depth=depth)
+    scored = forest.score(mixed_users)
+    scored.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+    by_row = forest.fitted.transform(forest.inputs.with_vector(mixed_users))
+    expected = by_row.select(*mixed_users.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    assert by_user(scored).equals(by_user(expected))
+
+
 def test_held_out_users_never_affect_the_forest(spark, sample_dir, inputs, tmp_path):
     scored = by_user(churn.churn_forest(spark, sample_dir))
     held_out = scored[scored.is_test]

@@ -7,6 +7,9 @@ import pytest
 
 from tests.comparing import QUERIES, STATEMENTS, assert_matches_sql
 from tradelens.concurrency import run_together
+from tradelens.operators.activity import trader_totals
+from tradelens.operators.layers import dws_user_daily, listed_trades
+from tradelens.sources.parquet import Folder
 from tradelens.sources.scratch import materialize
 
 # Queries with a step that works differently once a table is too large to broadcast or to sort in one task.
@@ -161,3 +164,10 @@ def test_filters_reach_the_scan(plan_of):
 
 def test_a_top_ten_per_group_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of("sql_over_views"))
+
+
+def test_counting_distinct_days_and_assets_costs_no_second_shuffle(spark, awkward_dir, plans_run_by):
+    source = Folder(spark, awkward_dir)
+    assert plans_run_by(trader_totals, source.trades).count("Exchange hashpartitioning") == 1
+    both_plans = plans_run_by(dws_user_daily, listed_trades(source.trades, source.assets))
+    assert both_plans.count("Exchange hashpartitioning") == 2
