@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import QUERIES, STATEMENTS, assert_matches_sql
 from tests.exchange import trade
 from tradelens.sources import jdbc, scratch
 from tradelens.sources.catalog import Namespace
@@ -27,6 +28,12 @@ def configure_cluster(configure):
     return configure
 
 
+@pytest.fixture
+def named_derby(spark, configure):
+    """Name an in-process Derby database in the session's settings, as a deployment names its own database."""
+    configure(jdbc.SETTINGS_PREFIX + "url", jdbc.embedded_database(spark).url)
+
+
 @pytest.mark.parametrize(
     ("damage", "complaint"),
     [
@@ -189,6 +196,17 @@ def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, c
     assert "made-up" not in repr(database)
 
 
+def test_a_mart_in_a_named_derby_database_is_replaced_and_keeps_all_places(spark, exchange, named_derby):
+    name, source = "database_mart_overwrite", exchange(fact_trade=[trade(1, fee="0.12345678")])
+    assert_matches_sql(QUERIES[name](spark, source.location), STATEMENTS[name], source.location)
+
+
+def test_a_named_derby_database_takes_missing_and_long_text(spark, pairs, named_derby):
+    database, rows = jdbc.session_database(spark), [(1, None), (2, "x" * 40_000)]
+    jdbc.overwrite_jdbc(pairs(*rows), database, "notes")
+    assert sorted(jdbc.read_jdbc_table(spark, database, "notes", "id").collect()) == rows
+
+
 def test_publishing_replaces_its_own_tables_but_never_a_managed_one(spark, pairs, tmp_path):
     database = Namespace(spark, scratch.unique_name("shared"), str(tmp_path))
     database.replace_table("ours", pairs((1, "old")))
