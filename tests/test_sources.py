@@ -207,6 +207,11 @@ def test_a_named_derby_database_takes_missing_and_long_text(spark, pairs, named_
     assert sorted(jdbc.read_jdbc_table(spark, database, "notes", "id").collect()) == rows
 
 
+def test_a_named_derby_database_totals_the_deposits(spark, awkward_dir, named_derby):
+    name = "database_query_read"
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+
+
 def test_publishing_replaces_its_own_tables_but_never_a_managed_one(spark, pairs, tmp_path):
     database = Namespace(spark, scratch.unique_name("shared"), str(tmp_path))
     database.replace_table("ours", pairs((1, "old")))
