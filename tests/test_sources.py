@@ -212,6 +212,11 @@ def test_a_named_derby_database_totals_the_deposits(spark, awkward_dir, named_de
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
+def test_the_warehouse_is_built_and_tested_from_a_named_derby_database(spark, awkward_dir, named_derby):
+    name = "database_warehouse_build"
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+
+
 def test_publishing_replaces_its_own_tables_but_never_a_managed_one(spark, pairs, tmp_path):
     database = Namespace(spark, scratch.unique_name("shared"), str(tmp_path))
     database.replace_table("ours", pairs((1, "old")))
