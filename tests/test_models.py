@@ -237,6 +237,40 @@ def test_dense_and_sparse_vectors_grow_the_same_forest(mixed_users, monkeypatch)
     assert from_dense == trees()
 
 
+@pytest.mark.parametrize(
+    ("fit", "options"), [(models.fit_logistic, {"max_iterations": 2}), (models.fit_forest, {"trees": 2, "depth": 2})]
+)
+def test_a_fit_lays_out_its_rows_once_and_releases_them(spark, mixed_users, monkeypatch, fit, options):
+    shuffled, layouts = spark.sparkContext.accumulator(0), []
+
+    @F.udf("boolean")
+    def counted(user_id):
+        shuffled.add(1)
+        return True
+
+    def lay_out(rows, *arguments):
+        layouts.append(preparation.in_repeatable_order(rows.where(counted("user_id")), *arguments))
+        return layouts[-1]
+
+    monkeypatch.setattr(models, "in_repeatable_order", lay_out)
+    fit(mixed_users, model_inputs(mixed_users), **options)
+    assert shuffled.value == mixed_users.count()
+    assert not layouts[0].select("features", features.LABEL).storageLevel.useDisk
+
+
+def test_kept_rows_grow_the_same_forest_despite_null_and_repeated_ids(mixed_users, monkeypatch):
+    users = mixed_users.union(mixed_users.where("user_id BETWEEN 1 AND 50"))
+    users = users.withColumn("user_id", F.nullifzero("user_id"))
+    inputs = model_inputs(users)
+
+    def trees():
+        return models.fit_forest(users, inputs, trees=5, depth=4).fitted.toDebugString.splitlines()[1:]
+
+    from_kept = trees()
+    monkeypatch.setattr(type(users), "persist", lambda rows, level: rows)
+    assert from_kept == trees()
+
+
 @pytest.mark.parametrize("depth", [0, 8])
 def test_a_forest_scores_in_batches_exactly_as_mllib_does_by_row(mixed_users, configure, capsys, depth):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
