@@ -46,6 +46,18 @@ def test_a_longer_prefix_finds_windows_with_a_changed_word(spark):
     assert by_id(report, "item_ids") == {number: ["1"] if number < 10 else [] for number in range(12)}
 
 
+def test_texts_are_split_at_gaps_into_the_same_words_that_a_search_finds(spark, capsys):
+    # Made up for the test: control characters, punctuation and unusual letters before, inside and after words.
+    characters = [*map(chr, range(256)), "İ", "K", " ", "�", "😀"]
+    texts = [None, "", "?!", *(f"{odd}A{odd}{odd}b c{odd}" for odd in characters)]
+    items = list(enumerate(texts))
+    report = find_contamination(documents(spark, texts), benchmark(spark, items))
+    expected = {number: brute_force(text, items, 10) for number, text in items}
+    assert by_id(report, "n_words", "hit_words", "item_ids") == expected
+    report.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+
+
 def test_odd_rows(spark):
     ending = " ".join(LONG_TEXT.split()[-11:])
     items = benchmark(spark, [(1, ending), (1, ending), (None, TWICE), (2, None), (3, "?!"), (4, prose("no id", 60))])

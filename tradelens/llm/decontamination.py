Split texts at the gaps between words in decontamination

Symptom: The decontamination query, benchmark_overlap, took 324 CPU seconds a GB, nearly all in its two passes over the corpus.
Evidence: Finding the words cost more than hashing and joining them: regexp_extract_all tried three character ranges per character and built a match object per word.
Fix: Split at a listed set of the same separators, which Java looks up in a table, and drop the empty ends. The words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1100 -> 633 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 63 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9676 -> 3111 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 112 -> 45 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 576 -> 428 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,6 +9,7 @@ The benchmark is broadcast in blocks of a checked size. The corpus is never shuf
 """
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -24,9 +25,12 @@ from tradelens.sources.scratch import materialize
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 3
 
+# What lies between words. Java looks listed characters up in a table, whereas it tries ranges one after another.
+_GAP = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not re.match(WORD, chr(code))) + "]+"
+
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0).alias("words")
+    return F.array_remove(F.split(ascii_lower(text_or_empty()), _GAP), "").alias("words")
 
 
 def _shingle(words: str, position: str, width: Column) -> Column:
