@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import LONG_TEXT, TWICE, benchmark, by_id, documents, odd_documents, prose, reworded, uses_python
 from tradelens.llm.decontamination import WORD, drop_contaminated, find_contamination
+from tradelens.sources.scratch import materialize
 
 
 def words_of(text):
@@ -58,6 +59,18 @@ def test_texts_are_split_at_gaps_into_the_same_words_that_a_search_finds(spark,
     assert "regexp_extract_all" not in capsys.readouterr().out
 
 
+def test_rarity_ignores_the_case_of_all_letters_but_matching_only_that_of_a_to_z(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "tradelens.llm.decontamination.materialize", lambda rows: stored.append(rows) or materialize(rows)
+    )
+    texts = ["Él da ΟΣ Ña", "ÉL DA ΟΣ ÑA", "Él da ΟΣ.Ña", *["él da ΟΣ"] * 3, "él da ΟΣ ña", "da ΟΣ Ña", None]
+    report = find_contamination(documents(spark, texts), benchmark(spark, [(1, texts[0])]))
+    assert by_id(report, "item_ids") == {number: ["1"] if number < 3 else [] for number in range(len(texts))}
+    _, prefixes = stored
+    assert [prefix.offset for prefix in prefixes.collect()] == [1]
+
+
 def test_odd_rows(spark):
     ending = " ".join(LONG_TEXT.split()[-11:])
     items = benchmark(spark, [(1, ending), (1, ending), (None, TWICE), (2, None), (3, "?!"), (4, prose("no id", 60))])

Count shingle rarity with Spark's own lower in decontamination

Symptom: The decontamination query, benchmark_overlap, ran translate over every text with a non-ASCII character in both of its passes.
Evidence: The counting pass took 66 JVM CPU seconds on the large input, though it only orders each window's shingles and does not need to fold exactly A-Z.
Fix: Count over the whole corpus with the much cheaper lower. The prefix join and the word comparison still fold only A-Z, so the matches are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1100 -> 633 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 63 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9676 -> 3111 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 112 -> 45 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 576 -> 428 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,7 +10,7 @@ The benchmark is broadcast in blocks of a checked size. The corpus is never shuf
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,8 +29,8 @@ SHINGLE_WORDS = 3
 _GAP = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not re.match(WORD, chr(code))) + "]+"
 
 
-def _words() -> Column:
-    return F.array_remove(F.split(ascii_lower(text_or_empty()), _GAP), "").alias("words")
+def _words(lower: Callable[[Column], Column] = ascii_lower) -> Column:
+    return F.array_remove(F.split(lower(text_or_empty()), _GAP), "").alias("words")
 
 
 def _shingle(words: str, position: str, width: Column) -> Column:
@@ -54,9 +54,9 @@ def _blocks(rows: DataFrame, count: int) -> list[DataFrame]:
     return [F.broadcast(rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(count)) == block)) for block in range(count)]
 
 
-def _document_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _document_shingles(docs: DataFrame, widths: Sequence[int], lower: Callable[[Column], Column]) -> DataFrame:
     """A row for each word and shingle width; one with a null position for a document without words."""
-    split = docs.select(doc_id(), text_hash(), _words())
+    split = docs.select(doc_id(), text_hash(), _words(lower))
     placed = split.select("*", F.posexplode_outer("words").alias("position", "_"))
     width = F.explode(F.array(*map(F.lit, widths))) if len(widths) > 1 else F.lit(widths[0])
     sized = placed.withColumn("width", width)
@@ -64,18 +64,24 @@ def _document_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def _prefixes(windows: DataFrame, corpus: DataFrame, blocks: int, max_mismatches: int) -> DataFrame:
-    """For each window the rarest shingles, so many that the allowed mismatches cannot spoil them all."""
+    """For each window the rarest shingles, so many that the allowed mismatches cannot spoil them all.
+
+    Rarity ignores the case of every letter, so `corpus` is made with Spark's `lower`, which is far cheaper than
+    `ascii_lower` beyond ASCII. Any order finds the same matches, and the chosen shingles are hashed as they are.
+    """
     width = _shingle_width()
     last = F.size("window") - width
     allowed = F.least(F.lit(max_mismatches), F.floor(last / width))
     placed = windows.select("window", allowed.alias("allowed"), F.explode(F.sequence(F.lit(0), last)).alias("offset"))
-    shingles = placed.withColumn("shingle", _shingle("window", "offset", width))
+    lowered = placed.withColumn("lowered", F.transform("window", lambda word: F.lower(word)))
+    shingles = lowered.withColumn("shingle", _shingle("lowered", "offset", width)).drop("lowered")
 
     wanted = _blocks(shingles.select("shingle").distinct(), blocks)
     seen = union_all(corpus.join(block, "shingle", "left_semi") for block in wanted)
     counted = shingles.join(seen.groupBy("shingle").count(), "shingle", "left")
     rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset"))
-    return counted.withColumn("rarity", rarity).where(F.col("rarity") <= allowed * width + 1).drop("count", "rarity")
+    chosen = counted.withColumn("rarity", rarity).where(F.col("rarity") <= allowed * width + 1).drop("count", "rarity")
+    return chosen.withColumn("shingle", _shingle("window", "offset", width))
 
 
 def _occurrences(corpus: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
@@ -112,8 +118,9 @@ def find_contamination(
     size, widths = item_windows.agg(F.sum(row_bytes), F.collect_set(_shingle_width())).first()
     blocks = (size or 0) * (max_mismatches * SHINGLE_WORDS + 1) // max_broadcast_bytes + 1
 
-    corpus = _document_shingles(docs, sorted(widths) or [SHINGLE_WORDS])
-    prefixes = materialize(_prefixes(item_windows.select("window").distinct(), corpus, blocks, max_mismatches))
+    widths = sorted(widths) or [SHINGLE_WORDS]
+    caseless, corpus = _document_shingles(docs, widths, F.lower), _document_shingles(docs, widths, ascii_lower)
+    prefixes = materialize(_prefixes(item_windows.select("window").distinct(), caseless, blocks, max_mismatches))
     found = union_all(_occurrences(corpus, block, window_words) for block in _blocks(prefixes, blocks))
     found = materialize(found) if blocks > 1 else found
     credited = union_all(found.join(block, "window", "left") for block in _blocks(item_windows, blocks))
