@@ -6,11 +6,13 @@ from functools import partial
 import pytest
 
 from tests.comparing import QUERIES, STATEMENTS, assert_matches_sql
+from tests.exchange import AS_OF, asset, trade, user
 from tradelens.concurrency import run_together
 from tradelens.operators.activity import trader_totals
 from tradelens.operators.layers import dws_user_daily, listed_trades
+from tradelens.plans.nightly import NightlyRun
 from tradelens.sources.parquet import Folder
-from tradelens.sources.scratch import materialize
+from tradelens.sources.scratch import materialize, unique_name
 
 # Queries with a step that works differently once a table is too large to broadcast or to sort in one task.
 SIZE_DEPENDENT = {
@@ -140,6 +142,18 @@ def test_trades_are_read_at_most_twice(spark, awkward_dir, as_if_large, plans_ru
     assert plans_run_by(QUERIES[name], spark, awkward_dir).count("fact_trade.parquet") <= 2
 
 
+def test_nightly_analyses_and_models_sum_the_trades_once_per_user_and_once_per_asset(exchange, tmp_path, plans_run_by):
+    source = exchange(dim_user=[user(1)], dim_asset=[asset(1, "AAA")], fact_trade=[trade(1)])
+    run = NightlyRun(source, str(tmp_path), AS_OF, "starter_bonus", unique_name("nightly"))
+
+    def run_through(step):
+        run.run(stop_after=step)
+        return source.users
+
+    scans_so_far = {step: plans_run_by(run_through, step).count("store/fact_trade") for step in ("test", "churn")}
+    assert scans_so_far["churn"] - scans_so_far["test"] == 2
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [

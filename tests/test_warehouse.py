@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import STATEMENTS, assert_matches_sql
+from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows
 from tests.exchange import AS_OF, asset, delivered, trade, user
-from tradelens.plans import loads, nightly, publishing, reports, warehouse
+from tradelens.operators import activity
+from tradelens.plans import churn, loads, nightly, publishing, reports, warehouse
 from tradelens.plans.nightly import NightlyRun
 from tradelens.sources.parquet import Folder
 from tradelens.sources.schema import FACT_TRADE
-from tradelens.sources.scratch import unique_name
+from tradelens.sources.scratch import materialize, unique_name
 
 DIMENSIONS = {"dim_user": [user(1), user(2)], "dim_asset": [asset(1, "AAA")]}
 
@@ -86,6 +87,28 @@ def test_a_second_nightly_run_redoes_everything_and_doubles_nothing(new_run, sou
     assert counts[0] == counts[1] and counts[0]["fact_trade"] == counts[0]["dwd_trade_detail"] == 2
 
 
+@pytest.mark.parametrize(
+    "trades",
+    [[], [trade(1), trade(1), trade(2, ts=None), trade(3, 2, None), trade(4, None), trade(5, 1, "05-08 00:00")]],
+    ids=["none", "undated, unowned and repeated"],
+)
+def test_shared_totals_give_the_days_and_features_of_the_trades(exchange, trades):
+    data = exchange(dim_user=[user(1), user(1), user(2), user(3), user(None)], fact_trade=trades)
+    totals = materialize(activity.dated_totals(data.trades))
+    days = activity.activity_of(data.trades).select("user_id", "trade_date").distinct()
+    assert_same_rows(activity.trading_days(totals).collect(), days.collect())
+    assert_same_rows(churn.user_features(data, AS_OF, totals).collect(), churn.user_features(data, AS_OF).collect())
+
+
+def test_a_run_that_is_used_again_analyses_the_trades_loaded_since(spark, new_run, source, exchange, tmp_path):
+    run = new_run(source)
+    run.run(stop_after="analysis")
+    assert new_run(source).run() == ["churn"]
+    run.source = exchange(**DIMENSIONS, trade_feed=[delivered(trade(3, 3), seq=2)])
+    run.run(stop_after="analysis")
+    assert spark.read.parquet(f"{tmp_path}/analysis/daily_active_traders").first().dau == 3
+
+
 def test_a_restart_skips_the_load_and_redoes_the_unfinished_build(new_run, source, monkeypatch, tmp_path):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(warehouse, "build_marts", failing(warehouse.build_marts, times=2))

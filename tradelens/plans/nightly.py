@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradelens.operators.activity import dated_totals, trading_days
 from tradelens.operators.joins import union_all
 from tradelens.plans import loads, warehouse
 from tradelens.plans.churn import run_churn_models
@@ -21,6 +22,7 @@ from tradelens.sources import filesystem
 from tradelens.sources.base import Source
 from tradelens.sources.parquet import Overlay
 from tradelens.sources.schema import FACT_TRADE
+from tradelens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +60,7 @@ class NightlyRun:
         self.retry_delay_seconds = retry_delay_seconds
         self.store = f"{target}/store"
         self.warehouse = warehouse.Warehouse(self.spark, f"{target}/warehouse", database, detail_by_date)
+        self._totals: DataFrame | None = None
 
     def run(self, stop_after: str = STEPS[-1]) -> list[str]:
         """Resume this date's unfinished run, or else start a new one, and go on through the step `stop_after`.
@@ -65,6 +68,7 @@ class NightlyRun:
         Returns the stages that this call finished. Raises `GateClosed` if a data test fails, which leaves the
         warehouse published, skips the stages that follow and ends the run, so that the next call rebuilds.
         """
+        self._totals = None
         journal = self._open_journal()
         try:
             finished = self._run_stages(journal, STEPS[: STEPS.index(stop_after) + 1])
@@ -127,8 +131,8 @@ class NightlyRun:
             "detail": self._build_detail,
             "marts": lambda: warehouse.build_marts(self.warehouse, self.as_of),
             "test": self._test,
-            "analysis": lambda: run_analyst_digest(self._loaded_source(), f"{self.target}/analysis", self.experiment),
-            "churn": lambda: run_churn_models(self._loaded_source(), f"{self.target}/churn", self.as_of),
+            "analysis": self._analyze,
+            "churn": self._model_churn,
         }
         for step in steps:
             log.info("running step %s of %s", step, self.as_of)
@@ -138,9 +142,22 @@ class NightlyRun:
         """The source with the loaded trade table in place of its own."""
         return Overlay(self.source, FACT_TRADE, loads.trades_path(self.store))
 
+    def _loaded_totals(self) -> DataFrame:
+        """The loaded trades summed per trader, once in each call of `run`, for both the analyses and the models."""
+        if self._totals is None:
+            self._totals = materialize(dated_totals(self._loaded_source().trades))
+        return self._totals
+
     def _build_detail(self) -> None:
         self.warehouse.stage(loads.trades_path(self.store))
         warehouse.build_detail(self.warehouse, self.source)
 
     def _test(self) -> None:
         warehouse.require_open_gate(warehouse.publish_checks(self.warehouse, self.target))
+
+    def _analyze(self) -> None:
+        days = trading_days(self._loaded_totals())
+        run_analyst_digest(self._loaded_source(), f"{self.target}/analysis", self.experiment, days)
+
+    def _model_churn(self) -> None:
+        run_churn_models(self._loaded_source(), f"{self.target}/churn", self.as_of, self._loaded_totals())

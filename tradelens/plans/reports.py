@@ -111,10 +111,16 @@ def suite_controls(stored: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def run_analyst_digest(source: Source, target: str, experiment: str) -> dict[str, DataFrame]:
-    """Publish the activity trend, fees by asset, the retention curve and an A/B test, and their headline `findings`."""
+def run_analyst_digest(
+    source: Source, target: str, experiment: str, days: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Publish the activity trend, fees by asset, the retention curve and an A/B test, and their headline `findings`.
+
+    A caller that already has the distinct `user_id, trade_date` of the source's trades passes them as `days`.
+    """
     spark = source.spark
-    days = materialize(activity.activity_of(source.trades).select("user_id", "trade_date").distinct())
+    if days is None:
+        days = materialize(activity.activity_of(source.trades).select("user_id", "trade_date").distinct())
     per_asset = materialize_small(revenue.asset_totals(source.trades, source.assets).drop("gmv"))
     reports = {
         "daily_active_traders": Report(lambda: activity.daily_active_traders(days), ["d"]),
