@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows
 from tests.exchange import AS_OF, asset, delivered, trade, user
-from tradelens.operators import activity
+from tradelens.operators import activity, quality
 from tradelens.plans import churn, loads, nightly, publishing, reports, warehouse
 from tradelens.plans.nightly import NightlyRun
 from tradelens.sources.parquet import Folder
@@ -141,6 +141,25 @@ def test_a_closed_gate_keeps_the_models_and_blocks_what_follows(spark, new_run,
     assert not Path(tmp_path, "analysis").exists() and not Path(tmp_path, "churn").exists()
 
 
+@pytest.mark.parametrize(
+    ("trades", "failures"),
+    [
+        ([], [0, 0, 0, 0]),
+        ([trade(1, amount="0.00000001"), trade(2, amount=None)], [0, 0, 0, 0]),
+        ([trade(1, amount=-1), trade(2)], [0, 0, 0, 1]),
+        ([trade(1), trade(1), trade(None, None, amount=0), trade(None, amount=None)], [1, 2, 1, 1]),
+    ],
+)
+def test_row_checks_reach_the_scan_and_count_every_failure(exchange, configure, capsys, trades, failures):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    checks = [check for check in warehouse.CHECKS if check.model == warehouse.DETAIL]
+    report = quality.quality_report({warehouse.DETAIL: exchange(fact_trade=trades).trades}, checks)
+    found = {(row.column_name, row.check_name): row.failures for row in report.collect()}
+    assert [found[check.column, check.name] for check in checks] == failures
+    report.explain()
+    assert "PushedFilters: [Or(Or(IsNull(trade_id),IsNull(user_id)),LessThanOrEqual(amount," in capsys.readouterr().out
+
+
 def test_the_run_after_a_closed_gate_rebuilds_from_the_corrected_source(new_run, exchange):
     doubled_user = exchange(dim_user=[user(1), user(1)], dim_asset=[asset(1, "AAA")], fact_trade=[trade(1)])
     with pytest.raises(warehouse.GateClosed):
