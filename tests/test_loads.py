@@ -13,7 +13,7 @@ from tradelens.queries import warehousing
 from tradelens.queries.sql_parts import LOADED_TRADES
 from tradelens.sources import schema
 from tradelens.sources.catalog import Namespace
-from tradelens.sources.parquet import Folder, append_parquet
+from tradelens.sources.parquet import Folder, append_missing, append_parquet
 from tradelens.sources.scratch import unique_name
 
 
@@ -67,6 +67,19 @@ def test_invalid_deliveries_are_quarantined_whole_and_once(exchange, tmp_path):
         assert load.trades.select("trade_id", "side").collect() == [(1, "SELL")]
 
 
+def test_the_quarantine_needs_no_join_and_keeps_null_and_repeated_ids(exchange, tmp_path, monkeypatch, capsys):
+    # Made up for the test: a misspelled side, delivered twice for a new trade and once for a stored one.
+    deliveries = {1: trade(None), 2: trade(2, side="BYU"), 3: trade(1, side="BYU"), 4: trade(2)}
+    data = exchange(fact_trade=[trade(1)], trade_feed=[delivered(deliveries[seq], seq=seq) for seq in (1, 2, 2, 3, 4)])
+    monkeypatch.setattr(loads, "append_missing", lambda rows, *rest: rows.explain() or append_missing(rows, *rest))
+    quarantine = loads.load_trade_feed(data.trade_feed, data.trades, str(tmp_path)).quarantine
+    assert quarantine.columns == [*data.trade_feed.columns, "reason"]
+    reasons = [(1, "missing_value"), (2, "bad_side"), (2, "bad_side"), (3, "bad_side")]
+    assert sorted(quarantine.select("seq", "reason").collect()) == reasons
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_a_trade_load_that_stopped_midway_is_completed_by_a_rerun(awkward, tmp_path, monkeypatch):
     def append_some_and_crash(rows, path):
         append_parquet(rows.limit(20), path)

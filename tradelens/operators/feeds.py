@@ -66,7 +66,7 @@ def loaded_trades(judged: DataFrame, *extra: str) -> DataFrame:
 
 
 def rejected_deliveries(judged: DataFrame) -> DataFrame:
-    """The invalid rows among judged deliveries, as delivered and with their `reason`."""
+    """The invalid rows among judged or just `screened` deliveries, as delivered and with their `reason`."""
     return judged.where("reason IS NOT NULL").drop("outcome")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.concurrency import run_together
-from tradelens.operators.constraints import split_valid, with_canonical_codes
+from tradelens.operators.constraints import screened, split_valid, with_canonical_codes
 from tradelens.operators.feeds import judge_deliveries, loaded_trades, merge_latest, new_trade_ids, rejected_deliveries
 from tradelens.operators.quality import check_unique
 from tradelens.sources import filesystem
@@ -72,7 +72,9 @@ def load_trade_feed(feed: DataFrame, history: DataFrame, store: str) -> TradeLoa
     path = trades_path(store)
     _copy_history(history, path)
     judged = judge_deliveries(feed, materialize(new_trade_ids(feed, read_like(history, path))))
-    quarantine = append_missing(rejected_deliveries(judged), quarantine_path(store, FACT_TRADE), "seq")
+    # A row is invalid whatever is stored, so the quarantine needs no join with the new ids.
+    rejected = rejected_deliveries(screened(feed, FACT_TRADE))
+    quarantine = append_missing(rejected, quarantine_path(store, FACT_TRADE), "seq")
     append_parquet(loaded_trades(judged), path)
     return TradeLoad(judged.select("seq", "trade_id", "outcome"), read_like(history, path), quarantine)
 
