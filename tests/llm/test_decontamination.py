@@ -49,7 +49,7 @@ def test_a_longer_prefix_finds_windows_with_a_changed_word(spark):
 
 def test_texts_are_split_at_gaps_into_the_same_words_that_a_search_finds(spark, capsys):
     # Made up for the test: control characters, punctuation and unusual letters before, inside and after words.
-    characters = [*map(chr, range(256)), "İ", "K", " ", "�", "😀"]
+    characters = [*map(chr, range(256)), "İ", "\u212a", "\u2028", "\ufffd", "😀"]
     texts = [None, "", "?!", *(f"{odd}A{odd}{odd}b c{odd}" for odd in characters)]
     items = list(enumerate(texts))
     report = find_contamination(documents(spark, texts), benchmark(spark, items))
